@@ -38,8 +38,7 @@ class _Areas:
 
 def reach_by_hops(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """Per distinct origin ``id`` and number of hops: the vertices first reached there, and all so far."""
-    arcs = balls.arcs_along(materialize(edges.select("src", "dst")))
-    labels = balls.grow(balls.forward_seeds(origins, "id", "id"), arcs, max_hops, balls.keep_distance)
+    labels = balls.grow(balls.forward_seeds(origins), balls.store_arcs(edges), max_hops, balls.keep_distance)
     rings = labels.groupBy(F.col("root").alias("origin"), "hops").agg(F.count("*").alias("n_new"))
     return rings.withColumn("n_reached", F.sum("n_new").over(Window.partitionBy("origin").orderBy("hops")))
 
@@ -52,7 +51,7 @@ def reach_counts(
     The count is exact where neighbourhoods are small enough to walk, and sketched where they are not.
     """
     edges = materialize(edges.select("src", "dst"))
-    if find_hubs(edges) is not None:
+    if find_hubs(edge_ends(edges)) is not None:
         return sketched_reach(edges, radius)
     areas = _areas(edges, positions, radius, capacity)
     counts = [areas.vertices.withColumn("reach", F.lit(1)), _sweep(areas.fitting, radius, "reach")]
@@ -94,8 +93,8 @@ def _areas(edges: DataFrame, positions: DataFrame | None, radius: int, capacity:
         return _Areas(vertices, whole)
 
     cut_edges, members = cells.edges.where("cut").select("src", "dst"), cells.vertices.where("cut")
-    seeds = balls.forward_seeds(members.where("portal"), "cell", "id")
-    rims = balls.grow(seeds, balls.arcs_along(cut_edges), max(radius - 1, 0), balls.keep_distance)
+    seeds = balls.forward_seeds(members.where("portal"), root="cell")
+    rims = balls.grow(seeds, balls.store_arcs(cut_edges), max(radius - 1, 0), balls.keep_distance, wide=True)
     owners = members.groupBy("id").agg(F.min("cell").alias("cell"), F.lit(True).alias("own"))
     needed = union_all([owners, rims.select("id", F.col("root").alias("cell"), F.lit(False).alias("own"))])
     tails = needed.groupBy("cell", F.col("id").alias("src")).agg(F.some("own").alias("own"))
@@ -126,12 +125,13 @@ def _sweep(areas: DataFrame, radius: int, measure: str) -> DataFrame:
 
 def _dependencies_by_joins(edges: DataFrame, sources: DataFrame, radius: int) -> list[DataFrame]:
     """Brandes's accumulation from the outermost ring of each source's ball inwards, one table per ring."""
-    seeds = balls.forward_seeds(sources, "id", "id").withColumn("n_paths", F.lit(1.0))
-    labels = balls.grow(seeds, balls.arcs_along(edges), radius, balls.keep_count)
-    ring, shares = labels.where(F.col("hops") == radius).withColumn("betweenness", F.lit(0.0)), []
+    seeds = balls.forward_seeds(sources).withColumn("n_paths", F.lit(1.0))
+    labels = balls.grow(seeds, balls.store_arcs(edges), radius, balls.keep_count, wide=True)
+    ring, shares = labels.where(f"hops = {radius}").withColumn("betweenness", F.lit(0.0)), []
     for hops in range(radius - 1, 0, -1):
-        owed = ring.select("root", F.col("id").alias("dst"), F.expr("(1 + betweenness) / n_paths as owed"))
-        inner = owed.join(edges.toDF("id", "dst"), "dst").join(labels.where(F.col("hops") == hops), ["root", "id"])
-        ring = materialize(inner.groupBy("root", "id", "n_paths").agg(F.expr("n_paths * sum(owed) as betweenness")))
+        per_path = ring.selectExpr("root", "id AS dst", "(1 + betweenness) / n_paths AS credit")
+        owed = per_path.join(edges.toDF("id", "dst"), "dst").groupBy("id", "root").agg(F.sum("credit").alias("credit"))
+        inner = labels.where(f"hops = {hops}").join(owed, ["id", "root"], "left")
+        ring = materialize(inner.withColumn("betweenness", F.expr("n_paths * coalesce(credit, 0)")))
         shares.append(ring.select("id", "betweenness"))
     return shares

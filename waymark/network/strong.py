@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import rows
 from waymark.network import kernels
 from waymark.network.cells import CELL_EDGES, Cells, divide
 from waymark.network.components import component_roots, lift, name_components
@@ -24,9 +23,7 @@ def strongly_connected(edges: DataFrame, positions: DataFrame | None = None, cap
     """
     edges = materialize(edges.select("src", "dst"))
     roots = _strong_roots(edges, positions, capacity)
-    ends = _between_groups(edges, roots).select(
-        rows({"root": "src", "leaves": F.lit(True)}, {"root": "dst", "leaves": F.lit(False)})
-    )
+    ends = _between_groups(edges, roots).selectExpr("stack(2, src, true, dst, false) AS (root, leaves)")
     doors = ends.groupBy("root").agg(F.some("leaves").alias("has_exit"), F.some(~F.col("leaves")).alias("has_entry"))
     named = name_components(roots.join(doors, "root", "left").fillna(False))
     return named.select("id", "component", "n_vertices", "has_exit", "has_entry")

@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import rows
 from waymark.functions.geo import distance_between
 from waymark.operators.nodes import attach_coordinates, node_vertices, unique_nodes
-from waymark.operators.ways import OnewayMatch, road_edges, select_roads
+from waymark.operators.ways import OnewayMatch, road_edges, select_roads, way_refs
+from waymark.plans.workspace import materialize
 from waymark.sources.store import Table
 
 
@@ -37,11 +37,19 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
 
 
-def between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges whose ``src`` and ``dst`` are both an ``id`` of the nodes."""
-    ids = nodes.select("id")
-    known = edges.join(ids.toDF("src"), "src", "left_semi").join(ids.toDF("dst"), "dst", "left_semi")
-    return known.select(edges.columns)
+def missing_refs(roads: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``id`` of each ref that has no node, as a stored table.
+
+    There are few, and storing them lets Spark see that: joins with them then leave the large side in place.
+    """
+    mentions = way_refs(roads).selectExpr("id", "false AS is_node").union(nodes.selectExpr("id", "true"))
+    return materialize(mentions.groupBy("id").agg(F.expr("max(is_node) AS is_node")).where("NOT is_node").select("id"))
+
+
+def avoiding(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The edges that neither start nor end at one of the ids."""
+    kept = edges.join(ids.toDF("src"), "src", "left_anti").join(ids.toDF("dst"), "dst", "left_anti")
+    return kept.select(edges.columns)
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def low_to_high(edges: DataFrame) -> DataFrame:
 def both_ways(links: DataFrame) -> DataFrame:
     """Each row as it is and with its ends swapped."""
     others = [name for name in links.columns if name not in ("src", "dst")]
-    return links.select(rows({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"}), *others)
+    return links.select(F.expr("stack(2, src, dst, dst, src) AS (src, dst)"), *others)
 
 
 def edge_ends(edges: DataFrame, *keep: str) -> DataFrame:
@@ -78,7 +86,7 @@ def edge_lengths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``(id, in_degree, out_degree)`` of every id that starts or ends an edge."""
-    ends = edges.select(rows({"id": "src", "leaves": F.lit(True)}, {"id": "dst", "leaves": F.lit(False)}))
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, leaves)")
     return ends.groupBy("id").agg(
         F.count_if(~F.col("leaves")).alias("in_degree"), F.count_if("leaves").alias("out_degree")
     )
@@ -106,11 +114,12 @@ def build_road_graph(
     """
     if vertices not in ("all", "road"):
         raise ValueError(f"vertices must be 'all' or 'road', not {vertices!r}")
-    steps = road_edges(select_roads(ways, oneway))
+    roads = select_roads(ways, oneway).select("refs", "oneway")
+    steps = road_edges(roads)
     if lengths:
         points = node_vertices(unique_nodes(nodes, order_by), coords=True)
         edges = edge_lengths(distinct_edges(steps), points).select("src", "dst", "length_m")
     else:
         points = node_vertices(nodes).distinct()
-        edges = between(distinct_edges(steps), points)
+        edges = distinct_edges(avoiding(steps, missing_refs(roads, nodes)))
     return Graph(road_vertices(edges, points) if vertices == "road" else points, edges)

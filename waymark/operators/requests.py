@@ -35,9 +35,9 @@ def invalid_route_requests(lines: DataFrame) -> DataFrame:
 
 def resolve_endpoints(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add ``src_known`` and ``dst_known``: whether either end is among the vertices."""
-    resolved = requests
+    asked = requests.selectExpr("explode(array(src, dst)) AS id").distinct()
+    known, resolved = vertices.join(asked, "id", "left_semi").selectExpr("id", "true"), requests
     for end in ("src", "dst"):
-        known = vertices.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
-        resolved = resolved.join(known, end, "left")
+        resolved = resolved.join(known.toDF(end, f"{end}_known"), end, "left")
     flags = ["src_known", "dst_known"]
     return resolved.select(*requests.columns, *flags).fillna(False, flags)

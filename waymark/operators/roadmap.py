@@ -5,17 +5,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from waymark.operators.graph import Graph, between, build_road_graph, distinct_edges, edge_lengths, low_to_high
+from waymark.operators.graph import (
+    Graph,
+    avoiding,
+    build_road_graph,
+    distinct_edges,
+    edge_lengths,
+    low_to_high,
+    missing_refs,
+)
 from waymark.operators.nodes import node_positions, node_vertices
 from waymark.operators.ways import road_edges, select_roads, unique_ways, way_refs, way_segments
 
 
 @dataclass(frozen=True)
 class RoadMap:
-    """Flattened nodes and ways as they were read: ids may repeat, and ``read_no`` orders the rows.
-
-    Every view is a lazy DataFrame.
-    """
+    """Flattened nodes and ways as they were read: ids may repeat, and ``read_no`` orders the rows."""
 
     nodes: DataFrame
     ways: DataFrame
@@ -54,7 +59,8 @@ class RoadMap:
     @cached_property
     def links(self) -> DataFrame:
         """The graph without directions: each pair ``src < dst`` of nodes that a road joins."""
-        return between(distinct_edges(low_to_high(way_segments(self.road_rows))), self.vertices)
+        segments = low_to_high(way_segments(self.road_rows.select("refs")))
+        return distinct_edges(avoiding(segments, missing_refs(self.road_rows, self.nodes)))
 
     @cached_property
     def road_refs(self) -> DataFrame:

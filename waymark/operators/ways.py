@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import consecutive_ids, rows
+from waymark.functions.arrays import consecutive_ids
 from waymark.functions.tags import any_tag_is, first_tag_is, has_tag
 from waymark.operators.elements import flatten_element
 from waymark.plans.sequences import last_per_key
@@ -59,12 +59,9 @@ def way_segments(roads: DataFrame) -> DataFrame:
 
 def directed_edges(segments: DataFrame) -> DataFrame:
     """Each segment forward and, unless it is one-way, ``backward`` with swapped ends. Repeats stay."""
-    both = rows(
-        {"backward": F.lit(False), "src": "src", "dst": "dst"},
-        {"backward": F.lit(True), "src": "dst", "dst": "src"},
-    )
+    both = F.expr("stack(2, false, src, dst, true, dst, src) AS (backward, src, dst)")
     others = [name for name in segments.columns if name not in ("src", "dst")]
-    return segments.select(*others, both).where(~(F.col("backward") & F.col("oneway")))
+    return segments.select(*others, both).where("NOT (backward AND oneway)")
 
 
 def road_edges(roads: DataFrame) -> DataFrame:

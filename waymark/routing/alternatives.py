@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.graph import Graph, between
+from waymark.operators.graph import Graph
 from waymark.plans.layout import union_all
 from waymark.plans.workspace import materialize
 from waymark.routing import balls
-from waymark.routing.fewest_hops import MAX_HOPS, PAIR, meet_in_middle
+from waymark.routing.fewest_hops import MAX_HOPS, PAIR, meet_in_middle, on_graph
 
 # Hop limits that are tried before the full one.
 _EARLY_LIMITS = (4,)
@@ -20,20 +20,20 @@ def best_loopless_routes(graph: Graph, requests: DataFrame, choices: int = 3, ma
     number soars where roads are dense. But there, pairs have enough routes at a low hop limit, and they
     retire before the full search.
     """
-    edges = materialize(graph.edges.select(*PAIR))
-    pending = materialize(between(requests.select(*PAIR).distinct(), graph.vertices))
+    arcs = balls.store_arcs(graph.edges)
+    pending = materialize(on_graph(requests.select(*PAIR).distinct(), graph.vertices))
     settled = []
     for limit in (limit for limit in _EARLY_LIMITS if limit < max_hops):
-        ranked = materialize(_first_routes(edges, pending, choices, limit))
+        ranked = materialize(_first_routes(arcs, pending, choices, limit))
         complete = ranked.where((F.col("choice") == choices) | (F.col("hops") == 0)).select(*PAIR)
         settled.append(ranked.join(complete, PAIR, "left_semi"))
         pending = pending.join(complete, PAIR, "left_anti")
-    settled.append(_first_routes(edges, pending, choices, max_hops))
+    settled.append(_first_routes(arcs, pending, choices, max_hops))
     return requests.join(union_all(settled), PAIR)
 
 
-def _first_routes(edges: DataFrame, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:
-    walks = meet_in_middle(edges, pairs, max_hops, balls.keep_all)
+def _first_routes(arcs: DataFrame, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:
+    walks = meet_in_middle(arcs, pairs, max_hops, balls.keep_all)
     loopless = walks.where(F.size(F.array_distinct("path")) > F.col("hops"))
     choice = F.row_number().over(Window.partitionBy(*PAIR).orderBy("hops", "path"))
     return loopless.select(*PAIR, choice.alias("choice"), "hops", "path").where(F.col("choice") <= choices)

@@ -1,50 +1,49 @@
 """Breadth-first search from many roots at once, as one join per level.
 
-A *label* ``(forward, root, id, hops)`` says that ``id`` lies ``hops`` edges from ``root``, along the edges
-if ``forward`` and against them if not. It may also carry the ``path`` between them, in travel order, and
+A *label* ``(forward, root, id, hops)`` says that ``id`` lies ``hops`` edges from ``root``, along the edges if
+``forward`` and against them if not. It may also carry the ``path`` between them, in travel order, and
 ``n_paths``, the number of such paths that it stands for. The labels of one root are its *ball*.
 
-A merge rule decides which of the labels that arrive at the same vertex go on.
+Searches step over *arcs* ``(id, next, along, against)``: ``along`` if an edge leads from ``id`` to ``next``, and
+``against`` if one leads back. A two-way street thus serves both directions of search with the same rows.
 """
 
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import rows
 from waymark.plans.layout import spread
-from waymark.plans.workspace import materialize_counted
+from waymark.plans.workspace import materialize, materialize_counted
 
-KEY = ["forward", "root", "id"]
-
-# Levels in one plan share a single shuffle of the edges; longer plans take too long to optimise.
+# Levels in one plan share a single shuffle of the arcs; longer plans take too long to optimise.
 LEVELS_PER_PLAN = 5
 
+_KEY = ["id", "root", "forward"]
+
+# Decides what is left of the labels that meet at one vertex: a settled one, and those that just ``moved`` there.
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
-def keep_distance(arrivals: DataFrame) -> DataFrame:
+def keep_distance(arrivals: DataFrame, *more: str) -> DataFrame:
     """Keep only the fewest hops."""
-    return arrivals.groupBy(*KEY).agg(F.min("hops").alias("hops"))
+    return arrivals.groupBy(*_KEY).agg(*map(F.expr, ("min(hops) AS hops", *more)))
 
 
-def keep_count(arrivals: DataFrame, *more) -> DataFrame:
+def keep_count(arrivals: DataFrame, *more: str) -> DataFrame:
     """Keep the fewest hops and the number of paths that have them."""
-    settled = F.max(F.when(~F.col("moved"), F.col("n_paths")))
-    n_paths = F.coalesce(settled, F.sum("n_paths")).alias("n_paths")
-    return arrivals.groupBy(*KEY).agg(F.min("hops").alias("hops"), n_paths, *more)
+    return keep_distance(arrivals, "coalesce(max(if(moved, NULL, n_paths)), sum(n_paths)) AS n_paths", *more)
 
 
 def keep_best(arrivals: DataFrame) -> DataFrame:
-    """Also keep the numerically smallest of those paths; a smallest route is made of smallest parts."""
-    return keep_count(arrivals, F.min(F.struct("hops", "path")).path.alias("path"))
+    """Also keep the numerically smallest of those paths: a smallest route is made of smallest parts."""
+    return keep_count(arrivals, "coalesce(max(if(moved, NULL, path)), min(path)) AS path")
 
 
 def keep_ties(arrivals: DataFrame) -> DataFrame:
     """Keep every path with the fewest hops."""
-    rank = F.rank().over(Window.partitionBy(*KEY).orderBy("hops"))
+    rank = F.expr(f"rank() OVER (PARTITION BY {', '.join(_KEY)} ORDER BY hops)")
     return arrivals.withColumn("rank", rank).where("rank = 1").drop("rank", "moved")
 
 
@@ -53,60 +52,68 @@ def keep_all(arrivals: DataFrame) -> DataFrame:
     return arrivals.drop("moved")
 
 
-def arcs_along(edges: DataFrame) -> DataFrame:
-    """The steps ``(forward, id, next)`` of a forward search."""
-    return edges.select(F.lit(True).alias("forward"), F.col("src").alias("id"), F.col("dst").alias("next"))
+def store_arcs(edges: DataFrame) -> DataFrame:
+    """The arcs of ``(src, dst)`` edges, stored once per pair of vertices. Repeats and self-loops drop out."""
+    pairs = edges.where("src != dst").groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high"))
+    links = materialize(pairs.agg(F.expr("max(src < dst) AS up"), F.expr("max(src > dst) AS down")))
+    return links.selectExpr("stack(2, low, high, up, down, high, low, down, up) AS (id, next, along, against)")
 
 
-def arcs_against(edges: DataFrame) -> DataFrame:
-    """The steps ``(forward, id, next)`` of a backward search."""
-    return edges.select(F.lit(False).alias("forward"), F.col("dst").alias("id"), F.col("src").alias("next"))
+def edges_of(arcs: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` edges that the arcs stand for."""
+    return arcs.where("along").selectExpr("id AS src", "next AS dst")
 
 
-def forward_seeds(df: DataFrame, root: str, start: str) -> DataFrame:
-    """Zero-hop labels without paths, at the vertex ``start`` for the ball named ``root``."""
-    columns = {"forward": F.lit(True), "root": F.col(root), "id": F.col(start), "hops": F.lit(0)}
-    return df.select(*[value.alias(name) for name, value in columns.items()])
+def forward_seeds(df: DataFrame, root: str = "id") -> DataFrame:
+    """Zero-hop labels without paths, at each row's ``id``, for the ball that the column ``root`` names."""
+    return df.selectExpr("true AS forward", f"{root} AS root", "id", "0 AS hops")
 
 
 def path_seeds(df: DataFrame, forward: str, backward: str) -> DataFrame:
-    """Zero-hop labels with paths: one per distinct id of the ``forward`` and of the ``backward`` column."""
-    roots = df.select(rows({"forward": F.lit(True), "root": forward}, {"forward": F.lit(False), "root": backward}))
-    return roots.distinct().withColumns(
-        {"id": F.col("root"), "hops": F.lit(0), "path": F.array("root"), "n_paths": F.lit(1).cast("long")}
-    )
-
-
-def grow(seeds: DataFrame, arcs: DataFrame, radius: int | None, merge: MergeRule) -> DataFrame:
-    """Grow the seeds' balls to ``radius`` hops, or with ``None`` as far as they go."""
-    labels = seeds
+    """Zero-hop labels with paths, for the ids in the ``forward`` and in the ``backward`` column."""
+    roots = df.selectExpr(f"stack(2, true, {forward}, false, {backward}) AS (forward, root)")
+    return roots.selectExpr("*", "root AS id", "0 AS hops", "array(root) AS path", "1L AS n_paths")
+
+
+def grow(
+    seeds: DataFrame,
+    arcs: DataFrame,
+    radius: int | None,
+    merge: MergeRule,
+    last_merge: MergeRule | None = None,
+    wide: bool = False,
+) -> DataFrame:
+    """Grow the distinct seeds' balls to ``radius`` hops, or with ``None`` as far as they go.
+
+    The last level is the largest; ``last_merge`` replaces the rule there for callers that merge it anyway.
+    Labels start out partitioned by ball, which spares every shuffle if the arcs are small enough to be
+    broadcast. Balls that may be ``wide``, such as a hub's, are spread over all tasks instead.
+    """
+    labels, steps = seeds.distinct(), arcs.withColumnRenamed("id", "tail")
     for start in count(0, LEVELS_PER_PLAN):
         end = start + LEVELS_PER_PLAN if radius is None else min(start + LEVELS_PER_PLAN, radius)
-        labels = spread(labels, "forward", "root")
+        labels = spread(labels, "id" if wide else "root", "forward")
         for level in range(start, end):
-            labels = merge(_advance(labels, arcs, level))
-        labels, n_outermost = materialize_counted(labels, F.col("hops") == end)
+            rule = last_merge if last_merge and level + 1 == radius else merge
+            labels = rule(_advance(labels, steps, level))
+        labels, n_outermost = materialize_counted(labels, F.expr(f"hops = {end}"))
         if end == radius or not n_outermost:
             return labels
 
 
-def _advance(labels: DataFrame, arcs: DataFrame, level: int) -> DataFrame:
+def _advance(labels: DataFrame, steps: DataFrame, level: int) -> DataFrame:
     """The labels as they are, plus those of this level ``moved`` one step on.
 
     Carrying the settled labels through the join reads ``labels`` once, so plans grow linearly with levels.
     """
-    copies = F.when(F.col("hops") == level, F.lit([False, True])).otherwise(F.lit([False]))
-    stepping = F.col("moved") & (F.col("forward") == F.col("arc_forward")) & (F.col("id") == F.col("arc_id"))
-    joined = labels.withColumn("moved", F.explode(copies)).join(
-        arcs.toDF("arc_forward", "arc_id", "next"), stepping, "left"
-    )
-    arrived = F.col("next").isNotNull()
-    updates = {"id": F.coalesce("next", "id"), "hops": F.col("hops") + F.col("moved").cast("int")}
+    allowed = "id = tail AND moved AND if(forward, along, against)"
     if "path" in labels.columns:
-        arrived &= ~F.array_contains("path", F.col("next"))
-        updates["path"] = (
-            F.when(~F.col("moved"), F.col("path"))
-            .when(F.col("forward"), F.concat("path", F.array("next")))
-            .otherwise(F.concat(F.array("next"), "path"))
-        )
-    return joined.where(~F.col("moved") | arrived).withColumns(updates).select(*labels.columns, "moved")
+        allowed += " AND NOT array_contains(path, next)"
+    updates = {
+        "id": "coalesce(next, id)",
+        "hops": "hops + int(moved)",
+        "path": "CASE WHEN NOT moved THEN path WHEN forward THEN path || array(next) ELSE array(next) || path END",
+    }
+    copies = labels.selectExpr("*", f"explode(if(hops = {level}, array(false, true), array(false))) AS moved")
+    arrivals = copies.join(steps, F.expr(allowed), "left").where("NOT moved OR next IS NOT NULL")
+    return arrivals.selectExpr(*[f"{updates.get(name, name)} AS {name}" for name in labels.columns], "moved")

@@ -8,64 +8,71 @@ a million times is still searched once.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.arrays import without_first
 from waymark.functions.text import route_text
-from waymark.operators.graph import Graph, edge_ends
+from waymark.operators.graph import Graph, avoiding
 from waymark.operators.requests import resolve_endpoints
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import materialize_counted
 from waymark.routing import balls
 
 # The longest route that is looked for unless the caller says otherwise, in edges, inclusive.
 MAX_HOPS = 10
 
-# A vertex with more edges than this is a hub. No real junction comes close.
-HUB_DEGREE = 256
+# A vertex with about this many neighbours or more is a hub. No real junction comes close.
+HUB_DEGREE = 128
 
 PAIR = ["src", "dst"]
 
+# Hubs are told from a sample of the arcs in which they are expected at least this often.
+_HUB_SIGHTINGS = 16
 
-def find_hubs(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame | None:
-    """The ``id`` of each vertex with more than ``hub_degree`` edges, or ``None`` if there is none."""
-    hubs = edge_ends(edges).groupBy("id").count().where(F.col("count") > hub_degree).select("id")
-    return materialize(hubs) if hubs.count() else None
+
+def find_hubs(arcs: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame | None:
+    """The ``id`` of each hub, or ``None`` without any. Which borderline vertices count changes no result."""
+    sightings = min(_HUB_SIGHTINGS, hub_degree)
+    seen = arcs.select("id").sample(sightings / hub_degree, seed=0).groupBy("id").count()
+    hubs, n_hubs = materialize_counted(seen.where(f"count >= {sightings}").select("id"))
+    return hubs if n_hubs else None
 
 
 def with_status(requests: DataFrame, vertices: DataFrame, found: DataFrame) -> DataFrame:
-    """Give each request its ``status`` and, if that is ``found``, the columns of its pair's ``path``.
+    """Give each request its ``status`` and the columns that were ``found`` for its pair, ``path`` among them.
 
-    The other statuses are ``unknown_node``, when an end is no vertex, and ``no_path``.
+    The status is ``found``, ``no_path``, or ``unknown_node`` when an end is no vertex.
     """
-    known = F.col("src_known") & F.col("dst_known")
-    status = F.when(~known, "unknown_node").when(F.col("path").isNull(), "no_path").otherwise("found")
-    answer = [F.when(known, F.col(name)).alias(name) for name in found.columns if name not in PAIR]
-    answered = resolve_endpoints(requests, vertices).join(found, PAIR, "left")
-    return answered.select(*requests.columns, status.alias("status"), *answer)
+    status = "CASE WHEN NOT known THEN 'unknown_node' WHEN path IS NULL THEN 'no_path' ELSE 'found' END AS status"
+    answer = [f"if(known, {name}, NULL) AS {name}" for name in found.columns if name not in PAIR]
+    resolved = resolve_endpoints(requests, vertices).withColumn("known", F.expr("src_known AND dst_known"))
+    return resolved.join(found, PAIR, "left").select(*requests.columns, *map(F.expr, (status, *answer)))
+
+
+def on_graph(paths: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The paths without those of zero hops from an unknown id to itself."""
+    return paths.join(vertices.selectExpr("id AS src"), "src", "left_semi")
 
 
-def meet_in_middle(edges: DataFrame, pairs: DataFrame, max_hops: int | None, merge: balls.MergeRule) -> DataFrame:
-    """Candidate paths of the pairs, each cut at its middle vertex so that it is found only once."""
+def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merge: balls.MergeRule) -> DataFrame:
+    """``(src, dst, hops, path, n_paths)`` candidates, each cut at its middle vertex so that it is found once."""
     radius = None if max_hops is None else (max_hops + 1) // 2
-    arcs = balls.arcs_along(edges).union(balls.arcs_against(edges))
-    labels = balls.grow(balls.path_seeds(pairs, "src", "dst"), arcs, radius, merge)
+    labels = balls.grow(balls.path_seeds(pairs, "src", "dst"), arcs, radius, merge, last_merge=balls.keep_all)
     first = _part(labels.where("forward"), "first", root="src", vertex="via")
-    second = _part(labels.where("not forward"), "second", root="dst", vertex="via")
-    halves = pairs.join(second, "dst").join(first, ["src", "via"])
-    return _joined(halves.where((F.col("first_hops") - F.col("second_hops")).between(0, 1)), max_hops)
+    second = _part(labels.where("NOT forward"), "second", root="dst", vertex="via")
+    halves = pairs.join(second, "dst").join(first, ["via", "src"])
+    return _joined(halves.where("first_hops - second_hops IN (0, 1)"), max_hops)
 
 
 def _part(labels: DataFrame, name: str, root: str, vertex: str) -> DataFrame:
-    measures = [F.col(measure).alias(f"{name}_{measure}") for measure in ("hops", "path", "n_paths")]
-    return labels.select(F.col("root").alias(root), F.col("id").alias(vertex), *measures)
+    measures = [f"{measure} AS {name}_{measure}" for measure in ("hops", "path", "n_paths")]
+    return labels.selectExpr(f"root AS {root}", f"id AS {vertex}", *measures)
 
 
 def _joined(parts: DataFrame, max_hops: int | None) -> DataFrame:
-    paths = parts.select(
+    paths = parts.selectExpr(
         *PAIR,
-        (F.col("first_hops") + F.col("second_hops")).alias("hops"),
-        F.concat("first_path", without_first("second_path")).alias("path"),
-        (F.col("first_n_paths") * F.col("second_n_paths")).alias("n_paths"),
+        "first_hops + second_hops AS hops",
+        "first_path || slice(second_path, 2, second_hops) AS path",
+        "first_n_paths * second_n_paths AS n_paths",
     )
-    return paths if max_hops is None else paths.where(F.col("hops") <= max_hops)
+    return paths if max_hops is None else paths.where(f"hops <= {max_hops}")
 
 
 class Router:
@@ -80,26 +87,31 @@ class Router:
             raise ValueError(f"max_hops must not be negative, but is {max_hops}")
         self.max_hops = max_hops
         self.vertices = graph.vertices
-        self.edges = materialize(graph.edges.select(*PAIR).where(F.col("src") != F.col("dst")))
-        self.hubs = find_hubs(self.edges, hub_degree)
+        self.arcs = balls.store_arcs(graph.edges)
+        self.edges = balls.edges_of(self.arcs)
+        self.hubs = find_hubs(self.arcs, hub_degree)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The requests with ``status, hops, path, n_paths``; the last three are null unless found."""
-        return with_status(requests, self.vertices, self.best_paths(requests))
+        return with_status(requests, self.vertices, self.search(requests))
 
     def best_paths(self, requests: DataFrame) -> DataFrame:
-        """``(src, dst, hops, path, n_paths)`` per pair with a route: the smallest path and the ties."""
+        """``(src, dst, hops, path, n_paths)`` per pair with a route: the smallest path and the number of ties."""
+        return on_graph(self.search(requests), self.vertices)
+
+    def search(self, requests: DataFrame) -> DataFrame:
+        """:meth:`best_paths`, taking on trust that the requests' ends are vertices."""
         by_length = self._candidates(requests, balls.keep_best).groupBy(*PAIR, "hops").agg(
-            F.min("path").alias("path"), F.sum("n_paths").alias("n_paths")
+            F.expr("min(path) AS path"), F.expr("sum(n_paths) AS n_paths")
         )
-        best = by_length.groupBy(*PAIR).agg(F.min(F.struct("hops", "path", "n_paths")).alias("best"))
+        best = by_length.groupBy(*PAIR).agg(F.expr("min(struct(hops, path, n_paths)) AS best"))
         return best.select(*PAIR, "best.*")
 
     def tied_paths(self, requests: DataFrame) -> DataFrame:
         """``(src, dst, hops, path)`` for every fewest-hop path of each pair."""
         rank = F.rank().over(Window.partitionBy(*PAIR).orderBy("hops"))
         ranked = self._candidates(requests, balls.keep_ties).withColumn("rank", rank)
-        return ranked.where("rank = 1").select(*PAIR, "hops", "path")
+        return on_graph(ranked.where("rank = 1").select(*PAIR, "hops", "path"), self.vertices)
 
     def _candidates(self, requests: DataFrame, merge: balls.MergeRule) -> DataFrame:
         """Paths that include every fewest-hop one.
@@ -109,23 +121,18 @@ class Router:
         """
         pairs = requests.select(*PAIR).distinct()
         if self.hubs is None:
-            return meet_in_middle(self.edges, pairs, self.max_hops, merge)
-        plain_edges, plain_pairs = (self._no_hub_at(df, *PAIR) for df in (self.edges, pairs))
-        hub_free = meet_in_middle(plain_edges, plain_pairs, self.max_hops, merge)
-        return hub_free.unionByName(self._through_hubs(pairs, merge))
-
-    def _through_hubs(self, pairs: DataFrame, merge: balls.MergeRule) -> DataFrame:
-        """Candidate paths that touch a hub, each cut at its first hub so that it is found only once."""
-        arcs = balls.arcs_along(self.edges).union(balls.arcs_against(self._no_hub_at(self.edges, "src")))
-        labels = balls.grow(balls.path_seeds(self.hubs, "id", "id"), arcs, self.max_hops, merge)
-        first = _part(labels.where("not forward"), "first", root="via", vertex="src")
+            return meet_in_middle(self.arcs, pairs, self.max_hops, merge)
+        arcs = self.arcs.join(self.hubs.selectExpr("id AS next", "true AS to_hub"), "next", "left")
+        hub_free = meet_in_middle(arcs.where("to_hub IS NULL"), avoiding(pairs, self.hubs), self.max_hops, merge)
+        return hub_free.unionByName(self._through_hubs(arcs, pairs, merge))
+
+    def _through_hubs(self, arcs: DataFrame, pairs: DataFrame, merge: balls.MergeRule) -> DataFrame:
+        """Candidate paths that touch a hub, each cut at its first hub so that it is found once."""
+        arcs = arcs.withColumn("against", F.expr("against AND to_hub IS NULL"))
+        labels = balls.grow(balls.path_seeds(self.hubs, "id", "id"), arcs, self.max_hops, merge, wide=True)
+        first = _part(labels.where("NOT forward"), "first", root="via", vertex="src")
         second = _part(labels.where("forward"), "second", root="via", vertex="dst")
-        return _joined(pairs.join(first, "src").join(second, ["via", "dst"]), self.max_hops)
-
-    def _no_hub_at(self, df: DataFrame, *ends: str) -> DataFrame:
-        for end in ends:
-            df = df.join(self.hubs.toDF(end), end, "left_anti")
-        return df
+        return _joined(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)
 
 
 def batch_routes(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:

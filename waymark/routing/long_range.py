@@ -24,9 +24,9 @@ def cheapest_routes(
     """
     cells = divide(reverse(graph.edges.where("src != dst")).select(*PAIR, "cost"), positions, capacity)
     pairs = requests.select(*PAIR).distinct()
-    searched = paths_between(cells, pairs.where("src != dst").toDF("goal", "root")).toDF("dst", "src", "cost", "path")
-    standing = pairs.where("src = dst").withColumns({"cost": F.lit(0.0), "path": F.array("src")})
-    return with_status(requests, graph.vertices, standing.unionByName(searched))
+    searched = paths_between(cells, pairs.where("src != dst").selectExpr("dst AS root", "src AS goal"))
+    standing = pairs.where("src = dst").selectExpr("dst", "src", "0D AS cost", "array(src) AS path")
+    return with_status(requests, graph.vertices, standing.union(searched))
 
 
 def fewest_hop_routes(road_map: RoadMap, requests: DataFrame) -> DataFrame:

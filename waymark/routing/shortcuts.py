@@ -24,6 +24,9 @@ LEVELS = 6
 # A vertex with more edges stays in the core, so removing one adds at most 8 * 8 shortcuts.
 MAX_REMOVED_DEGREE = 16
 
+# A toll per step, too small to add up to a hop, makes a shortcut win against the road it stands for.
+_STEP_TOLL = 2.0**-24
+
 
 @dataclass(frozen=True)
 class ShortcutIndex:
@@ -54,7 +57,7 @@ class ShortcutIndex:
         """The requests with ``status``, a fewest-hop ``path`` of any length, its ``hops``, and the ``steps`` taken."""
         pairs = materialize(requests.select(*PAIR).distinct())
         usable = self._edges_above(edge_ends(pairs))
-        graph = Graph(vertices, usable.withColumn("cost", F.col("hops")))
+        graph = Graph(vertices, usable.withColumn("cost", F.col("hops") + _STEP_TOLL))
         found = materialize(cheapest_routes(graph, pairs, positions))
 
         pieces = route_steps(found).join(usable.select(*PAIR, without_first("path")).toDF(*STEP, "ids"), STEP)

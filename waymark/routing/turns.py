@@ -55,11 +55,10 @@ def restricted_routes(
     bans = materialize(banned_turns(edges, materialize(turn_restrictions(relations, ways)), ways))
     entries = bans.select("entry", "via").distinct()
 
-    pairs = requests.select(*PAIR).distinct()
-    arrivals = _with_entries(pairs, "dst", entries)
+    arrivals = _with_entries(requests.select(*PAIR).distinct(), "dst", entries)
     state_pairs = arrivals.select(_state("src").alias("src"), _state("dst", "entry").alias("dst"))
     states = _with_entries(graph.vertices.select("id"), "id", entries).select(_state("id", "entry").alias("id"))
-    paths = Router(Graph(states, _state_edges(edges, entries, bans)), max_hops).best_paths(state_pairs)
+    paths = Router(Graph(states, _state_edges(edges, entries, bans)), max_hops).search(state_pairs)
 
     best = paths.groupBy(F.col("src.id").alias("src"), F.col("dst.id").alias("dst")).agg(
         F.min(F.struct("hops", F.col("path.id").alias("path"))).alias("best")

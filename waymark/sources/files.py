@@ -62,7 +62,10 @@ class SharedPath:
             others = self._java_array(self._hadoop.fs.Path, [part._path for part in parts[1:]])
             self._fs.concat(parts[0]._path, others)
             parts = parts[:1]
-        self._take_over(parts[0] if len(parts) == 1 else (staging / "whole")._fill_from(parts))
+        whole = staging / "whole"
+        if len(parts) != 1 or not self._raw_fs.rename(parts[0]._path, whole._path):
+            whole._fill_from(parts)
+        self._take_over(whole)
 
     @contextmanager
     def staging(self) -> Iterator["SharedPath"]:
@@ -88,12 +91,11 @@ class SharedPath:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
-    def _fill_from(self, parts: list["SharedPath"]) -> "SharedPath":
+    def _fill_from(self, parts: list["SharedPath"]) -> None:
         with closing(self._raw_fs.create(self._path)) as target:
             for part in parts:
                 with closing(self._fs.open(part._path)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-        return self
 
     def _take_over(self, draft: "SharedPath") -> None:
         if self._fs.isDirectory(self._path):

@@ -70,7 +70,7 @@ def _length(offsets: list[Column]) -> Column:
 
 def _first_probes(queries: DataFrame, reach: float, side: float) -> DataFrame:
     """Each query position with every box of this side that lies within its reach."""
-    probes = spread(queries.select(*_SPOT).distinct(), *_SPOT).withColumns(cartesian(EARTH_RADIUS_M))
+    probes = spread(queries.select(*_SPOT).distinct(), F.hash(*_SPOT)).withColumns(cartesian(EARTH_RADIUS_M))
     for axis in _AXES:
         span = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
         probes = probes.withColumn(f"box_{axis}", F.explode(span))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.functions.times import micros, slot_number, slot_start
-from waymark.operators.graph import edge_ends
 from waymark.operators.requests import (
     invalid_route_requests,
     parse_route_requests,
@@ -60,8 +59,7 @@ def count_hours(deliveries: DataFrame, vertices: DataFrame, path: str) -> DataSt
     def handle(lines: DataFrame, batch: int) -> None:
         if hours.last_batch() >= batch:
             return
-        checked = validate_requests(lines)
-        resolved = resolve_endpoints(checked, vertices.join(edge_ends(checked), "id", "left_semi"))
+        resolved = resolve_endpoints(validate_requests(lines), vertices)
         added = resolved.groupBy(slot_start("sent_at", timedelta(hours=1)).alias("hour_start")).agg(
             F.count("*").alias("n_lines"),
             F.count_if(~F.col("valid")).alias("n_invalid"),
