@@ -5,13 +5,14 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tests.support.compare import assert_rows, frame
+from tests.support.compare import assert_rows, frame, rows_of
 from tests.support.graphs import position_table
 from waymark.cli import main
 from waymark.jobs import ingest
 from waymark.jobs.ingest import DamagedMapError, IngestedMap, ingest_map
 from waymark.jobs.tiles import describe_tiles, export_tiles
 from waymark.operators.ways import flatten_ways
+from waymark.sources import xml
 from waymark.sources.osm import read_osm_nodes, read_osm_ways, read_relation_members
 
 ROADS = "way_id long, refs array<long>, tag_keys array<string>, tag_vals array<string>"
@@ -73,3 +74,23 @@ def test_a_tile_reads_back_as_the_roads_that_went_in(spark, tmp_path):
     assert_rows(flatten_ways(read_osm_ways(spark, tile)).select("way_id", "refs", "tag_keys", "tag_vals"), [road])
     assert_rows(read_osm_nodes(spark, tile).select("_id", "_lat", "_lon"), [(1, 0.00001, -0.05), (2, 0.15, -0.05)])
     assert_rows(describe_tiles(spark, str(tmp_path)), [(0, -1, 1, 4, 2, 1), (1, -1, 1, 4, 2, 1)])
+
+
+@pytest.mark.parametrize("comment", ["<!-- harmless > -->", '<!-- <way id="0"/> -->'])
+def test_a_large_file_reads_the_same_in_splits(spark, tmp_path, monkeypatch, comment):
+    nodes = [f'<node id="{n}" lat="1" lon="{n}"' + ("/>" if n % 3 else '><tag k="a" v="/>"/></node>') for n in range(90)]
+    refs = [f'<nd ref="{n}"/>' for n in range(400)]
+    ways = [f"<way\nid='{n}' user='/>'>{''.join(refs[:n])}<tag k='é' v='&lt;{n}'/></way >" for n in (0, 3, 400, 1, 250)]
+    body = [comment, *nodes, '<way id="7"/>', '<ways id="8"/>', *ways, '<relation><tag k="x" v="y"/></relation>', nodes[0]]
+    folder, session = write_map(tmp_path, "large.osm", "".join(body)), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+
+    def in_file_order():
+        found = (read(session, folder).orderBy("element_no").drop("element_no") for read in (read_osm_nodes, read_osm_ways))
+        return list(map(rows_of, found))
+
+    whole = in_file_order()
+    monkeypatch.setattr(xml, "LARGE_FILE_BYTES", 1000)
+    if "harmless" in comment:
+        monkeypatch.delattr(xml, "_scan_files")
+    assert list(map(len, whole)) == [91, 6] and in_file_order() == whole

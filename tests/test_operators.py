@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, frame, rows_of
 from tests.support.datasets import MALFORMED_LINES, START
-from waymark.functions.geo import distance_between, hilbert_index
+from waymark.functions.geo import distance_between, z_order
 from waymark.jobs.upkeep import merge_changes, refresh_adjacency, store_adjacency, store_elements
 from waymark.operators import adjacency, sampling
 from waymark.operators.changes import NODE_POSITIONS, NODES, WAYS, history, live, state_at
@@ -55,10 +55,12 @@ def test_distances_are_never_nan(spark):
     assert_rows(pairs.withColumn("metres", distance_between()), cases)
 
 
-def test_the_hilbert_order_steps_between_neighbouring_squares(spark):
+def test_the_z_order_finishes_each_quarter_before_the_next(spark):
     squares = [(row, col, -90 + 22.5 * (row + 0.5), -180 + 22.5 * (col + 0.5)) for row in range(8) for col in range(8)]
-    ordered = rows_of(frame(spark, squares, "row int, col int, lat double, lon double").orderBy(hilbert_index()))
-    assert {abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(ordered, ordered[1:])} == {1}
+    ordered = rows_of(frame(spark, squares, "row int, col int, lat double, lon double").orderBy(z_order()))
+    for side in (2, 4):
+        quarters = {(place // side**2, row // side, col // side) for place, (row, col, *_) in enumerate(ordered)}
+        assert len(quarters) == len(squares) // side**2
 
 
 def test_adjacency_lines_sort_numerically_and_parse_back(spark):

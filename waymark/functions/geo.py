@@ -50,23 +50,10 @@ def cartesian(radius: float = 1.0) -> dict[str, Column]:
     }
 
 
-def hilbert_index(lat: str = "lat", lon: str = "lon") -> Column:
-    """A position's place on a Hilbert curve over the globe: any range of it is one compact area."""
-    last = (1 << _CURVE_BITS) - 1
-
-    def descend(at: Column, bit: Column) -> Column:
-        right, upper = at.x.bitwiseAND(bit) > 0, at.y.bitwiseAND(bit) > 0
-        quadrant = F.when(upper, F.when(right, 2).otherwise(1)).when(right, 3).otherwise(0)
-        return F.struct(
-            F.when(upper, at.x).when(right, last - at.y).otherwise(at.y).alias("x"),
-            F.when(upper, at.y).when(right, last - at.x).otherwise(at.x).alias("y"),
-            (at.place * 4 + quadrant).alias("place"),
-        )
-
-    start = F.struct(
-        F.floor((F.col(lon) + 180) / 360 * last).alias("x"),
-        F.floor((F.col(lat) + 90) / 360 * last).alias("y"),
-        F.lit(0).cast("long").alias("place"),
-    )
-    bits = F.lit([1 << shift for shift in reversed(range(_CURVE_BITS))])
-    return F.when(in_range(lat, lon), F.aggregate(bits, start, descend).place)
+def z_order(lat: str = "lat", lon: str = "lon") -> Column:
+    """A position's place on a Z-shaped curve over the globe: any range of it is one or two compact areas."""
+    def spaced_bits(degrees: Column) -> Column:
+        # Binary digits that are read in base four leave room for those of the other axis.
+        return F.conv(F.bin(F.floor(degrees / 360 * (1 << _CURVE_BITS))), 4, 10).cast("long")
+
+    return F.when(in_range(lat, lon), 2 * spaced_bits(F.col(lon) + 180) + spaced_bits(F.col(lat) + 90))

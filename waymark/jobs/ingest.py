@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from waymark.functions.arrays import length
 from waymark.plans.layout import union_all
 from waymark.plans.workspace import materialize_counted
-from waymark.sources.osm import ORIGIN, scan_nodes, scan_ways, sound
+from waymark.sources.osm import scan_nodes, scan_ways, sound
 from waymark.sources.store import Table
+from waymark.sources.xml import ORIGIN, list_files
 
 _COUNTS = ("n_nodes", "n_ways", "n_refs", "n_damaged")
 
@@ -62,15 +63,11 @@ def ingest_map(spark: SparkSession, map_path: str, tables_path: str, strict: boo
     tables.nodes.append(sound(nodes), batch)
     tables.ways.append(sound(ways), batch)
     tables.quarantine.append(quarantine, batch)
-    tables.files.append(_counts(new(_list_files(spark, map_path)), sound(nodes), sound(ways), quarantine), batch)
+    files = new(list_files(spark, map_path).select("source_file"))
+    tables.files.append(_counts(files, sound(nodes), sound(ways), quarantine), batch)
     return tables
 
 
-def _list_files(spark: SparkSession, path: str) -> DataFrame:
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return listing.select(F.col("_metadata.file_path").alias("source_file"))
-
-
 def _counts(files: DataFrame, nodes: DataFrame, ways: DataFrame, quarantine: DataFrame) -> DataFrame:
     one = F.lit(1)
     entries = union_all([

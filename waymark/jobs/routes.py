@@ -16,9 +16,10 @@ from waymark.plans.workspace import materialize, materialize_counted
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, batch_routes, format_routes
 from waymark.routing.reports import STEP, route_steps
 from waymark.sources.files import SharedPath
-from waymark.sources.osm import ORIGIN, read_osm_nodes, read_osm_ways
+from waymark.sources.osm import read_osm_nodes, read_osm_ways
 from waymark.sources.store import Table
 from waymark.sources.text import read_text_lines, write_single_text
+from waymark.sources.xml import ORIGIN
 
 # The report of skipped request lines stands beside the route file, under its name plus this.
 SKIPPED_SUFFIX = ".skipped"

@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import hilbert_index
+from waymark.functions.geo import z_order
 from waymark.network.components import component_roots
 from waymark.operators.graph import edge_ends
 from waymark.plans.layout import number_rows, task_count
 from waymark.plans.workspace import materialize, materialize_counted
 
-# The most edges in a cell.
-CELL_EDGES = 1 << 17
+# The most edges in a cell, which then takes some tens of megabytes in a task.
+CELL_EDGES = 1 << 19
+
+# The same for jobs that go over a cell's edges hundreds of times, and so need more tasks.
+SMALL_CELL_EDGES = 1 << 16
 
 # Networks below this fraction of a cell are packed together.
 _PACKED_FRACTION = 16
@@ -75,7 +78,7 @@ def _cut(edges: DataFrame, vertices: DataFrame, positions: DataFrame | None, cap
     keyed = edges.withColumns({"low": F.least("src", "dst"), "high": F.greatest("src", "dst")})
     order = ["network", "low", "high", "src"]
     if positions is not None:
-        places = materialize(positions.join(vertices, "id", "left_semi").select("id", hilbert_index().alias("place")))
+        places = materialize(positions.join(vertices, "id", "left_semi").select("id", z_order().alias("place")))
         for end in ("low", "high"):
             keyed = keyed.join(places.toDF(end, f"{end}_place"), end, "left")
         order.insert(1, F.least("low_place", "high_place"))

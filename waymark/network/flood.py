@@ -23,7 +23,7 @@ from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
-SEARCHES_PER_TASK = 512
+SEARCHES_PER_TASK = 1024
 
 _SEARCH = ["root", "goal"]
 _LABEL = [*_SEARCH, "id"]
@@ -136,7 +136,7 @@ def _news(labels: DataFrame, sent: DataFrame, found: DataFrame, style: _Style) -
 def _search_cells(cells: Cells, messages: DataFrame, style: _Style) -> DataFrame:
     """One pass: pair each cell's edges with the messages it was sent, and search there."""
     shards = F.ceil(F.count_distinct(*_SEARCH) / SEARCHES_PER_TASK).cast("int")
-    loads = materialize(messages.groupBy("cell").agg(shards.alias("shards")))
+    loads = messages.groupBy("cell").agg(shards.alias("shards"))
     seeds = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*_SEARCH), F.col("shards")))
 
     # Rows without a source are no edges: they name the vertices whose labels must be reported.

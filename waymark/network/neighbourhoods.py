@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.network import kernels
-from waymark.network.cells import CELL_EDGES, divide
+from waymark.network.cells import SMALL_CELL_EDGES, divide
 from waymark.operators.graph import edge_ends
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
@@ -44,7 +44,7 @@ def reach_by_hops(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_HOPS
 
 
 def reach_counts(
-    edges: DataFrame, positions: DataFrame | None = None, radius: int = MAX_HOPS, capacity: int = CELL_EDGES
+    edges: DataFrame, positions: DataFrame | None = None, radius: int = MAX_HOPS, capacity: int = SMALL_CELL_EDGES
 ) -> DataFrame:
     """``(id, reach)``: how many vertices lie within ``radius`` hops, the vertex itself included.
 
@@ -74,7 +74,7 @@ def sketched_reach(edges: DataFrame, radius: int) -> DataFrame:
 
 
 def betweenness(
-    edges: DataFrame, positions: DataFrame | None = None, radius: int = 6, capacity: int = CELL_EDGES
+    edges: DataFrame, positions: DataFrame | None = None, radius: int = 6, capacity: int = SMALL_CELL_EDGES
 ) -> DataFrame:
     """``(id, betweenness)``: summed over all pairs within ``radius``, the share of their ties that pass it."""
     edges = materialize(edges.select("src", "dst"))

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.network import kernels
-from waymark.network.cells import CELL_EDGES
+from waymark.network.cells import SMALL_CELL_EDGES
 from waymark.network.weak_spots import divide_links
 from waymark.plans.layout import number_rows, spread
 from waymark.plans.workspace import materialize_counted
 
 
 def balanced_regions(
-    links: DataFrame, positions: DataFrame | None = None, regions: int = 16, capacity: int = CELL_EDGES
+    links: DataFrame, positions: DataFrame | None = None, regions: int = 16, capacity: int = SMALL_CELL_EDGES
 ) -> DataFrame:
     """``(id, region_no)`` for each end of a link. Sizes differ by at most one.
 

@@ -5,17 +5,23 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.layout import spread
+from waymark.plans.layout import task_count
 
 # Shifting ids by 2^63 and padding them makes the order of paths equal the order of ids, negative ones too.
 _ID_SHIFT = Decimal(2**63)
 _KEY_DIGITS = 20
 
+# Files stand on shelves, a folder for each range of ids. Spark lists over 32 folders with a task for each,
+# and without shelves that would be a task for each file.
+_FEWEST_SHELVES = 40
+
 
 def unpack_map_files(files: DataFrame, folder: str) -> str:
     """Write each ``(file_id, xml_text)`` row as an XML file of its own under a new folder; return that."""
-    key = F.lpad((F.col("file_id") + F.lit(_ID_SHIFT)).cast("string"), _KEY_DIGITS, "0")
-    spread(files, "file_id").select(key.alias("file"), "xml_text").write.partitionBy("file").text(folder)
+    shelved = files.repartitionByRange(max(_FEWEST_SHELVES, task_count(files.sparkSession)), "file_id").select(
+        _padded(F.spark_partition_id()).alias("shelf"), _padded(F.col("file_id") + F.lit(_ID_SHIFT)).alias("file"), "xml_text"
+    )
+    shelved.write.partitionBy("shelf", "file").text(folder)
     return folder
 
 
@@ -23,3 +29,7 @@ def unpacked_file_id(source_file: str = "source_file") -> Column:
     """The ``file_id`` of the row that an unpacked file came from."""
     key = F.regexp_extract(source_file, r"/file=(\d+)/[^/]+$", 1).cast(f"decimal({_KEY_DIGITS})")
     return (key - F.lit(_ID_SHIFT)).cast("long").alias("file_id")
+
+
+def _padded(number: Column) -> Column:
+    return F.lpad(number.cast("string"), _KEY_DIGITS, "0")
