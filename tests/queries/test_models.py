@@ -45,7 +45,8 @@ def test_speed_model_beats_the_mean(spark, data_dir, plain):
     assert all(0 < predicted < math.inf for *_, predicted in found)
     if len(scored := [row[1:] for row in found if row[1]]) >= 200:
         usual = mean(training.values())
-        assert mean(abs(limit - guess) for limit, guess in scored) <= 0.65 * mean(abs(limit - usual) for limit, _ in scored)
+        baseline = mean(abs(limit - usual) for limit, _ in scored)
+        assert mean(abs(limit - guess) for limit, guess in scored) <= 0.65 * baseline
 
 
 def test_hop_model_beats_the_mean(spark, data_dir, plain):

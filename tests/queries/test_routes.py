@@ -58,7 +58,8 @@ def test_closure_reroutes(spark, data_dir, plain):
 
 def test_routes_after_changes(spark, data_dir, plain):
     merged = plain.merged(plain.nodes, "node_changes"), plain.merged(plain.ways, "way_changes")
-    old, new = (plain.answers(nodes, bf.edges_of(ways.values(), nodes)) for nodes, ways in ((plain.nodes, plain.ways), merged))
+    maps = [(plain.nodes, plain.ways), merged]
+    old, new = (plain.answers(nodes, bf.edges_of(ways.values(), nodes)) for nodes, ways in maps)
     expected = [
         (n, old[n][0], new[n][0], bf.route_text(old[n][1]), bf.route_text(new[n][1])) for n in old if old[n] != new[n]
     ]
@@ -97,3 +98,28 @@ def test_every_shortcut_stands_for_a_real_road(spark, data_dir, plain):
     for src, dst, hops, _, route in shortcuts:
         path = [int(vertex) for vertex in route.split(" -> ")]
         assert (path[0], path[-1], len(path) - 1) == (src, dst, hops) and set(pairwise(path)) <= plain.edges
+
+
+def test_indexed_routes_are_fewest_hop_routes(spark, data_dir, plain):
+    found, answers = rows_of(routes.indexed_routes(spark, data_dir)), plain.answers(plain.nodes, plain.edges, math.inf)
+
+    assert_rows([row[:3] for row in found], [(n, status, hops_and_route(p)[0]) for n, (status, p) in answers.items()])
+    for number, _, hops, steps, route in (row for row in found if row[1] == "found"):
+        path = [int(vertex) for vertex in route.split(" -> ")]
+        assert (path[0], path[-1]) == plain.requests[number] and set(pairwise(path)) <= plain.edges
+        assert steps <= hops == len(path) - 1
+
+
+def test_unanswered_requests(spark, data_dir, plain):
+    networks, expected = bf.groups(bf.undirected(plain.edges)), []
+    for number, (status, path) in plain.answers(plain.nodes, plain.edges, math.inf).items():
+        src, dst = plain.requests[number]
+        if status != "no_path":
+            reason = "too_far" if path else status
+        elif src not in networks or dst not in networks:
+            reason = "off_road"
+        else:
+            reason = "one_way" if dst in networks[src] else "other_network"
+        if not path or len(path) > 11:
+            expected.append((number, src, dst, reason, hops_and_route(path)[0]))
+    assert_rows(routes.unanswered_requests(spark, data_dir), expected)

@@ -109,7 +109,8 @@ def strong_rows(edges) -> list:
         if vertex not in group_of:
             group_of |= dict.fromkeys(best_paths(after, vertex).keys() & best_paths(before, vertex), vertex)
     sizes = Counter(group_of.values())
-    exits, entries = ({group_of[edge[end]] for edge in edges if group_of[edge[0]] != group_of[edge[1]]} for end in (0, 1))
+    between = [(group_of[src], group_of[dst]) for src, dst in edges if group_of[src] != group_of[dst]]
+    exits, entries = {src for src, _ in between}, {dst for _, dst in between}
     return [(vertex, group, sizes[group], group in exits, group in entries) for vertex, group in group_of.items()]
 
 
@@ -304,7 +305,7 @@ class PlainDataset:
 
     def xml_elements(self, name: str) -> list[tuple]:
         """``(file id, element or None if damaged)`` in reading order."""
-        return [(number, _from_xml(element)) for number, root in self.xml_roots.items() for element in root.findall(name)]
+        return [(number, _from_xml(found)) for number, root in self.xml_roots.items() for found in root.findall(name)]
 
     @cached_property
     def file_requests(self) -> list[tuple]:

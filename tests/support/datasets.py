@@ -37,6 +37,7 @@ MALFORMED_LINES = [
 _SIDE = 6
 # Town centres: an ordinary place, the date line, the equator at the zero meridian, and next to the pole.
 _TOWNS = [(48.1, 11.5), (-31.4, 179.9995), (-0.0005, -0.0005), (89.9985, 20.0)]
+_NODE_TAGS = [*[None] * 12, [], [None], *[[("amenity", kind)] for kind in ("clinic", "school", "Clinic", None)]]
 _EXTRA_TAGS = [
     [("oneway", "yes")], [("oneway", "yes")], [("oneway", "no"), ("oneway", "yes")], [("oneway", " YES ")],
     [("oneway", "-1")], [("oneway", None)], [("junction", "roundabout")], [("access", "no")], [("bridge", "yes")],
@@ -65,7 +66,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     lines += [f"{ids[0]} {ids[-1]}", f"{ids[5]} {ids[5]} ", "777 777", "+0777 -1", "555 555", *MALFORMED_LINES]
     rng.shuffle(lines)
     requests = [(3 * n, line, _instant(rng) if n % 17 else None) for n, line in enumerate([*lines, None, "1 2\n"] * 2)]
-    node_changes = _changes(rng, [node[:4] for node in nodes], lambda n: (n[1] and n[1] - rng.choice([0, 0.002]), *n[2:]))
+    node_changes = _changes(
+        rng, [node[:4] for node in nodes], lambda node: (node[1] and node[1] - rng.choice([0, 0.002]), *node[2:])
+    )
     way_changes = _changes(rng, [way[:3] for way in ways], lambda way: (rng.choice(ways)[1], way[2]))
     return {
         "map_nodes": [(2 * n, *node) for n, node in enumerate(nodes)][::-1],
@@ -84,7 +87,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
 def _instant(rng: random.Random) -> datetime:
     """Times on a ten-minute grid, some a microsecond off, so that gaps fall on both sides of every limit."""
-    return START + timedelta(days=rng.randrange(3), minutes=10 * rng.randrange(-3, 16), microseconds=rng.choice([0, 0, 1]))
+    on_grid = START + timedelta(days=rng.randrange(3), minutes=10 * rng.randrange(-3, 16))
+    return on_grid + timedelta(microseconds=rng.choice([0, 0, 1]))
 
 
 def _edit(rng: random.Random) -> tuple:
@@ -100,11 +104,14 @@ def _nodes(rng: random.Random, towns: list[list[int]]) -> list[tuple]:
             lon = (lon0 + lon_step * (place % _SIDE + rng.uniform(0, 0.3)) + 180) % 360 - 180
             if place and rng.random() < 0.12:
                 lat, lon = nodes[-1][1] + rng.choice([0, 0.00002]), nodes[-1][2]
-            amenity = rng.choice([*[None] * 12, [], [None], *[[("amenity", a)] for a in ("clinic", "school", "Clinic", None)]])
+            amenity = rng.choice(_NODE_TAGS)
             nodes.append((node_id, round(lat, 7), round(lon, 7), amenity, *_edit(rng)))
     broken = [(None, None), (None, 3.0), (nan, 1.0), (95.0, 1.0), (1.0, inf), (0.0, 0.0), (-0.0, 0.0), (90.0, 180.0)]
     moved = [(rng.choice(nodes)[0], lat, lon, None, *_edit(rng)) for lat, lon in broken]
-    off_road = [(777, 48.1, 11.4999, [("amenity", "clinic")], *_edit(rng)), (778, 5.0, 5.0, [("amenity", "school")], *_edit(rng))]
+    off_road = [
+        (777, 48.1, 11.4999, [("amenity", "clinic")], *_edit(rng)),
+        (778, 5.0, 5.0, [("amenity", "school")], *_edit(rng)),
+    ]
     return nodes + rng.sample(nodes, 6) + moved + off_road
 
 

@@ -18,7 +18,8 @@ def test_nearest_sites_in_a_dense_cluster_on_the_date_line(spark):
 
     spots = [*[(60.0, 180.0)] * 500, *[around(1e-5) for _ in range(800)], *[around(3e-3) for _ in range(200)]]
     sites, queries = dict(enumerate(spots)), {*spots[495:540], *[around(8e-3) for _ in range(60)]}
-    found = rows_of(nearby_sites(frame(spark, queries, "lat double, lon double"), position_table(spark, sites), 300, 2, 16))
+    asked = frame(spark, queries, "lat double, lon double")
+    found = rows_of(nearby_sites(asked, position_table(spark, sites), radius_m=300, k=2, box_sites=16))
 
     for query in queries:
         expected = sorted((gap, site) for site, at in sites.items() if (gap := bf.metres(query, at)) <= 300)[:2]
@@ -29,10 +30,12 @@ def test_nearest_sites_in_a_dense_cluster_on_the_date_line(spark):
 
 def test_crossings_among_a_fan_copies_and_a_segment_across_the_globe(spark):
     positions = {0: (1.0, 1.0), **{n: (1 + 1e-4 * math.sin(n), 1 + 1e-4 * math.cos(n)) for n in range(1, 41)}}
-    positions |= {50: (1.0000003, 0.9), 51: (1.0000003, 1.1), 52: (1.0000003, 0.9), 53: (0.9, 1.00005), 54: (1.1, 1.00005)}
+    positions |= {50: (1.0000003, 0.9), 51: (1.0000003, 1.1), 52: (1.0000003, 0.9)}
+    positions |= {53: (0.9, 1.00005), 54: (1.1, 1.00005)}
     positions |= {60: (-88.0, -88.00002), 61: (90.0, 89.99998), 62: (0.0, -179.0), 63: (2.0, 179.0)}
     segments = [*((0, n) for n in range(1, 41)), (50, 51), (52, 51), (53, 54), (60, 61), (62, 63)]
-    roads = frame(spark, [(list(pair), [], []) for pair in segments], "refs array<long>, tag_keys array<string>, tag_vals array<string>")
+    schema = "refs array<long>, tag_keys array<string>, tag_vals array<string>"
+    roads = frame(spark, [(list(pair), [], []) for pair in segments], schema)
 
     found = crossing_segments(roads, position_table(spark, positions), square_shapes=4)
     assert_rows(found, bf.crossing_rows(segments, positions))

@@ -136,7 +136,8 @@ def test_shortcuts_give_equally_short_routes_in_fewer_steps(spark, tmp_path):
     found = ShortcutIndex.load(spark, str(tmp_path)).routes(graph.vertices, edge_table(spark, pairs)).collect()
 
     paths = {(src, dst): bf.best_paths(after, src).get(dst) for src, dst in pairs}
-    assert_rows([(r.src, r.dst, r.hops) for r in found], [(*pair, paths[pair] and len(paths[pair]) - 1) for pair in pairs])
+    expected = [(*pair, path and len(path) - 1) for pair, path in paths.items()]
+    assert_rows([(route.src, route.dst, route.hops) for route in found], expected)
     routed = [route for route in found if route.status == "found"]
     for route in routed:
         assert (route.path[0], route.path[-1], len(route.path) - 1) == (route.src, route.dst, route.hops)

@@ -36,7 +36,8 @@ def test_loading_again_or_after_a_stop_doubles_nothing(spark, tmp_path, monkeypa
 
     assert_rows(tables.nodes.read().select("_id"), [(1,), (2,), (3,)])
     assert_rows(tables.ways.read().select("_id", "nd._ref"), [(5, [2, None])])
-    assert_rows(tables.quarantine.read().selectExpr("kind", "damage", "right(source_file, 5)"), [("node", '{"_id":"x"}', "b.osm")])
+    set_aside = tables.quarantine.read().selectExpr("kind", "damage", "right(source_file, 5)")
+    assert_rows(set_aside, [("node", '{"_id":"x"}', "b.osm")])
     assert_rows(tables.files.read().drop("source_file"), [(1, 1, 2, 1), (1, 0, 0, 0), (1, 0, 0, 0)])
 
 
@@ -78,16 +79,18 @@ def test_a_tile_reads_back_as_the_roads_that_went_in(spark, tmp_path):
 
 @pytest.mark.parametrize("comment", ["<!-- harmless > -->", '<!-- <way id="0"/> -->'])
 def test_a_large_file_reads_the_same_in_splits(spark, tmp_path, monkeypatch, comment):
-    nodes = [f'<node id="{n}" lat="1" lon="{n}"' + ("/>" if n % 3 else '><tag k="a" v="/>"/></node>') for n in range(90)]
+    endings = ['><tag k="a" v="/>"/></node>', "/>", "/>"]
+    nodes = [f'<node id="{n}" lat="1" lon="{n}"{endings[n % 3]}' for n in range(90)]
     refs = [f'<nd ref="{n}"/>' for n in range(400)]
     ways = [f"<way\nid='{n}' user='/>'>{''.join(refs[:n])}<tag k='é' v='&lt;{n}'/></way >" for n in (0, 3, 400, 1, 250)]
-    body = [comment, *nodes, '<way id="7"/>', '<ways id="8"/>', *ways, '<relation><tag k="x" v="y"/></relation>', nodes[0]]
+    relation = '<relation><tag k="x" v="y"/></relation>'
+    body = [comment, *nodes, '<way id="7"/>', '<ways id="8"/>', *ways, relation, nodes[0]]
     folder, session = write_map(tmp_path, "large.osm", "".join(body)), spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
 
     def in_file_order():
-        found = (read(session, folder).orderBy("element_no").drop("element_no") for read in (read_osm_nodes, read_osm_ways))
-        return list(map(rows_of, found))
+        tables = read_osm_nodes(session, folder), read_osm_ways(session, folder)
+        return [rows_of(table.orderBy("element_no").drop("element_no")) for table in tables]
 
     whole = in_file_order()
     monkeypatch.setattr(xml, "LARGE_FILE_BYTES", 1000)

@@ -105,7 +105,8 @@ def test_history_restores_an_earlier_map(spark):
     day, content = timedelta(days=1), "id long, lat double, lon double, version int, edited_at timestamp"
     nodes = frame(spark, [(1, 1.0, 1.0, None, None, 0), (2, 2.0, 2.0, 1, START, 1)], f"{content}, read_no long")
     edits = [(1, 5.0, 5.0, 1, START + day, 0, "modify"), (2, None, None, 2, START + day, 1, "delete")]
-    changes = frame(spark, [*edits, (3, 3.0, 3.0, 1, START + 2 * day, 2, "create")], f"{content}, change_no long, op string")
+    edits.append((3, 3.0, 3.0, 1, START + 2 * day, 2, "create"))
+    changes = frame(spark, edits, f"{content}, change_no long, op string")
     versions = history(NODE_POSITIONS, nodes, changes)
 
     assert_rows(state_at(NODE_POSITIONS, versions, START).select("id", "lat"), [(1, 1.0), (2, 2.0)])

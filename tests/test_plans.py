@@ -1,11 +1,14 @@
 """What the physical plans must and must not contain, and where intermediate data may go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from waymark.cli import main
-from waymark.plans.workspace import materialize, shared_folder
+from waymark.plans.joins import lookup
+from waymark.plans.workspace import materialize, scratch_scope, shared_folder
 from waymark.queries import graph, quality, requests, spatial, text
 
 
@@ -25,7 +28,13 @@ def test_row_wise_queries_do_not_shuffle(plan, query):
 
 @pytest.mark.parametrize(
     "query",
-    [graph.edge_lengths, requests.demand_matrix, quality.editor_sessions, quality.tag_usage, spatial.road_length_by_class],
+    [
+        graph.edge_lengths,
+        requests.demand_matrix,
+        quality.editor_sessions,
+        quality.tag_usage,
+        spatial.road_length_by_class,
+    ],
 )
 def test_joins_and_groups_stay_parallel_and_in_the_jvm(plan, query):
     found = plan(query)
@@ -47,6 +56,27 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
+
+
+def test_a_lookup_lets_a_hot_key_be_split_over_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 60_000, 1, 6).selectExpr("if(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS payload")
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+
+    assert len(joined.collect()) == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

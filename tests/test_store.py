@@ -22,12 +22,14 @@ def test_merges_apply_in_order_and_are_compacted(spark, tmp_path, monkeypatch):
     assert_rows(snapshot, [("a", 1), ("b", 2), ("c", 3)])
 
 
-def test_a_batch_that_is_appended_again_replaces_its_first_attempt(spark, tmp_path):
+def test_appends_are_folded_and_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_FOLD", 2)
     table = Table(spark, tmp_path)
     assert not table.exists() and table.last_batch() == -1
-    for batch, value in ((0, "a"), (1, "first try"), (1, "b")):
+    for batch, value in ((0, "a"), (1, "first try"), (1, "b"), (2, "first try"), (2, "c")):
         table.append(frame(spark, [(value, batch)], SCHEMA), batch)
-    assert_rows(Table(spark, tmp_path).read(), [("a", 0), ("b", 1)])
+    assert_rows(Table(spark, tmp_path).read(), [("a", 0), ("b", 1), ("c", 2)])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

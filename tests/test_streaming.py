@@ -67,7 +67,8 @@ def test_each_request_is_answered_once(spark, data, deliver, expected, out):
     deliver("route_requests", lambda stream: requests.answer_requests(stream, router, out))
 
     answers = requests.answers_table(spark, out).read()
-    assert_rows(answers.select("request_no", "status", "hops", route_text()), expected(streams.STREAM_ROUTE_ANSWERS_SQL))
+    rendered = answers.select("request_no", "status", "hops", route_text())
+    assert_rows(rendered, expected(streams.STREAM_ROUTE_ANSWERS_SQL))
     assert requests.invalid_table(spark, out).read().count() == data.request_lines.count() - answers.count()
 
 
@@ -94,9 +95,11 @@ def test_late_versions_add_and_withdraw_alerts(spark, data, deliver, expected, o
 def test_one_late_request_joins_two_bursts(spark, tmp_path, out):
     def send(*minutes):
         lines = frame(spark, [(m, f"1 {m % 20}") for m in minutes], "request_no long, line string")
-        lines.selectExpr("*", "timestamp_seconds(60 * request_no) AS sent_at").write.mode("append").parquet(str(tmp_path / "in"))
+        timed = lines.selectExpr("*", "timestamp_seconds(60 * request_no) AS sent_at")
+        timed.write.mode("append").parquet(str(tmp_path / "in"))
         catch_up(spark, requests.track_bursts(read_feed(spark, tmp_path / "in", "route_requests"), out))
-        return requests.bursts_table(spark, out).read().selectExpr("unix_seconds(first_at) div 60", "n_requests", "n_targets")
+        bursts = requests.bursts_table(spark, out).read()
+        return bursts.selectExpr("unix_seconds(first_at) div 60", "n_requests", "n_targets")
 
     assert_rows(send(-5, 0, 20, 30, 41), [(-5, 2, 2), (20, 2, 2), (41, 1, 1)])
     assert_rows(send(10), [(-5, 5, 3), (41, 1, 1)])

@@ -39,8 +39,9 @@ def test_part_files_read_back_in_order_and_a_rerun_replaces_them(many_parts, tmp
 def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_staging(spark, tmp_path):
     path = tmp_path / "out.txt"
     path.write_text("earlier\n")
+    failing = spark.range(3).selectExpr("id", "string(raise_error('made-up failure')) AS value")
     with pytest.raises(Exception, match="made-up failure"):
-        write_single_text(spark.range(3).selectExpr("id", "string(raise_error('made-up failure')) AS value"), str(path), ["id"])
+        write_single_text(failing, str(path), ["id"])
     assert path.read_text() == "earlier\n" and os.listdir(tmp_path) == ["out.txt"]
 
 

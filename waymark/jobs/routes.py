@@ -12,7 +12,7 @@ from waymark.operators.nodes import flatten_nodes
 from waymark.operators.requests import invalid_route_requests, parse_route_requests
 from waymark.operators.ways import filter_highways, flag_oneway, flatten_ways
 from waymark.plans.layout import number_rows
-from waymark.plans.workspace import materialize, materialize_counted
+from waymark.plans.workspace import materialize, materialize_counted, scratch_scope
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, batch_routes, format_routes
 from waymark.routing.reports import STEP, route_steps
 from waymark.sources.files import SharedPath
@@ -125,7 +125,8 @@ def resumable_route_job(
     due = pending[:stop_after]
     router = Router(Graph.load(spark, f"{progress_path}/graph"), max_hops) if due else None
     for batch in due:
-        answers.append(router.answer(work.read().where(F.col("batch") == batch)), batch)
+        with scratch_scope(spark):
+            answers.append(router.answer(work.read().where(F.col("batch") == batch)), batch)
         write_routes(answers.read(), routes_path, "request_no")
     return len(due) == len(pending)
 

@@ -10,13 +10,14 @@ from waymark.functions.geo import distance_between, haversine_m
 from waymark.models.training import SEED, fit_and_save, load_model
 from waymark.operators.graph import both_ways, edge_ends
 from waymark.operators.nodes import attach_coordinates
+from waymark.plans.joins import having_key
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import PAIR
 
 
 def pair_features(pairs: DataFrame, edges: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``features``: how far apart the ends lie, and the number and length of the edges at each."""
-    incident = both_ways(edges.select(*PAIR)).join(edge_ends(pairs).toDF("src"), "src", "left_semi")
+    incident = having_key(both_ways(edges.select(*PAIR)), edge_ends(pairs).toDF("src"), "src")
     around = attach_coordinates(incident, positions, how="left").groupBy("src").agg(
         F.count("*").alias("degree"), F.avg(F.round(distance_between()).cast("long")).alias("stride_m")
     )

@@ -23,6 +23,8 @@ MAX_CLASSES = 32
 # A text feature is spread over this many indicator columns by its hash, so no vocabulary is collected.
 _HASH_BUCKETS = 24
 
+_FOREST = {"numTrees": 12, "maxDepth": 9, "minInstancesPerNode": 5, "seed": SEED}
+
 
 def speed_limit_kmh() -> Column:
     """The first ``maxspeed`` tag in km/h, if it is a plain number or one followed by `` mph``."""
@@ -67,7 +69,7 @@ def train_class_model(features: DataFrame, path: str) -> bool:
     common = counted.orderBy(F.desc("count"), "highway").limit(MAX_CLASSES)
     numbered = common.agg(F.posexplode(F.sort_array(F.collect_list("highway"))).alias("label", "highway"))
     classes = Table(features.sparkSession, f"{path}/classes").replace(numbered).read()
-    forest = RandomForestClassifier(numTrees=12, maxDepth=9, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=SEED)
+    forest = RandomForestClassifier(featureSubsetStrategy="0.5", **_FOREST)
     examples = _for_class(features).join(classes, "highway").select("way_id", "features", "label")
     return fit_and_save(Pipeline(stages=[forest]), examples, ["way_id"], f"{path}/model")
 
@@ -84,7 +86,7 @@ def train_speed_model(features: DataFrame, path: str) -> bool:
     """Learn ``limit_kmh`` from these roads and save the model; false if none of them has a limit."""
     # Sixteenths add up exactly, so the order of summation cannot tip a split.
     label = (F.round(F.col("limit_kmh") * 16) / 16).alias("label")
-    forest = RandomForestRegressor(numTrees=12, maxDepth=9, minInstancesPerNode=5, featureSubsetStrategy="0.8", seed=SEED)
+    forest = RandomForestRegressor(featureSubsetStrategy="0.8", **_FOREST)
     examples = _for_speed(features.dropna(subset="limit_kmh")).select("way_id", "features", label)
     return fit_and_save(Pipeline(stages=[forest]), examples, ["way_id"], path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.geo import cartesian
 from waymark.models.training import SEED
+from waymark.operators.sampling import hashed_uniform
 from waymark.plans.workspace import materialize
 from waymark.sources.store import Table
 
@@ -35,7 +36,7 @@ def cluster_origins(requests: DataFrame, positions: DataFrame, path: str, zones:
     listed = [[degrees(atan2(z, hypot(x, y))), degrees(atan2(y, x))] for x, y, z in centres]
     spark = requests.sparkSession
     sites = spark.range(1).select(F.posexplode(F.lit(listed).cast("array<array<double>>")).alias("zone_no", "at"))
-    stored = Table(spark, path).replace(sites.selectExpr("zone_no", "at[0] as center_lat", "at[1] as center_lon"))
+    stored = Table(spark, path).replace(sites.selectExpr("zone_no", "at[0] AS center_lat", "at[1] AS center_lon"))
     assigned = origins.select(
         F.col("id").alias("src"), F.col("weight").alias("n_requests"), _nearest(centres).zone_no.alias("zone_no")
     )
@@ -65,7 +66,7 @@ def fit_centres(points: DataFrame, count: int) -> list[Point]:
 def _replenish(points: DataFrame, centres: list[Point], count: int) -> list[Point]:
     """Add centres as k-means++ does: a point is drawn in proportion to its weight and squared distance."""
     while len(centres) < count:
-        draw = (F.shiftrightunsigned(F.xxhash64(*_AXES, F.lit(SEED + len(centres))), 11) + 1) / float(2**53)
+        draw = 1 - hashed_uniform(f"{SEED}:{len(centres)}", *_AXES)
         gap = _nearest(centres).gap if centres else F.lit(1.0)
         ticket = F.struct((-F.log(draw) / (F.col("weight") * F.col("gap"))).alias("ticket"), *_AXES)
         winner = points.withColumn("gap", gap).where("gap > 0").agg(F.min(ticket)).first()[0]

@@ -46,7 +46,7 @@ def divide(edges: DataFrame, positions: DataFrame | None = None, capacity: int =
     sizes = labelled.groupBy("root").agg(F.min("src").alias("network"), F.count("*").alias("size"))
     homes, n_cut = materialize_counted(_pack(sizes, capacity), F.col("cut"))
 
-    whole = homes.where("not cut")
+    whole = homes.where("NOT cut")
     cell_edges = labelled.join(whole, "root").select(*edges.columns, "cell", "cut")
     vertices = roots.join(whole, "root").drop("root").withColumn("portal", F.lit(False))
     if n_cut:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waymark.functions.tags import first_tag
 from waymark.network import kernels
 from waymark.operators.ways import way_refs
+from waymark.plans.joins import lookup
 from waymark.plans.layout import task_count
 from waymark.plans.workspace import materialize, materialize_counted
 
@@ -84,7 +85,7 @@ def _contract_blocks(links: DataFrame, tasks: int, block_links: int, level: int)
 def name_components(roots: DataFrame) -> DataFrame:
     """Turn ``(id, root)`` into ``(id, component, n_vertices)``, a component being named by its smallest id."""
     named = roots.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("n_vertices"))
-    return roots.join(named, "root").drop("root")
+    return roots.join(materialize(named), "root").drop("root")
 
 
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -100,8 +101,8 @@ def assemble_streets(roads: DataFrame) -> DataFrame:
     named = materialize(roads.select("way_id", first_tag("name").alias("name"), "refs").where("name != ''"))
     stops = way_refs(named)
     meetings = stops.groupBy("name", "id").agg(F.min("way_id").alias("dst"), F.max("way_id").alias("last"))
-    touching = stops.join(meetings.where("dst < last"), ["name", "id"]).where("way_id != dst")
+    touching = lookup(stops, meetings.where("dst < last"), ["id", "name"]).where("way_id != dst")
     roots = component_roots(materialize(touching.select(F.col("way_id").alias("src"), "dst")))
     members = named.withColumnRenamed("way_id", "id").join(roots, "id", "left")
-    streets = name_components(members.select("id", "name", F.coalesce("root", "id").alias("root")))
+    streets = name_components(materialize(members.select("id", "name", F.coalesce("root", "id").alias("root"))))
     return streets.toDF("way_id", "name", "street_id", "n_ways")

@@ -12,12 +12,10 @@ ties: it is the vertex before ``id``, or the source that the label stems from.
 from dataclasses import dataclass
 from math import inf
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.network import kernels
+from waymark.network.cell_search import FOUND_SCHEMA, SEARCH, CellSearch
 from waymark.network.cells import Cells
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
@@ -25,13 +23,8 @@ from waymark.plans.workspace import materialize, materialize_counted
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
 SEARCHES_PER_TASK = 1024
 
-_SEARCH = ["root", "goal"]
-_LABEL = [*_SEARCH, "id"]
+_LABEL = [*SEARCH, "id"]
 _TASK = ["cell", "shard"]
-_FOUND_SCHEMA = (
-    "root long, goal long, cell long, cut boolean, rest array<long>, "
-    "id long, cost double, mark long, bound double, portal boolean, leg array<long>"
-)
 
 
 @dataclass(frozen=True)
@@ -51,9 +44,9 @@ def paths_between(cells: Cells, pairs: DataFrame) -> DataFrame:
     """
     networks = cells.vertices.select("id", "network")
     joined = pairs.join(networks.toDF("root", "network"), "root")
-    hopeful = joined.join(networks.toDF("goal", "network"), ["goal", "network"]).select(*_SEARCH).distinct()
+    hopeful = joined.join(networks.toDF("goal", "network"), ["goal", "network"]).select(*SEARCH).distinct()
     labels = _flood(cells, _seeds(hopeful, start="root", goal=F.col("goal")), _Style(to_goal=True))
-    return labels.select(*_SEARCH, "cost", "path")
+    return labels.select(*SEARCH, "cost", "path")
 
 
 def costs_within(cells: Cells, roots: DataFrame, limit: float, targets: DataFrame | None = None) -> DataFrame:
@@ -112,7 +105,7 @@ def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
         labels = labels.where("id = goal")
     elif style.wanted is not None:
         labels = labels.join(style.wanted, "id", "left_semi")
-    return union_all([labels.where("not cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
+    return union_all([labels.where("NOT cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
 
 
 def _least(labels: DataFrame) -> DataFrame:
@@ -128,16 +121,16 @@ def _news(labels: DataFrame, sent: DataFrame, found: DataFrame, style: _Style) -
     news = _least(labels.where("portal")).join(earlier, outdone, "left_anti")
     if not style.to_goal:
         return news
-    reached = found.where("cut and id = goal").groupBy(*_SEARCH).agg(F.min("cost").alias("goal_cost"))
-    bounded = news.join(reached, _SEARCH, "left").withColumn("bound", F.least("bound", "goal_cost"))
+    reached = found.where("cut AND id = goal").groupBy(*SEARCH).agg(F.min("cost").alias("goal_cost"))
+    bounded = news.join(reached, SEARCH, "left").withColumn("bound", F.least("bound", "goal_cost"))
     return bounded.where("cost <= bound")
 
 
 def _search_cells(cells: Cells, messages: DataFrame, style: _Style) -> DataFrame:
     """One pass: pair each cell's edges with the messages it was sent, and search there."""
-    shards = F.ceil(F.count_distinct(*_SEARCH) / SEARCHES_PER_TASK).cast("int")
+    shards = F.ceil(F.count_distinct(*SEARCH) / SEARCHES_PER_TASK).cast("int")
     loads = messages.groupBy("cell").agg(shards.alias("shards"))
-    seeds = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*_SEARCH), F.col("shards")))
+    seeds = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
 
     # Rows without a source are no edges: they name the vertices whose labels must be reported.
     contents = [cells.edges.select("cell", "src", "dst", F.col("cost").cast("double"))]
@@ -150,60 +143,7 @@ def _search_cells(cells: Cells, messages: DataFrame, style: _Style) -> DataFrame
     copies = copies.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
 
     tasks = spread(copies, *_TASK).groupBy(*_TASK).cogroup(spread(seeds, *_TASK).groupBy(*_TASK))
-    search = _cell_search(style.to_goal, style.marks_source, not style.to_goal and style.wanted is None)
-    found = tasks.applyInArrow(search, _FOUND_SCHEMA)
+    search = CellSearch(style.to_goal, style.marks_source, report_all=not style.to_goal and style.wanted is None)
+    found = tasks.applyInArrow(lambda rows, sent: search.run(rows, sent), FOUND_SCHEMA)
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
-    return found.where(~F.arrays_overlap("leg", "rest")).withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")
-
-
-def _cell_search(to_goal: bool, marks_source: bool, report_all: bool):
-    """The function that a task applies to one cell's rows and one shard of its messages."""
-
-    def search(contents: pa.Table, messages: pa.Table) -> pa.Table:
-        edges, named = (contents.filter(test) for test in (contents["src"].is_valid(), contents["src"].is_null()))
-        piece = kernels.Piece(edges["src"].to_numpy(), edges["dst"].to_numpy())
-        watched, portal = np.full(piece.size, report_all), np.zeros(piece.size, bool)
-        if named:
-            places = piece.locate(named["dst"].to_numpy())
-            watched[places], portal[places] = True, named["portal"].to_numpy()
-
-        messages = messages.sort_by([(name, "ascending") for name in _SEARCH])
-        keys = np.column_stack([messages[name].to_numpy() for name in _SEARCH])
-        numbers = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
-        weights, parts = edges["cost"].to_numpy(), []
-        for low, high in piece.batches(numbers[-1] + 1):
-            start, end = np.searchsorted(numbers, [low, high])
-            parts.append(run(piece, weights, watched, portal, messages[start:end], numbers[start:end] - low))
-        return pa.concat_tables(parts)
-
-    def run(piece: kernels.Piece, weights, watched, portal, seeds: pa.Table, numbers: np.ndarray) -> pa.Table:
-        first = np.searchsorted(numbers, np.arange(numbers[-1] + 1))
-        bounds = np.minimum.reduceat(seeds["bound"].to_numpy(), first)
-        goals = piece.locate(seeds["goal"].to_numpy()[first]) if to_goal else np.full(len(first), -1)
-        starts = numbers * piece.size + piece.locate(seeds["id"].to_numpy())
-        costs, marks = seeds["cost"].to_numpy(), seeds["mark"].to_numpy()
-        best, mark = kernels.relax(piece, weights, (starts, costs, marks), bounds, goals, marks_source)
-
-        slots = np.flatnonzero(best < inf)
-        searches, vertices = np.divmod(slots, piece.size)
-        slots = slots[(watched[vertices] | (vertices == goals[searches])) & (best[slots] <= bounds[searches])]
-        searches, vertices = np.divmod(slots, piece.size)
-        origins, offsets, passed = first[searches], np.zeros(len(slots) + 1, int), slots[:0]
-        if to_goal:
-            unbeaten = np.flatnonzero((best[starts] == costs) & (mark[starts] == marks))
-            seed_at = np.full(len(best), -1, np.int32)
-            seed_at[starts[unbeaten]] = unbeaten
-            offsets, passed, ends = kernels.trace(piece, mark, slots, seed_at >= 0)
-            origins = seed_at[ends]
-        inherited = seeds.select([*_SEARCH, "cell", "cut", "path"]).take(origins)
-        return pa.table({
-            **dict(zip([*_SEARCH, "cell", "cut", "rest"], inherited.columns)),
-            "id": piece.ids[vertices],
-            "cost": best[slots],
-            "mark": mark[slots],
-            "bound": bounds[searches],
-            "portal": portal[vertices],
-            "leg": pa.ListArray.from_arrays(offsets, passed),
-        })
-
-    return search
+    return found.where("NOT arrays_overlap(leg, rest)").withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")

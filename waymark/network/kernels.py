@@ -78,9 +78,10 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
     return best, mark
 
 
-def trace(piece: Piece, mark, slots, is_seed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Follow marks from each slot to a seed: list offsets, the ids before the seed, and the seed's slot."""
-    at = slots.copy()
+def trace(piece: Piece, mark, slots, seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Follow marks from each slot to one of the seed slots: list offsets, the ids before it, and its index."""
+    at, is_seed, by_slot = slots.copy(), np.zeros(len(mark), bool), np.argsort(seeds)
+    is_seed[seeds] = True
     walkers, passed = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     walking = np.flatnonzero(~is_seed[at])
     while len(walking):
@@ -91,7 +92,8 @@ def trace(piece: Piece, mark, slots, is_seed) -> tuple[np.ndarray, np.ndarray, n
         walking = walking[~is_seed[at[walking]]]
     owners = np.concatenate(walkers)
     offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(slots)))])
-    return offsets, np.concatenate(passed)[np.argsort(owners, kind="stable")], at
+    ends = by_slot[np.searchsorted(seeds, at, sorter=by_slot)]
+    return offsets, np.concatenate(passed)[np.argsort(owners, kind="stable")], ends
 
 
 def sweep(piece: Piece, sources: np.ndarray, radius: int, scores: bool) -> tuple[np.ndarray, np.ndarray]:

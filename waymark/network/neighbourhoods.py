@@ -88,7 +88,7 @@ def betweenness(
 def _areas(edges: DataFrame, positions: DataFrame | None, radius: int, capacity: int) -> _Areas:
     cells = divide(edges, positions, capacity)
     vertices = cells.vertices.select("id")
-    whole = cells.edges.where("not cut").select("cell", "src", "dst", F.lit(True).alias("own"))
+    whole = cells.edges.where("NOT cut").select("cell", "src", "dst", F.lit(True).alias("own"))
     if not cells.any_cut:
         return _Areas(vertices, whole)
 

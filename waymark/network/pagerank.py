@@ -18,14 +18,14 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     sinks. The walks need no global sum between steps, and several of them run in one plan.
     """
     edges = materialize(edges.select("src", "dst"))
-    vertices, (total, n_sinks) = materialize_with(degrees(edges), F.array(F.count("*"), F.count_if(F.expr("out_degree = 0"))))
+    vertices, (total, n_sinks) = materialize_with(degrees(edges), F.expr("array(count(*), count_if(out_degree = 0))"))
     if not total:
         return vertices.select("id", F.lit(0.0).alias("score"))
     moves = edges.join(vertices.withColumnRenamed("id", "src"), "src").select(
         "src", "dst", (damping / F.col("out_degree")).alias("share")
     )
     # A row that stays put carries a vertex's earlier walks along, and keeps vertices that nothing enters.
-    stays = vertices.selectExpr("id as src", "id as dst", "0d as share", "out_degree = 0 as sink")
+    stays = vertices.selectExpr("id AS src", "id AS dst", "0d AS share", "out_degree = 0 AS sink")
     moves = materialize(union_all([moves, stays]))
 
     tables, stuck = [vertices.select("id", F.lit(1.0).alias("walk_0"))], [n_sinks]

@@ -25,7 +25,7 @@ def strongly_connected(edges: DataFrame, positions: DataFrame | None = None, cap
     roots = _strong_roots(edges, positions, capacity)
     ends = _between_groups(edges, roots).selectExpr("stack(2, src, true, dst, false) AS (root, leaves)")
     doors = ends.groupBy("root").agg(F.some("leaves").alias("has_exit"), F.some(~F.col("leaves")).alias("has_entry"))
-    named = name_components(roots.join(doors, "root", "left").fillna(False))
+    named = name_components(roots.join(materialize(doors), "root", "left").fillna(False))
     return named.select("id", "component", "n_vertices", "has_exit", "has_entry")
 
 
@@ -47,7 +47,7 @@ def _strong_roots(edges: DataFrame, positions: DataFrame | None, capacity: int)
             pivots, open_edges = _split_by_reach(Cells(open_edges, cells.vertices.where("cut"), True))
             same = materialize(same.union(pivots))
         groups = component_roots(same.toDF("src", "dst"))
-        levels.append(local.where("not cut").drop("cut").union(groups))
+        levels.append(local.where("NOT cut").drop("cut").union(groups))
         edges, n_edges = materialize_counted(_between_groups(open_edges, groups))
         if not n_edges:
             break

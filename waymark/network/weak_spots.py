@@ -30,7 +30,7 @@ def branches(links: DataFrame, positions: DataFrame | None = None, capacity: int
     cells = divide_links(links, positions, capacity)
     core = edge_ends(_core_links(cells)).distinct()
     anchored = nearest_sources(cells, core.withColumn("source", F.col("id")))
-    outside = cells.vertices.select("id").distinct().join(anchored, "id", "left").where("cost is null or cost > 0")
+    outside = cells.vertices.select("id").distinct().join(anchored, "id", "left").where("cost IS NULL OR cost > 0")
     return outside.select("id", F.col("source").alias("anchor_id"), F.col("cost").cast("int").alias("depth"))
 
 
@@ -51,7 +51,7 @@ def _core_links(cells: Cells) -> DataFrame:
         remaining, n_open = materialize_counted(peeled, F.col("cut"))
         if n_open in (0, n_before):
             return union_all([*settled, remaining])
-        settled = settled or [remaining.where("not cut")]
+        settled = settled or [remaining.where("NOT cut")]
         links, n_before = remaining.where("cut"), n_open
 
 
@@ -69,7 +69,7 @@ def bridges(links: DataFrame, positions: DataFrame | None = None, capacity: int
     own = forest.select("id", F.col("parent").alias("above"), F.lit(1).alias("size"))
     subtrees = _subtree_totals(union_all([own, edge_ends(hashed, *_TOKENS)]).fillna(0, list(_TOKENS)))
 
-    cut_off = subtrees.where(" and ".join(f"{token} = 0" for token in _TOKENS)).select("id", "size")
+    cut_off = subtrees.where(" AND ".join(f"{token} = 0" for token in _TOKENS)).select("id", "size")
     hanging = cut_off.join(forest.dropna(), "id").join(cells.vertices.select("id", "network").distinct(), "id")
     sides = hanging.join(cut_off.toDF("network", "total"), "network")
     below, above, is_low = F.col("size"), F.col("total") - F.col("size"), F.col("id") < F.col("parent")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from waymark.functions.arrays import consecutive_ids, length, rows
 from waymark.functions.geo import in_range
 from waymark.functions.tags import any_tag_is, first_tag, first_tag_is, has_tag, tag_entries
-from waymark.operators.graph import low_to_high
+from waymark.operators.graph import low_to_high, missing_refs
 from waymark.operators.ways import ONEWAY_KEY, ONEWAY_VALUE, way_refs, way_segments
+from waymark.plans.joins import lookup
 from waymark.plans.layout import union_all
 from waymark.plans.sequences import last_per_key, with_sessions
 
@@ -37,11 +38,11 @@ def common_tag_values(nodes: DataFrame, ways: DataFrame, top: int = 5) -> DataFr
 def edit_sessions(nodes: DataFrame, road_refs: DataFrame, gap: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per editor and run of node edits: its start and end, its nodes, and how many of those lie on roads."""
     edits = with_sessions(nodes.select("uid", "id", "edited_at").dropna(), "uid", "edited_at", gap)
-    flagged = edits.join(road_refs.withColumn("on_road", F.lit(True)), "id", "left")
-    per_node = flagged.groupBy("uid", "session", "id", "on_road").agg(
+    per_node = edits.groupBy("uid", "session", "id").agg(
         F.min("edited_at").alias("first"), F.max("edited_at").alias("last")
     )
-    return per_node.groupBy("uid", "session").agg(
+    flagged = per_node.join(road_refs.withColumn("on_road", F.lit(True)), "id", "left")
+    return flagged.groupBy("uid", "session").agg(
         F.min("first").alias("started_at"),
         F.max("last").alias("ended_at"),
         F.count("*").alias("n_nodes"),
@@ -67,7 +68,7 @@ def rule_findings(nodes: DataFrame, ways: DataFrame) -> DataFrame:
         "way_self_loop": F.some(F.exists(consecutive_ids("refs"), lambda pair: pair.src == pair.dst)),
         "way_repeated_key": F.some(F.size(F.array_distinct(keys)) < F.size(keys)),
     }
-    unresolved = way_refs(ways).join(nodes.select("id").distinct(), "id", "left_anti")
+    unresolved = way_refs(ways).join(missing_refs(ways, nodes), "id")
     return union_all([
         _broken(nodes, node_rules),
         _broken(ways.withColumnRenamed("way_id", "id"), way_rules),
@@ -90,9 +91,9 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
     return totals.select(rows(*[{"rule": F.lit(r), "n_ids": f"{r}.n", "min_id": f"{r}.least"} for r in RULES]))
 
 
-def missing_nodes(roads: DataFrame, vertices: DataFrame) -> DataFrame:
+def missing_nodes(roads: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per ref without a node: the roads that name it, and whether it cuts any of them in the middle."""
-    refs = way_refs(roads.withColumn("last_seq", F.size("refs") - 1)).join(vertices, "id", "left_anti")
+    refs = way_refs(roads.withColumn("last_seq", F.size("refs") - 1)).join(missing_refs(roads, nodes), "id")
     return refs.groupBy(F.col("id").alias("node_id")).agg(
         F.count_distinct("way_id").alias("n_ways"),
         F.min("way_id").alias("min_way_id"),
@@ -131,4 +132,4 @@ def shared_segments(roads: DataFrame) -> DataFrame:
 def nodes_at_one_spot(positions: DataFrame) -> DataFrame:
     """``(id, keep_id, n_nodes)`` of the nodes that share their exact position; the smallest id is kept."""
     spots = positions.groupBy("lat", "lon").agg(F.min("id").alias("keep_id"), F.count("*").alias("n_nodes"))
-    return positions.join(spots.where("n_nodes > 1"), ["lat", "lon"]).select("id", "keep_id", "n_nodes")
+    return lookup(positions, spots.where("n_nodes > 1"), ["lat", "lon"]).select("id", "keep_id", "n_nodes")

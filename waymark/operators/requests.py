@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import INTEGER_PATTERN
+from waymark.plans.joins import lookup
 
 # A request is two integers with one space between; only trailing spaces are forgiven.
 REQUEST_PATTERN = rf"\A({INTEGER_PATTERN}) ({INTEGER_PATTERN}) *\z"
@@ -38,6 +39,6 @@ def resolve_endpoints(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     asked = requests.selectExpr("explode(array(src, dst)) AS id").distinct()
     known, resolved = vertices.join(asked, "id", "left_semi").selectExpr("id", "true"), requests
     for end in ("src", "dst"):
-        resolved = resolved.join(known.toDF(end, f"{end}_known"), end, "left")
+        resolved = lookup(resolved, known.toDF(end, f"{end}_known"), end, "left")
     flags = ["src_known", "dst_known"]
     return resolved.select(*requests.columns, *flags).fillna(False, flags)

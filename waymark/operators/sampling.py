@@ -20,6 +20,11 @@ def ids_for_rows(df: DataFrame, per_slice: int = IDS_PER_SLICE) -> DataFrame:
     return range_source(df.sparkSession, max(1, -(-df.count() // per_slice)), per_slice)
 
 
+def hashed_uniform(salt: str, *keys: str) -> Column:
+    """A number in ``[0, 1)`` that the salt and the key columns fix. Much cheaper than :func:`uniform_points`."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(salt), *keys), 11) / float(2**53)
+
+
 def _keyed_draw(key: str, seed: int, axis: str) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:{axis}:"), F.col(key).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32) * 2 - 1

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.times import micros, slot_number
+from waymark.plans.joins import lookup
 
 
 def last_per_key(df: DataFrame, keys: list[str], order_by: Column | str, *extras: Column) -> DataFrame:
@@ -48,4 +49,4 @@ def with_sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> Dat
         slots.withColumn("pause", F.col("first") - F.lag("last").over(in_order))
         .select(key, "_slot", F.count_if(F.col("pause") > micros(gap)).over(in_order).alias("session"))
     )
-    return slotted.join(sessions, [key, "_slot"]).drop("_slot")
+    return lookup(slotted, sessions, [key, "_slot"]).drop("_slot")

@@ -5,6 +5,9 @@ and it gives Spark a true size, so that a side is broadcast only when it is meas
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from waymark.sources.files import SharedPath
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +36,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
-        _application_folders[key] = str(SharedPath(spark, root).new_temporary_folder("waymark"))
-    return f"{_application_folders[key]}/{label}-{uuid4().hex}"
+        _application_folders[key] = str(SharedPath(spark, root).application_folder("waymark"))
+    return f"{_scope_folder.get() or _application_folders[key]}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch data that it made. This keeps a long-lived job's use bounded."""
+    with SharedPath(spark, scratch_path(spark, "scope")).temporary_sibling("scope") as folder:
+        token = _scope_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:

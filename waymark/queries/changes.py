@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waymark.functions.tags import has_tag
 from waymark.functions.text import join_values, route_text
 from waymark.jobs.upkeep import merge_changes, refresh_adjacency, store_adjacency, store_elements
-from waymark.operators.changes import NODE_POSITIONS, NODES, WAYS, history, live
+from waymark.operators.changes import NODES, NODE_POSITIONS, WAYS, history, live, state_at
 from waymark.operators.graph import build_road_graph
 from waymark.operators.ways import ROAD_KEY
 from waymark.plans.workspace import materialize, scratch_path
@@ -76,12 +76,28 @@ def routes_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def node_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every version of each node with its period of validity, and return that table."""
     data = Dataset(spark, sf_dir)
-    stored = Table(spark, scratch_path(spark, "history")).replace(history(NODE_POSITIONS, data.nodes, data.node_changes))
-    versions = stored.read().withColumnRenamed("version", "node_version")
-    return versions.select("id", "node_version", "lat", "lon", "deleted", "valid_from", "valid_to")
+    versions = history(NODE_POSITIONS, data.nodes, data.node_changes).withColumnRenamed("version", "node_version")
+    stored = Table(spark, scratch_path(spark, "history")).replace(versions)
+    return stored.read().select("id", "node_version", "lat", "lon", "deleted", "valid_from", "valid_to")
 
 
 NODE_HISTORY_SQL = f"""{MAP_VIEWS_SQL}
 SELECT id, version AS node_version, lat, lon, deleted, edited_at AS valid_from,
        lead(edited_at) OVER (PARTITION BY id ORDER BY version) AS valid_to
 FROM node_versions"""
+
+
+def nodes_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restore from their history the nodes as they were halfway through the change feed's span of time."""
+    data = Dataset(spark, sf_dir)
+    middle = "shiftright(unix_micros(min(edited_at)) + unix_micros(max(edited_at)), 1)"
+    instant = F.timestamp_micros(F.lit(data.node_changes.selectExpr(middle).first()[0]).cast("long"))
+    restored = state_at(NODE_POSITIONS, history(NODE_POSITIONS, data.nodes, data.node_changes), instant)
+    return restored.select("id", F.col("version").alias("node_version"), "lat", "lon")
+
+
+NODES_AS_OF_SQL = f"""{MAP_VIEWS_SQL}
+SELECT id, version AS node_version, lat, lon FROM node_versions
+WHERE (epoch_us(edited_at) > (SELECT (epoch_us(min(edited_at)) + epoch_us(max(edited_at))) >> 1 FROM node_edits))
+      IS NOT TRUE
+QUALIFY version = max(version) OVER (PARTITION BY id) AND NOT deleted"""

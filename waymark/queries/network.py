@@ -70,7 +70,7 @@ def approx_reach_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def origin_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many nodes each requested origin reaches at each hop, up to ten."""
     data = Dataset(spark, sf_dir)
-    origins = data.requests.select("src").toDF("id").distinct().join(data.nodes, "id", "left_semi")
+    origins = data.requests.select("src").toDF("id").distinct().join(data.map.vertices, "id", "left_semi")
     return neighbourhoods.reach_by_hops(data.map.graph.edges, origins)
 
 
@@ -81,7 +81,8 @@ FROM (SELECT src AS origin, min(hops) AS hops FROM walks GROUP BY src, dst) GROU
 
 def nearest_clinic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each road node, the clinic that reaches it by the shortest road."""
-    return facilities.nearest_facility(*_roads_and_places(spark, sf_dir), "clinic").toDF("id", "clinic_id", "distance_m")
+    nearest = facilities.nearest_facility(*_roads_and_places(spark, sf_dir), "clinic")
+    return nearest.toDF("id", "clinic_id", "distance_m")
 
 
 def clinic_service_areas(spark: SparkSession, sf_dir: str) -> DataFrame:

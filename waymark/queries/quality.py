@@ -74,7 +74,7 @@ FROM (SELECT unnest({list(quality.RULES)}) AS rule) LEFT JOIN findings USING (ru
 def dangling_refs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing nodes that roads refer to: they stand in the adjacency file, yet no route passes them."""
     road_map = Dataset(spark, sf_dir).map
-    return quality.missing_nodes(road_map.road_rows, road_map.vertices)
+    return quality.missing_nodes(road_map.road_rows, road_map.nodes)
 
 
 DANGLING_REFS_SQL = f"""{MAP_VIEWS_SQL}

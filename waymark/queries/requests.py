@@ -14,7 +14,7 @@ def request_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     checked, folder = requests.validate_requests(Dataset(spark, sf_dir).request_lines), scratch_path(spark, "requests")
     checked = checked.select("request_no", "valid", "src", "dst", "message")
     valid = Table(spark, f"{folder}/valid").replace(checked.where("valid"))
-    invalid = Table(spark, f"{folder}/invalid").replace(checked.where("not valid"))
+    invalid = Table(spark, f"{folder}/invalid").replace(checked.where("NOT valid"))
     return valid.read().union(invalid.read())
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from waymark.functions.text import route_text
 from waymark.jobs.routes import resumable_route_job
+from waymark.plans.joins import lookup
 from waymark.plans.workspace import scratch_path
 from waymark.queries.views import MAP_VIEWS_SQL, distance_sql, tag_sql
 from waymark.routing import fewest_hops, long_range, reports
 from waymark.routing.alternatives import best_loopless_routes
 from waymark.routing.fewest_hops import PAIR, Router
 from waymark.routing.shortcuts import ShortcutIndex
-from waymark.routing.turns import restricted_routes
+from waymark.routing.turns import check_restrictions, restricted_routes
 from waymark.sources.dataset import Dataset
 from waymark.sources.text import read_text_lines
 
@@ -64,7 +65,7 @@ def tied_routes_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's tied routes run together in one string, the form that older route files have."""
     data = Dataset(spark, sf_dir)
     lines = fewest_hops.format_routes(Router(data.map.graph).tied_paths(data.requests))
-    joined = data.requests.join(fewest_hops.concat_tied_routes(lines, PAIR), PAIR)
+    joined = lookup(data.requests, fewest_hops.concat_tied_routes(lines, PAIR), PAIR)
     return joined.select("request_no", "n_paths", F.col("value").alias("routes_text"))
 
 
@@ -87,7 +88,7 @@ FROM loopless QUALIFY choice <= 3"""
 def route_detours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each found route's length in metres, against the direct distance between its ends."""
     data = Dataset(spark, sf_dir)
-    measured = data.requests.join(reports.measure_routes(_best_paths(data), data.map.positions), PAIR)
+    measured = lookup(data.requests, reports.measure_routes(_best_paths(data), data.map.positions), PAIR)
     return measured.select("request_no", "hops", "length_m", "direct_m", "detour")
 
 
@@ -107,7 +108,7 @@ FROM direct LEFT JOIN totals USING (request_no)"""
 def route_directions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each route as legs, one for every street it follows."""
     data = Dataset(spark, sf_dir)
-    legs = data.requests.join(reports.route_legs(_best_paths(data), data.map.road_rows), PAIR)
+    legs = lookup(data.requests, reports.route_legs(_best_paths(data), data.map.road_rows), PAIR)
     return legs.select("request_no", "leg", "street", "from_id", "to_id", "hops")
 
 
@@ -147,12 +148,42 @@ def turn_restricted_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _answers(restricted_routes(data.map.graph, data.requests, data.relations, data.ways), "hops")
 
 
+def turn_restriction_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The turn restrictions that the router has to ignore, and what is wrong with each."""
+    data = Dataset(spark, sf_dir)
+    return check_restrictions(data.relations, data.ways).select("relation_id", "problem").dropna().distinct()
+
+
+TURN_RESTRICTION_AUDIT_SQL = f"""{MAP_VIEWS_SQL},
+stated AS (
+  SELECT _id AS relation_id, [t._k FOR t IN tag] AS tag_keys, [t._v FOR t IN tag] AS tag_vals, len(members) AS n,
+         [m._ref FOR m IN members IF m._type = 'way' AND m._role = 'from'][1] AS from_way,
+         [m._ref FOR m IN members IF m._type = 'node' AND m._role = 'via'][1] AS via,
+         [m._ref FOR m IN members IF m._type = 'way' AND m._role = 'to'][1] AS to_way
+  FROM map_relations),
+stops AS (SELECT way_id, unnest(refs) AS id FROM way_rows),
+judged AS (
+  SELECT relation_id,
+         CASE WHEN regexp_matches({tag_sql('restriction')}, '^(no|only)_') IS NOT TRUE THEN 'unknown_rule'
+              WHEN n <> 3 OR from_way IS NULL OR via IS NULL OR to_way IS NULL THEN 'wrong_members'
+              WHEN NOT EXISTS (FROM stops WHERE way_id = from_way AND id = via) THEN 'via_not_on_from'
+              WHEN NOT EXISTS (FROM stops WHERE way_id = to_way AND id = via) THEN 'via_not_on_to' END AS problem
+  FROM stated WHERE list_contains(tag_keys, 'restriction'))
+SELECT DISTINCT * FROM judged WHERE problem IS NOT NULL"""
+
+
 def routes_unlimited(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's fewest-hop route of any length."""
     data = Dataset(spark, sf_dir)
     return _answers(long_range.fewest_hop_routes(data.map, data.requests), "hops")
 
 
+def unanswered_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid requests that get no line in the route file, and why."""
+    data = Dataset(spark, sf_dir)
+    return long_range.explain_unanswered(data.map, data.requests.drop("sent_at"))
+
+
 def shortest_distance_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's shortest route in metres."""
     data = Dataset(spark, sf_dir)
@@ -171,6 +202,14 @@ def routing_shortcut_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_route(index.edges.where("hops > 1")).select("src", "dst", "hops", "level", "route")
 
 
+def indexed_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A fewest-hop route of any length for each request, found through the shortcut index in so many steps."""
+    data = Dataset(spark, sf_dir)
+    index = ShortcutIndex.build(data.map.graph.edges, scratch_path(spark, "shortcuts"))
+    routes = index.routes(data.map.vertices, data.requests, data.map.positions)
+    return _with_route(routes).select("request_no", "status", "hops", "steps", "route")
+
+
 def _best_paths(data: Dataset) -> DataFrame:
     return Router(data.map.graph).best_paths(data.requests)
 

@@ -23,7 +23,8 @@ def stream_route_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     router = Router(data.map.graph)
     for stream in replay(data, "route_requests"):
         catch_up(spark, requests.answer_requests(stream, router, path))
-    return requests.answers_table(spark, path).read().select("request_no", "status", "hops", route_text().alias("route"))
+    answers = requests.answers_table(spark, path).read()
+    return answers.select("request_no", "status", "hops", route_text().alias("route"))
 
 
 STREAM_ROUTE_ANSWERS_SQL = f"{MAP_VIEWS_SQL} SELECT request_no, status, hops, route FROM routes"

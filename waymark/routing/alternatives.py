@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.operators.graph import Graph
+from waymark.plans.joins import lookup
 from waymark.plans.layout import union_all
 from waymark.plans.workspace import materialize
 from waymark.routing import balls
@@ -21,7 +22,7 @@ def best_loopless_routes(graph: Graph, requests: DataFrame, choices: int = 3, ma
     retire before the full search.
     """
     arcs = balls.store_arcs(graph.edges)
-    pending = materialize(on_graph(requests.select(*PAIR).distinct(), graph.vertices))
+    pending = materialize(on_graph(requests.select(*PAIR).distinct(), requests, graph.vertices))
     settled = []
     for limit in (limit for limit in _EARLY_LIMITS if limit < max_hops):
         ranked = materialize(_first_routes(arcs, pending, choices, limit))
@@ -29,7 +30,7 @@ def best_loopless_routes(graph: Graph, requests: DataFrame, choices: int = 3, ma
         settled.append(ranked.join(complete, PAIR, "left_semi"))
         pending = pending.join(complete, PAIR, "left_anti")
     settled.append(_first_routes(arcs, pending, choices, max_hops))
-    return requests.join(union_all(settled), PAIR)
+    return lookup(requests, union_all(settled), PAIR)
 
 
 def _first_routes(arcs: DataFrame, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waymark.functions.text import route_text
 from waymark.operators.graph import Graph, avoiding
 from waymark.operators.requests import resolve_endpoints
+from waymark.plans.joins import lookup
 from waymark.plans.workspace import materialize_counted
 from waymark.routing import balls
 
@@ -42,12 +43,14 @@ def with_status(requests: DataFrame, vertices: DataFrame, found: DataFrame) -> D
     status = "CASE WHEN NOT known THEN 'unknown_node' WHEN path IS NULL THEN 'no_path' ELSE 'found' END AS status"
     answer = [f"if(known, {name}, NULL) AS {name}" for name in found.columns if name not in PAIR]
     resolved = resolve_endpoints(requests, vertices).withColumn("known", F.expr("src_known AND dst_known"))
-    return resolved.join(found, PAIR, "left").select(*requests.columns, *map(F.expr, (status, *answer)))
+    return lookup(resolved, found, PAIR, "left").select(*requests.columns, *map(F.expr, (status, *answer)))
 
 
-def on_graph(paths: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The paths without those of zero hops from an unknown id to itself."""
-    return paths.join(vertices.selectExpr("id AS src"), "src", "left_semi")
+def on_graph(paths: DataFrame, requests: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The requests' paths without those of zero hops from an unknown id to itself."""
+    standing = requests.where("src = dst").select(*PAIR).distinct()
+    unknown = standing.join(vertices.selectExpr("id AS src"), "src", "left_anti")
+    return paths.join(unknown, PAIR, "left_anti")
 
 
 def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merge: balls.MergeRule) -> DataFrame:
@@ -97,7 +100,7 @@ class Router:
 
     def best_paths(self, requests: DataFrame) -> DataFrame:
         """``(src, dst, hops, path, n_paths)`` per pair with a route: the smallest path and the number of ties."""
-        return on_graph(self.search(requests), self.vertices)
+        return on_graph(self.search(requests), requests, self.vertices)
 
     def search(self, requests: DataFrame) -> DataFrame:
         """:meth:`best_paths`, taking on trust that the requests' ends are vertices."""
@@ -111,7 +114,7 @@ class Router:
         """``(src, dst, hops, path)`` for every fewest-hop path of each pair."""
         rank = F.rank().over(Window.partitionBy(*PAIR).orderBy("hops"))
         ranked = self._candidates(requests, balls.keep_ties).withColumn("rank", rank)
-        return on_graph(ranked.where("rank = 1").select(*PAIR, "hops", "path"), self.vertices)
+        return on_graph(ranked.where("rank = 1").select(*PAIR, "hops", "path"), requests, self.vertices)
 
     def _candidates(self, requests: DataFrame, merge: balls.MergeRule) -> DataFrame:
         """Paths that include every fewest-hop one.
@@ -142,7 +145,7 @@ def batch_routes(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_H
 
 def shortest_paths(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """One row per request and fewest-hop ``path``. A request without a route has no row."""
-    return requests.join(Router(graph, max_hops).tied_paths(requests), PAIR)
+    return lookup(requests, Router(graph, max_hops).tied_paths(requests), PAIR)
 
 
 def format_routes(paths: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.tags import first_tag
-from waymark.network.cells import CELL_EDGES, divide
+from waymark.network.cells import CELL_EDGES, Cells, divide
 from waymark.network.flood import paths_between
 from waymark.operators.graph import Graph, edge_lengths, reverse
 from waymark.operators.roadmap import RoadMap
 from waymark.operators.ways import ROAD_KEY, road_edges
-from waymark.routing.fewest_hops import PAIR, with_status
+from waymark.routing.fewest_hops import MAX_HOPS, PAIR, with_status
 
 SECONDS_PER_METRE_AT_1_KMH = 3.6
 
@@ -22,11 +22,7 @@ def cheapest_routes(
     Searches run from the target against the edges. Each vertex then knows its smallest next hop, and following
     those gives the numerically smallest of the tied routes.
     """
-    cells = divide(reverse(graph.edges.where("src != dst")).select(*PAIR, "cost"), positions, capacity)
-    pairs = requests.select(*PAIR).distinct()
-    searched = paths_between(cells, pairs.where("src != dst").selectExpr("dst AS root", "src AS goal"))
-    standing = pairs.where("src = dst").selectExpr("dst", "src", "0D AS cost", "array(src) AS path")
-    return with_status(requests, graph.vertices, standing.union(searched))
+    return _answer(_reversed_cells(graph.edges, positions, capacity), graph.vertices, requests)
 
 
 def fewest_hop_routes(road_map: RoadMap, requests: DataFrame) -> DataFrame:
@@ -55,6 +51,38 @@ def fastest_routes(road_map: RoadMap, requests: DataFrame, speeds: DataFrame) ->
     return _routes(road_map, edges, requests, "travel_s")
 
 
+def explain_unanswered(road_map: RoadMap, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """The requests that have no route within the hop limit, each with the first ``reason`` that holds.
+
+    ``unknown_node``: an end is not in the map. ``too_far``: there is a route, but it needs ``hops`` edges.
+    ``off_road``: an end has no link. ``other_network``: no roads join the ends. ``one_way``: only their
+    directions are in the way.
+    """
+    cells = _reversed_cells(road_map.graph.edges.withColumn("cost", F.lit(1.0)), road_map.positions, CELL_EDGES)
+    failed = _answer(cells, road_map.vertices, requests).where(f"cost IS NULL OR cost > {max_hops}")
+    for end in PAIR:
+        failed = failed.join(cells.vertices.selectExpr(f"id AS {end}", f"network AS {end}_net").distinct(), end, "left")
+    reason = (
+        F.when(F.col("status") == "unknown_node", "unknown_node")
+        .when(F.col("status") == "found", "too_far")
+        .when(F.isnull("src_net") | F.isnull("dst_net"), "off_road")
+        .when(F.col("src_net") != F.col("dst_net"), "other_network")
+        .otherwise("one_way")
+    )
+    return failed.select(*requests.columns, reason.alias("reason"), F.col("cost").cast("int").alias("hops"))
+
+
+def _reversed_cells(edges: DataFrame, positions: DataFrame | None, capacity: int) -> Cells:
+    return divide(reverse(edges.where("src != dst")).select(*PAIR, "cost"), positions, capacity)
+
+
+def _answer(reversed_cells: Cells, vertices: DataFrame, requests: DataFrame) -> DataFrame:
+    pairs = requests.select(*PAIR).distinct()
+    searched = paths_between(reversed_cells, pairs.where("src != dst").selectExpr("dst AS root", "src AS goal"))
+    standing = pairs.where("src = dst").selectExpr("dst", "src", "0D AS cost", "array(src) AS path")
+    return with_status(requests, vertices, standing.union(searched))
+
+
 def _routes(road_map: RoadMap, edges: DataFrame, requests: DataFrame, cost_name: str) -> DataFrame:
     routes = cheapest_routes(Graph(road_map.vertices, edges), requests, road_map.positions)
     return routes.withColumnRenamed("cost", cost_name)

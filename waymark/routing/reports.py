@@ -12,6 +12,7 @@ from waymark.functions.geo import distance_between, haversine_m
 from waymark.functions.tags import first_tag, first_tag_is
 from waymark.operators.graph import Graph
 from waymark.operators.ways import road_edges
+from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router
 
@@ -30,7 +31,8 @@ def measure_routes(paths: DataFrame, positions: DataFrame) -> DataFrame:
 
     The length is null if any vertex on the route has no position.
     """
-    stops = paths.select(*PAIR, "hops", F.posexplode("path").alias("seq", "id")).join(positions, "id", "left")
+    visits = materialize(paths.select(*PAIR, "hops", F.posexplode("path").alias("seq", "id")))
+    stops = lookup(visits, having_key(positions, visits, "id"), "id", "left")
     along = Window.partitionBy(*PAIR).orderBy("seq")
     stride = haversine_m(F.lag("lat").over(along), F.lag("lon").over(along), F.col("lat"), F.col("lon"))
     ends = [
@@ -51,12 +53,13 @@ def route_legs(paths: DataFrame, roads: DataFrame) -> DataFrame:
     """
     names = road_edges(roads.withColumn("street", first_tag("name"))).select(*PAIR, "street", "read_no")
     steps = materialize(route_steps(paths.select(*PAIR, "path")))
-    used = names.toDF(*STEP, "street", "read_no").join(steps, STEP, "left_semi")
+    used = having_key(names.toDF(*STEP, "street", "read_no"), steps, STEP)
     streets = used.groupBy(*STEP).agg(F.min_by("street", "read_no").alias("street"))
 
     along = Window.partitionBy(*PAIR).orderBy("seq")
     turns = (F.col("seq") > 0) & ~F.col("street").eqNullSafe(F.lag("street").over(along))
-    legs = steps.join(streets, STEP).withColumn("turns", turns).withColumn("leg", F.count_if("turns").over(along))
+    named = lookup(steps, streets, STEP).withColumn("turns", turns)
+    legs = named.withColumn("leg", F.count_if("turns").over(along))
     return legs.groupBy(*PAIR, F.col("leg").cast("int").alias("leg"), "street").agg(
         F.min_by("from_id", "seq").alias("from_id"),
         F.max_by("to_id", "seq").alias("to_id"),
@@ -82,13 +85,13 @@ def reroutes(graph: Graph, open_roads: DataFrame, requests: DataFrame, max_hops:
     Taking edges away makes no route better, so only routes that lose an edge are searched again.
     """
     router = Router(graph, max_hops)
-    old = materialize(router.best_paths(requests).drop("n_paths"))
-    closed = materialize(router.edges.join(road_edges(open_roads), PAIR, "left_anti"))
+    old = materialize(router.search(requests).drop("n_paths"))
+    closed = materialize(lacking_key(router.edges, road_edges(open_roads), PAIR))
     blocked = route_steps(old).join(closed.toDF(*STEP), STEP, "left_semi")
     affected = materialize(old.join(blocked, PAIR, "left_semi"))
     reduced = Graph(graph.vertices, router.edges.join(closed, PAIR, "left_anti"))
-    new = Router(reduced, max_hops).best_paths(affected).drop("n_paths")
-    return requests.join(_prefixed(affected, "old").join(_prefixed(new, "new"), PAIR, "left"), PAIR)
+    new = Router(reduced, max_hops).search(affected).drop("n_paths")
+    return lookup(requests, _prefixed(affected, "old").join(_prefixed(new, "new"), PAIR, "left"), PAIR)
 
 
 def changed_answers(old: Graph, new: Graph, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -97,7 +100,7 @@ def changed_answers(old: Graph, new: Graph, requests: DataFrame, max_hops: int =
     before = _prefixed(Router(old, max_hops).answer(pairs), "old")
     after = _prefixed(Router(new, max_hops).answer(pairs), "new")
     same = (F.col("old_status") == F.col("new_status")) & F.col("old_path").eqNullSafe(F.col("new_path"))
-    return requests.join(before.join(after, PAIR).where(~same), PAIR)
+    return lookup(requests, before.join(after, PAIR).where(~same), PAIR)
 
 
 def _prefixed(answers: DataFrame, prefix: str) -> DataFrame:

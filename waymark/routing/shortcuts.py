@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.arrays import without_first
 from waymark.operators.graph import Graph, both_ways, edge_ends
+from waymark.plans.joins import having_key, lookup
 from waymark.plans.layout import union_all
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import PAIR
@@ -61,7 +62,8 @@ class ShortcutIndex:
         found = materialize(cheapest_routes(graph, pairs, positions))
 
         pieces = route_steps(found).join(usable.select(*PAIR, without_first("path")).toDF(*STEP, "ids"), STEP)
-        onward = pieces.groupBy(*PAIR).agg(F.flatten(F.sort_array(F.collect_list(F.struct("seq", "ids"))).ids).alias("ids"))
+        in_order = F.sort_array(F.collect_list(F.struct("seq", "ids")))
+        onward = pieces.groupBy(*PAIR).agg(F.flatten(in_order.ids).alias("ids"))
         path = F.when(F.col("path").isNotNull(), F.concat(F.array("src"), F.coalesce("ids", F.array())))
         answers = found.join(onward, PAIR, "left").select(
             *PAIR,
@@ -70,7 +72,7 @@ class ShortcutIndex:
             path.alias("path"),
             (F.array_size("path") - 1).alias("steps"),
         )
-        return requests.join(answers, PAIR)
+        return lookup(requests, answers, PAIR)
 
     def _edges_above(self, endpoints: DataFrame) -> DataFrame:
         """The core, and the edges that lead from the endpoints up to it. No route between them needs more."""
@@ -78,8 +80,8 @@ class ShortcutIndex:
         chosen = []
         for level in range(top + 1):
             reached = union_all([endpoints, *map(edge_ends, chosen)]).toDF("removed")
-            chosen.append(materialize(self.edges.where(F.col("level") == level).join(reached, "removed", "left_semi")))
-        return union_all([self.edges.where("level is null"), *chosen])
+            chosen.append(materialize(having_key(self.edges.where(f"level = {level}"), reached, "removed")))
+        return union_all([self.edges.where("level IS NULL"), *chosen])
 
 
 def _mark_removed(edges: DataFrame, level: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _bridge(marked: DataFrame) -> DataFrame:
     """The edges that stay, plus a shortcut for each way through a removed vertex; the best per pair."""
     entering = marked.where("dst = removed").select("removed", "src", F.col("path").alias("before"))
     leaving = marked.where("src = removed").select("removed", "dst", without_first("path").alias("after"))
-    shortcuts = entering.join(leaving, "removed").where("src != dst").select(*PAIR, F.concat("before", "after").alias("path"))
-    offered = marked.where("removed is null").select(*PAIR, "path").union(shortcuts)
+    shortcuts = entering.join(leaving, "removed").where("src != dst").select(*PAIR, F.concat("before", "after"))
+    offered = marked.where("removed IS NULL").select(*PAIR, "path").union(shortcuts)
     best = F.min(F.struct((F.size("path") - 1).alias("hops"), "path"))
     return offered.groupBy(*PAIR).agg(best.alias("best")).select(*PAIR, "best.*")

@@ -8,32 +8,50 @@ because unrestricted junctions stay as they are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.tags import first_tag
+from waymark.functions.arrays import length
+from waymark.functions.tags import first_tag, has_tag
 from waymark.operators.graph import Graph, both_ways
 from waymark.operators.ways import way_refs, way_segments
+from waymark.plans.joins import having_key
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, with_status
 
 
-def turn_restrictions(relations: DataFrame, ways: DataFrame) -> DataFrame:
-    """The well-formed restrictions as distinct ``(from_way, via, to_way, only)``.
+def check_restrictions(relations: DataFrame, ways: DataFrame) -> DataFrame:
+    """Each distinct ``(relation_id, from_way, via, to_way, only, problem)`` with a ``restriction`` tag.
 
-    Such a relation has exactly a from way, a via node and a to way that contains this node. ``only`` tells
-    a prescribed turn (``only_...``) from a banned one (``no_...``).
+    ``only`` tells a prescribed turn (``only_...``) from a banned one (``no_...``). ``problem`` is null if the
+    router can obey the relation. Otherwise it is the first that holds of ``unknown_rule``, ``wrong_members`` (not
+    exactly a from way, a via node and a to way), ``via_not_on_from`` and ``via_not_on_to``.
     """
     def member(kind: str, role: str) -> Column:
         return F.get(F.filter("members", lambda m: (m["_type"] == kind) & (m["_role"] == role)), 0)["_ref"]
 
-    rule = first_tag("restriction")
-    stated = relations.where((F.size("members") == 3) & (rule.startswith("no_") | rule.startswith("only_")))
-    turns = stated.select(
+    stated = relations.where(has_tag("restriction")).select(
+        "relation_id",
+        F.coalesce(first_tag("restriction"), F.lit("")).alias("rule"),
+        length("members").alias("n_members"),
         member("way", "from").alias("from_way"),
         member("node", "via").alias("via"),
         member("way", "to").alias("to_way"),
-        rule.startswith("only_").alias("only"),
-    ).dropna()
-    contents = way_refs(ways).select(F.col("way_id").alias("to_way"), F.col("id").alias("via"))
-    return turns.join(contents, ["to_way", "via"]).distinct()
+    )
+    checked = stated = materialize(stated.distinct())
+    contents = having_key(way_refs(ways).selectExpr("way_id", "id AS via", "true AS found"), stated, "via").distinct()
+    for role in ("from", "to"):
+        checked = checked.join(contents.toDF(f"{role}_way", "via", f"on_{role}"), ["via", f"{role}_way"], "left")
+    problem = (
+        F.when(~F.col("rule").rlike(r"\A(no|only)_"), "unknown_rule")
+        .when(F.expr("n_members != 3 OR from_way IS NULL OR via IS NULL OR to_way IS NULL"), "wrong_members")
+        .when(F.isnull("on_from"), "via_not_on_from")
+        .when(F.isnull("on_to"), "via_not_on_to")
+    )
+    only = F.col("rule").startswith("only_").alias("only")
+    return checked.select("relation_id", "from_way", "via", "to_way", only, problem.alias("problem")).distinct()
+
+
+def turn_restrictions(relations: DataFrame, ways: DataFrame) -> DataFrame:
+    """The restrictions without a problem, as distinct ``(from_way, via, to_way, only)``."""
+    return check_restrictions(relations, ways).where("problem IS NULL").drop("relation_id", "problem").distinct()
 
 
 def banned_turns(edges: DataFrame, restrictions: DataFrame, ways: DataFrame) -> DataFrame:

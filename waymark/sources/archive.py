@@ -18,9 +18,9 @@ _FEWEST_SHELVES = 40
 
 def unpack_map_files(files: DataFrame, folder: str) -> str:
     """Write each ``(file_id, xml_text)`` row as an XML file of its own under a new folder; return that."""
-    shelved = files.repartitionByRange(max(_FEWEST_SHELVES, task_count(files.sparkSession)), "file_id").select(
-        _padded(F.spark_partition_id()).alias("shelf"), _padded(F.col("file_id") + F.lit(_ID_SHIFT)).alias("file"), "xml_text"
-    )
+    in_ranges = files.repartitionByRange(max(_FEWEST_SHELVES, task_count(files.sparkSession)), "file_id")
+    shelf, key = _padded(F.spark_partition_id()), _padded(F.col("file_id") + F.lit(_ID_SHIFT))
+    shelved = in_ranges.select(shelf.alias("shelf"), key.alias("file"), "xml_text")
     shelved.write.partitionBy("shelf", "file").text(folder)
     return folder
 

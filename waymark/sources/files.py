@@ -69,18 +69,24 @@ class SharedPath:
 
     @contextmanager
     def staging(self) -> Iterator["SharedPath"]:
-        """A new hidden folder beside this path, removed when the block ends."""
-        folder = SharedPath(self._spark, f"{self._path.getParent().toString()}/.staging-{uuid4().hex}")
+        """A hidden :meth:`temporary_sibling` to prepare this file in. Failures of the storage raise ``OSError``."""
         try:
-            folder._create()
-            try:
+            with self.temporary_sibling(".staging") as folder:
                 yield folder
-            finally:
-                self._fs.delete(folder._path, True)
         except Py4JJavaError as error:
             raise OSError(f"could not publish {self}") from error
 
-    def new_temporary_folder(self, prefix: str) -> "SharedPath":
+    @contextmanager
+    def temporary_sibling(self, prefix: str) -> Iterator["SharedPath"]:
+        """A new folder beside this path, removed when the block ends."""
+        folder = SharedPath(self._spark, f"{self._path.getParent().toString()}/{prefix}-{uuid4().hex}")
+        folder._create()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def application_folder(self, prefix: str) -> "SharedPath":
         """A new folder inside this one, removed when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
         folder._create()

@@ -24,6 +24,9 @@ MANIFEST = "_current.json"
 # After this many merges a table is rewritten, so that reading it stays cheap.
 MERGES_PER_COMPACTION = 16
 
+# This many appended batches are folded into one part, for the same reason.
+APPENDS_PER_FOLD = 64
+
 
 def _read_manifest(spark: SparkSession, path: str) -> dict:
     manifest = SharedPath(spark, f"{path}/{MANIFEST}")
@@ -90,9 +93,13 @@ class Table:
         return self._commit(state | {"parts": {"base": self._write(rows)}, "batch": batch})
 
     def append(self, rows: DataFrame, batch: int) -> "Table":
-        """Add a batch of rows. A batch that is written again takes the place of its earlier attempt."""
+        """Add a batch of rows. If the last batch is written again, that replaces its earlier attempt."""
         state = self._state() if self.exists() else self._empty_state(rows)
         parts = state["parts"] | {str(batch): self._write(rows)}
+        earlier = [name for name in parts if name.isdigit() and int(name) < batch]
+        if len(earlier) >= APPENDS_PER_FOLD:
+            folded = self._scan([parts.pop(name) for name in earlier], StructType.fromJson(state["schema"]))
+            parts[f"before-{batch}"] = self._write(folded)
         return self._commit(state | {"parts": parts, "batch": batch})
 
     def merge(self, upserts: DataFrame, removals: DataFrame | None = None, batch: int = -1) -> "Table":

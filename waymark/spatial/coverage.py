@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import EARTH_RADIUS_M, grid_cell, haversine_m
-from waymark.operators.sampling import DEFAULT_SEED
+from waymark.operators.sampling import DEFAULT_SEED, hashed_uniform
 from waymark.plans.layout import spread
 from waymark.plans.workspace import materialize
 
 CELLS_PER_DEGREE = 100
-_COLUMNS_AROUND = 360 * CELLS_PER_DEGREE
+
+# A cell by its row and by its column counted around the globe, so that both sides of the date line meet.
+_CELL = ["cell_row", "wrapped_col"]
+_PATCH = [*_CELL, "patch_row", "patch_col"]
 
 
 def covered_shares(
@@ -24,40 +27,47 @@ def covered_shares(
     """
     spots = materialize(positions.groupBy("lat", "lon").count())
     cells = spots.groupBy(*grid_cell("cell", CELLS_PER_DEGREE)).agg(F.sum("count").alias("n_nodes"))
-    cells = materialize(cells.withColumn("wrapped_col", F.pmod("cell_col", F.lit(_COLUMNS_AROUND))))
+    cells = materialize(_wrapped(cells))
 
-    angle = radius_m / EARTH_RADIUS_M
-    narrowing = F.cos(F.radians("lat"))
-    lon_reach = F.when(narrowing > sin(angle), F.degrees(F.asin(sin(angle) / narrowing))).otherwise(180.0)
-    nodes = spread(spots, "lat", "lon").withColumns({"lat_reach": F.lit(degrees(angle)), "lon_reach": lon_reach})
-    near_cells = (
-        nodes.withColumn("cell_row", F.explode(F.sequence(*_span("lat", CELLS_PER_DEGREE))))
-        .withColumn("cell_col", F.explode(F.sequence(*_span("lon", CELLS_PER_DEGREE))))
-        .withColumn("wrapped_col", F.pmod("cell_col", F.lit(_COLUMNS_AROUND)))
-        .join(cells, ["cell_row", "wrapped_col"], "left_semi")
+    nearby = (
+        _cells_in_reach(spread(spots, "lat", "lon"), radius_m)
+        .join(cells, _CELL, "left_semi")
+        .withColumn("patch_row", F.explode(_patches_in_reach("lat", "cell_row", strata)))
+        .withColumn("patch_col", F.explode(_patches_in_reach("lon", "cell_col", strata)))
     )
+    point = [_sample_coordinate(axis, strata, seed) for axis in ("row", "col")]
+    points = nearby.groupBy(*_PATCH).agg(F.min(haversine_m(F.col("lat"), F.col("lon"), *point)).alias("gap_m"))
+    shares = points.groupBy(*_CELL).agg((F.count_if(F.col("gap_m") < radius_m) / strata**2).alias("covered_share"))
+    return cells.join(shares, _CELL).select("cell_row", "cell_col", "n_nodes", "covered_share")
 
-    def patches(axis: str, cell: str) -> Column:
-        (low, high), first = _span(axis, CELLS_PER_DEGREE * strata), F.col(cell) * strata
-        return F.explode(F.sequence(*[F.greatest(F.least(end - first, F.lit(strata - 1)), F.lit(0)) for end in (low, high)]))
 
-    patch = ["cell_row", "wrapped_col", "patch_row", "patch_col"]
+def _wrapped(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("wrapped_col", F.pmod("cell_col", F.lit(360 * CELLS_PER_DEGREE)))
 
-    def sample(cell: str, place: str) -> Column:
-        jitter = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{place}"), *patch), 11) / float(2**53)
-        return (F.col(cell) + (F.col(place) + jitter) / strata) / CELLS_PER_DEGREE
 
-    tried = near_cells.withColumn("patch_row", patches("lat", "cell_row")).withColumn("patch_col", patches("lon", "cell_col"))
-    distance = haversine_m(F.col("lat"), F.col("lon"), sample("cell_row", "patch_row"), sample("cell_col", "patch_col"))
-    points = tried.groupBy(*patch).agg(F.some(distance < radius_m).alias("hit"))
-    hits = points.groupBy("cell_row", "wrapped_col").agg(F.count_if("hit").alias("hits"))
-    share = F.coalesce("hits", F.lit(0)) / strata**2
-    return cells.join(hits, ["cell_row", "wrapped_col"], "left").select(
-        "cell_row", "cell_col", "n_nodes", share.alias("covered_share")
+def _cells_in_reach(nodes: DataFrame, radius_m: float) -> DataFrame:
+    """Each node with every cell that the bounding box of its circle touches. Around a pole that is a full ring."""
+    angle, narrowing = radius_m / EARTH_RADIUS_M, F.cos(F.radians("lat"))
+    lon_reach = F.when(narrowing > sin(angle), F.degrees(F.asin(sin(angle) / narrowing))).otherwise(180.0)
+    return _wrapped(
+        nodes.withColumns({"lat_reach": F.lit(degrees(angle)), "lon_reach": lon_reach})
+        .withColumn("cell_row", F.explode(F.sequence(*_span("lat", CELLS_PER_DEGREE))))
+        .withColumn("cell_col", F.explode(F.sequence(*_span("lon", CELLS_PER_DEGREE))))
     )
 
 
+def _patches_in_reach(axis: str, cell: str, strata: int) -> Column:
+    """The numbers, inside the cell, of the patches that a node reaches along one axis."""
+    ends = [end - F.col(cell) * strata for end in _span(axis, CELLS_PER_DEGREE * strata)]
+    return F.sequence(*[F.greatest(F.least(end, F.lit(strata - 1)), F.lit(0)) for end in ends])
+
+
 def _span(axis: str, per_degree: int) -> tuple[Column, Column]:
     """The first and last step of a grid that lie within a node's reach along one axis."""
     at, reach = F.col(axis), F.col(f"{axis}_reach")
     return F.floor((at - reach) * per_degree), F.floor((at + reach) * per_degree)
+
+
+def _sample_coordinate(axis: str, strata: int, seed: int) -> Column:
+    jitter = hashed_uniform(f"{seed}:{axis}", *_PATCH)
+    return (F.col(f"cell_{axis}") + (F.col(f"patch_{axis}") + jitter) / strata) / CELLS_PER_DEGREE

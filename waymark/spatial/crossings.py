@@ -29,7 +29,8 @@ _SQUARE = ["col", "row"]
 
 def at_ground_level() -> Column:
     """Whether a road is neither a bridge nor a tunnel."""
-    return (F.coalesce(first_tag("bridge"), F.lit("no")) == "no") & (F.coalesce(first_tag("tunnel"), F.lit("no")) == "no")
+    bridge, tunnel = (F.coalesce(first_tag(key), F.lit("no")) for key in ("bridge", "tunnel"))
+    return (bridge == "no") & (tunnel == "no")
 
 
 def crossing_segments(roads: DataFrame, positions: DataFrame, square_shapes: int = SQUARE_SHAPES) -> DataFrame:
@@ -39,7 +40,7 @@ def crossing_segments(roads: DataFrame, positions: DataFrame, square_shapes: int
     for side in _SIDES:
         placed = materialize(_enter_squares(shapes, side, outer))
         crowded = F.col("count") > square_shapes
-        squares, n_crowded = materialize_counted(placed.groupBy(*_SQUARE).count().where("count > 1"), crowded)
+        squares, n_crowded = materialize_counted(_contested_squares(placed), crowded)
         sparse = spread(placed.join(squares.where(~crowded), _SQUARE, "left_semi"), *_SQUARE)
         found.append(_crossing(sparse, sparse, _SQUARE, F.col("x1") <= F.col("other_x1")))
         if not n_crowded:
@@ -56,11 +57,15 @@ def crossing_segments(roads: DataFrame, positions: DataFrame, square_shapes: int
 
 def _plane_segments(roads: DataFrame, positions: DataFrame) -> DataFrame:
     """Each segment's ``ids`` and its shape, the western end first."""
-    whole = positions.withColumns({axis: F.round(F.col(axis) * UNITS_PER_DEGREE).cast("long") for axis in ("lat", "lon")})
-    located = attach_coordinates(distinct_edges(low_to_high(way_segments(roads))), whole)
-    ends = [F.struct(F.col(f"{end}_lon").alias("x"), F.col(f"{end}_lat").alias("y")) for end in ("src", "dst")]
-    turned = located.select(F.struct("src", "dst").alias("ids"), F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return turned.select("ids", "a.*", "b.*").toDF("ids", *_SHAPE).where(F.col("x2") - F.col("x1") <= 180 * UNITS_PER_DEGREE)
+    units = {axis: F.rint(F.col(axis) * UNITS_PER_DEGREE).cast("long") for axis in ("lat", "lon")}
+    located = attach_coordinates(distinct_edges(low_to_high(way_segments(roads))), positions.withColumns(units))
+    return located.where(f"abs(dst_lon - src_lon) <= {180 * UNITS_PER_DEGREE}").selectExpr(
+        "struct(src, dst) AS ids",
+        "least(src_lon, dst_lon) AS x1",
+        "if(src_lon <= dst_lon, src_lat, dst_lat) AS y1",
+        "greatest(src_lon, dst_lon) AS x2",
+        "if(src_lon <= dst_lon, dst_lat, src_lat) AS y2",
+    )
 
 
 def _enter_squares(shapes: DataFrame, side: int, outer: int | None) -> DataFrame:
@@ -86,13 +91,21 @@ def _enter_squares(shapes: DataFrame, side: int, outer: int | None) -> DataFrame
     return columns.select(*_SHAPE, F.col("new_col").alias("col"), passed.alias("row"))
 
 
+def _contested_squares(placed: DataFrame) -> DataFrame:
+    """The ``count`` of shapes in each square, unless they all have an end in common and so cannot cross."""
+    western, eastern = F.expr("shiftleft(x1, 32) + y1"), F.expr("shiftleft(x2, 32) + y2")
+    apart = (F.min(western) != F.max(western)) & (F.min(eastern) != F.max(eastern))
+    return placed.groupBy(*_SQUARE).agg(F.count("*").alias("count"), apart.alias("apart")).where("apart")
+
+
 def _crossing(shapes: DataFrame, others: DataFrame, keys: list[str], once: Column) -> DataFrame:
     """The pairs of shapes with equal keys that cross."""
     def separates(line: list[str], points: list[str]) -> Column:
         x1, y1, x2, y2 = map(F.col, line)
         px, py, qx, qy = map(F.col, points)
         # Each product fits 64 bits but their difference might not, so they are compared instead.
-        (p_up, p_along), (q_up, q_along) = (((x2 - x1) * (y - y1), (y2 - y1) * (x - x1)) for x, y in ((px, py), (qx, qy)))
+        p_up, p_along = (x2 - x1) * (py - y1), (y2 - y1) * (px - x1)
+        q_up, q_along = (x2 - x1) * (qy - y1), (y2 - y1) * (qx - x1)
         return ((p_up > p_along) & (q_up < q_along)) | ((p_up < p_along) & (q_up > q_along))
 
     pairs = shapes.join(others.select(*keys, *_SHAPE).toDF(*keys, *_OTHER), keys)

@@ -16,6 +16,7 @@ from waymark.functions.tags import first_tag
 from waymark.operators.graph import both_ways, road_vertices
 from waymark.operators.nodes import unique_nodes
 from waymark.operators.roadmap import RoadMap
+from waymark.plans.joins import lookup
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
@@ -108,7 +109,7 @@ def snap_places(road_map: RoadMap, radius_m: float = 500.0) -> DataFrame:
     tagged = unique_nodes(road_map.nodes.select("id", "read_no", *_SPOT, first_tag("amenity").alias("amenity")))
     places = materialize(tagged.where(in_range() & F.col("amenity").isNotNull()).select("id", "amenity", *_SPOT))
     sites = road_vertices(road_map.links, road_map.positions)
-    snapped = places.join(_nearest(nearby_sites(places, sites, radius_m), _SPOT), _SPOT, "left")
+    snapped = lookup(places, _nearest(nearby_sites(places, sites, radius_m), _SPOT), _SPOT, "left")
     return snapped.drop(*_SPOT).toDF("place_id", "amenity", "vertex_id", "snap_m")
 
 
@@ -121,4 +122,4 @@ def near_misses(links: DataFrame, positions: DataFrame, radius_m: float = 5.0) -
     dead_ends = sites.where("n_links = 1")
     # The dead end itself and its neighbour may be the two nearest.
     candidates = dead_ends.join(nearby_sites(dead_ends, sites, radius_m, k=3), _SPOT)
-    return _nearest(candidates.where("site_id not in (id, neighbour)"), ["id"]).toDF("id", "near_id", "gap_m")
+    return _nearest(candidates.where("site_id NOT IN (id, neighbour)"), ["id"]).toDF("id", "near_id", "gap_m")

@@ -28,7 +28,7 @@ def simplify_lines(lines: DataFrame, tolerance_m: float = 5.0) -> DataFrame:
             ids = pa.ListArray.from_arrays(np.searchsorted(kept, offsets), points.field("id").take(kept))
             yield batch.drop_columns(["points"]).append_column("kept", ids)
 
-    complete = lines.where("n_points >= 2 and n_missing = 0").select("way_id", "n_points", "points")
+    complete = lines.where("n_points >= 2 AND n_missing = 0").select("way_id", "n_points", "points")
     return complete.mapInArrow(thin, "way_id long, n_points int, kept array<long>")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from waymark.functions.geo import haversine_m, in_range
 from waymark.operators.changes import NODE_POSITIONS, WAYS, live
 from waymark.operators.ways import road_edges, select_roads
-from waymark.plans.sequences import last_per_key, with_next
+from waymark.plans.joins import having_key
+from waymark.plans.sequences import with_next
 from waymark.plans.workspace import materialize
 from waymark.sources.store import Table
 from waymark.streaming.feeds import each_batch
@@ -40,7 +41,7 @@ def maintain_edges(way_changes: DataFrame, map_ways: DataFrame, path: str) -> Da
     def handle(changes: DataFrame, batch: int) -> None:
         if ways.last_batch() >= batch:
             return
-        before = materialize(ways.read().join(changes, WAYS.key, "left_semi"))
+        before = materialize(having_key(ways.read(), changes, WAYS.key))
         updates = materialize(WAYS.effective(before, changes))
         if edges.last_batch() < batch:
             votes = _votes(before.join(updates, WAYS.key, "left_semi"), -1).union(_votes(updates, 1))
@@ -61,7 +62,9 @@ def _summed(votes: DataFrame) -> DataFrame:
     return votes.groupBy("src", "dst").agg(F.sum("n_ways").alias("n_ways"))
 
 
-def watch_node_jumps(node_changes: DataFrame, map_nodes: DataFrame, path: str, limit_m: float = 100.0) -> DataStreamWriter:
+def watch_node_jumps(
+    node_changes: DataFrame, map_nodes: DataFrame, path: str, limit_m: float = 100.0
+) -> DataStreamWriter:
     """Keep :func:`alerts_table`: each version of a node that lies beyond the limit from the one before it.
 
     A late version slips in between two others, so the alerts of every edited node are worked out again.
@@ -75,15 +78,14 @@ def watch_node_jumps(node_changes: DataFrame, map_nodes: DataFrame, path: str, l
     def handle(changes: DataFrame, batch: int) -> None:
         if versions.last_batch() >= batch:
             return
-        known = materialize(versions.read().join(changes, "id", "left_semi"))
-        floors = known.where("change_no is null").select("id", F.col("version").alias("floor"))
-        later = NODE_POSITIONS.edits(changes).join(floors, "id", "left").where("floor is null or version > floor")
-        current = materialize(last_per_key(known.unionByName(later.drop("floor")), versions.keys, F.struct("change_no")))
+        known = materialize(having_key(versions.read(), changes, "id"))
+        edits = known.where("change_no IS NOT NULL").unionByName(NODE_POSITIONS.edits(changes))
+        current = materialize(NODE_POSITIONS.versions(known.where("change_no IS NULL"), edits))
         if alerts.last_batch() < batch:
             raised = materialize(jumps(current, limit_m))
-            withdrawn = alerts.read().join(changes, "id", "left_semi").join(raised, alerts.keys, "left_anti")
+            withdrawn = having_key(alerts.read(), changes, "id").join(raised, alerts.keys, "left_anti")
             alerts.merge(raised, withdrawn, batch)
-        versions.merge(current.join(changes, versions.keys, "left_semi"), batch=batch)
+        versions.merge(having_key(current, changes, versions.keys), batch=batch)
 
     return each_batch(node_changes, path, handle)
 

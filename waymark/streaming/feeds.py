@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from waymark.plans.workspace import materialize, scratch_path
+from waymark.plans.workspace import materialize, scratch_path, scratch_scope
 from waymark.sources.dataset import SCHEMAS, Dataset
 
 _STATE_DEFAULTS = {
@@ -37,8 +37,12 @@ def each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int],
     which a stateful stream turns off, applies to the joins that follow.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
-    return writer.foreachBatch(lambda rows, batch: handle(materialize(rows, spark), batch))
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(spark):
+            handle(materialize(rows, spark), batch)
+
+    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint").foreachBatch(run)
 
 
 def start(spark: SparkSession, job: DataStreamWriter, **trigger) -> StreamingQuery:

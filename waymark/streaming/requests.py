@@ -91,7 +91,7 @@ def track_bursts(deliveries: DataFrame, path: str, gap: timedelta = timedelta(mi
         touching = (F.col("last_at") >= F.col("since") - gap) & (F.col("first_at") <= F.col("until") + gap)
         outdated = materialize(bursts.read().join(spans, "src").where(touching).select("src", "first_at", "last_at"))
         widened = spans.union(outdated).groupBy("src").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        fresh = materialize(_bursts(log.read().join(widened, "src").where("sent_at between since and until"), gap))
+        fresh = materialize(_bursts(log.read().join(widened, "src").where("sent_at BETWEEN since AND until"), gap))
         bursts.merge(fresh, outdated.join(fresh, bursts.keys, "left_anti"), batch)
 
     requests = parse_route_requests(deliveries.dropna(subset="sent_at"))
@@ -123,7 +123,7 @@ def flag_stale_requests(
     ends = requests.withColumn("node_id", F.explode(F.array_distinct(F.array("src", "dst")))).select(
         "request_no",
         "node_id",
-        F.when(F.col("src") == F.col("dst"), "both").when(F.col("node_id") == F.col("src"), "src").otherwise("dst").alias("endpoint"),
+        F.expr("CASE WHEN src = dst THEN 'both' WHEN node_id = src THEN 'src' ELSE 'dst' END AS endpoint"),
         F.unix_micros("sent_at").alias("sent"),
         slot_number("sent_at", within).alias("slot"),
         F.pmod(F.hash("request_no"), F.lit(salts)).alias("salt"),
