@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
+from tests.support.running import started_queries
 from waymark.queries.catalog import all_queries, sql_form
 from waymark.sources.dataset import SCHEMAS
 
@@ -18,9 +19,15 @@ def database(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with started_queries(request, spark, data_dir) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, data_dir, database, name):
-    found = WITH_SQL[name](spark, data_dir).toArrow()
+def test_query_equals_its_sql(results, database, name):
+    found = results[name].result()
     expected = database.sql(sql_form(WITH_SQL[name])).to_arrow_table()
 
     assert [(field.name, field.type.id) for field in found.schema] == [(f.name, f.type.id) for f in expected.schema]

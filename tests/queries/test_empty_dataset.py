@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.running import started_queries
 from waymark.operators.quality import RULES
 from waymark.queries.catalog import all_queries
 
@@ -15,6 +16,12 @@ ROWS_REGARDLESS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    with started_queries(request, spark, empty_dir) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_rows(all_queries()[name](spark, empty_dir), ROWS_REGARDLESS.get(name, []))
+def test_query_on_empty_tables(results, name):
+    assert_rows(results[name].result(), ROWS_REGARDLESS.get(name, []))

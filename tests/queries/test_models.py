@@ -76,3 +76,11 @@ def test_demand_zones_are_a_settled_clustering(spark, data_dir, plain):
 
     pulls = {zone: sum(weight * point for z, weight, point in members if z == zone) for zone in centres}
     assert cost({zone: pull / np.linalg.norm(pull) for zone, pull in pulls.items()}) >= 0.99 * cost(centres)
+
+
+@pytest.mark.parametrize("query", [models.speed_limit_model, models.demand_zones])
+def test_results_do_not_depend_on_partitioning(spark, sample_dir, query):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert sorted(rows_of(query(other, sample_dir))) == sorted(rows_of(query(spark, sample_dir)))

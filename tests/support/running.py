@@ -1,0 +1,22 @@
+"""Running many queries at once."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from waymark.queries.catalog import all_queries
+
+
+@contextmanager
+def started_queries(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the query of each selected test in this module that has a ``name``; yield their Arrow results.
+
+    On tiny tables a query spends its time in planning, on one core, so running several together pays.
+    """
+    items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), all_queries()[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -71,6 +71,20 @@ def test_free_edges_give_loopless_cheapest_paths(spark, cells):
         assert sum(COSTS[step] for step in pairwise(path[::-1])) == cost
 
 
+def test_a_goal_that_nothing_leads_to_is_ruled_out_without_a_search(spark, positions, monkeypatch):
+    ring = {*pairwise(range(12)), (11, 0)}
+    cells = divide(cost_table(spark, dict.fromkeys({*ring, (50, 3)}, 1.0)), positions, capacity=8)
+    searched, run = [], flood._flood
+
+    def record(cells, seeds, style):
+        searched.extend(rows_of(seeds.select("root", "goal")) if style.to_goal else [])
+        return run(cells, seeds, style)
+
+    monkeypatch.setattr(flood, "_flood", record)
+    found = flood.paths_between(cells, frame(spark, [(0, 50), (50, 4)], "root long, goal long"))
+    assert rows_of(found) == [(50, 4, 2.0, [4, 3, 50])] and searched == [(50, 4)]
+
+
 def test_nearest_sources_break_ties_by_source(spark, cells):
     sources = {vertex: 50 - place for place, vertex in enumerate(sorted(POSITIONS)[::8])}
     found = flood.nearest_sources(cells, frame(spark, sources.items(), "id long, source long"))

@@ -43,11 +43,12 @@ def test_connect_and_strong_roots_find_the_components(edges):
 
 @on_random_graphs
 @given(graphs.map(bf.undirected).filter(bool))
-def test_peel_leaves_the_core_and_nested_order_is_a_permutation(links):
+def test_peel_leaves_the_core_and_sharing_out_keeps_the_labels(links):
     piece = piece_of(links)
 
     assert set(piece.ids[kernels.peel(piece, np.zeros(piece.size, bool))]) == {row[0] for row in bf.branch_rows(links)}
-    assert sorted(kernels.nested_order(piece, smallest=2)) == list(range(piece.size))
+    labels = np.arange(piece.size) ** 2 // 9
+    assert sorted(kernels.share_out(piece.tails, piece.heads, labels)) == labels.tolist()
 
 
 @on_random_graphs

@@ -56,6 +56,11 @@ def test_a_strict_load_fails_on_damage_and_writes_nothing(spark, tmp_path):
         ('<relation id="1"><member ref="5" role="007"/></relation><relation id="2"/>', [(1, 0, None, 5, "007")]),
         ('<relation id="1"><member/></relation><relation id="2"/>', [(1, 0, None, None, None)]),
         ("<relation><member/><member/></relation>", [(None, 0, None, None, None), (None, 1, None, None, None)]),
+        ('<relation>stray</relation><relation id="1"><member ref="5"/></relation>', [(1, 0, None, 5, None)]),
+        (
+            '<relation id="1"><member>stray</member><member ref="5"/></relation>',
+            [(1, 0, None, None, None), (1, 1, None, 5, None)],
+        ),
     ],
 )
 def test_inferred_relations_have_the_same_columns_whatever_the_files_hold(spark, tmp_path, body, members):

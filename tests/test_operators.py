@@ -81,6 +81,11 @@ def test_sampling_estimates_pi_whatever_the_partitioning(spark):
     assert_rows(ids.groupBy("slice_no").agg(F.min("id")), [(0, 0), (1, 10_000), (2, 20_000)])
 
 
+def test_points_without_a_key_are_uniform_too(spark):
+    points = sampling.flag_in_circle(sampling.uniform_points(sampling.range_source(spark, slices=10), key=None))
+    assert sampling.hit_ratio(points).first().estimate == pytest.approx(math.pi, abs=0.01)
+
+
 def test_merging_in_late_parts_or_twice_equals_merging_once(spark, odd_dir, tmp_path):
     data = Dataset(spark, odd_dir)
     whole, in_parts = (store_elements(NODES, data.nodes, str(tmp_path / name)) for name in ("whole", "parts"))

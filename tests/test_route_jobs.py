@@ -103,3 +103,10 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_lines(spark, tmp_path,
     monkeypatch.setattr(routes, "Router", None)
     assert resumable_route_job(*job)
     assert path.read_text() == "1 -> 2 -> 3\n2 -> 3\n1 -> 2 -> 3\n"
+
+
+def test_the_inferred_job_publishes_neither_file_unless_both_are_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(routes, "write_routes", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        inferred_route_job(spark, *job_paths(tmp_path, MAP, "1 2\n"))
+    assert os.listdir(tmp_path / "out") == ["routes.txt.skipped"]

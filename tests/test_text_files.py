@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.compare import frame, rows_of
 from waymark.cli import main
+from waymark.sources.files import SharedPath
 from waymark.sources.store import published
 from waymark.sources.text import read_text_lines, write_single_text, write_text_parts
 
@@ -36,6 +37,17 @@ def test_part_files_read_back_in_order_and_a_rerun_replaces_them(many_parts, tmp
     assert sorted(rows_of(read_text_lines(many_parts, published(many_parts, str(tmp_path))))) == LINES
 
 
+def test_parts_are_joined_by_a_file_system_that_can_do_so_itself(spark, tmp_path):
+    for name, content in (("b", "first\n"), ("empty", ""), ("a", "second\n")):
+        (tmp_path / name).write_text(content)
+    target = SharedPath(spark, tmp_path / "joined.txt")
+    target._fs = target._raw_fs
+    assert target._fs.hasPathCapability(target._path, "fs.capability.paths.concat")
+
+    target.publish_parts(SharedPath(spark, tmp_path), ["b", "empty", "a"])
+    assert (tmp_path / "joined.txt").read_text() == "first\nsecond\n"
+
+
 def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_staging(spark, tmp_path):
     path = tmp_path / "out.txt"
     path.write_text("earlier\n")

@@ -18,7 +18,7 @@ from waymark.routing.reports import STEP, route_steps
 from waymark.sources.files import SharedPath
 from waymark.sources.osm import read_osm_nodes, read_osm_ways
 from waymark.sources.store import Table
-from waymark.sources.text import read_text_lines, write_single_text
+from waymark.sources.text import read_text_lines, staged_single_text, write_single_text
 from waymark.sources.xml import ORIGIN
 
 # The report of skipped request lines stands beside the route file, under its name plus this.
@@ -94,8 +94,8 @@ def inferred_route_job(
     steps = route_steps(answers.select("line_no", "path")).join(graph.edges.toDF(*STEP, "length_m"), STEP)
     routes = _with_length(answers, steps, ["line_no"], F.col("path").isNotNull())
 
-    write_single_text(adjacency, adjacency_path, ["id"])
-    write_routes(answers, routes_path)
+    with staged_single_text(adjacency, adjacency_path, ["id"]):
+        write_routes(answers, routes_path)
     return RouteJobResult(adjacency, routes, skipped)
 
 
@@ -123,11 +123,12 @@ def resumable_route_job(
         # The last run may have stopped between recording a batch and publishing it.
         write_routes(answers.read(), routes_path, "request_no")
     due = pending[:stop_after]
-    router = Router(Graph.load(spark, f"{progress_path}/graph"), max_hops) if due else None
-    for batch in due:
-        with scratch_scope(spark):
-            answers.append(router.answer(work.read().where(F.col("batch") == batch)), batch)
-        write_routes(answers.read(), routes_path, "request_no")
+    if due:
+        with Router(Graph.load(spark, f"{progress_path}/graph"), max_hops).pinned() as router:
+            for batch in due:
+                with scratch_scope(spark):
+                    answers.append(router.answer(work.read().where(f"batch = {batch}")), batch)
+                write_routes(answers.read(), routes_path, "request_no")
     return len(due) == len(pending)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.geo import z_order
 from waymark.network.components import component_roots
-from waymark.operators.graph import edge_ends
+from waymark.operators.graph import both_ways, edge_ends
 from waymark.plans.layout import number_rows, task_count
 from waymark.plans.workspace import materialize, materialize_counted
 
@@ -37,6 +37,10 @@ class Cells:
     vertices: DataFrame
     any_cut: bool
 
+    def cut_networks(self) -> "Cells":
+        """Only the cells of the networks that span several."""
+        return Cells(self.edges.where("cut"), self.vertices.where("cut"), self.any_cut)
+
 
 def divide(edges: DataFrame, positions: DataFrame | None = None, capacity: int = CELL_EDGES) -> Cells:
     """Divide ``(src, dst, ...)`` edges into cells of at most ``capacity``. Other columns are kept."""
@@ -57,6 +61,11 @@ def divide(edges: DataFrame, positions: DataFrame | None = None, capacity: int =
     return Cells(materialize(cell_edges), materialize(vertices), any_cut=n_cut > 0)
 
 
+def divide_links(links: DataFrame, positions: DataFrame | None, capacity: int) -> Cells:
+    """Cells in which each link is a one-hop edge in either direction."""
+    return divide(both_ways(links.select("src", "dst")).withColumn("cost", F.lit(1.0)), positions, capacity)
+
+
 def with_portals(edges: DataFrame, *keep: str) -> DataFrame:
     """Each vertex once per ``cell`` of its edges, and whether there are several of those."""
     members = edge_ends(edges, "cell", *keep).distinct()

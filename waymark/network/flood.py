@@ -9,7 +9,7 @@ A *label* ``(root, goal, id, cost, mark, path)`` belongs to the search ``(root,
 ties: it is the vertex before ``id``, or the source that the label stems from.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waymark.network.cell_search import FOUND_SCHEMA, SEARCH, CellSearch
 from waymark.network.cells import Cells
+from waymark.plans.joins import having_key, lacking_key
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
@@ -45,6 +46,8 @@ def paths_between(cells: Cells, pairs: DataFrame) -> DataFrame:
     networks = cells.vertices.select("id", "network")
     joined = pairs.join(networks.toDF("root", "network"), "root")
     hopeful = joined.join(networks.toDF("goal", "network"), ["goal", "network"]).select(*SEARCH).distinct()
+    if cells.any_cut:
+        hopeful = _without_trapped_goals(cells, hopeful)
     labels = _flood(cells, _seeds(hopeful, start="root", goal=F.col("goal")), _Style(to_goal=True))
     return labels.select(*SEARCH, "cost", "path")
 
@@ -70,6 +73,20 @@ def spanning_forest(cells: Cells) -> DataFrame:
     return _flood(cells, _seeds(roots, start="id"), _Style()).select("id", F.nullif("mark", "id").alias("parent"))
 
 
+def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
+    """Rule out goals in one-way traps, each of which would make its search cover a whole large network.
+
+    One flood starts from a random vertex of every cell. If it reaches a root but not the goal, neither does
+    the root.
+    """
+    large = cells.cut_networks()
+    pivots = large.vertices.groupBy("cell").agg(F.expr("min_by(id, xxhash64(id)) AS id"), F.expr("0L AS source"))
+    reached = nearest_sources(replace(large, edges=large.edges.withColumn("cost", F.lit(0.0))), pivots)
+    secluded = materialize(lacking_key(large.vertices, reached, "id").select("id").distinct())
+    trapped = lacking_key(having_key(pairs, secluded.toDF("goal"), "goal"), secluded.toDF("root"), "root")
+    return lacking_key(pairs, trapped, SEARCH)
+
+
 def _seeds(
     df: DataFrame, start: str, goal: Column | None = None, mark: Column | None = None, bound: float = inf
 ) -> DataFrame:
@@ -89,7 +106,8 @@ def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
     homes = cells.vertices.select("id", "cell", "cut")
     sent, found = [materialize(seeds.join(homes, "id"))], []
     while True:
-        labels, n_at_portals = materialize_counted(_search_cells(cells, sent[-1], style), F.col("portal"))
+        active = cells.cut_networks() if found else cells
+        labels, n_at_portals = materialize_counted(_search_cells(active, sent[-1], style), F.col("portal"))
         found.append(labels)
         if not n_at_portals:
             break

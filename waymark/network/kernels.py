@@ -17,6 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SLOTS = 1 << 21
 NO_MARK = np.iinfo(np.int64).max
 
+_SPLIT_ATTEMPTS = 4
+_SMOOTHING_STEPS = 40
+
 
 class Piece:
     """Edges indexed by their source. Vertex ``v`` of search ``s`` has the *slot* ``s * size + v``."""
@@ -171,27 +174,48 @@ def strong_roots(piece: Piece) -> np.ndarray:
     return np.array([roots[vertex] for vertex in range(piece.size)])
 
 
-def nested_order(piece: Piece, smallest: int = 16) -> np.ndarray:
-    """Each vertex's place in an order whose every range has few links to the rest. Edges run both ways.
+def share_out(tails: np.ndarray, heads: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Deal sorted labels, one per vertex, so that few edges join different ones. Edges run both ways.
 
-    Connected parts are halved again and again, by nearness to two vertices at their opposite ends.
+    The vertices are split in two between the middle labels, and each side is treated the same way.
+    """
+    if labels[0] == labels[-1]:
+        return labels
+    n_lower = np.searchsorted(labels, (labels[0] + labels[-1] + 1) // 2)
+    splits = (np.argsort(order) < n_lower for order in _lengthwise_orders(tails, heads, len(labels)))
+    lower = min(splits, key=lambda side: np.count_nonzero(side[tails] != side[heads]))
+    dealt = np.empty_like(labels)
+    for side, theirs in ((lower, labels[:n_lower]), (~lower, labels[n_lower:])):
+        inside, number = side[tails] & side[heads], np.cumsum(side) - 1
+        dealt[side] = share_out(number[tails[inside]], number[heads[inside]], theirs)
+    return dealt
+
+
+def _lengthwise_orders(tails: np.ndarray, heads: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Orders that run through one connected part after another, each from one far end to the opposite one.
+
+    Averaging over neighbours smooths the hop counts towards a spectral order, which has straighter cuts.
     """
-    def hops_from(starts: np.ndarray) -> np.ndarray:
-        seeds = (starts, np.zeros(len(starts)), np.zeros_like(starts))
-        return relax(piece, np.where(inside, 1.0, np.inf), seeds, np.array([piece.size]), np.array([-1]), True)[0]
-
-    part = np.zeros(piece.size, np.int64)
-    while True:
-        inside = part[piece.tails] == part[piece.heads]
-        connected = connect(piece.tails[inside], piece.heads[inside], piece.size)
-        _, part, sizes = np.unique(part * piece.size + connected, return_inverse=True, return_counts=True)
-        if sizes.max() <= smallest:
-            return np.argsort(np.argsort(part, kind="stable"))
-        last = np.cumsum(sizes) - 1
-        from_one_end = hops_from(np.lexsort((hops_from(np.unique(connected)), part))[last])
-        from_other_end = hops_from(np.lexsort((from_one_end, part))[last])
-        to_last = last[part] - np.argsort(np.lexsort((from_one_end, from_one_end - from_other_end, part)))
-        part = part * 2 + ((sizes[part] > smallest) & (to_last < sizes[part] // 2))
+    everyone = np.arange(size)
+    piece = Piece(np.concatenate([tails, everyone]), np.concatenate([heads, everyone]))
+    part = connect(tails, heads, size)
+    last_of_part = np.cumsum(np.unique(part, return_counts=True)[1]) - 1
+
+    def hops_from_farthest(distance: np.ndarray) -> np.ndarray:
+        starts = np.lexsort((distance, part))[last_of_part]
+        seeds = (starts, np.zeros(len(starts)), starts)
+        return relax(piece, np.ones(len(piece.tails)), seeds, np.array([np.inf]), np.array([-1]), True)[0]
+
+    from_any_end = hops_from_farthest(everyone)
+    for _ in range(_SPLIT_ATTEMPTS):
+        from_one_end = hops_from_farthest(from_any_end)
+        from_other_end = hops_from_farthest(from_one_end)
+        from_any_end = np.minimum.reduce([from_any_end, from_one_end, from_other_end])
+        place = from_one_end - from_other_end
+        for _ in range(_SMOOTHING_STEPS):
+            place = np.bincount(piece.tails, place[piece.heads]) / piece.degree
+        yield np.lexsort((place, part))
+        yield np.lexsort((-place, part))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -1,32 +1,40 @@
 """Divide the network into regions of equal size with few links between them."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.network import kernels
-from waymark.network.cells import SMALL_CELL_EDGES
-from waymark.network.weak_spots import divide_links
+from waymark.network.cells import CELL_EDGES, divide_links
 from waymark.plans.layout import number_rows, spread
-from waymark.plans.workspace import materialize_counted
+from waymark.plans.workspace import materialize
 
 
 def balanced_regions(
-    links: DataFrame, positions: DataFrame | None = None, regions: int = 16, capacity: int = SMALL_CELL_EDGES
+    links: DataFrame, positions: DataFrame | None = None, regions: int = 16, capacity: int = CELL_EDGES
 ) -> DataFrame:
     """``(id, region_no)`` for each end of a link. Sizes differ by at most one.
 
-    Vertices are lined up by network, by cell, and inside a cell by recursive bisection of its links; the line
-    is then cut into equal lengths. Neighbours end up close in it whether or not they have coordinates.
+    Vertices are lined up by network and cell, and the line is cut into equal lengths. That settles all but the
+    few stretches in which a cut falls. Each of those is shared out by its links, whatever its coordinates.
     """
-    def line_up(cell: pa.Table) -> pa.Table:
-        piece = kernels.Piece(cell["src"].to_numpy(), cell["dst"].to_numpy())
-        number = pa.repeat(cell["cell"][0], piece.size)
-        return pa.table({"cell": number, "id": piece.ids, "place": kernels.nested_order(piece)})
+    def share_out(edges: pa.Table, members: pa.Table) -> pa.Table:
+        ids, src, dst = np.sort(members["id"].to_numpy()), edges["src"].to_numpy(), edges["dst"].to_numpy()
+        inside = np.isin(src, ids) & np.isin(dst, ids)
+        tails, heads = np.searchsorted(ids, src[inside]), np.searchsorted(ids, dst[inside])
+        dealt = kernels.share_out(tails, heads, np.sort(members["region_no"].to_numpy()))
+        return pa.table({"id": ids, "region_no": dealt})
 
-    cells = divide_links(links, positions, capacity)
-    local = spread(cells.edges, "cell").groupBy("cell").applyInArrow(line_up, "cell long, id long, place long")
-    first = F.min(F.struct("network", "cell", "place")).alias("first")
-    vertices, total = materialize_counted(local.join(cells.vertices, ["cell", "id"]).groupBy("id").agg(first))
-    region = F.call_function("div", F.col("rank") * regions, F.lit(max(total, 1)))
-    return number_rows(vertices, ["first"], "rank").select("id", region.cast("int").alias("region_no"))
+    cells, stretch = divide_links(links, positions, capacity), ["network", "cell"]
+    homes = cells.vertices.groupBy("id", "network").agg(F.min("cell").alias("cell"))
+    lined_up = number_rows(homes, [*stretch, "id"], "rank")
+    region = F.expr(f"int(rank * {regions} div {max(1, lined_up.count())})")
+    lined_up = lined_up.withColumn("region_no", region).drop("rank")
+
+    spans = lined_up.groupBy(*stretch).agg(F.expr("min(region_no) < max(region_no) AS shared"))
+    shared = materialize(spans.where("shared").select(*stretch))
+    edges = spread(cells.edges.select("cell", "src", "dst").join(shared, "cell"), *stretch).groupBy(*stretch)
+    members = spread(lined_up.join(shared, stretch, "left_semi"), *stretch).groupBy(*stretch)
+    settled = lined_up.join(shared, stretch, "left_anti").select("id", "region_no")
+    return settled.union(edges.cogroup(members).applyInArrow(share_out, "id long, region_no int"))

@@ -1,5 +1,6 @@
 """Strongly connected components: the groups of vertices that can all reach each other."""
 
+from dataclasses import replace
 from math import inf
 
 import numpy as np
@@ -44,7 +45,7 @@ def _strong_roots(edges: DataFrame, positions: DataFrame | None, capacity: int)
             break
         same, open_edges = local.where("cut").select("id", "root"), cells.edges.where("cut")
         if stalled:
-            pivots, open_edges = _split_by_reach(Cells(open_edges, cells.vertices.where("cut"), True))
+            pivots, open_edges = _split_by_reach(cells.cut_networks())
             same = materialize(same.union(pivots))
         groups = component_roots(same.toDF("src", "dst"))
         levels.append(local.where("NOT cut").drop("cut").union(groups))
@@ -82,7 +83,7 @@ def _split_by_reach(cells: Cells) -> tuple[DataFrame, DataFrame]:
     """
     hashed = cells.vertices.select("id", F.xxhash64("id").alias("source")).distinct()
     upstream = nearest_sources(cells, hashed).select("id", "source")
-    downstream = nearest_sources(Cells(reverse(cells.edges), cells.vertices, True), hashed)
+    downstream = nearest_sources(replace(cells, edges=reverse(cells.edges)), hashed)
     coloured = materialize(upstream.join(downstream.select("id", F.col("source").alias("sink")), "id"))
     pivots = coloured.where("source = sink").join(hashed.toDF("root", "source"), "source").select("id", "root")
     from_colour = cells.edges.join(coloured.toDF("src", "source", "sink"), "src")

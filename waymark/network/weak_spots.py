@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.network import kernels
-from waymark.network.cells import CELL_EDGES, Cells, divide, with_portals
+from waymark.network.cells import CELL_EDGES, Cells, divide_links, with_portals
 from waymark.network.flood import nearest_sources, spanning_forest
-from waymark.operators.graph import both_ways, edge_ends, low_to_high
+from waymark.operators.graph import edge_ends, low_to_high
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
 _TOKENS = ("token_a", "token_b")
 
 
-def divide_links(links: DataFrame, positions: DataFrame | None, capacity: int) -> Cells:
-    """Cells in which each link is a one-hop edge in either direction."""
-    return divide(both_ways(links.select("src", "dst")).withColumn("cost", F.lit(1.0)), positions, capacity)
-
-
 def branches(links: DataFrame, positions: DataFrame | None = None, capacity: int = CELL_EDGES) -> DataFrame:
     """``(id, anchor_id, depth)`` of each vertex outside the 2-core: where its branch joins, and how far off.
 

@@ -30,11 +30,15 @@ def _keyed_draw(key: str, seed: int, axis: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32) * 2 - 1
 
 
-def uniform_points(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def uniform_points(df: DataFrame, key: str | None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``x`` and ``y``, uniform in ``[-1, 1)``.
 
     They come from a hash of seed and key, so they depend neither on partitioning nor on retried tasks.
+    Without a key they come from Spark's generator, and repeat only if the rows keep their layout.
     """
+    if key is None:
+        # Spark adds the partition's number to the seed, so the axes need seeds that lie far apart.
+        return df.withColumns({"x": F.rand(seed) * 2 - 1, "y": F.rand(seed + 2**32) * 2 - 1})
     return df.withColumns({axis: _keyed_draw(key, seed, axis) for axis in ("x", "y")})
 
 

@@ -137,7 +137,7 @@ SELECT from_id, to_id, count(*) AS n_requests, count(DISTINCT src) AS n_origins
 def closure_reroutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests whose route changes, or is lost, when closed roads are left out."""
     data = Dataset(spark, sf_dir)
-    moved = reports.reroutes(data.map.graph, data.map.road_rows.where(~reports.is_closed()), data.requests)
+    moved = reports.reroutes(Router(data.map.graph), data.map.road_rows, reports.is_closed(), data.requests)
     old, new = (route_text(f"{age}_path").alias(f"{age}_route") for age in ("old", "new"))
     return moved.select("request_no", "old_hops", old, "new_hops", new)
 

@@ -20,9 +20,9 @@ from waymark.streaming.feeds import catch_up, replay
 def stream_route_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer each request once, as it arrives, against the fixed map."""
     data, path = Dataset(spark, sf_dir), scratch_path(spark, "answers")
-    router = Router(data.map.graph)
-    for stream in replay(data, "route_requests"):
-        catch_up(spark, requests.answer_requests(stream, router, path))
+    with Router(data.map.graph).pinned() as router:
+        for stream in replay(data, "route_requests"):
+            catch_up(spark, requests.answer_requests(stream, router, path))
     answers = requests.answers_table(spark, path).read()
     return answers.select("request_no", "status", "hops", route_text().alias("route"))
 

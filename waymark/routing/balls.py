@@ -59,11 +59,6 @@ def store_arcs(edges: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, low, high, up, down, high, low, down, up) AS (id, next, along, against)")
 
 
-def edges_of(arcs: DataFrame) -> DataFrame:
-    """The ``(src, dst)`` edges that the arcs stand for."""
-    return arcs.where("along").selectExpr("id AS src", "next AS dst")
-
-
 def forward_seeds(df: DataFrame, root: str = "id") -> DataFrame:
     """Zero-hop labels without paths, at each row's ``id``, for the ball that the column ``root`` names."""
     return df.selectExpr("true AS forward", f"{root} AS root", "id", "0 AS hops")

@@ -5,6 +5,10 @@ limit, and a route is where two of them meet. That halves the number of levels,
 a million times is still searched once.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from waymark.functions.text import route_text
 from waymark.operators.graph import Graph, avoiding
 from waymark.operators.requests import resolve_endpoints
 from waymark.plans.joins import lookup
+from waymark.plans.layout import spread
 from waymark.plans.workspace import materialize_counted
 from waymark.routing import balls
 
@@ -91,9 +96,30 @@ class Router:
         self.max_hops = max_hops
         self.vertices = graph.vertices
         self.arcs = balls.store_arcs(graph.edges)
-        self.edges = balls.edges_of(self.arcs)
         self.hubs = find_hubs(self.arcs, hub_degree)
 
+    @property
+    def edges(self) -> DataFrame:
+        """The stored ``(src, dst)`` edges, without self-loops."""
+        return self.arcs.where("along").selectExpr("id AS src", "next AS dst")
+
+    @contextmanager
+    def pinned(self) -> Iterator["Router"]:
+        """This router with its arcs cached in join order, so that repeated searches shuffle only their labels."""
+        arcs = spread(self.arcs, "id").sortWithinPartitions("id").persist()
+        try:
+            yield self._with_arcs(arcs)
+        finally:
+            arcs.unpersist()
+
+    def without(self, edges: DataFrame) -> "Router":
+        """This router with the distinct ``(src, dst)`` edges closed. The graph is not stored again."""
+        arcs = self.arcs
+        for direction, ends in (("along", ["id", "next"]), ("against", ["next", "id"])):
+            marked = arcs.join(edges.selectExpr(*PAIR, "true").toDF(*ends, "closed"), ["id", "next"], "left")
+            arcs = marked.withColumn(direction, F.expr(f"{direction} AND closed IS NULL")).drop("closed")
+        return self._with_arcs(arcs)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """The requests with ``status, hops, path, n_paths``; the last three are null unless found."""
         return with_status(requests, self.vertices, self.search(requests))
@@ -116,6 +142,11 @@ class Router:
         ranked = self._candidates(requests, balls.keep_ties).withColumn("rank", rank)
         return on_graph(ranked.where("rank = 1").select(*PAIR, "hops", "path"), requests, self.vertices)
 
+    def _with_arcs(self, arcs: DataFrame) -> "Router":
+        changed = copy(self)
+        changed.arcs = arcs
+        return changed
+
     def _candidates(self, requests: DataFrame, merge: balls.MergeRule) -> DataFrame:
         """Paths that include every fewest-hop one.
 

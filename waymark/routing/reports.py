@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.arrays import consecutive_ids
 from waymark.functions.geo import distance_between, haversine_m
 from waymark.functions.tags import first_tag, first_tag_is
-from waymark.operators.graph import Graph
+from waymark.operators.graph import Graph, distinct_edges
 from waymark.operators.ways import road_edges
 from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.workspace import materialize
@@ -79,18 +79,18 @@ def is_closed() -> Column:
     return first_tag_is("highway", "construction") | first_tag_is("access", "no")
 
 
-def reroutes(graph: Graph, open_roads: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """The requests whose route differs when only ``open_roads`` may be used, with both answers.
+def reroutes(router: Router, roads: DataFrame, closure: Column, requests: DataFrame) -> DataFrame:
+    """The requests whose route differs when the roads that meet ``closure`` are left out, with both answers.
 
-    Taking edges away makes no route better, so only routes that lose an edge are searched again.
+    An edge stays if an open road gives it too. Taking edges away makes no route better, so only the routes
+    that lose one are searched again.
     """
-    router = Router(graph, max_hops)
+    shut = materialize(distinct_edges(road_edges(roads.where(closure))))
+    closed = materialize(lacking_key(shut, road_edges(roads.where(~closure)).join(shut, PAIR, "left_semi"), PAIR))
     old = materialize(router.search(requests).drop("n_paths"))
-    closed = materialize(lacking_key(router.edges, road_edges(open_roads), PAIR))
     blocked = route_steps(old).join(closed.toDF(*STEP), STEP, "left_semi")
     affected = materialize(old.join(blocked, PAIR, "left_semi"))
-    reduced = Graph(graph.vertices, router.edges.join(closed, PAIR, "left_anti"))
-    new = Router(reduced, max_hops).search(affected).drop("n_paths")
+    new = router.without(closed).search(affected).drop("n_paths")
     return lookup(requests, _prefixed(affected, "old").join(_prefixed(new, "new"), PAIR, "left"), PAIR)
 
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -26,10 +28,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
-    @property
+    @cached_property
     def _raw_fs(self):
         """The file system without the checksum files that Hadoop keeps beside local ones."""
-        return self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        checksummed = is_instance_of(self._spark.sparkContext._gateway, self._fs, self._hadoop.fs.ChecksumFileSystem)
+        return self._fs.getRawFileSystem() if checksummed else self._fs
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
@@ -51,19 +54,18 @@ class SharedPath:
                 stream.write(content)
             self._take_over(draft)
 
-    def publish_parts(self, parts: list["SharedPath"], staging: "SharedPath") -> None:
-        """Replace this file, in one step, with the given files of a staging folder joined in order.
+    def publish_parts(self, folder: "SharedPath", names: list[str]) -> None:
+        """Replace this file, in one step, with the named files of a staging folder joined in order.
 
-        HDFS joins files by relinking their blocks, so no data moves. Other file systems have no such
-        operation, and the bytes are streamed through a fixed buffer.
+        HDFS joins files by relinking their blocks, so no data moves. Where the file system has no such
+        operation, the bytes are streamed through a fixed buffer.
         """
-        parts = [part for part in parts if self._fs.getFileStatus(part._path).getLen() > 0]
+        parts = [part._path for part in (folder / name for name in names)]
+        parts, whole = [part for part in parts if self._fs.getFileStatus(part).getLen() > 0], folder / "whole"
         if len(parts) > 1 and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            others = self._java_array(self._hadoop.fs.Path, [part._path for part in parts[1:]])
-            self._fs.concat(parts[0]._path, others)
-            parts = parts[:1]
-        whole = staging / "whole"
-        if len(parts) != 1 or not self._raw_fs.rename(parts[0]._path, whole._path):
+            whole._fill_from([])
+            self._fs.concat(whole._path, self._java_array(self._hadoop.fs.Path, parts))
+        elif len(parts) != 1 or not self._raw_fs.rename(parts[0], whole._path):
             whole._fill_from(parts)
         self._take_over(whole)
 
@@ -97,10 +99,10 @@ class SharedPath:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
-    def _fill_from(self, parts: list["SharedPath"]) -> None:
+    def _fill_from(self, parts: list) -> None:
         with closing(self._raw_fs.create(self._path)) as target:
             for part in parts:
-                with closing(self._fs.open(part._path)) as source:
+                with closing(self._fs.open(part)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
 
     def _take_over(self, draft: "SharedPath") -> None:

@@ -42,7 +42,10 @@ def bursts_table(spark: SparkSession, path: str) -> Table:
 
 
 def answer_requests(deliveries: DataFrame, router: Router, path: str) -> DataStreamWriter:
-    """Answer each request once into :func:`answers_table`; malformed lines go to :func:`invalid_table`."""
+    """Answer each request once into :func:`answers_table`; malformed lines go to :func:`invalid_table`.
+
+    Pass a :meth:`Router.pinned` router, so that no batch shuffles the graph.
+    """
     spark = deliveries.sparkSession
 
     def handle(lines: DataFrame, batch: int) -> None:
