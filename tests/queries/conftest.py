@@ -1,8 +1,34 @@
+"""A test that is marked ``query(name)`` gets that query's ``result`` on ``data_dir`` as an Arrow table."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.brute_force import PlainDataset
+from waymark.queries.catalog import all_queries
 
 
 @pytest.fixture
 def plain(data_dir):
     return PlainDataset(data_dir)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """The queries of this module's selected tests, run several at a time.
+
+    On tiny tables a query spends its time in planning, on one core.
+    """
+    def run(name):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(mark.args[0] for test in tests for mark in test.iter_markers("query"))
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started):
+    return started[request.node.get_closest_marker("query").args[0]].result()

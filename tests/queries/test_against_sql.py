@@ -4,7 +4,6 @@ import duckdb
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
-from tests.support.running import started_queries
 from waymark.queries.catalog import all_queries, sql_form
 from waymark.sources.dataset import SCHEMAS
 
@@ -19,16 +18,9 @@ def database(data_dir):
         yield connection
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    with started_queries(request, spark, data_dir) as started:
-        yield started
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(results, database, name):
-    found = results[name].result()
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in WITH_SQL])
+def test_query_equals_its_sql(result, database, name):
     expected = database.sql(sql_form(WITH_SQL[name])).to_arrow_table()
 
-    assert [(field.name, field.type.id) for field in found.schema] == [(f.name, f.type.id) for f in expected.schema]
-    assert_rows(found, rows_of(expected))
+    assert [(field.name, field.type.id) for field in result.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert_rows(result, rows_of(expected))

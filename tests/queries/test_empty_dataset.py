@@ -3,7 +3,6 @@
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.running import started_queries
 from waymark.operators.quality import RULES
 from waymark.queries.catalog import all_queries
 
@@ -17,11 +16,10 @@ ROWS_REGARDLESS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, empty_dir):
-    with started_queries(request, spark, empty_dir) as started:
-        yield started
+def data_dir(empty_dir):
+    return empty_dir
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(results, name):
-    assert_rows(results[name].result(), ROWS_REGARDLESS.get(name, []))
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in all_queries()])
+def test_query_on_empty_tables(result, name):
+    assert_rows(result, ROWS_REGARDLESS.get(name, []))

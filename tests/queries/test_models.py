@@ -23,10 +23,11 @@ def on_sphere(lat, lon):
     return np.array([math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)])
 
 
-def test_class_model_beats_the_most_common_class(spark, data_dir, plain):
+@pytest.mark.query("road_class_model")
+def test_class_model_beats_the_most_common_class(result, plain):
     labels = {road.id: road.tag("highway") for road in plain.roads if road.tag("highway") is not None}
     training = Counter(label for way, label in labels.items() if way % 5)
-    found = rows_of(models.road_class_model(spark, data_dir))
+    found = rows_of(result)
 
     assert_rows([row[:2] for row in found], [item for item in labels.items() if item[0] % 5 == 0])
     assert {predicted for *_, predicted in found} <= training.keys()
@@ -35,11 +36,12 @@ def test_class_model_beats_the_most_common_class(spark, data_dir, plain):
         assert mean(label == predicted for _, label, predicted in found) >= baseline + 0.12
 
 
-def test_speed_model_beats_the_mean(spark, data_dir, plain):
+@pytest.mark.query("speed_limit_model")
+def test_speed_model_beats_the_mean(result, plain):
     tagged = {road.id: re.fullmatch(r"([1-9][0-9]{0,2})( mph)?", road.tag("maxspeed") or "") for road in plain.roads}
     limits = {way: match and int(match[1]) * (1.609344 if match[2] else 1.0) for way, match in tagged.items()}
     training = {way: limit for way, limit in limits.items() if limit and way % 5}
-    found = rows_of(models.speed_limit_model(spark, data_dir))
+    found = rows_of(result)
 
     assert_rows([row[:2] for row in found], [item for item in limits.items() if item[0] not in training])
     assert all(0 < predicted < math.inf for *_, predicted in found)
@@ -49,9 +51,10 @@ def test_speed_model_beats_the_mean(spark, data_dir, plain):
         assert mean(abs(limit - guess) for limit, guess in scored) <= 0.65 * baseline
 
 
-def test_hop_model_beats_the_mean(spark, data_dir, plain):
+@pytest.mark.query("hop_count_model")
+def test_hop_model_beats_the_mean(result, plain):
     hops = {(p[0], p[-1]): len(p) - 1 for _, p in plain.answers(plain.nodes, plain.edges).values() if p}
-    found = rows_of(models.hop_count_model(spark, data_dir))
+    found = rows_of(result)
 
     assert_rows([row[:3] for row in found], [(*pair, count) for pair, count in hops.items() if pair[1] % 5 == 0])
     assert all(0 <= predicted <= 10 for *_, predicted in found)
@@ -60,9 +63,10 @@ def test_hop_model_beats_the_mean(spark, data_dir, plain):
         assert mean(abs(row[2] - row[3]) for row in found) <= 0.85 * mean(abs(row[2] - usual) for row in found)
 
 
-def test_demand_zones_are_a_settled_clustering(spark, data_dir, plain):
+@pytest.mark.query("demand_zones")
+def test_demand_zones_are_a_settled_clustering(result, plain):
     demand = Counter(src for src, _ in plain.requests.values() if src in plain.positions)
-    found = rows_of(models.demand_zones(spark, data_dir))
+    found = rows_of(result)
     centres = {zone: on_sphere(lat, lon) for _, _, zone, lat, lon in found}
 
     assert_rows([row[:2] for row in found], demand.items())

@@ -3,43 +3,51 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, rows_of
-from waymark.queries import network
 
 
 def places_of(plain, amenity):
     return [(place, vertex) for place, kind, vertex in plain.places if kind == amenity]
 
 
-def test_weak_components(spark, data_dir, plain):
+@pytest.mark.query("weak_components")
+def test_weak_components(result, plain):
     networks = set(bf.groups(bf.undirected(plain.edges)).values())
     expected = [(v, smallest, len(members)) for members in networks for smallest in [min(members)] for v in members]
-    assert_rows(network.weak_components(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_strong_components(spark, data_dir, plain):
-    assert_rows(network.strong_components(spark, data_dir), bf.strong_rows(plain.edges))
+@pytest.mark.query("strong_components")
+def test_strong_components(result, plain):
+    assert_rows(result, bf.strong_rows(plain.edges))
 
 
-def test_dead_end_branches(spark, data_dir, plain):
-    assert_rows(network.dead_end_branches(spark, data_dir), bf.branch_rows(plain.edges))
+@pytest.mark.query("dead_end_branches")
+def test_dead_end_branches(result, plain):
+    assert_rows(result, bf.branch_rows(plain.edges))
 
 
-def test_critical_links(spark, data_dir, plain):
-    assert_rows(network.critical_links(spark, data_dir), bf.bridge_rows(plain.edges))
+@pytest.mark.query("critical_links")
+def test_critical_links(result, plain):
+    assert_rows(result, bf.bridge_rows(plain.edges))
 
 
-def test_local_betweenness(spark, data_dir, plain):
-    assert_rows(network.local_betweenness(spark, data_dir), bf.betweenness(plain.edges, 6).items())
+@pytest.mark.query("local_betweenness")
+def test_local_betweenness(result, plain):
+    assert_rows(result, bf.betweenness(plain.edges, 6).items())
 
 
-def test_reach_counts_are_exact_without_hubs(spark, data_dir, plain):
+@pytest.mark.query("approx_reach_counts")
+def test_reach_counts_are_exact_without_hubs(result, plain):
     expected = [(vertex, len(bf.best_paths(plain.after, vertex, 10))) for vertex in bf.ends_of(plain.edges)]
-    assert_rows(network.approx_reach_counts(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_street_assembly(spark, data_dir, plain):
+@pytest.mark.query("street_assembly")
+def test_street_assembly(result, plain):
     named, meetings = [road for road in plain.roads if road.tag("name")], defaultdict(list)
     for road in named:
         for ref in set(road.refs) - {None}:
@@ -47,10 +55,11 @@ def test_street_assembly(spark, data_dir, plain):
     streets = bf.groups({(a, b) for roads in meetings.values() for a in roads for b in roads})
     members = {road.id: streets.get(road.id, {road.id}) for road in named}
     expected = [(road.id, road.tag("name"), min(members[road.id]), len(members[road.id])) for road in named]
-    assert_rows(network.street_assembly(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_road_pagerank(spark, data_dir, plain):
+@pytest.mark.query("road_pagerank")
+def test_road_pagerank(result, plain):
     vertices = bf.ends_of(plain.edges)
     scores = dict.fromkeys(vertices, 1 / len(vertices))
     for _ in range(20):
@@ -58,11 +67,12 @@ def test_road_pagerank(spark, data_dir, plain):
         for src, dst in plain.edges:
             incoming[dst] += scores[src] / len(plain.after[src])
         scores = {v: 0.15 / len(vertices) + 0.85 * (incoming[v] + stuck / len(vertices)) for v in vertices}
-    assert_rows(network.road_pagerank(spark, data_dir), scores.items())
+    assert_rows(result, scores.items())
 
 
-def test_regions_are_balanced_and_cut_few_links(spark, data_dir, plain):
-    assigned, links = rows_of(network.balanced_graph_partition(spark, data_dir)), bf.undirected(plain.edges)
+@pytest.mark.query("balanced_graph_partition")
+def test_regions_are_balanced_and_cut_few_links(result, plain):
+    assigned, links = rows_of(result), bf.undirected(plain.edges)
     region = dict(assigned)
 
     assert len(assigned) == len(region) and region.keys() == bf.ends_of(links)
@@ -72,27 +82,30 @@ def test_regions_are_balanced_and_cut_few_links(spark, data_dir, plain):
         assert sum(region[a] != region[b] for a, b in links) / len(links) <= (0.15 if len(region) < 10000 else 0.06)
 
 
-def test_nearest_clinic(spark, data_dir, plain):
+@pytest.mark.query("nearest_clinic")
+def test_nearest_clinic(result, plain):
     sources = {vertex: place for place, vertex in sorted(places_of(plain, "clinic"), reverse=True)}
     nearest = bf.least_costs(plain.lengths, sources)
     expected = [(vertex, *nearest.get(vertex, (None, None))[::-1]) for vertex in bf.ends_of(plain.lengths)]
-    assert_rows(network.nearest_clinic(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_clinic_service_areas(spark, data_dir, plain):
+@pytest.mark.query("clinic_service_areas")
+def test_clinic_service_areas(result, plain):
     after, expected = bf.successors(plain.lengths), []
     for clinic, start in places_of(plain, "clinic"):
         reached = bf.least_costs(plain.lengths, {start: 0}, after)
         for limit in (250, 500, 1000):
             area = {vertex for vertex, (cost, _) in reached.items() if cost <= limit}
             expected.append((clinic, limit, len(area), sum(vertex in area for *_, vertex in plain.places)))
-    assert_rows(network.clinic_service_areas(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_facility_distance_matrix(spark, data_dir, plain):
+@pytest.mark.query("facility_distance_matrix")
+def test_facility_distance_matrix(result, plain):
     after, expected = bf.successors(plain.lengths), []
     for school, start in places_of(plain, "school"):
         reached = bf.least_costs(plain.lengths, {start: 0}, after)
         costs = [(clinic, reached[vertex][0]) for clinic, vertex in places_of(plain, "clinic") if vertex in reached]
         expected += [(school, clinic, cost) for clinic, cost in costs if cost <= 2000]
-    assert_rows(network.facility_distance_matrix(spark, data_dir), expected)
+    assert_rows(result, expected)

@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, rows_of
-from waymark.queries import changes, routes
 
 
 def hops_and_route(path):
@@ -31,42 +30,48 @@ def assert_cheapest(result, plain, costs):
             assert sum(costs[step] for step in pairwise(path)) == pytest.approx(cost, rel=1e-9)
 
 
-def test_routes_unlimited(spark, data_dir, plain):
+@pytest.mark.query("routes_unlimited")
+def test_routes_unlimited(result, plain):
     answers = plain.answers(plain.nodes, plain.edges, math.inf)
     expected = [(number, status, *hops_and_route(path)) for number, (status, path) in answers.items()]
-    assert_rows(routes.routes_unlimited(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_shortest_distance_routes(spark, data_dir, plain):
-    assert_cheapest(routes.shortest_distance_routes(spark, data_dir), plain, plain.lengths)
+@pytest.mark.query("shortest_distance_routes")
+def test_shortest_distance_routes(result, plain):
+    assert_cheapest(result, plain, plain.lengths)
 
 
-def test_fastest_car_routes(spark, data_dir, plain):
+@pytest.mark.query("fastest_car_routes")
+def test_fastest_car_routes(result, plain):
     speeds, seconds = {row["highway"]: row["car_kmh"] or 0 for row in plain.table("road_speeds")}, {}
     for way in sorted(plain.way_rows, key=lambda way: speeds.get(way.tag("highway"), 0)):
         if (speed := speeds.get(way.tag("highway"), 0)) > 0:
             seconds |= {step: 3.6 * plain.lengths[step] / speed for step in way.steps() if step in plain.lengths}
-    assert_cheapest(routes.fastest_car_routes(spark, data_dir), plain, seconds)
+    assert_cheapest(result, plain, seconds)
 
 
-def test_closure_reroutes(spark, data_dir, plain):
+@pytest.mark.query("closure_reroutes")
+def test_closure_reroutes(result, plain):
     open_ways = [way for way in plain.way_rows if way.tag("highway") != "construction" and way.tag("access") != "no"]
     old, new = (plain.answers(plain.nodes, edges) for edges in (plain.edges, bf.edges_of(open_ways, plain.nodes)))
     expected = [(n, *hops_and_route(old[n][1]), *hops_and_route(new[n][1])) for n in old if old[n] != new[n]]
-    assert_rows(routes.closure_reroutes(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_routes_after_changes(spark, data_dir, plain):
+@pytest.mark.query("routes_after_changes")
+def test_routes_after_changes(result, plain):
     merged = plain.merged(plain.nodes, "node_changes"), plain.merged(plain.ways, "way_changes")
     maps = [(plain.nodes, plain.ways), merged]
     old, new = (plain.answers(nodes, bf.edges_of(ways.values(), nodes)) for nodes, ways in maps)
     expected = [
         (n, old[n][0], new[n][0], bf.route_text(old[n][1]), bf.route_text(new[n][1])) for n in old if old[n] != new[n]
     ]
-    assert_rows(changes.routes_after_changes(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_turn_restricted_routes(spark, data_dir, plain):
+@pytest.mark.query("turn_restricted_routes")
+def test_turn_restricted_routes(result, plain):
     drawn, contents, rules = defaultdict(set), defaultdict(set), defaultdict(list)
     for way in plain.way_rows:
         drawn[way.id] |= {*way.segments, *((b, a) for a, b in way.segments)}
@@ -88,11 +93,12 @@ def test_turn_restricted_routes(spark, data_dir, plain):
         best = min((path for path in paths if path[-1] == dst), key=lambda path: (len(path), path), default=None)
         status, path = bf.answer(plain.nodes, src, dst, best)
         expected.append((number, status, *hops_and_route(path)))
-    assert_rows(routes.turn_restricted_routes(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_every_shortcut_stands_for_a_real_road(spark, data_dir, plain):
-    shortcuts = rows_of(routes.routing_shortcut_index(spark, data_dir))
+@pytest.mark.query("routing_shortcut_index")
+def test_every_shortcut_stands_for_a_real_road(result, plain):
+    shortcuts = rows_of(result)
 
     assert 0 < len(shortcuts) == len({(src, dst) for src, dst, *_ in shortcuts}) < 2 * len(plain.edges)
     for src, dst, hops, _, route in shortcuts:
@@ -100,8 +106,9 @@ def test_every_shortcut_stands_for_a_real_road(spark, data_dir, plain):
         assert (path[0], path[-1], len(path) - 1) == (src, dst, hops) and set(pairwise(path)) <= plain.edges
 
 
-def test_indexed_routes_are_fewest_hop_routes(spark, data_dir, plain):
-    found, answers = rows_of(routes.indexed_routes(spark, data_dir)), plain.answers(plain.nodes, plain.edges, math.inf)
+@pytest.mark.query("indexed_routes")
+def test_indexed_routes_are_fewest_hop_routes(result, plain):
+    found, answers = rows_of(result), plain.answers(plain.nodes, plain.edges, math.inf)
 
     assert_rows([row[:3] for row in found], [(n, status, hops_and_route(p)[0]) for n, (status, p) in answers.items()])
     for number, _, hops, steps, route in (row for row in found if row[1] == "found"):
@@ -110,7 +117,8 @@ def test_indexed_routes_are_fewest_hop_routes(spark, data_dir, plain):
         assert steps <= hops == len(path) - 1
 
 
-def test_unanswered_requests(spark, data_dir, plain):
+@pytest.mark.query("unanswered_requests")
+def test_unanswered_requests(result, plain):
     networks, expected = bf.groups(bf.undirected(plain.edges)), []
     for number, (status, path) in plain.answers(plain.nodes, plain.edges, math.inf).items():
         src, dst = plain.requests[number]
@@ -122,4 +130,4 @@ def test_unanswered_requests(spark, data_dir, plain):
             reason = "one_way" if dst in networks[src] else "other_network"
         if not path or len(path) > 11:
             expected.append((number, src, dst, reason, hops_and_route(path)[0]))
-    assert_rows(routes.unanswered_requests(spark, data_dir), expected)
+    assert_rows(result, expected)

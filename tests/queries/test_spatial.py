@@ -4,10 +4,10 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, rows_of
-from waymark.queries import requests, spatial
 
 
 def in_space(lat, lon):
@@ -15,13 +15,15 @@ def in_space(lat, lon):
     return 6371000 * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
 
 
-def test_unjoined_crossings(spark, data_dir, plain):
+@pytest.mark.query("unjoined_crossings")
+def test_unjoined_crossings(result, plain):
     on_ground = [road for road in plain.roads if {road.tag("bridge"), road.tag("tunnel")} <= {None, "no"}]
     expected = bf.crossing_rows([segment for road in on_ground for segment in road.segments], plain.positions)
-    assert_rows(spatial.unjoined_crossings(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_simplify_roads(spark, data_dir, plain):
+@pytest.mark.query("simplify_roads")
+def test_simplify_roads(result, plain):
     expected = []
     for road in (road for road in plain.roads if len(road.refs) >= 2 and set(road.refs) <= plain.positions.keys()):
         lat0, lon0 = plain.positions[road.refs[0]]
@@ -30,14 +32,15 @@ def test_simplify_roads(spark, data_dir, plain):
         points = [(6371000 * narrowing * math.radians(east), 6371000 * math.radians(north)) for east, north in offsets]
         kept = [road.refs[place] for place in [*bf.kept_places(points, 0, len(points) - 1), -1]]
         expected.append((road.id, len(points), len(kept), " ".join(map(str, kept))))
-    assert_rows(spatial.simplify_roads(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_coverage_is_close_to_a_fine_grid(spark, data_dir, plain):
+@pytest.mark.query("road_coverage_estimate")
+def test_coverage_is_close_to_a_fine_grid(result, plain):
     on_roads = {ref for way in plain.way_rows if way.is_road for ref in way.refs} & plain.positions.keys()
     spots = np.array([plain.positions[node] for node in on_roads])
     nodes, steps = in_space(*spots.T), (np.arange(40) + 0.5) / 40
-    found, errors = rows_of(spatial.road_coverage_estimate(spark, data_dir)), []
+    found, errors = rows_of(result), []
     for row, col, _, share in found:
         points = in_space(*np.meshgrid((row + steps) / 100, (col + steps) / 100)).reshape(-1, 1, 3)
         near = nodes[np.linalg.norm(nodes - points.mean(axis=0), axis=1) < 1000]
@@ -48,12 +51,13 @@ def test_coverage_is_close_to_a_fine_grid(spark, data_dir, plain):
     assert max(errors) <= 0.15 and np.mean(errors) <= 0.03
 
 
-def test_segment_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, plain):
+@pytest.mark.query("approx_segment_length_quantiles")
+def test_segment_quantiles_are_within_half_a_percent_of_rank(result, plain):
     at, lengths = plain.positions, defaultdict(list)
     for road in plain.roads:
         for a, b in (segment for segment in road.segments if at.keys() >= set(segment)):
             lengths[road.tag("highway") or ""].append(bf.metres(at[a], at[b]))
-    found = rows_of(spatial.approx_segment_length_quantiles(spark, data_dir))
+    found = rows_of(result)
 
     assert_rows([row[:2] for row in found], [(highway, len(values)) for highway, values in lengths.items()])
     for highway, n, *estimates in found:
@@ -63,12 +67,13 @@ def test_segment_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, pl
             assert ranked[low - 1] - 1e-6 <= estimate <= ranked[high - 1] + 1e-6
 
 
-def test_daily_demand_is_within_five_percent(spark, data_dir, plain):
+@pytest.mark.query("approx_daily_demand")
+def test_daily_demand_is_within_five_percent(result, plain):
     periods = defaultdict(set)
     for row in plain.table("route_requests"):
         for period in ("all", str(row["sent_at"].date())) if row["sent_at"] and bf.request_pair(row["line"]) else ():
             periods[period].add(row["request_no"])
-    found = rows_of(requests.approx_daily_demand(spark, data_dir))
+    found = rows_of(result)
 
     assert_rows([row[:2] for row in found], [(period, len(numbers)) for period, numbers in periods.items()])
     for period, _, n_origins, n_pairs in found:

@@ -52,6 +52,8 @@ def test_cells_are_bounded_and_hold_every_edge_once(cells):
 
 def test_fewest_hop_routes_are_the_smallest_across_cells_and_shards(spark, positions, monkeypatch):
     monkeypatch.setattr(flood, "SEARCHES_PER_TASK", 40)
+    monkeypatch.setattr(flood, "HORIZON_EDGES", 4)
+    monkeypatch.setattr(flood, "PASSES_PER_FOLD", 3)
     pairs, after = some_pairs(EDGES, 400), bf.successors(EDGES)
     graph = Graph(graph_of(spark, EDGES).vertices, cost_table(spark, dict.fromkeys(EDGES, 1.0)))
     found = cheapest_routes(graph, edge_table(spark, pairs), positions, CAPACITY)

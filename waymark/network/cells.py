@@ -16,8 +16,8 @@ from waymark.operators.graph import both_ways, edge_ends
 from waymark.plans.layout import number_rows, task_count
 from waymark.plans.workspace import materialize, materialize_counted
 
-# The most edges in a cell, which then takes some tens of megabytes in a task.
-CELL_EDGES = 1 << 19
+# The most edges in a cell, which then takes under two hundred megabytes in a task.
+CELL_EDGES = 1 << 20
 
 # The same for jobs that go over a cell's edges hundreds of times, and so need more tasks.
 SMALL_CELL_EDGES = 1 << 16

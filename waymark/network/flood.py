@@ -24,6 +24,12 @@ from waymark.plans.workspace import materialize, materialize_counted
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
 SEARCHES_PER_TASK = 1024
 
+# How far, in edges of average cost, the first attempt at a route in a cut network looks.
+HORIZON_EDGES = 64
+
+# The tables of this many passes are rewritten as one, so that plans do not grow with the passes.
+PASSES_PER_FOLD = 12
+
 _LABEL = [*SEARCH, "id"]
 _TASK = ["cell", "shard"]
 
@@ -43,13 +49,19 @@ def paths_between(cells: Cells, pairs: DataFrame) -> DataFrame:
     The path is listed from the goal back to the root, and is the numerically smallest in that order if all
     costs are positive. Pairs in different networks are ruled out without a search.
     """
-    networks = cells.vertices.select("id", "network")
-    joined = pairs.join(networks.toDF("root", "network"), "root")
-    hopeful = joined.join(networks.toDF("goal", "network"), ["goal", "network"]).select(*SEARCH).distinct()
-    if cells.any_cut:
-        hopeful = _without_trapped_goals(cells, hopeful)
-    labels = _flood(cells, _seeds(hopeful, start="root", goal=F.col("goal")), _Style(to_goal=True))
-    return labels.select(*SEARCH, "cost", "path")
+    homes = cells.vertices.select("id", "network", "cut")
+    joined = pairs.join(homes.toDF("root", "network", "cut"), "root")
+    pending = joined.join(homes.toDF("goal", "network", "cut"), ["goal", "network", "cut"]).distinct()
+    if not cells.any_cut:
+        return _paths(cells, pending, F.lit(inf))
+
+    # A search knows no bound until it meets its goal, so one whose goal lies just over a border would cover its
+    # whole cell and all those around it. A first attempt within a horizon settles such near pairs cheaply.
+    pending = materialize(_without_trapped_goals(cells, pending))
+    horizon = HORIZON_EDGES * cells.cut_networks().edges.agg(F.avg("cost")).first()[0]
+    near = materialize(_paths(cells, pending, F.when(F.col("cut"), horizon).otherwise(inf)))
+    far = pending.where("cut").join(near, SEARCH, "left_anti")
+    return near.union(_paths(cells.cut_networks(), far, F.lit(inf)))
 
 
 def costs_within(cells: Cells, roots: DataFrame, limit: float, targets: DataFrame | None = None) -> DataFrame:
@@ -73,6 +85,11 @@ def spanning_forest(cells: Cells) -> DataFrame:
     return _flood(cells, _seeds(roots, start="id"), _Style()).select("id", F.nullif("mark", "id").alias("parent"))
 
 
+def _paths(cells: Cells, pairs: DataFrame, bound: Column) -> DataFrame:
+    labels = _flood(cells, _seeds(pairs, start="root", goal=F.col("goal"), bound=bound), _Style(to_goal=True))
+    return labels.select(*SEARCH, "cost", "path")
+
+
 def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
     """Rule out goals in one-way traps, each of which would make its search cover a whole large network.
 
@@ -88,7 +105,7 @@ def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
 
 
 def _seeds(
-    df: DataFrame, start: str, goal: Column | None = None, mark: Column | None = None, bound: float = inf
+    df: DataFrame, start: str, goal: Column | None = None, mark: Column | None = None, bound: Column | float = inf
 ) -> DataFrame:
     return df.select(
         F.col("root").cast("long"),
@@ -97,7 +114,7 @@ def _seeds(
         F.lit(0.0).alias("cost"),
         (F.col(start) if mark is None else mark).alias("mark"),
         (F.array() if goal is None else F.array(start)).cast("array<long>").alias("path"),
-        F.lit(float(bound)).alias("bound"),
+        F.lit(bound).cast("double").alias("bound"),
     )
 
 
@@ -116,6 +133,8 @@ def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
         messages, n_messages = materialize_counted(onward.select(sent[0].columns))
         if not n_messages:
             break
+        if len(sent) >= PASSES_PER_FOLD:
+            sent, found = [materialize(union_all(sent))], [materialize(union_all(found))]
         sent.append(messages)
 
     labels = union_all(found)

@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import materialize, on_one_machine
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks the session wants for a wide stage."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a wide stage gets: the session's shuffle partitions, or on one machine by default its cores."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:

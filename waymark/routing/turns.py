@@ -68,7 +68,7 @@ def banned_turns(edges: DataFrame, restrictions: DataFrame, ways: DataFrame) ->
 def restricted_routes(
     graph: Graph, requests: DataFrame, relations: DataFrame, ways: DataFrame, max_hops: int = MAX_HOPS
 ) -> DataFrame:
-    """The requests with ``status, hops, path``. A route may revisit a vertex or turn back to get round a ban."""
+    """The requests with ``status, hops, path``. A route may revisit a vertex or turn back to avoid a ban."""
     edges = materialize(graph.edges.select(*PAIR))
     bans = materialize(banned_turns(edges, materialize(turn_restrictions(relations, ways)), ways))
     entries = bans.select("entry", "via").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from waymark.plans.layout import SHUFFLE_PARTITIONS, task_count
 from waymark.plans.workspace import materialize, scratch_path, scratch_scope
 from waymark.sources.dataset import SCHEMAS, Dataset
 
@@ -47,7 +48,7 @@ def each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int],
 
 def start(spark: SparkSession, job: DataStreamWriter, **trigger) -> StreamingQuery:
     """Start a job with the given trigger, such as ``processingTime="1 minute"``."""
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _defaults(spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return job.trigger(**trigger).start()
 
 

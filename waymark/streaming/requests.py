@@ -13,8 +13,9 @@ from waymark.operators.requests import (
     resolve_endpoints,
     validate_requests,
 )
+from waymark.plans.joins import lookup
 from waymark.plans.sequences import with_sessions
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import materialize, materialize_with
 from waymark.routing.fewest_hops import Router
 from waymark.sources.store import Table
 from waymark.streaming.feeds import each_batch
@@ -86,21 +87,31 @@ def track_bursts(deliveries: DataFrame, path: str, gap: timedelta = timedelta(mi
     def handle(requests: DataFrame, batch: int) -> None:
         if bursts.last_batch() >= batch:
             return
-        log.append(requests, batch)
-        if not bursts.exists():
+        log.append(requests.withColumn("sent_second", F.unix_seconds("sent_at")), batch)
+        if bursts.exists():
+            bursts.merge(*_regroup(bursts.read(), log.read(), requests, gap), batch)
+        else:
             bursts.replace(_bursts(requests, gap), batch)
-            return
-        spans = requests.groupBy("src").agg(F.min("sent_at").alias("since"), F.max("sent_at").alias("until"))
-        touching = (F.col("last_at") >= F.col("since") - gap) & (F.col("first_at") <= F.col("until") + gap)
-        outdated = materialize(bursts.read().join(spans, "src").where(touching).select("src", "first_at", "last_at"))
-        widened = spans.union(outdated).groupBy("src").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        fresh = materialize(_bursts(log.read().join(widened, "src").where("sent_at BETWEEN since AND until"), gap))
-        bursts.merge(fresh, outdated.join(fresh, bursts.keys, "left_anti"), batch)
 
     requests = parse_route_requests(deliveries.dropna(subset="sent_at"))
     return each_batch(_once(requests).drop("request_no"), path, handle)
 
 
+def _regroup(bursts: DataFrame, log: DataFrame, arrivals: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The bursts to write and to remove once the arrivals are in the log."""
+    def spans(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+
+    instants = arrivals.selectExpr("src", "sent_at AS first_at", "sent_at AS last_at")
+    touching = (F.col("last_at") >= F.col("since") - gap) & (F.col("first_at") <= F.col("until") + gap)
+    outdated = materialize(lookup(bursts, spans(instants), "src").where(touching).select(instants.columns))
+    widened, earliest = materialize_with(spans(instants.union(outdated)), F.unix_seconds(F.min("since")))
+    # The statistics of this plain number let the scan skip the older parts of the log.
+    recent = log.where(F.col("sent_second") >= F.lit(earliest))
+    fresh = materialize(_bursts(recent.join(widened, "src").where("sent_at BETWEEN since AND until"), gap))
+    return fresh, outdated.join(fresh, ["src", "first_at"], "left_anti")
+
+
 def _bursts(requests: DataFrame, gap: timedelta) -> DataFrame:
     return with_sessions(requests, "src", "sent_at", gap).groupBy("src", "session").agg(
         F.min("sent_at").alias("first_at"),
