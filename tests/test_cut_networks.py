@@ -13,6 +13,7 @@ from tests.support.graphs import edge_table, graph_of, link_table, position_tabl
 from waymark.network import flood, neighbourhoods
 from waymark.network.cells import divide
 from waymark.network.components import connected_components
+from waymark.network.paths import paths_between
 from waymark.network.regions import balanced_regions
 from waymark.network.strong import strongly_connected
 from waymark.network.weak_spots import branches, bridges
@@ -52,7 +53,7 @@ def test_cells_are_bounded_and_hold_every_edge_once(cells):
 
 def test_fewest_hop_routes_are_the_smallest_across_cells_and_shards(spark, positions, monkeypatch):
     monkeypatch.setattr(flood, "SEARCHES_PER_TASK", 40)
-    monkeypatch.setattr(flood, "HORIZON_EDGES", 4)
+    monkeypatch.setattr("waymark.network.paths.HORIZON_EDGES", 4)
     monkeypatch.setattr(flood, "PASSES_PER_FOLD", 3)
     pairs, after = some_pairs(EDGES, 400), bf.successors(EDGES)
     graph = Graph(graph_of(spark, EDGES).vertices, cost_table(spark, dict.fromkeys(EDGES, 1.0)))
@@ -64,7 +65,7 @@ def test_fewest_hop_routes_are_the_smallest_across_cells_and_shards(spark, posit
 
 def test_free_edges_give_loopless_cheapest_paths(spark, cells):
     pairs = some_pairs(EDGES, 300)
-    found = rows_of(flood.paths_between(cells, frame(spark, pairs, "root long, goal long")))
+    found = rows_of(paths_between(cells, frame(spark, pairs, "root long, goal long")))
 
     labels = {(root, goal): bf.least_costs(COSTS, {root: 0}).get(goal) for root, goal in pairs}
     assert_rows([row[:3] for row in found], [(*pair, label[0]) for pair, label in labels.items() if label])
@@ -73,17 +74,29 @@ def test_free_edges_give_loopless_cheapest_paths(spark, cells):
         assert sum(COSTS[step] for step in pairwise(path[::-1])) == cost
 
 
+@pytest.mark.parametrize("capacity", [2 * CAPACITY, 1000], ids=["cut", "whole"])
+def test_paths_through_hubs_are_still_the_smallest(spark, positions, capacity):
+    vertices = sorted(POSITIONS)
+    edges = EDGES | bf.undirected([*((1000, v) for v in vertices[::4]), *((-1000, v) for v in vertices[1::5])])
+    pairs, before = {*some_pairs(edges, 300), (1000, -1000), (903, 1000)}, bf.successors((b, a) for a, b in edges)
+    cells = divide(cost_table(spark, dict.fromkeys(edges, 1.0)), positions, capacity)
+    found = paths_between(cells, frame(spark, pairs, "root long, goal long"), hub_degree=9)
+
+    paths = {(root, goal): bf.best_paths(before, goal).get(root) for root, goal in pairs}
+    assert_rows(found, [(*pair, len(path) - 1.0, list(path)) for pair, path in paths.items() if path])
+
+
 def test_a_goal_that_nothing_leads_to_is_ruled_out_without_a_search(spark, positions, monkeypatch):
     ring = {*pairwise(range(12)), (11, 0)}
     cells = divide(cost_table(spark, dict.fromkeys({*ring, (50, 3)}, 1.0)), positions, capacity=8)
-    searched, run = [], flood._flood
+    searched, run = [], flood.paths_to_goals
 
-    def record(cells, seeds, style):
-        searched.extend(rows_of(seeds.select("root", "goal")) if style.to_goal else [])
-        return run(cells, seeds, style)
+    def record(cells, pairs):
+        searched.extend(rows_of(pairs.select("root", "goal")))
+        return run(cells, pairs)
 
-    monkeypatch.setattr(flood, "_flood", record)
-    found = flood.paths_between(cells, frame(spark, [(0, 50), (50, 4)], "root long, goal long"))
+    monkeypatch.setattr(flood, "paths_to_goals", record)
+    found = paths_between(cells, frame(spark, [(0, 50), (50, 4)], "root long, goal long"))
     assert rows_of(found) == [(50, 4, 2.0, [4, 3, 50])] and searched == [(50, 4)]
 
 
@@ -146,6 +159,12 @@ def test_reach_around_a_hub_is_sketched_within_ten_percent(spark):
     assert len(found) == 3000 and all(abs(reach - 3000) <= 300 for _, reach in found)
 
 
+def test_sketched_reach_does_not_depend_on_the_order_of_edges(spark):
+    fan = [(0, leaf) for leaf in range(1, 700)]
+    one, other = (frame(spark, rows, "src long, dst long") for rows in (fan, fan[::-1]))
+    assert_rows(neighbourhoods.sketched_reach(one, 1), rows_of(neighbourhoods.sketched_reach(other, 1)))
+
+
 def test_shortcuts_give_equally_short_routes_in_fewer_steps(spark, tmp_path):
     graph, pairs, after = graph_of(spark, EDGES), [*some_pairs(EDGES, 40), (903, 903)], bf.successors(EDGES)
     ShortcutIndex.build(graph.edges, str(tmp_path), levels=4)

@@ -38,9 +38,10 @@ class _Cell:
 
 @dataclass(frozen=True)
 class CellSearch:
-    """``to_goal`` searches stop at their goal and trace paths; ``marks_source`` hands each seed's mark on."""
+    """``to_goal`` searches stop at their goal, ``traces`` lists paths, and ``marks_source`` hands marks on."""
 
     to_goal: bool
+    traces: bool
     marks_source: bool
     report_all: bool
 
@@ -69,7 +70,7 @@ class CellSearch:
         searches, vertices = np.divmod(slots, piece.size)
         wanted = (cell.watched[vertices] | (vertices == goals[searches])) & (best[slots] <= bounds[searches])
         slots, searches, vertices = slots[wanted], searches[wanted], vertices[wanted]
-        if self.to_goal:
+        if self.traces:
             unbeaten = np.flatnonzero((best[starts] == costs) & (mark[starts] == marks))
             offsets, passed, ends = kernels.trace(piece, mark, slots, starts[unbeaten])
             origins = unbeaten[ends]

@@ -3,13 +3,13 @@
 In each pass, every search runs to completion inside the cells it has entered. What it finds at portals is
 shuffled to the neighbouring cells, if it beats what they were sent before. So the number of passes follows
 the number of cells that a route crosses, not its number of edges. The cells' edges need a ``cost`` that is
-not negative.
+not negative; an infinite one bars the edge.
 
 A *label* ``(root, goal, id, cost, mark, path)`` belongs to the search ``(root, goal)``. Its ``mark`` breaks
 ties: it is the vertex before ``id``, or the source that the label stems from.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 
 from waymark.network.cell_search import FOUND_SCHEMA, SEARCH, CellSearch
 from waymark.network.cells import Cells
-from waymark.plans.joins import having_key, lacking_key
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
 SEARCHES_PER_TASK = 1024
 
-# How far, in edges of average cost, the first attempt at a route in a cut network looks.
-HORIZON_EDGES = 64
-
 # The tables of this many passes are rewritten as one, so that plans do not grow with the passes.
 PASSES_PER_FOLD = 12
 
@@ -39,29 +35,24 @@ class _Style:
     """What a kind of search needs from the cells."""
 
     to_goal: bool = False
+    traces: bool = False
     marks_source: bool = False
     wanted: DataFrame | None = None
 
 
-def paths_between(cells: Cells, pairs: DataFrame) -> DataFrame:
-    """``(root, goal, cost, path)`` for each distinct ``(root, goal)`` pair that the edges connect.
+def paths_to_goals(cells: Cells, pairs: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """``(root, goal, id, cost, path)`` at the goal of each distinct ``(root, goal, bound)``, if within the bound.
 
-    The path is listed from the goal back to the root, and is the numerically smallest in that order if all
-    costs are positive. Pairs in different networks are ruled out without a search.
+    The vertices in ``also`` are reported too, where they cost no more than the goal. Paths end at the root.
     """
-    homes = cells.vertices.select("id", "network", "cut")
-    joined = pairs.join(homes.toDF("root", "network", "cut"), "root")
-    pending = joined.join(homes.toDF("goal", "network", "cut"), ["goal", "network", "cut"]).distinct()
-    if not cells.any_cut:
-        return _paths(cells, pending, F.lit(inf))
+    seeds = _seeds(pairs, start="root", goal=F.col("goal"), bound=F.col("bound"))
+    return _flood(cells, seeds, _Style(to_goal=True, traces=True, wanted=also)).select(*_LABEL, "cost", "path")
+
 
-    # A search knows no bound until it meets its goal, so one whose goal lies just over a border would cover its
-    # whole cell and all those around it. A first attempt within a horizon settles such near pairs cheaply.
-    pending = materialize(_without_trapped_goals(cells, pending))
-    horizon = HORIZON_EDGES * cells.cut_networks().edges.agg(F.avg("cost")).first()[0]
-    near = materialize(_paths(cells, pending, F.when(F.col("cut"), horizon).otherwise(inf)))
-    far = pending.where("cut").join(near, SEARCH, "left_anti")
-    return near.union(_paths(cells.cut_networks(), far, F.lit(inf)))
+def paths_from(cells: Cells, roots: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(root, id, cost, path)`` of each of the targets that each distinct root reaches. Paths end at the root."""
+    labels = _flood(cells, _seeds(roots, start="root"), _Style(traces=True, wanted=targets))
+    return labels.select("root", "id", "cost", "path")
 
 
 def costs_within(cells: Cells, roots: DataFrame, limit: float, targets: DataFrame | None = None) -> DataFrame:
@@ -85,25 +76,6 @@ def spanning_forest(cells: Cells) -> DataFrame:
     return _flood(cells, _seeds(roots, start="id"), _Style()).select("id", F.nullif("mark", "id").alias("parent"))
 
 
-def _paths(cells: Cells, pairs: DataFrame, bound: Column) -> DataFrame:
-    labels = _flood(cells, _seeds(pairs, start="root", goal=F.col("goal"), bound=bound), _Style(to_goal=True))
-    return labels.select(*SEARCH, "cost", "path")
-
-
-def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
-    """Rule out goals in one-way traps, each of which would make its search cover a whole large network.
-
-    One flood starts from a random vertex of every cell. If it reaches a root but not the goal, neither does
-    the root.
-    """
-    large = cells.cut_networks()
-    pivots = large.vertices.groupBy("cell").agg(F.expr("min_by(id, xxhash64(id)) AS id"), F.expr("0L AS source"))
-    reached = nearest_sources(replace(large, edges=large.edges.withColumn("cost", F.lit(0.0))), pivots)
-    secluded = materialize(lacking_key(large.vertices, reached, "id").select("id").distinct())
-    trapped = lacking_key(having_key(pairs, secluded.toDF("goal"), "goal"), secluded.toDF("root"), "root")
-    return lacking_key(pairs, trapped, SEARCH)
-
-
 def _seeds(
     df: DataFrame, start: str, goal: Column | None = None, mark: Column | None = None, bound: Column | float = inf
 ) -> DataFrame:
@@ -113,7 +85,6 @@ def _seeds(
         F.col(start).alias("id"),
         F.lit(0.0).alias("cost"),
         (F.col(start) if mark is None else mark).alias("mark"),
-        (F.array() if goal is None else F.array(start)).cast("array<long>").alias("path"),
         F.lit(bound).cast("double").alias("bound"),
     )
 
@@ -121,6 +92,7 @@ def _seeds(
 def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
     """The final labels of the vertices that the style asks for."""
     homes = cells.vertices.select("id", "cell", "cut")
+    seeds = seeds.withColumn("path", F.array("id") if style.traces else F.array().cast("array<long>"))
     sent, found = [materialize(seeds.join(homes, "id"))], []
     while True:
         active = cells.cut_networks() if found else cells
@@ -138,10 +110,12 @@ def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
         sent.append(messages)
 
     labels = union_all(found)
-    if style.to_goal:
-        labels = labels.where("id = goal")
-    elif style.wanted is not None:
-        labels = labels.join(style.wanted, "id", "left_semi")
+    at_goal = F.expr("id = goal") & style.to_goal
+    if style.wanted is not None:
+        flagged = labels.join(style.wanted.withColumn("wanted", F.lit(True)), "id", "left")
+        labels = flagged.where(at_goal | F.col("wanted"))
+    elif style.to_goal:
+        labels = labels.where(at_goal)
     return union_all([labels.where("NOT cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
 
 
@@ -180,7 +154,8 @@ def _search_cells(cells: Cells, messages: DataFrame, style: _Style) -> DataFrame
     copies = copies.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
 
     tasks = spread(copies, *_TASK).groupBy(*_TASK).cogroup(spread(seeds, *_TASK).groupBy(*_TASK))
-    search = CellSearch(style.to_goal, style.marks_source, report_all=not style.to_goal and style.wanted is None)
+    report_all = not style.to_goal and style.wanted is None
+    search = CellSearch(style.to_goal, style.traces, style.marks_source, report_all)
     found = tasks.applyInArrow(lambda rows, sent: search.run(rows, sent), FOUND_SCHEMA)
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
     return found.where("NOT arrays_overlap(leg, rest)").withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")

@@ -57,11 +57,13 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
     """The least ``(cost, mark)`` of each slot, by Bellman-Ford from seeds given as (slots, costs, marks).
 
     A mark is the id of the previous vertex, or with ``inherit`` the mark of the seed. Each search stops at
-    its bound, or at the cost of its goal vertex (-1 for none) once that is reached.
+    its bound, or at the cost of its goal vertex (-1 for none) once that is reached; ``bounds`` is updated
+    in place. Edges of infinite weight are never taken.
     """
     best = np.full(len(bounds) * piece.size, np.inf)
     mark = np.empty(len(best), np.int64)
     aiming = np.flatnonzero(goals >= 0)
+    bounds.clip(max=np.finfo(float).max, out=bounds)
     entered, cost, offered = seeds
     while len(entered):
         mark[entered[cost < best[entered]]] = NO_MARK

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from waymark.network import kernels
 from waymark.network.cells import SMALL_CELL_EDGES, divide
-from waymark.operators.graph import edge_ends
+from waymark.operators.graph import edge_ends, find_hubs
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 from waymark.routing import balls
-from waymark.routing.fewest_hops import MAX_HOPS, find_hubs
+from waymark.routing.fewest_hops import MAX_HOPS
 
 # A task takes a cell and its rim up to this many times the cell capacity.
 _RIM_ALLOWANCE = 8
 
-# Sketches count exactly up to 2^10 vertices, and within about three percent beyond.
+# HyperLogLog sketches of 2^10 registers take a kilobyte and err by about three percent.
 _SKETCH_BITS = 10
 
 
@@ -62,15 +62,16 @@ def reach_counts(
 
 
 def sketched_reach(edges: DataFrame, radius: int) -> DataFrame:
-    """Estimate ``(id, reach)`` by merging the successors' fixed-size sketches once per hop (Palmer et al., 2002)."""
+    """Estimate ``(id, reach)`` by merging the successors' fixed-size sketches once per hop (Boldi et al., 2011)."""
     vertices = edge_ends(edges).distinct()
     steps = materialize(edges.select("src", "dst").union(vertices.select("id", "id")))
-    sketches = vertices.groupBy("id").agg(F.theta_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
+    sketches = vertices.groupBy("id").agg(F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
     for _ in range(radius):
         offered = spread(steps, "src").join(sketches.toDF("dst", "sketch"), "dst")
-        merged = F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch")
+        merged = F.hll_union_agg("sketch").alias("sketch")
         sketches = materialize(offered.groupBy(F.col("src").alias("id")).agg(merged))
-    return sketches.select("id", F.theta_sketch_estimate("sketch").alias("reach"))
+    # After a union with itself a sketch is read by its registers alone, not by the order they were filled in.
+    return sketches.select("id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("reach"))
 
 
 def betweenness(

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import distance_between
 from waymark.operators.nodes import attach_coordinates, node_vertices, unique_nodes
 from waymark.operators.ways import OnewayMatch, road_edges, select_roads, way_refs
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import materialize, materialize_counted
 from waymark.sources.store import Table
 
+# A vertex with about this many neighbours or more is a hub. No real junction comes close.
+HUB_DEGREE = 128
+
+# Hubs are told from a sample in which they are expected at least this often.
+_HUB_SIGHTINGS = 16
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -92,6 +98,14 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def find_hubs(ends: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame | None:
+    """The hubs among the ``id`` of edge ends, or ``None`` without any. Borderline cases change no search's result."""
+    sightings = min(_HUB_SIGHTINGS, hub_degree)
+    seen = ends.select("id").sample(sightings / hub_degree, seed=0).groupBy("id").count()
+    hubs, n_hubs = materialize_counted(seen.where(f"count >= {sightings}").select("id"))
+    return hubs if n_hubs else None
+
+
 def degree_histogram(graph: Graph) -> DataFrame:
     """How many vertices have each pair of degrees, with the smallest of them as an example."""
     counted = graph.vertices.join(degrees(graph.edges), "id", "left")

@@ -13,32 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.text import route_text
-from waymark.operators.graph import Graph, avoiding
+from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.operators.requests import resolve_endpoints
 from waymark.plans.joins import lookup
 from waymark.plans.layout import spread
-from waymark.plans.workspace import materialize_counted
 from waymark.routing import balls
 
 # The longest route that is looked for unless the caller says otherwise, in edges, inclusive.
 MAX_HOPS = 10
 
-# A vertex with about this many neighbours or more is a hub. No real junction comes close.
-HUB_DEGREE = 128
-
 PAIR = ["src", "dst"]
 
-# Hubs are told from a sample of the arcs in which they are expected at least this often.
-_HUB_SIGHTINGS = 16
-
-
-def find_hubs(arcs: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame | None:
-    """The ``id`` of each hub, or ``None`` without any. Which borderline vertices count changes no result."""
-    sightings = min(_HUB_SIGHTINGS, hub_degree)
-    seen = arcs.select("id").sample(sightings / hub_degree, seed=0).groupBy("id").count()
-    hubs, n_hubs = materialize_counted(seen.where(f"count >= {sightings}").select("id"))
-    return hubs if n_hubs else None
-
 
 def with_status(requests: DataFrame, vertices: DataFrame, found: DataFrame) -> DataFrame:
     """Give each request its ``status`` and the columns that were ``found`` for its pair, ``path`` among them.

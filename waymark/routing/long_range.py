@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.tags import first_tag
 from waymark.network.cells import CELL_EDGES, Cells, divide
-from waymark.network.flood import paths_between
+from waymark.network.paths import paths_between
 from waymark.operators.graph import Graph, edge_lengths, reverse
 from waymark.operators.roadmap import RoadMap
 from waymark.operators.ways import ROAD_KEY, road_edges
