@@ -8,7 +8,8 @@ from tests.support import brute_force as bf
 from waymark.network import kernels
 
 vertex = st.integers(-3, 11)
-graphs = st.dictionaries(st.tuples(vertex, vertex), st.sampled_from([0.0, 1.0, 2.0, 5.0]), min_size=1, max_size=40)
+weight = st.sampled_from([0.0, 1.0, 2.0, 5.0, 500.0])
+graphs = st.dictionaries(st.tuples(vertex, vertex), weight, min_size=1, max_size=40)
 on_random_graphs = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 

@@ -17,6 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SLOTS = 1 << 21
 NO_MARK = np.iinfo(np.int64).max
 
+# How far a search advances in one step, in edges of median weight.
+_STRIDE_EDGES = 64
+
+# How many directions a bisection tries, and how often it averages over neighbours in each.
 _SPLIT_ATTEMPTS = 4
 _SMOOTHING_STEPS = 40
 
@@ -54,7 +58,10 @@ class Piece:
 
 
 def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The least ``(cost, mark)`` of each slot, by Bellman-Ford from seeds given as (slots, costs, marks).
+    """The least ``(cost, mark)`` of each slot, from seeds given as (slots, costs, marks).
+
+    Each step expands the slots within a stride of their search's cheapest open one (delta-stepping, after Meyer
+    and Sanders, 2003). Expanding all of them would redo much of the work whenever a cheaper way turned up.
 
     A mark is the id of the previous vertex, or with ``inherit`` the mark of the seed. Each search stops at
     its bound, or at the cost of its goal vertex (-1 for none) once that is reached; ``bounds`` is updated
@@ -64,15 +71,22 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
     mark = np.empty(len(best), np.int64)
     aiming = np.flatnonzero(goals >= 0)
     bounds.clip(max=np.finfo(float).max, out=bounds)
-    entered, cost, offered = seeds
-    while len(entered):
+    stride = _STRIDE_EDGES * np.median(weights[:: 1 + len(weights) // 1000])
+    (entered, cost, offered), waiting = seeds, np.empty(0, np.int64)
+    while len(entered) or len(waiting):
         mark[entered[cost < best[entered]]] = NO_MARK
         np.minimum.at(best, entered, cost)
         won = cost == best[entered]
         np.minimum.at(mark, entered[won], offered[won])
         bounds[aiming] = np.minimum(bounds[aiming], best[aiming * piece.size + goals[aiming]])
 
-        left, entered, edges = piece.follow(_distinct(entered[won]))
+        waiting, cheapest = _distinct(np.concatenate([waiting, entered[won]])), np.full(len(bounds), np.inf)
+        searches = waiting // piece.size
+        np.minimum.at(cheapest, searches, best[waiting])
+        due = best[waiting] <= cheapest[searches] + stride
+        left, entered, edges = piece.follow(waiting[due])
+        waiting = waiting[~due & (best[waiting] <= bounds[searches])]
+
         before, held = best[left], best[entered]
         cost = before + weights[edges]
         offered = mark[left] if inherit else piece.ids[piece.tails[edges]]
