@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from waymark.sources.files import SharedPath
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -55,12 +57,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def write_table(df: DataFrame, path: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return a scan of it, in their own session or in ``spark``.
+
+    The shuffle files of the write are freed at once, instead of whenever the driver next collects its garbage.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return a scan of them, in their own session or in ``spark``."""
-    spark = spark or df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_table(df, scratch_path(spark or df.sparkSession, "table"), spark)
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
