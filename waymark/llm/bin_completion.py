@@ -59,7 +59,7 @@ class Stock:
         return bins
 
     def fillings(self) -> Iterator[tuple[int, Bin]]:
-        """``(waste, bin)`` for every bin that holds the longest piece, those of longer pieces first."""
+        """``(waste, bin)`` around the longest piece, longer pieces first; all undominated ones are among them."""
         return self._starting_with(self.present, self.capacity)
 
     def _starting_with(self, allowed: int, room: int) -> Iterator[tuple[int, Bin]]:
@@ -70,7 +70,9 @@ class Stock:
             while shorter:
                 for waste, tail in self._starting_with(shorter, left):
                     yield waste, head + tail
-                shorter ^= 1 << (shorter.bit_length() - 1)
+                # A shorter piece in this place is dominated unless it leaves room for one more.
+                roomy = left - ((shorter & -shorter).bit_length() - 1)
+                shorter &= (1 << min(shorter.bit_length() - 1, roomy + 1)) - 1
             yield left, head
 
     def dominated(self, filling: Bin, waste: int) -> bool:
