@@ -13,6 +13,8 @@ Bin = Sequence[int]
 
 # Fillings are drawn in batches of at most this many, and the tightest of a batch is tried first.
 _BATCH = 256
+# Opening a branch costs about as much as looking at this many fillings.
+_LEAST_EFFORT = 16
 # Best fit finishes a branch whenever the tokens left have shrunk to this share since it last did.
 _REFIT_SHARE = 0.6
 
@@ -134,5 +136,5 @@ class BinCompletion:
                     break
             if not batch:
                 return
-            self._effort -= len(batch)
+            self._effort -= max(len(batch), _LEAST_EFFORT)
             yield from (filling for waste, _, filling in sorted(batch) if not self._stock.dominated(filling, waste))
