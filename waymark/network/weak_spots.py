@@ -12,7 +12,7 @@ from waymark.network.cells import CELL_EDGES, Cells, divide_links, with_portals
 from waymark.network.flood import nearest_sources, spanning_forest
 from waymark.operators.graph import edge_ends, low_to_high
 from waymark.plans.layout import spread, union_all
-from waymark.plans.workspace import materialize, materialize_counted
+from waymark.plans.workspace import discard, materialize, materialize_counted
 
 _TOKENS = ("token_a", "token_b")
 
@@ -39,13 +39,15 @@ def _core_links(cells: Cells) -> DataFrame:
         return links.filter(~(gone[piece.tails] | gone[piece.heads])[: len(src)]).drop_columns("id")
 
     links = cells.edges.where("src < dst").select("cell", "cut", "src", "dst")
-    settled, n_before = [], inf
+    settled, n_before, outdated = [], inf, None
     while True:
         portals = with_portals(links.where(F.col("cut") & cells.any_cut)).where("portal").select("cell", "id")
         peeled = spread(union_all([links, portals]), "cell").groupBy("cell").applyInArrow(peel, links.schema)
         remaining, n_open = materialize_counted(peeled, F.col("cut"))
+        discard(outdated)
         if n_open in (0, n_before):
             return union_all([*settled, remaining])
+        outdated = remaining if settled else None
         settled = settled or [remaining.where("NOT cut")]
         links, n_before = remaining.where("cut"), n_open
 
@@ -82,8 +84,11 @@ def _subtree_totals(shares: DataFrame) -> DataFrame:
     After step k a vertex covers its descendants less than 2^k deep, and ``above`` is its ancestor 2^k up.
     """
     totals = [F.max("above").alias("above"), F.sum("size").alias("size"), *[F.bit_xor(t).alias(t) for t in _TOKENS]]
+    state = None
     while True:
+        outdated = state
         state, n_open = materialize_counted(shares.groupBy("id").agg(*totals), F.col("above").isNotNull())
+        discard(outdated)
         if not n_open:
             return state
         climbing = state.dropna(subset="above")

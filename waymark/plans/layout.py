@@ -1,6 +1,7 @@
 """Spreading, stacking and numbering rows without sending them through one task."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,19 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+@contextmanager
+def pinned(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows cached in the order that joins on the key need, so that repeated joins never shuffle them again.
+
+    The cache keeps its lineage, so what a lost executor held is computed anew.
+    """
+    cached = spread(df, key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

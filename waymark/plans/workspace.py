@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from waymark.sources.files import SharedPath
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -74,7 +76,17 @@ def write_table(df: DataFrame, path: str, spark: SparkSession | None = None, **o
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return a scan of them, in their own session or in ``spark``."""
-    return write_table(df, scratch_path(spark or df.sparkSession, "table"), spark)
+    folder = scratch_path(spark or df.sparkSession, "table")
+    stored = write_table(df, folder, spark)
+    _table_folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Free results of :func:`materialize` that nothing reads any more. Anything else is left alone."""
+    for table in tables:
+        if table is not None and (folder := _table_folders.pop(table, None)):
+            SharedPath(table.sparkSession, folder).remove_own()
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.plans.layout import spread
-from waymark.plans.workspace import materialize, materialize_counted
+from waymark.plans.workspace import discard, materialize, materialize_counted
 
 # Levels in one plan share a single shuffle of the arcs; longer plans take too long to optimise.
 LEVELS_PER_PLAN = 5
@@ -84,7 +84,7 @@ def grow(
     Labels start out partitioned by ball, which spares every shuffle if the arcs are small enough to be
     broadcast. Balls that may be ``wide``, such as a hub's, are spread over all tasks instead.
     """
-    labels, steps = seeds.distinct(), arcs.withColumnRenamed("id", "tail")
+    labels, stored, steps = seeds.distinct(), None, arcs.withColumnRenamed("id", "tail")
     for start in count(0, LEVELS_PER_PLAN):
         end = start + LEVELS_PER_PLAN if radius is None else min(start + LEVELS_PER_PLAN, radius)
         labels = spread(labels, "id" if wide else "root", "forward")
@@ -92,8 +92,10 @@ def grow(
             rule = last_merge if last_merge and level + 1 == radius else merge
             labels = rule(_advance(labels, steps, level))
         labels, n_outermost = materialize_counted(labels, F.expr(f"hops = {end}"))
+        discard(stored)
         if end == radius or not n_outermost:
             return labels
+        stored = labels
 
 
 def _advance(labels: DataFrame, steps: DataFrame, level: int) -> DataFrame:

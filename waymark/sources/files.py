@@ -9,8 +9,6 @@ from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class SharedPath:
     """A file or folder reached through the session's Hadoop configuration."""
@@ -46,6 +44,12 @@ class SharedPath:
         with closing(self._raw_fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
+    def read_ends(self, limit: int) -> tuple[bytes, bytes]:
+        """The first and the last ``limit`` bytes of a file."""
+        with closing(self._raw_fs.open(self._path)) as stream:
+            stream.seek(max(0, self._fs.getFileStatus(self._path).getLen() - limit))
+            return self.read_bytes(limit), bytes(stream.readNBytes(limit))
+
     def publish_bytes(self, content: bytes) -> None:
         """Replace this small file in one step."""
         with self.staging() as folder:
@@ -54,19 +58,23 @@ class SharedPath:
                 stream.write(content)
             self._take_over(draft)
 
+    def joins_in_place(self) -> bool:
+        """Whether the storage joins files by relinking their blocks, as HDFS does."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
     def publish_parts(self, folder: "SharedPath", names: list[str]) -> None:
         """Replace this file, in one step, with the named files of a staging folder joined in order.
 
-        HDFS joins files by relinking their blocks, so no data moves. Where the file system has no such
-        operation, the bytes are streamed through a fixed buffer.
+        No data moves, so several files that are not empty need a storage that :meth:`joins_in_place`.
         """
         parts = [part._path for part in (folder / name for name in names)]
         parts, whole = [part for part in parts if self._fs.getFileStatus(part).getLen() > 0], folder / "whole"
-        if len(parts) > 1 and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            whole._fill_from([])
+        if len(parts) != 1:
+            self._raw_fs.create(whole._path).close()
+        elif not self._raw_fs.rename(parts[0], whole._path):
+            raise OSError(f"could not publish {self}")
+        if len(parts) > 1:
             self._fs.concat(whole._path, self._java_array(self._hadoop.fs.Path, parts))
-        elif len(parts) != 1 or not self._raw_fs.rename(parts[0], whole._path):
-            whole._fill_from(parts)
         self._take_over(whole)
 
     @contextmanager
@@ -86,7 +94,7 @@ class SharedPath:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove_own()
 
     def application_folder(self, prefix: str) -> "SharedPath":
         """A new folder inside this one, removed when the application ends."""
@@ -95,16 +103,14 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def remove_own(self) -> None:
+        """Remove a folder that this run made under a fresh name. Never for a path that a caller supplied."""
+        self._fs.delete(self._path, True)
+
     def _create(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
-    def _fill_from(self, parts: list) -> None:
-        with closing(self._raw_fs.create(self._path)) as target:
-            for part in parts:
-                with closing(self._fs.open(part)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-
     def _take_over(self, draft: "SharedPath") -> None:
         if self._fs.isDirectory(self._path):
             raise IsADirectoryError(f"could not publish {self}: it is a folder")
