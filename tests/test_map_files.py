@@ -82,23 +82,67 @@ def test_a_tile_reads_back_as_the_roads_that_went_in(spark, tmp_path):
     assert_rows(describe_tiles(spark, str(tmp_path)), [(0, -1, 1, 4, 2, 1), (1, -1, 1, 4, 2, 1)])
 
 
-@pytest.mark.parametrize("comment", ["<!-- harmless > -->", '<!-- <way id="0"/> -->'])
-def test_a_large_file_reads_the_same_in_splits(spark, tmp_path, monkeypatch, comment):
-    endings = ['><tag k="a" v="/>"/></node>', "/>", "/>"]
-    nodes = [f'<node id="{n}" lat="1" lon="{n}"{endings[n % 3]}' for n in range(90)]
-    refs = [f'<nd ref="{n}"/>' for n in range(400)]
-    ways = [f"<way\nid='{n}' user='/>'>{''.join(refs[:n])}<tag k='é' v='&lt;{n}'/></way >" for n in (0, 3, 400, 1, 250)]
-    relation = '<relation><tag k="x" v="y"/></relation>'
-    body = [comment, *nodes, '<way id="7"/>', '<ways id="8"/>', *ways, relation, nodes[0]]
-    folder, session = write_map(tmp_path, "large.osm", "".join(body)), spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-
-    def in_file_order():
-        tables = read_osm_nodes(session, folder), read_osm_ways(session, folder)
-        return [rows_of(table.orderBy("element_no").drop("element_no")) for table in tables]
-
-    whole = in_file_order()
-    monkeypatch.setattr(xml, "LARGE_FILE_BYTES", 1000)
-    if "harmless" in comment:
-        monkeypatch.delattr(xml, "_scan_files")
-    assert list(map(len, whole)) == [91, 6] and in_file_order() == whole
+def test_a_character_that_xml_cannot_hold_is_replaced_and_reported(spark, tmp_path, caplog):
+    roads = frame(spark, [(7, [1], ["highway", "note\x00"], ["path", "a\x0bb\uffff"])], ROADS)
+    folder = export_tiles(roads, position_table(spark, {1: (0.0, 0.0)}), str(tmp_path))
+    found = flatten_ways(read_osm_ways(spark, folder)).select("tag_keys", "tag_vals")
+    assert_rows(found, [(["highway", "note\ufffd"], ["path", "a\ufffdb\ufffd"])])
+    assert "replaced 3 characters" in caplog.text
+
+
+WAYS = [(n, list(range(n)), ["Straße м"], [f"<{n}"]) for n in (0, 3, 400, 1, 250)]
+HIDDEN = "<way id='0'/></way></osm> " * 120
+
+
+def large_map(encoding: str = "UTF-8") -> bytes:
+    """Long ways at several depths, between sections that hide markup and run over several splits."""
+    ways = [
+        f"<way\nid='{n}' ID='x' user='/>'>{''.join(f'<nd ref={str(ref)!r} REF={str(n)!r}/>' for ref in refs)}"
+        f"<tag k='{keys[0]}' v='&lt;{n}'/></way >"
+        for n, refs, keys, _ in WAYS
+    ]
+    body = [ways[0], f"<!-- {HIDDEN} ]]> ?> -->", f"<x:create a='>'><b>{ways[1]}{ways[2]}</b>{ways[3]}</x:create>"]
+    body += [f"<note><![CDATA[ <!-- {HIDDEN}]]></note><?skip {HIDDEN}?><ways id='8'/>", ways[4], "<node id='1'/>" * 99]
+    text = f"<?xml version='1.0' encoding='{encoding}'?>\n<osm xmlns:x='urn:x'>{''.join(body)}</osm><!-- {HIDDEN} -->"
+    return text.encode(encoding, "xmlcharrefreplace")
+
+
+@pytest.fixture(params=["whole", "cut"])
+def reading(request, spark, monkeypatch):
+    """A session that reads the test's files whole, or takes them for large ones."""
+    session = spark.newSession()
+    if request.param == "cut":
+        monkeypatch.setattr(xml, "LARGE_FILE_BYTES", 1000)
+        session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
+    return session
+
+
+@pytest.mark.parametrize("infer", [False, True], ids=["fixed", "inferred"])
+def test_rows_do_not_depend_on_the_size_or_encoding_of_files(reading, tmp_path, infer):
+    encodings = {"a b.osm": "UTF-8", "b[1].osm": "ISO-8859-1", "c.osm": "UTF-16"}
+    for name, encoding in encodings.items():
+        (tmp_path / name).write_bytes(large_map(encoding))
+    ways = flatten_ways(read_osm_ways(reading, write_map(tmp_path, "small.osm", "<way id='9'/>"), infer))
+    found = rows_of(ways.orderBy(*xml.ORIGIN).select("way_id", "refs", "tag_keys", "tag_vals"))
+    assert found == [(n, refs or None, *tags) for n, refs, *tags in WAYS] * 3 + [(9, None, None, None)]
+    assert len(ways.inputFiles()) > (12 if xml.LARGE_FILE_BYTES == 1000 else 3)
+
+
+@pytest.mark.parametrize("ending", [b"<nd ref='200'", b"</osm><!--"], ids=["in a way", "before the root ends"])
+def test_a_cut_off_file_fails_at_any_size(reading, tmp_path, ending):
+    (tmp_path / "cut.osm").write_bytes(large_map().partition(ending)[0])
+    with pytest.raises(ValueError, match="cut.osm is cut off"):
+        read_osm_ways(reading, str(tmp_path)).collect()
+
+
+def test_a_malformed_way_fails_at_any_size(reading, tmp_path):
+    (tmp_path / "bad.osm").write_bytes(large_map().replace(b"<nd ref='300' REF='400'/>", b"<nd ref='300'>"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_osm_ways(reading, str(tmp_path)).collect()
+
+
+def test_inference_finds_the_shape_of_nested_elements(reading, tmp_path):
+    body = "<change><way id='007'><nd ref='1'/><nd ref='2'/></way></change>" * 60 + "<way late='x'/>"
+    found = xml.read_xml_inferred(reading, write_map(tmp_path, "map.osm", body), "way")
+    assert_rows(found.select("_id", "_late", "nd._ref"), [("007", None, ["1", "2"])] * 60 + [(None, "x", None)])

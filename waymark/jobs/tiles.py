@@ -7,7 +7,7 @@ from waymark.functions.geo import grid_cell
 from waymark.functions.tags import tag_entries
 from waymark.operators.ways import way_refs
 from waymark.plans.workspace import materialize
-from waymark.sources.osm import read_osm_nodes, read_osm_ways, write_osm
+from waymark.sources.osm import read_osm_nodes, read_osm_ways, with_writable_tags, write_osm
 from waymark.sources.store import published, publishing
 
 TILES_PER_DEGREE = 10
@@ -17,9 +17,10 @@ TILE = ["tile_row", "tile_col"]
 def export_tiles(roads: DataFrame, positions: DataFrame, path: str) -> str:
     """Publish one folder ``tile_row=<r>/tile_col=<c>`` per tile, and return the folder that holds them.
 
-    A tile has, whole, every road with a node in it, and every positioned node of those roads.
+    A tile has, whole, every road with a node in it, and every positioned node of those roads. A character that XML
+    cannot hold becomes U+FFFD.
     """
-    roads = materialize(roads.select("way_id", "refs", "tag_keys", "tag_vals"))
+    roads = with_writable_tags(roads.select("way_id", "refs", "tag_keys", "tag_vals"))
     stops = materialize(way_refs(roads.select("way_id", "refs")).join(positions, "id").drop("seq"))
     homes = stops.select("way_id", *grid_cell("tile", TILES_PER_DEGREE)).distinct()
     ways = roads.join(homes, "way_id").select(
