@@ -1,6 +1,10 @@
+import os
+
 import pytest
 
 from tests.support.compare import assert_rows, frame
+from tests.support.graphs import graph_of
+from waymark.operators.graph import Graph
 from waymark.sources import store
 from waymark.sources.store import Table
 
@@ -44,3 +48,39 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_reading_a_missing_table_names_it(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         Table(spark, tmp_path / "nowhere").read()
+
+
+def test_lookups_and_compaction_touch_only_their_key_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(store, "MERGES_PER_COMPACTION", 2)
+    rows = {key: "old" for key in (-(2**63), *range(998), 2**63 - 1)}
+    table = Table(spark, tmp_path, ["id"]).replace(frame(spark, zip(rows.values(), rows), SCHEMA))
+    before, asked = set(table.read().inputFiles()), frame(spark, [(500,), (501,), (5000,), (None,)], "id long")
+    table.merge(frame(spark, [("new", 5000), ("new", 990)], SCHEMA))
+    assert_rows(table.matching(asked, "id"), [("old", 500), ("old", 501), ("new", 5000)])
+    assert len(before) >= 10 and len(before.intersection(table.matching(asked, "id").inputFiles())) == 2
+
+    table.merge(frame(spark, [("new", 500)], SCHEMA), frame(spark, [(501,)], "id long"))
+    rows |= dict.fromkeys((500, 990, 5000), "new")
+    assert_rows(table.read(), [(value, key) for key, value in rows.items() if key != 501])
+    assert len(before.difference(table.read().inputFiles())) == 2
+
+
+def test_expiry_removes_only_superseded_folders_of_this_run(spark, tmp_path):
+    (tmp_path / "data-foreign").mkdir()
+    table = Table(spark, tmp_path)
+    for value in "abc":
+        table.replace(frame(spark, [(value, 1)], SCHEMA))
+    table.expire()
+    assert_rows(table.read(), [("c", 1)])
+    assert sum(name.startswith("data-") for name in os.listdir(tmp_path)) == 2 and (tmp_path / "data-foreign").exists()
+
+
+def test_a_failed_save_leaves_the_old_vertices_and_edges_together(spark, tmp_path):
+    graph_of(spark, {(0, 1)}).save(str(tmp_path))
+    failing = spark.range(1).selectExpr("bigint(raise_error('made-up failure')) AS src", "id AS dst")
+    with pytest.raises(Exception, match="made-up failure"):
+        Graph(spark.range(5, 7), failing).save(str(tmp_path))
+    stored = Graph.load(spark, str(tmp_path))
+    assert_rows(stored.vertices, [(0,), (1,)])
+    assert_rows(stored.edges, [(0, 1)])

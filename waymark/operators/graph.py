@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import distance_between
 from waymark.operators.nodes import attach_coordinates, node_vertices, unique_nodes
 from waymark.operators.ways import OnewayMatch, road_edges, select_roads, way_refs
-from waymark.plans.workspace import materialize, materialize_counted
-from waymark.sources.store import Table
+from waymark.plans.workspace import materialize, materialize_counted, write_table
+from waymark.sources.store import published, publishing
 
-# A vertex with about this many neighbours or more is a hub. No real junction comes close.
+# A vertex with this many neighbours or more is a hub. No real junction comes close.
 HUB_DEGREE = 128
 
-# Hubs are told from a sample in which they are expected at least this often.
-_HUB_SIGHTINGS = 16
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -26,16 +23,18 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
 
-    def save(self, path: str) -> "Graph":
-        """Replace the vertex and edge tables under ``path``, and return the stored graph."""
+    def save(self, path: str, **companions: DataFrame) -> "Graph":
+        """Replace the graph at ``path``, and any named tables that go with it, in one step; return the stored graph."""
         spark = self.edges.sparkSession
-        Table(spark, f"{path}/vertices").replace(self.vertices)
-        Table(spark, f"{path}/edges").replace(self.edges)
+        with publishing(spark, path) as folder:
+            for name, rows in {"vertices": self.vertices, "edges": self.edges, **companions}.items():
+                write_table(rows, f"{folder}/{name}")
         return Graph.load(spark, path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Graph":
-        return Graph(Table(spark, f"{path}/vertices").read(), Table(spark, f"{path}/edges").read())
+        folder = published(spark, path)
+        return Graph(spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges"))
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -99,10 +98,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def find_hubs(ends: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame | None:
-    """The hubs among the ``id`` of edge ends, or ``None`` without any. Borderline cases change no search's result."""
-    sightings = min(_HUB_SIGHTINGS, hub_degree)
-    seen = ends.select("id").sample(sightings / hub_degree, seed=0).groupBy("id").count()
-    hubs, n_hubs = materialize_counted(seen.where(f"count >= {sightings}").select("id"))
+    """The ids that stand in ``hub_degree`` or more of the edge ends, or ``None`` without any."""
+    hubs, n_hubs = materialize_counted(ends.groupBy("id").count().where(F.col("count") >= hub_degree).select("id"))
     return hubs if n_hubs else None
 
 

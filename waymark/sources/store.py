@@ -2,31 +2,41 @@
 
 New data goes to a new subfolder, and then a small manifest is swapped to name it. A reader sees the state
 before or after a write and never a part of it, and a stopped job leaves the earlier state readable.
-Nothing is deleted: subfolders that the manifest no longer names are left to the storage's retention
-rules. Each output has one writer at a time.
+Subfolders that the manifest no longer names stay, unless the run that wrote them calls :meth:`Table.expire`.
+Each output has one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from waymark.plans.joins import having_key
 from waymark.plans.layout import union_all
 from waymark.plans.sequences import last_per_key
+from waymark.plans.workspace import discard, materialize_counted
 from waymark.sources.files import SharedPath
 
 MANIFEST = "_current.json"
 
-# After this many merges a table is rewritten, so that reading it stays cheap.
+# A table with more rows than this is laid out in ranges of its first key, if that is an integer.
+ROWS_PER_RANGE = 1 << 20
+
+# After this many merges the ranges that they touch are rewritten, so that reading stays cheap.
 MERGES_PER_COMPACTION = 16
 
 # This many appended batches are folded into one part, for the same reason.
 APPENDS_PER_FOLD = 64
 
+# The subfolders that this process has written, by table.
+_written: defaultdict[str, set[str]] = defaultdict(set)
+
 
 def _read_manifest(spark: SparkSession, path: str) -> dict:
     manifest = SharedPath(spark, f"{path}/{MANIFEST}")
@@ -78,19 +88,16 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         state = self._state()
-        rows = self._scan(state["parts"].values(), StructType.fromJson(state["schema"]))
-        if not state["merges"]:
-            return rows
-        schema = StructType.fromJson(state["schema"]).add("_removed", "boolean").add("_merge", "integer")
-        changes = self._scan(state["merges"], schema)
-        newest = last_per_key(changes, self.keys, "_merge") if len(state["merges"]) > 1 else changes
-        kept = rows.join(changes, self.keys, "left_anti").select(rows.columns)
-        return kept.union(newest.where(~F.col("_removed")).select(rows.columns))
+        return self._rows(state, state["parts"])
+
+    def matching(self, others: DataFrame, keys: str | list[str]) -> DataFrame:
+        """The rows whose ``keys``, the table's first among them, stand in ``others``. Other ranges are not read."""
+        state = self._state()
+        return having_key(self._rows(state, self._touched(state, others)), others, keys)
 
     def replace(self, rows: DataFrame, batch: int = -1) -> "Table":
         """Make these rows the table's whole content."""
-        state = self._empty_state(rows)
-        return self._commit(state | {"parts": {"base": self._write(rows)}, "batch": batch})
+        return self._commit(self._laid_out(rows) | {"batch": batch})
 
     def append(self, rows: DataFrame, batch: int) -> "Table":
         """Add a batch of rows. If the last batch is written again, that replaces its earlier attempt."""
@@ -111,8 +118,69 @@ class Table:
             changes.append(removals.select(*self.keys, F.lit(True).alias("_removed")))
         name = self._write(union_all(changes).withColumn("_merge", F.lit(len(state["merges"]))))
         merges = [*state["merges"], name]
-        self._commit(state | {"merges": merges, "batch": batch})
-        return self.replace(self.read(), batch) if len(merges) >= MERGES_PER_COMPACTION else self
+        state |= {"merges": merges, "batch": batch}
+        return self._commit(self._compacted(state) if len(merges) >= MERGES_PER_COMPACTION else state)
+
+    def expire(self) -> None:
+        """Remove the superseded subfolders that this process wrote. What was read before the last write then fails."""
+        state = self._state()
+        current = {name.partition("/")[0] for name in (*state["parts"].values(), *state["merges"])}
+        for name in _written[self.path] - current:
+            SharedPath(self.spark, f"{self.path}/{name}").remove_own()
+        _written[self.path] &= current
+
+    def _rows(self, state: dict, parts: dict[str, str]) -> DataFrame:
+        """The rows of these parts, with all merges applied."""
+        rows = self._scan(parts.values(), StructType.fromJson(state["schema"]))
+        if not state["merges"]:
+            return rows
+        changes = self._changes(state)
+        newest = last_per_key(changes, self.keys, "_merge") if len(state["merges"]) > 1 else changes
+        kept = rows.join(changes, self.keys, "left_anti").select(rows.columns)
+        return kept.union(newest.where(~F.col("_removed")).select(rows.columns))
+
+    def _changes(self, state: dict) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("_removed", "boolean").add("_merge", "integer")
+        return self._scan(state["merges"], schema)
+
+    def _touched(self, state: dict, keyed: DataFrame) -> dict[str, str]:
+        """The parts that can hold these rows' keys. Only range numbers, of which there is a fixed count, are collected."""
+        if not state.get("ranges"):
+            return state["parts"]
+        names = {f"_range={number}" for number, in keyed.select(self._range(state["ranges"])).distinct().collect()}
+        return {name: folder for name, folder in state["parts"].items() if name in names}
+
+    def _compacted(self, state: dict) -> dict:
+        touched = self._touched(state, self._changes(state))
+        rows = self._rows(state, touched)
+        if not state.get("ranges"):
+            return self._laid_out(rows) | {"batch": state["batch"]}
+        untouched = {name: folder for name, folder in state["parts"].items() if name not in touched}
+        return state | {"parts": untouched | self._write_ranges(rows, state["ranges"]), "merges": []}
+
+    def _laid_out(self, rows: DataFrame) -> dict:
+        state = self._empty_state(rows)
+        if not self.keys or not isinstance(rows.schema[self.keys[0]].dataType, IntegralType):
+            return state | {"parts": {"base": self._write(rows)}}
+        stored, n_rows = materialize_counted(rows)
+        if n_rows <= ROWS_PER_RANGE:
+            state["parts"] = {"base": self._write(stored)}
+        else:
+            n_ranges = ceil(n_rows / ROWS_PER_RANGE)
+            # Stray keys at either end get a range of their own, instead of stretching all the others.
+            low, high = stored.approxQuantile(self.keys[0], [0.5 / n_ranges, 1 - 0.5 / n_ranges], 1e-4)
+            state["ranges"] = [low, max(high, low + abs(low) * 1e-9 + 1), n_ranges]
+            state["parts"] = self._write_ranges(stored, state["ranges"])
+        discard(stored)
+        return state
+
+    def _range(self, ranges: list) -> Column:
+        return F.width_bucket(F.col(self.keys[0]).cast("double"), *map(F.lit, ranges)).alias("_range")
+
+    def _write_ranges(self, rows: DataFrame, ranges: list) -> dict[str, str]:
+        name = self._write(rows.select("*", self._range(ranges)).hint("rebalance", "_range"), "_range")
+        folders = SharedPath(self.spark, f"{self.path}/{name}").names()
+        return {folder: f"{name}/{folder}" for folder in folders if folder.startswith("_range=")}
 
     @staticmethod
     def _empty_state(rows: DataFrame) -> dict:
@@ -125,10 +193,13 @@ class Table:
         _write_manifest(self.spark, self.path, state)
         return self
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         name = _new_name()
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        _written[self.path].add(name)
         return name
 
     def _scan(self, names, schema: StructType) -> DataFrame:
+        if not names:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
