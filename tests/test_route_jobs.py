@@ -9,6 +9,8 @@ from tests.support.graphs import graph_of
 from waymark.cli import main
 from waymark.jobs import routes
 from waymark.jobs.routes import inferred_route_job, resumable_route_job, route_job, write_routes
+from waymark.sources.store import published
+from waymark.sources.text import read_text_lines
 
 MAP = """<?xml version="1.0" encoding="UTF-8"?>
 <osm version="0.6">
@@ -96,7 +98,7 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_lines(spark, tmp_path,
     assert not resumable_route_job(*job, stop_after=1)
     assert path.read_text() == "1 -> 2 -> 3\n"
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
-        crash.setattr(routes, "write_routes", lambda answers, *_: answers.count() < 4 or 1 / 0)
+        crash.setattr(routes, "join_text_parts", lambda _, folders, __: len(folders) < 2 or 1 / 0)
         resumable_route_job(*job)
     assert path.read_text() == "1 -> 2 -> 3\n"
 
@@ -110,3 +112,12 @@ def test_the_inferred_job_publishes_neither_file_unless_both_are_complete(spark,
     with pytest.raises(ZeroDivisionError):
         inferred_route_job(spark, *job_paths(tmp_path, MAP, "1 2\n"))
     assert os.listdir(tmp_path / "out") == ["routes.txt.skipped"]
+
+
+def test_all_ties_of_a_marked_request_file_as_sorted_parts(spark, tmp_path):
+    paths = job_paths(tmp_path, MAP, "\ufeff1 3\n\ufeff1 3\n9 9\n")
+    main(["routes", *paths, "--all-ties", "--parts"], spark)
+    adjacency, found = (read_text_lines(spark, published(spark, path)) for path in paths[2:])
+    assert_rows(adjacency, enumerate(ADJACENCY.splitlines()))
+    assert_rows(found, [(0, "1 -> 10 -> 31 -> 2 -> 3"), (1, "9")])
+    assert (tmp_path / "out/routes.txt.skipped").read_text() == "invalid input detected: \ufeff1 3\n"

@@ -26,8 +26,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _routes(spark: SparkSession, args: Namespace) -> None:
-    job = inferred_route_job if args.infer_schema else route_job
-    job(spark, args.map, args.requests, args.adjacency_out, args.routes_out, args.max_hops)
+    given = (spark, args.map, args.requests, args.adjacency_out, args.routes_out, args.max_hops)
+    if not args.infer_schema:
+        route_job(*given, all_ties=args.all_ties, parts=args.parts)
+    elif args.all_ties or args.parts:
+        raise SystemExit("--infer-schema cannot be combined with --all-ties or --parts")
+    else:
+        inferred_route_job(*given)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -58,6 +63,8 @@ def _parser() -> ArgumentParser:
     routes.add_argument("routes_out", help="route file to write")
     routes.add_argument("--max-hops", type=int, default=MAX_HOPS, help="longest route to look for (%(default)s)")
     routes.add_argument("--infer-schema", action="store_true", help="run the variant for XML of unknown shape")
+    routes.add_argument("--all-ties", action="store_true", help="write all tied routes of a request on its line")
+    routes.add_argument("--parts", action="store_true", help="write folders of sorted parts instead of single files")
     routes.set_defaults(run=_routes)
 
     ingest = commands.add_parser("ingest", help="load map XML into node, way and quarantine tables")

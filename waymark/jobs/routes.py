@@ -13,12 +13,18 @@ from waymark.operators.requests import invalid_route_requests, parse_route_reque
 from waymark.operators.ways import filter_highways, flag_oneway, flatten_ways
 from waymark.plans.layout import number_rows
 from waymark.plans.workspace import materialize, materialize_counted, scratch_scope
-from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, batch_routes, format_routes
+from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, batch_routes, format_routes, tied_route_lines
 from waymark.routing.reports import STEP, route_steps
 from waymark.sources.files import SharedPath
 from waymark.sources.osm import read_osm_nodes, read_osm_ways
-from waymark.sources.store import Table
-from waymark.sources.text import read_text_lines, staged_single_text, write_single_text
+from waymark.sources.store import Table, published
+from waymark.sources.text import (
+    join_text_parts,
+    read_text_lines,
+    staged_single_text,
+    write_single_text,
+    write_text_parts,
+)
 from waymark.sources.xml import ORIGIN
 
 # The report of skipped request lines stands beside the route file, under its name plus this.
@@ -52,19 +58,30 @@ def route_job(
     adjacency_path: str,
     routes_path: str,
     max_hops: int | None = MAX_HOPS,
+    keep_mark: bool = False,
+    all_ties: bool = False,
+    parts: bool = False,
 ) -> RouteJobResult:
     """Publish the map's sorted adjacency file, and then a fewest-hop route for each request that has one.
 
-    The adjacency file follows the ways alone, so it lists refs that have no node; no route passes those.
+    The adjacency file follows the ways alone, so it lists refs that have no node; no route passes those. A byte order
+    mark on the request file is ignored, unless ``keep_mark`` makes it text. With ``all_ties`` a line holds all the tied
+    routes, run together. With ``parts`` each output is a folder of sorted part files, which no task has to join.
     """
+    write = write_text_parts if parts else write_single_text
     roads = materialize(filter_highways(flatten_ways(read_osm_ways(spark, map_path).drop(*ORIGIN))))
-    adjacency = adjacency_lines(flag_oneway(roads))
-    write_single_text(adjacency, adjacency_path, ["id"])
+    adjacency = materialize(adjacency_lines(flag_oneway(roads)))
+    write(adjacency, adjacency_path, ["id"])
 
     nodes = materialize(flatten_nodes(read_osm_nodes(spark, map_path)).select("id"))
-    requests, skipped = _read_requests(spark, requests_path, routes_path)
-    routes = materialize(batch_routes(build_road_graph(nodes, roads), requests, max_hops))
-    write_routes(routes, routes_path)
+    requests, skipped = _read_requests(spark, requests_path, routes_path, keep_mark)
+    graph = build_road_graph(nodes, roads)
+    if all_ties:
+        routes = lines = materialize(tied_route_lines(graph, requests, max_hops))
+    else:
+        routes = materialize(batch_routes(graph, requests, max_hops))
+        lines = format_routes(routes)
+    write(lines, routes_path, ["line_no"])
     return RouteJobResult(adjacency, routes, skipped)
 
 
@@ -75,6 +92,7 @@ def inferred_route_job(
     adjacency_path: str,
     routes_path: str,
     max_hops: int | None = MAX_HOPS,
+    keep_mark: bool = False,
 ) -> RouteJobResult:
     """:func:`route_job` for XML of unknown shape, on a measured graph of only the nodes that roads touch.
 
@@ -89,7 +107,7 @@ def inferred_route_job(
     lines = format_adjacency(sort_neighbors(vertex_neighbors(graph.vertices, graph.edges), "text"))
     adjacency = materialize(_with_length(lines, graph.edges.withColumnRenamed("src", "id"), ["id"], F.lit(True)))
 
-    requests, skipped = _read_requests(spark, requests_path, routes_path)
+    requests, skipped = _read_requests(spark, requests_path, routes_path, keep_mark)
     answers = materialize(batch_routes(graph, requests, max_hops))
     steps = route_steps(answers.select("line_no", "path")).join(graph.edges.toDF(*STEP, "length_m"), STEP)
     routes = _with_length(answers, steps, ["line_no"], F.col("path").isNotNull())
@@ -111,24 +129,32 @@ def resumable_route_job(
     """Answer ``(request_no, src, dst)`` in equal batches, publishing all answers so far after each.
 
     The first run stores the graph and the batched requests under ``progress_path``. Later runs use those and
-    skip the batches that are answered. ``stop_after`` limits one run; the result tells whether all are done.
+    skip the batches that are answered. A batch sorts and renders only its own lines, which are then joined with the
+    earlier ones. ``stop_after`` limits one run; the result tells whether all are done.
     """
     spark = requests.sparkSession
     work, answers = Table(spark, f"{progress_path}/requests"), Table(spark, f"{progress_path}/answers")
     if not work.exists():
         graph.save(f"{progress_path}/graph")
         work.replace(_in_batches(requests, batches), batch=batches - 1)
+
+    def publish() -> None:
+        folders = [published(spark, f"{progress_path}/lines/{batch}") for batch in range(answers.last_batch() + 1)]
+        join_text_parts(spark, folders, routes_path)
+
     pending = range(answers.last_batch() + 1, work.last_batch() + 1)
     if answers.exists():
         # The last run may have stopped between recording a batch and publishing it.
-        write_routes(answers.read(), routes_path, "request_no")
+        publish()
     due = pending[:stop_after]
     if due:
         with Router(Graph.load(spark, f"{progress_path}/graph"), max_hops).pinned() as router:
             for batch in due:
                 with scratch_scope(spark):
-                    answers.append(router.answer(work.read().where(f"batch = {batch}")), batch)
-                write_routes(answers.read(), routes_path, "request_no")
+                    found = materialize(router.answer(work.read().where(f"batch = {batch}")))
+                    write_text_parts(format_routes(found), f"{progress_path}/lines/{batch}", ["request_no"])
+                    answers.append(found, batch)
+                publish()
     return len(due) == len(pending)
 
 
@@ -140,9 +166,9 @@ def _in_batches(requests: DataFrame, batches: int) -> DataFrame:
     return numbered.withColumn("batch", batch).drop("place")
 
 
-def _read_requests(spark: SparkSession, requests_path: str, routes_path: str) -> tuple[DataFrame, DataFrame]:
+def _read_requests(spark: SparkSession, path: str, routes_path: str, keep_mark: bool) -> tuple[DataFrame, DataFrame]:
     """The valid requests and the skipped lines, which are also reported in a file of their own."""
-    lines = read_text_lines(spark, requests_path).withColumnRenamed("value", "line")
+    lines = read_text_lines(spark, path, keep_mark).withColumnRenamed("value", "line")
     skipped, n_skipped = materialize_counted(invalid_route_requests(lines))
     report = f"{routes_path}{SKIPPED_SUFFIX}"
     write_single_text(skipped.withColumnRenamed("message", "value"), report, ["line_no"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import INTEGER_PATTERN
-from waymark.plans.joins import lookup
+from waymark.plans.workspace import materialize
 
 # A request is two integers with one space between; only trailing spaces are forgiven.
 REQUEST_PATTERN = rf"\A({INTEGER_PATTERN}) ({INTEGER_PATTERN}) *\z"
@@ -37,8 +37,8 @@ def invalid_route_requests(lines: DataFrame) -> DataFrame:
 def resolve_endpoints(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add ``src_known`` and ``dst_known``: whether either end is among the vertices."""
     asked = requests.selectExpr("explode(array(src, dst)) AS id").distinct()
-    known, resolved = vertices.join(asked, "id", "left_semi").selectExpr("id", "true"), requests
+    known, resolved = materialize(vertices.join(asked, "id", "left_semi").selectExpr("id", "true AS known")), requests
     for end in ("src", "dst"):
-        resolved = lookup(resolved, known.toDF(end, f"{end}_known"), end, "left")
+        resolved = resolved.join(known.toDF(end, f"{end}_known"), end, "left")
     flags = ["src_known", "dst_known"]
     return resolved.select(*requests.columns, *flags).fillna(False, flags)

@@ -64,8 +64,7 @@ ALL_SHORTEST_PATHS_SQL = f"{LOOPLESS_PATHS_SQL} SELECT request_no, hops, route F
 def tied_routes_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's tied routes run together in one string, the form that older route files have."""
     data = Dataset(spark, sf_dir)
-    lines = fewest_hops.format_routes(Router(data.map.graph).tied_paths(data.requests))
-    joined = lookup(data.requests, fewest_hops.concat_tied_routes(lines, PAIR), PAIR)
+    joined = fewest_hops.tied_route_lines(data.map.graph, data.requests)
     return joined.select("request_no", "n_paths", F.col("value").alias("routes_text"))
 
 

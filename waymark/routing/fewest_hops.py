@@ -16,7 +16,8 @@ from waymark.functions.text import route_text
 from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.operators.requests import resolve_endpoints
 from waymark.plans.joins import lookup
-from waymark.plans.layout import spread
+from waymark.plans.layout import pinned
+from waymark.plans.workspace import materialize
 from waymark.routing import balls
 
 # The longest route that is looked for unless the caller says otherwise, in edges, inclusive.
@@ -47,18 +48,20 @@ def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merg
     """``(src, dst, hops, path, n_paths)`` candidates, each cut at its middle vertex so that it is found once."""
     radius = None if max_hops is None else (max_hops + 1) // 2
     labels = balls.grow(balls.path_seeds(pairs, "src", "dst"), arcs, radius, merge, last_merge=balls.keep_all)
-    first = _part(labels.where("forward"), "first", root="src", vertex="via")
-    second = _part(labels.where("NOT forward"), "second", root="dst", vertex="via")
+    first = route_part(labels.where("forward"), "first", root="src", vertex="via")
+    second = route_part(labels.where("NOT forward"), "second", root="dst", vertex="via")
     halves = pairs.join(second, "dst").join(first, ["via", "src"])
-    return _joined(halves.where("first_hops - second_hops IN (0, 1)"), max_hops)
+    return joined_parts(halves.where("first_hops - second_hops IN (0, 1)"), max_hops)
 
 
-def _part(labels: DataFrame, name: str, root: str, vertex: str) -> DataFrame:
+def route_part(labels: DataFrame, name: str, root: str, vertex: str) -> DataFrame:
+    """Labels as the ``first`` or ``second`` part of a route, with these names for their root and their vertex."""
     measures = [f"{measure} AS {name}_{measure}" for measure in ("hops", "path", "n_paths")]
     return labels.selectExpr(f"root AS {root}", f"id AS {vertex}", *measures)
 
 
-def _joined(parts: DataFrame, max_hops: int | None) -> DataFrame:
+def joined_parts(parts: DataFrame, max_hops: int | None) -> DataFrame:
+    """The routes within the limit that rows with a first and a second :func:`route_part` make."""
     paths = parts.selectExpr(
         *PAIR,
         "first_hops + second_hops AS hops",
@@ -90,12 +93,11 @@ class Router:
 
     @contextmanager
     def pinned(self) -> Iterator["Router"]:
-        """This router with its arcs cached in join order, so that repeated searches shuffle only their labels."""
-        arcs = spread(self.arcs, "id").sortWithinPartitions("id").persist()
-        try:
-            yield self._with_arcs(arcs)
-        finally:
-            arcs.unpersist()
+        """This router with its graph cached in join order, so that repeated searches shuffle only their own rows."""
+        with pinned(self.arcs, "id") as arcs, pinned(self.vertices, "id") as vertices:
+            router = self._with_arcs(arcs)
+            router.vertices = vertices
+            yield router
 
     def without(self, edges: DataFrame) -> "Router":
         """This router with the distinct ``(src, dst)`` edges closed. The graph is not stored again."""
@@ -149,14 +151,14 @@ class Router:
         """Candidate paths that touch a hub, each cut at its first hub so that it is found once."""
         arcs = arcs.withColumn("against", F.expr("against AND to_hub IS NULL"))
         labels = balls.grow(balls.path_seeds(self.hubs, "id", "id"), arcs, self.max_hops, merge, wide=True)
-        first = _part(labels.where("NOT forward"), "first", root="via", vertex="src")
-        second = _part(labels.where("forward"), "second", root="via", vertex="dst")
-        return _joined(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)
+        first = route_part(labels.where("NOT forward"), "first", root="via", vertex="src")
+        second = route_part(labels.where("forward"), "second", root="via", vertex="dst")
+        return joined_parts(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)
 
 
 def batch_routes(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """One answer per request; see :meth:`Router.answer`. Ties go to the numerically smallest ids."""
-    return Router(graph, max_hops).answer(requests)
+    return Router(graph, max_hops).answer(materialize(requests))
 
 
 def shortest_paths(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
@@ -164,6 +166,12 @@ def shortest_paths(graph: Graph, requests: DataFrame, max_hops: int | None = MAX
     return lookup(requests, Router(graph, max_hops).tied_paths(requests), PAIR)
 
 
+def tied_route_lines(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    """The requests that have a route, with ``n_paths`` and all their tied routes run together in ``value``."""
+    lines = format_routes(Router(graph, max_hops).tied_paths(requests))
+    return lookup(requests, concat_tied_routes(lines, PAIR), PAIR)
+
+
 def format_routes(paths: DataFrame) -> DataFrame:
     """The rows that have a ``path``, with its line ``a -> b -> c`` as ``value``."""
     return paths.dropna(subset="path").withColumn("value", route_text())
