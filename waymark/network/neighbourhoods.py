@@ -2,7 +2,7 @@
 
 Searching from every vertex would shuffle the whole graph a hundred times over. Instead each cell is given
 the rim of edges that its own vertices can reach, and does its searches in place. A cell whose rim makes it too
-large for one task is measured with joins.
+large for one task is measured with joins, and so is what lies near a hub. All three ways are exact.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from waymark.network import kernels
 from waymark.network.cells import SMALL_CELL_EDGES, divide
-from waymark.operators.graph import edge_ends, find_hubs
+from waymark.network.hubs import HubSplit, accumulate, counting_seeds
+from waymark.operators.graph import HUB_DEGREE, avoiding, edge_ends, find_hubs
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 from waymark.routing import balls
@@ -23,9 +24,6 @@ from waymark.routing.fewest_hops import MAX_HOPS
 # A task takes a cell and its rim up to this many times the cell capacity.
 _RIM_ALLOWANCE = 8
 
-# HyperLogLog sketches of 2^10 registers take a kilobyte and err by about three percent.
-_SKETCH_BITS = 10
-
 
 @dataclass(frozen=True)
 class _Areas:
@@ -36,56 +34,75 @@ class _Areas:
     oversized: DataFrame | None = None
 
 
-def reach_by_hops(edges: DataFrame, origins: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def reach_by_hops(
+    edges: DataFrame, origins: DataFrame, max_hops: int = MAX_HOPS, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """Per distinct origin ``id`` and number of hops: the vertices first reached there, and all so far."""
-    labels = balls.grow(balls.forward_seeds(origins), balls.store_arcs(edges), max_hops, balls.keep_distance)
-    rings = labels.groupBy(F.col("root").alias("origin"), "hops").agg(F.count("*").alias("n_new"))
+    arcs = balls.store_arcs(edges)
+    if (hubs := find_hubs(arcs, hub_degree)) is None:
+        labels = balls.grow(balls.forward_seeds(origins), arcs, max_hops, balls.keep_distance)
+        rings = labels.groupBy(F.col("root").alias("origin"), "hops").agg(F.count("*").alias("n_new"))
+    else:
+        rings = HubSplit(edges, hubs, max_hops).rings(materialize(origins))
     return rings.withColumn("n_reached", F.sum("n_new").over(Window.partitionBy("origin").orderBy("hops")))
 
 
 def reach_counts(
-    edges: DataFrame, positions: DataFrame | None = None, radius: int = MAX_HOPS, capacity: int = SMALL_CELL_EDGES
+    edges: DataFrame,
+    positions: DataFrame | None = None,
+    radius: int = MAX_HOPS,
+    capacity: int = SMALL_CELL_EDGES,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
-    """``(id, reach)``: how many vertices lie within ``radius`` hops, the vertex itself included.
-
-    The count is exact where neighbourhoods are small enough to walk, and sketched where they are not.
-    """
-    edges = materialize(edges.select("src", "dst"))
-    if find_hubs(edge_ends(edges)) is not None:
-        return sketched_reach(edges, radius)
-    areas = _areas(edges, positions, radius, capacity)
+    """``(id, reach)``: exactly how many vertices lie within ``radius`` hops, the vertex itself included."""
+    edges, split, areas = _prepared(edges, positions, radius, capacity, hub_degree)
     counts = [areas.vertices.withColumn("reach", F.lit(1)), _sweep(areas.fitting, radius, "reach")]
     if areas.oversized is not None:
-        sketched = sketched_reach(materialize(areas.oversized.select("src", "dst").distinct()), radius)
-        counts.append(sketched.join(_own_vertices(areas.oversized), "id"))
+        seeds = balls.forward_seeds(_own_vertices(areas.oversized))
+        labels = balls.grow(seeds, balls.store_arcs(edges), radius, balls.keep_distance)
+        counts.append(labels.groupBy("root").count().toDF("id", "reach"))
+    if split:
+        counts.append(split.rings(split.near).groupBy("origin").sum("n_new").toDF("id", "reach"))
     return union_all(counts).groupBy("id").agg(F.max("reach").alias("reach"))
 
 
-def sketched_reach(edges: DataFrame, radius: int) -> DataFrame:
-    """Estimate ``(id, reach)`` by merging the successors' fixed-size sketches once per hop (Boldi et al., 2011)."""
-    vertices = edge_ends(edges).distinct()
-    steps = materialize(edges.select("src", "dst").union(vertices.select("id", "id")))
-    sketches = vertices.groupBy("id").agg(F.hll_sketch_agg("id", _SKETCH_BITS).alias("sketch"))
-    for _ in range(radius):
-        offered = spread(steps, "src").join(sketches.toDF("dst", "sketch"), "dst")
-        merged = F.hll_union_agg("sketch").alias("sketch")
-        sketches = materialize(offered.groupBy(F.col("src").alias("id")).agg(merged))
-    # After a union with itself a sketch is read by its registers alone, not by the order they were filled in.
-    return sketches.select("id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("reach"))
-
-
 def betweenness(
-    edges: DataFrame, positions: DataFrame | None = None, radius: int = 6, capacity: int = SMALL_CELL_EDGES
+    edges: DataFrame,
+    positions: DataFrame | None = None,
+    radius: int = 6,
+    capacity: int = SMALL_CELL_EDGES,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """``(id, betweenness)``: summed over all pairs within ``radius``, the share of their ties that pass it."""
-    edges = materialize(edges.select("src", "dst"))
-    areas = _areas(edges, positions, radius, capacity)
+    edges, split, areas = _prepared(edges, positions, radius, capacity, hub_degree)
     shares = [areas.vertices.withColumn("betweenness", F.lit(0.0)), _sweep(areas.fitting, radius, "betweenness")]
     if areas.oversized is not None:
-        shares += _dependencies_by_joins(edges, _own_vertices(areas.oversized), radius)
+        arcs = balls.store_arcs(edges)
+        labels = balls.grow(counting_seeds(_own_vertices(areas.oversized)), arcs, radius, balls.keep_count, wide=True)
+        shares += accumulate(labels.withColumn("weight", F.lit(1.0)), arcs, radius)
+    if split:
+        # Shares that are added and taken back leave rounding errors where the sum should be 0.
+        around_hubs = union_all(split.dependencies()).groupBy("id")
+        shares.append(around_hubs.agg(F.round(F.sum("betweenness"), 10).alias("betweenness")))
     return union_all(shares).groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
 
 
+def _prepared(
+    edges: DataFrame, positions: DataFrame | None, radius: int, capacity: int, hub_degree: int
+) -> tuple[DataFrame, HubSplit | None, _Areas]:
+    """The edges that touch no hub, the searches from any hubs, and areas for the vertices that reach none."""
+    edges = materialize(edges.select("src", "dst"))
+    if (hubs := find_hubs(edge_ends(edges), hub_degree)) is None:
+        return edges, None, _areas(edges, positions, radius, capacity)
+    split, plain = HubSplit(edges, hubs, radius), materialize(avoiding(edges, hubs))
+    near, areas = materialize(split.near.selectExpr("id AS src", "true AS near")), _areas(plain, positions, radius, capacity)
+
+    def far_from_hubs(rows: DataFrame | None) -> DataFrame | None:
+        return rows and rows.join(near, "src", "left").selectExpr("cell", "src", "dst", "own AND near IS NULL AS own")
+
+    return plain, split, _Areas(edge_ends(edges), far_from_hubs(areas.fitting), far_from_hubs(areas.oversized))
+
+
 def _areas(edges: DataFrame, positions: DataFrame | None, radius: int, capacity: int) -> _Areas:
     cells = divide(edges, positions, capacity)
     vertices = cells.vertices.select("id")
@@ -122,17 +139,3 @@ def _sweep(areas: DataFrame, radius: int, measure: str) -> DataFrame:
 
     schema = f"id long, {measure} {'double' if scores else 'long'}"
     return spread(areas, "cell").groupBy("cell").applyInArrow(search, schema)
-
-
-def _dependencies_by_joins(edges: DataFrame, sources: DataFrame, radius: int) -> list[DataFrame]:
-    """Brandes's accumulation from the outermost ring of each source's ball inwards, one table per ring."""
-    seeds = balls.forward_seeds(sources).withColumn("n_paths", F.lit(1.0))
-    labels = balls.grow(seeds, balls.store_arcs(edges), radius, balls.keep_count, wide=True)
-    ring, shares = labels.where(f"hops = {radius}").withColumn("betweenness", F.lit(0.0)), []
-    for hops in range(radius - 1, 0, -1):
-        per_path = ring.selectExpr("root", "id AS dst", "(1 + betweenness) / n_paths AS credit")
-        owed = per_path.join(edges.toDF("id", "dst"), "dst").groupBy("id", "root").agg(F.sum("credit").alias("credit"))
-        inner = labels.where(f"hops = {hops}").join(owed, ["id", "root"], "left")
-        ring = materialize(inner.withColumn("betweenness", F.expr("n_paths * coalesce(credit, 0)")))
-        shares.append(ring.select("id", "betweenness"))
-    return shares

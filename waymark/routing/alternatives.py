@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.graph import Graph
+from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.plans.joins import lookup
 from waymark.plans.layout import union_all
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import materialize, materialize_counted
 from waymark.routing import balls
-from waymark.routing.fewest_hops import MAX_HOPS, PAIR, meet_in_middle, on_graph
+from waymark.routing.fewest_hops import MAX_HOPS, PAIR, joined_parts, meet_in_middle, on_graph, route_part
 
 # Hop limits that are tried before the full one.
 _EARLY_LIMITS = (4,)
 
+# This many of the best stretches between two ends are examined for whether they make all others needless.
+_LEADING_STRETCHES = 32
 
-def best_loopless_routes(graph: Graph, requests: DataFrame, choices: int = 3, max_hops: int = MAX_HOPS) -> DataFrame:
+_LOOPLESS = "size(array_distinct(path)) > hops"
+
+
+def best_loopless_routes(
+    graph: Graph, requests: DataFrame, choices: int = 3, max_hops: int = MAX_HOPS, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """Each request's first ``choices`` routes by hops and then by ids, as ``choice, hops, path``.
 
     A second-best route need not be made of best parts, so all loopless half-routes are enumerated. Their
@@ -22,19 +29,79 @@ def best_loopless_routes(graph: Graph, requests: DataFrame, choices: int = 3, ma
     retire before the full search.
     """
     arcs = balls.store_arcs(graph.edges)
+    hubs = find_hubs(arcs, hub_degree)
     pending = materialize(on_graph(requests.select(*PAIR).distinct(), requests, graph.vertices))
     settled = []
     for limit in (limit for limit in _EARLY_LIMITS if limit < max_hops):
-        ranked = materialize(_first_routes(arcs, pending, choices, limit))
+        ranked = materialize(_first_routes(arcs, hubs, pending, choices, limit))
         complete = ranked.where((F.col("choice") == choices) | (F.col("hops") == 0)).select(*PAIR)
         settled.append(ranked.join(complete, PAIR, "left_semi"))
         pending = pending.join(complete, PAIR, "left_anti")
-    settled.append(_first_routes(arcs, pending, choices, max_hops))
+    settled.append(_first_routes(arcs, hubs, pending, choices, max_hops))
     return lookup(requests, union_all(settled), PAIR)
 
 
-def _first_routes(arcs: DataFrame, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:
-    walks = meet_in_middle(arcs, pairs, max_hops, balls.keep_all)
-    loopless = walks.where(F.size(F.array_distinct("path")) > F.col("hops"))
+def _first_routes(arcs: DataFrame, hubs: DataFrame | None, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:
+    if hubs is None:
+        walks = meet_in_middle(arcs, pairs, max_hops, balls.keep_all)
+    else:
+        walks = _walks_around_hubs(arcs, hubs, materialize(pairs), choices, max_hops)
+    return _leading(walks.where(_LOOPLESS), choices)
+
+
+def _leading(paths: DataFrame, count: int) -> DataFrame:
     choice = F.row_number().over(Window.partitionBy(*PAIR).orderBy("hops", "path"))
-    return loopless.select(*PAIR, choice.alias("choice"), "hops", "path").where(F.col("choice") <= choices)
+    return paths.select(*PAIR, choice.alias("choice"), "hops", "path").where(F.col("choice") <= count)
+
+
+def _walks_around_hubs(arcs: DataFrame, hubs: DataFrame, pairs: DataFrame, choices: int, max_hops: int) -> DataFrame:
+    """Walks that include each pair's best, put together from stretches that pass no hub.
+
+    No search goes on from a hub but the hub's own, so its neighbours are listed once and not once per request.
+    """
+    standing = hubs.selectExpr("id AS src", "id AS dst", "0 AS hops", "array(id) AS path")
+    first_steps = balls.grow(balls.path_seeds(hubs, "id", "id"), arcs, 1, balls.keep_all, wide=True)
+    seeds, plain_arcs = balls.path_seeds(pairs, *PAIR).unionByName(first_steps), arcs.join(hubs, "id", "left_anti")
+    labels = balls.grow(seeds, plain_arcs, (max_hops + 1) // 2, balls.keep_all, wide=True)
+    backward = union_all([labels.where("hops = 0"), labels.where("hops > 0").join(hubs, "id", "left_anti")])
+    first = route_part(labels.where("forward"), "first", root="src", vertex="via")
+    second = route_part(backward.where("NOT forward"), "second", root="dst", vertex="via")
+
+    def joined(halves: DataFrame) -> DataFrame:
+        return joined_parts(halves.where("first_hops - second_hops IN (0, 1)"), max_hops).drop("n_paths")
+
+    def stretches(src_join: str, dst_join: str) -> DataFrame:
+        halves = first.join(hubs.toDF("src"), "src", src_join).join(second.join(hubs.toDF("dst"), "dst", dst_join), "via")
+        return materialize(_sufficient(joined(halves).where("hops > 0"), choices, max_hops))
+
+    between = longer = stretches("left_semi", "left_semi")
+    chains, n_longer = [standing], between.count()
+    while n_longer:
+        chains.append(longer)
+        extended = _followed_by(longer.withColumnRenamed("dst", "via"), between, ["via"], max_hops)
+        longer, n_longer = materialize_counted(_sufficient(extended, choices, max_hops))
+    entering = stretches("left_anti", "left_semi").union(standing).withColumnRenamed("dst", "via")
+    to_last_hub = _followed_by(entering, union_all(chains), ["via"], max_hops).withColumnRenamed("dst", "via")
+    leaving = stretches("left_semi", "left_anti").union(standing)
+    through = _followed_by(pairs.join(to_last_hub, "src"), leaving, ["via", "dst"], max_hops)
+    return through.union(joined(avoiding(pairs, hubs).join(second, "dst").join(first, ["via", "src"])))
+
+
+def _followed_by(paths: DataFrame, onward: DataFrame, keys: list[str], max_hops: int) -> DataFrame:
+    """The loopless paths within the limit that go on from ``via``."""
+    both = paths.join(onward.toDF("via", "dst", "more_hops", "more"), keys)
+    longer = both.selectExpr(*PAIR, "hops + more_hops AS hops", "path || slice(more, 2, more_hops) AS path")
+    return longer.where(f"hops <= {max_hops} AND {_LOOPLESS}")
+
+
+def _sufficient(paths: DataFrame, choices: int, max_hops: int) -> DataFrame:
+    """The loopless paths, without those that provably stand in none of the best routes.
+
+    The rest of a route has under ``max_hops`` vertices, each of which blocks the leading paths that pass it. If
+    ``choices`` of them must stay open, each would make a better route than any later path between the same ends.
+    """
+    paths = materialize(paths.where(_LOOPLESS))
+    leading = _leading(paths, _LEADING_STRETCHES).drop("choice")
+    uses = leading.select(*PAIR, F.explode("path").alias("id")).where("id NOT IN (src, dst)").groupBy(*PAIR, "id").count()
+    blockable = uses.where(_LEADING_STRETCHES - F.col("count") * (max_hops - 1) < choices).select(*PAIR).distinct()
+    return leading.join(blockable, PAIR, "left_anti").union(paths.join(blockable, PAIR, "left_semi"))
