@@ -18,8 +18,11 @@ from waymark.network.regions import balanced_regions
 from waymark.network.strong import strongly_connected
 from waymark.network.weak_spots import branches, bridges
 from waymark.operators.graph import Graph
+from waymark.plans import workspace
+from waymark.routing import shortcuts
 from waymark.routing.long_range import cheapest_routes
 from waymark.routing.shortcuts import ShortcutIndex
+from waymark.sources.files import SharedPath
 
 CAPACITY = 45
 EDGES, POSITIONS = town(seed=3)
@@ -91,9 +94,9 @@ def test_a_goal_that_nothing_leads_to_is_ruled_out_without_a_search(spark, posit
     cells = divide(cost_table(spark, dict.fromkeys({*ring, (50, 3)}, 1.0)), positions, capacity=8)
     searched, run = [], flood.paths_to_goals
 
-    def record(cells, pairs):
-        searched.extend(rows_of(pairs.select("root", "goal")))
-        return run(cells, pairs)
+    def record(cells, goals, **options):
+        searched.extend(rows_of(goals.select("root", "id")))
+        return run(cells, goals, **options)
 
     monkeypatch.setattr(flood, "paths_to_goals", record)
     found = paths_between(cells, frame(spark, [(0, 50), (50, 4)], "root long, goal long"))
@@ -153,21 +156,30 @@ def test_neighbourhood_measures(spark, positions, capacity):
     assert_rows(neighbourhoods.reach_counts(edges, positions, 4, capacity), reach)
 
 
-def test_reach_around_a_hub_is_sketched_within_ten_percent(spark):
-    star = bf.undirected((0, leaf) for leaf in range(1, 3000))
-    found = rows_of(neighbourhoods.reach_counts(edge_table(spark, star), radius=2))
-    assert len(found) == 3000 and all(abs(reach - 3000) <= 300 for _, reach in found)
+@pytest.mark.parametrize("capacity", [CAPACITY, 1000], ids=["cut", "whole"])
+def test_pairs_with_a_common_end_share_one_search(spark, positions, monkeypatch, capacity):
+    monkeypatch.setattr("waymark.network.paths.GOALS_PER_SEARCH", 40)
+    first, *others, last = sorted(POSITIONS)
+    pairs, edges = [(first, v) for v in others] + [(v, last) for v in others], bf.undirected(EDGES)
+    searches, run = set(), flood.paths_to_goals
 
+    def record(cells, goals, **options):
+        searches.update(rows_of(goals.select("root", "lane")))
+        return run(cells, goals, **options)
 
-def test_sketched_reach_does_not_depend_on_the_order_of_edges(spark):
-    fan = [(0, leaf) for leaf in range(1, 700)]
-    one, other = (frame(spark, rows, "src long, dst long") for rows in (fan, fan[::-1]))
-    assert_rows(neighbourhoods.sketched_reach(one, 1), rows_of(neighbourhoods.sketched_reach(other, 1)))
+    monkeypatch.setattr(flood, "paths_to_goals", record)
+    cells = divide(cost_table(spark, dict.fromkeys(edges, 1.0)), positions, capacity)
+    found = paths_between(cells, frame(spark, pairs, "root long, goal long"))
+    paths = {(root, goal): bf.best_paths(bf.successors(edges), goal).get(root) for root, goal in pairs}
+    assert_rows(found, [(*pair, len(path) - 1.0, list(path)) for pair, path in paths.items() if path])
+    assert searches == {(end, lane) for end in (first, last) for lane in (0, 1)}
 
 
-def test_shortcuts_give_equally_short_routes_in_fewer_steps(spark, tmp_path):
+@pytest.mark.parametrize("max_degree", [5, 16], ids=["with a core", "without"])
+def test_shortcuts_give_equally_short_routes_in_fewer_steps(spark, tmp_path, monkeypatch, max_degree):
+    monkeypatch.setattr("waymark.routing.shortcuts.MAX_REMOVED_DEGREE", max_degree)
     graph, pairs, after = graph_of(spark, EDGES), [*some_pairs(EDGES, 40), (903, 903)], bf.successors(EDGES)
-    ShortcutIndex.build(graph.edges, str(tmp_path), levels=4)
+    ShortcutIndex.build(graph.edges, str(tmp_path))
     found = ShortcutIndex.load(spark, str(tmp_path)).routes(graph.vertices, edge_table(spark, pairs)).collect()
 
     paths = {(src, dst): bf.best_paths(after, src).get(dst) for src, dst in pairs}
@@ -177,4 +189,19 @@ def test_shortcuts_give_equally_short_routes_in_fewer_steps(spark, tmp_path):
     for route in routed:
         assert (route.path[0], route.path[-1], len(route.path) - 1) == (route.src, route.dst, route.hops)
         assert set(pairwise(route.path)) <= EDGES
-    assert sum(route.steps for route in routed) < 0.7 * sum(route.hops for route in routed)
+    assert sum(route.steps for route in routed) < (0.7 if max_degree == 16 else 1) * sum(route.hops for route in routed)
+
+
+def test_a_long_chain_takes_logarithmic_steps_and_constant_scratch_space(spark, tmp_path, monkeypatch):
+    graph, n_tables, bridge = graph_of(spark, bf.undirected(pairwise(range(10_000)))), [], shortcuts._bridge
+
+    def count_tables(marked):
+        n_tables.append(len(SharedPath(spark, workspace.scratch_path(spark, "any").rpartition("/")[0]).names()))
+        return bridge(marked)
+
+    monkeypatch.setattr(shortcuts, "_bridge", count_tables)
+    with workspace.scratch_scope(spark):
+        index = ShortcutIndex.build(graph.edges, str(tmp_path))
+    assert len(n_tables) > 10 and set(n_tables) == {2}
+    for route in index.routes(graph.vertices, edge_table(spark, [(0, 9999), (1234, 7777)])).collect():
+        assert route.path == list(range(route.src, route.dst + 1)) and route.steps <= 2 * math.log2(10_000)

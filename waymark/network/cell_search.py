@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from waymark.network import kernels
@@ -12,17 +13,19 @@ from waymark.network import kernels
 # Tasks receive this code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEARCH = ["root", "goal"]
+# A search starts at its root and runs along the edges, or against them if flipped. Lanes split a root's many goals.
+SEARCH = ["flipped", "root", "lane"]
 
 # A label's path is its ``leg`` inside the cell followed by the ``rest``, which its message brought along.
+# ``n_goals`` is the number of its search's goals if the label is at one of them, and else 0.
 FOUND_SCHEMA = (
-    "root long, goal long, cell long, cut boolean, rest array<long>, "
-    "id long, cost double, mark long, bound double, portal boolean, leg array<long>"
+    "flipped boolean, root long, lane long, cell long, cut boolean, rest array<long>, "
+    "id long, cost double, mark long, bound double, portal boolean, n_goals long, leg array<long>"
 )
 
 
 class _Cell:
-    """A cell's rows as arrays. Rows without a ``src`` are no edges: they name the vertices to report."""
+    """A cell's rows as indexed arrays. Rows without a ``src`` are no edges: they name the vertices to report."""
 
     def __init__(self, rows: pa.Table, report_all: bool):
         edges, named = rows.filter(rows["src"].is_valid()), rows.filter(rows["src"].is_null())
@@ -38,52 +41,67 @@ class _Cell:
 
 @dataclass(frozen=True)
 class CellSearch:
-    """``to_goal`` searches stop at their goal, ``traces`` lists paths, and ``marks_source`` hands marks on."""
-
-    to_goal: bool
-    traces: bool
-    marks_source: bool
-    report_all: bool
-
-    def run(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
-        """The labels of the watched vertices and the goals, as :data:`FOUND_SCHEMA`."""
-        cell = _Cell(rows, self.report_all)
-        messages = messages.sort_by([(name, "ascending") for name in SEARCH])
-        keys = np.column_stack([messages[name].to_numpy() for name in SEARCH])
-        numbers = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
-        found = []
-        for low, high in cell.piece.batches(numbers[-1] + 1):
-            start, end = np.searchsorted(numbers, [low, high])
-            found.append(self._run_batch(cell, messages[start:end], numbers[start:end] - low))
+    """``traces`` lists paths, ``marks_source`` hands marks on, and ``report_all`` returns every label.
+
+    With ``hop_costs`` every edge costs 1, and a flipped search prefers the path that is smallest read from its root.
+    """
+
+    traces: bool = False
+    marks_source: bool = False
+    report_all: bool = False
+    hop_costs: bool = False
+
+    def pack(self, rows: pa.Table) -> pa.Table:
+        """One cell's rows as a single ``(cell, packed)`` row, so that its index is built once for all passes."""
+        return pa.table({"cell": rows["cell"][:1], "packed": [cloudpickle.dumps(_Cell(rows, self.report_all))]})
+
+    def run(self, packed: pa.Table, messages: pa.Table) -> pa.Table:
+        """The labels of the watched vertices and the goals, as :data:`FOUND_SCHEMA`. Goals come without a cost."""
+        cell, found = cloudpickle.loads(packed["packed"][0].as_buffer()), []
+        for flipped in pc.unique(messages["flipped"]).to_pylist():
+            piece = cell.piece.flipped() if flipped else cell.piece
+            own = messages.filter(pc.field("flipped") == flipped).sort_by([(name, "ascending") for name in SEARCH])
+            keys = np.column_stack([own[name].to_numpy() for name in SEARCH])
+            numbers = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
+            for low, high in piece.batches(numbers[-1] + 1):
+                start, end = np.searchsorted(numbers, [low, high])
+                slots = (numbers[start:end] - low) * piece.size + piece.locate(own["id"][start:end].to_numpy())
+                found.append(self._run_batch(cell, piece, own[start:end], slots, flipped and self.hop_costs))
         return pa.concat_tables(found)
 
-    def _run_batch(self, cell: _Cell, seeds: pa.Table, numbers: np.ndarray) -> pa.Table:
-        """Run together the searches that ``numbers`` assigns the seeds to, counting from 0."""
-        piece, first = cell.piece, np.searchsorted(numbers, np.arange(numbers[-1] + 1))
+    def _run_batch(self, cell: _Cell, piece: kernels.Piece, messages: pa.Table, at: np.ndarray, from_root: bool):
+        """Run together the searches whose messages stand ``at`` these slots."""
+        is_goal = messages["cost"].is_null().to_numpy()
+        seeds, starts, goals = messages.filter(~is_goal), at[~is_goal], at[is_goal]
+        first = np.flatnonzero(np.diff(starts // piece.size, prepend=-1))
         bounds = np.minimum.reduceat(seeds["bound"].to_numpy(), first)
-        goals = piece.locate(seeds["goal"].to_numpy()[first]) if self.to_goal else np.full(len(first), -1)
-        starts = numbers * piece.size + piece.locate(seeds["id"].to_numpy())
-        costs, marks = seeds["cost"].to_numpy(), seeds["mark"].to_numpy()
-        best, mark = kernels.relax(piece, cell.weights, (starts, costs, marks), bounds, goals, self.marks_source)
+        n_goals = np.zeros(len(first), np.int64)
+        n_goals[goals // piece.size] = messages["n_goals"].filter(is_goal).to_numpy()
+        # A search may stop at its goals only if none of them lies in another cell.
+        all_here = n_goals == np.bincount(goals // piece.size, minlength=len(first))
+        costs, marks, stops = seeds["cost"].to_numpy(), seeds["mark"].to_numpy(), goals[all_here[goals // piece.size]]
+        best, mark = kernels.relax(piece, cell.weights, (starts, costs, marks), bounds, stops, self.marks_source)
 
         slots = np.flatnonzero(best < np.inf)
+        slots = slots[(cell.watched[slots % piece.size] | np.isin(slots, goals)) & (best[slots] <= bounds[slots // piece.size])]
         searches, vertices = np.divmod(slots, piece.size)
-        wanted = (cell.watched[vertices] | (vertices == goals[searches])) & (best[slots] <= bounds[searches])
-        slots, searches, vertices = slots[wanted], searches[wanted], vertices[wanted]
+        offsets, passed, origins = np.zeros(len(slots) + 1, int), slots[:0], first[searches]
         if self.traces:
             unbeaten = np.flatnonzero((best[starts] == costs) & (mark[starts] == marks))
+            if from_root:
+                lengths, ids = pc.list_value_length(seeds["path"]).to_numpy(), pc.list_flatten(seeds["path"]).to_numpy()
+                unbeaten = kernels.remark_from_root(piece, best, mark, starts, lengths, ids)
             offsets, passed, ends = kernels.trace(piece, mark, slots, starts[unbeaten])
             origins = unbeaten[ends]
-        else:
-            offsets, passed, origins = np.zeros(len(slots) + 1, int), slots[:0], first[searches]
 
         return pa.table({
             **{name: seeds[name].take(origins) for name in (*SEARCH, "cell", "cut")},
             "rest": seeds["path"].take(origins),
             "id": piece.ids[vertices],
             "cost": best[slots],
-            "mark": mark[slots],
+            "mark": np.zeros(len(slots), np.int64) if from_root else mark[slots],
             "bound": bounds[searches],
             "portal": cell.portal[vertices],
+            "n_goals": n_goals[searches] * np.isin(slots, goals),
             "leg": pa.ListArray.from_arrays(offsets, passed),
         })

@@ -2,14 +2,13 @@
 
 In each pass, every search runs to completion inside the cells it has entered. What it finds at portals is
 shuffled to the neighbouring cells, if it beats what they were sent before. So the number of passes follows
-the number of cells that a route crosses, not its number of edges. The cells' edges need a ``cost`` that is
-not negative; an infinite one bars the edge.
+the number of cells that a route crosses, not its number of edges. The cells are indexed once and stay where they
+are cached. Their edges need a ``cost`` that is not negative; an infinite one bars the edge.
 
-A *label* ``(root, goal, id, cost, mark, path)`` belongs to the search ``(root, goal)``. Its ``mark`` breaks
-ties: it is the vertex before ``id``, or the source that the label stems from.
+A *label* ``(id, cost, mark, path)`` belongs to one :data:`SEARCH`. Its ``mark`` breaks ties: it is the vertex before
+``id``, or the source that the label stems from.
 """
 
-from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -17,47 +16,43 @@ from pyspark.sql import functions as F
 
 from waymark.network.cell_search import FOUND_SCHEMA, SEARCH, CellSearch
 from waymark.network.cells import Cells
-from waymark.plans.layout import spread, union_all
-from waymark.plans.workspace import materialize, materialize_counted
+from waymark.plans.joins import lookup
+from waymark.plans.layout import pinned, spread, union_all
+from waymark.plans.workspace import discard, materialize, materialize_counted
 
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
 SEARCHES_PER_TASK = 1024
 
-# The tables of this many passes are rewritten as one, so that plans do not grow with the passes.
+# A search without a bound in a cut network covers whole cells, and so counts as this many.
+_UNBOUNDED_WEIGHT = 64
+
+# The tables of this many passes are rewritten as one, so that neither plans nor scratch space grow with the passes.
 PASSES_PER_FOLD = 12
 
 _LABEL = [*SEARCH, "id"]
-_TASK = ["cell", "shard"]
-
-
-@dataclass(frozen=True)
-class _Style:
-    """What a kind of search needs from the cells."""
-
-    to_goal: bool = False
-    traces: bool = False
-    marks_source: bool = False
-    wanted: DataFrame | None = None
 
 
-def paths_to_goals(cells: Cells, pairs: DataFrame, also: DataFrame | None = None) -> DataFrame:
-    """``(root, goal, id, cost, path)`` at the goal of each distinct ``(root, goal, bound)``, if within the bound.
+def paths_to_goals(cells: Cells, goals: DataFrame, also: DataFrame | None = None, hop_costs: bool = False) -> DataFrame:
+    """The search with ``(id, cost, path)`` at each of its distinct ``(id, bound)`` goals that is within the bound.
 
-    The vertices in ``also`` are reported too, where they cost no more than the goal. Paths end at the root.
+    The vertices in ``also`` are reported too, where they cost no more than the farthest goal. Paths end at the root.
     """
-    seeds = _seeds(pairs, start="root", goal=F.col("goal"), bound=F.col("bound"))
-    return _flood(cells, seeds, _Style(to_goal=True, traces=True, wanted=also)).select(*_LABEL, "cost", "path")
+    goals = materialize(goals)
+    searches = goals.groupBy(*SEARCH).agg(F.max("bound").alias("bound"), F.count("*").alias("n_goals"))
+    counted = lookup(goals.select(_LABEL), searches.drop("bound"), SEARCH)
+    search = CellSearch(traces=True, hop_costs=hop_costs)
+    return _flood(cells, _seeds(searches, "root"), search, also, counted).select(*_LABEL, "cost", "path")
 
 
 def paths_from(cells: Cells, roots: DataFrame, targets: DataFrame) -> DataFrame:
     """``(root, id, cost, path)`` of each of the targets that each distinct root reaches. Paths end at the root."""
-    labels = _flood(cells, _seeds(roots, start="root"), _Style(traces=True, wanted=targets))
-    return labels.select("root", "id", "cost", "path")
+    return _flood(cells, _seeds(roots, "root"), CellSearch(traces=True), targets).select("root", "id", "cost", "path")
 
 
 def costs_within(cells: Cells, roots: DataFrame, limit: float, targets: DataFrame | None = None) -> DataFrame:
     """``(root, id, cost)`` of all vertices, or only the ``targets``, within ``limit`` of each distinct root."""
-    labels = _flood(cells, _seeds(roots, start="root", bound=limit), _Style(wanted=targets))
+    seeds = _seeds(roots.withColumn("bound", F.lit(limit)), "root")
+    labels = _flood(cells, seeds, CellSearch(report_all=targets is None), targets)
     at_home = roots.select("root", F.col("root").alias("id"), F.lit(0.0).alias("cost"))
     if targets is not None:
         at_home = at_home.join(targets, "id", "left_semi")
@@ -66,96 +61,116 @@ def costs_within(cells: Cells, roots: DataFrame, limit: float, targets: DataFram
 
 def nearest_sources(cells: Cells, sources: DataFrame) -> DataFrame:
     """``(id, source, cost)`` of each vertex that any ``(id, source)`` reaches; ties go to the smallest source."""
-    seeds = _seeds(sources.withColumn("root", F.lit(0)), start="id", mark=F.col("source"))
-    return _flood(cells, seeds, _Style(marks_source=True)).select("id", F.col("mark").alias("source"), "cost")
+    seeds = _seeds(sources.select("id", F.col("source").alias("mark")), "id")
+    labels = _flood(cells, seeds, CellSearch(marks_source=True, report_all=True))
+    return labels.select("id", F.col("mark").alias("source"), "cost")
 
 
 def spanning_forest(cells: Cells) -> DataFrame:
     """``(id, parent)`` of a least-cost tree in each network, whose root has no parent. Edges run both ways."""
-    roots = cells.vertices.where("id = network").select("id", F.lit(0).alias("root")).distinct()
-    return _flood(cells, _seeds(roots, start="id"), _Style()).select("id", F.nullif("mark", "id").alias("parent"))
+    seeds = _seeds(cells.vertices.where("id = network").select("id").distinct(), "id")
+    return _flood(cells, seeds, CellSearch(report_all=True)).select("id", F.nullif("mark", "id").alias("parent"))
 
 
-def _seeds(
-    df: DataFrame, start: str, goal: Column | None = None, mark: Column | None = None, bound: Column | float = inf
+def _seeds(df: DataFrame, start: str) -> DataFrame:
+    """A label of no cost at each ``start``, with defaults for what the rows do not say."""
+    defaults = {"flipped": False, "root": 0, "lane": 0, "mark": F.col(start), "bound": inf}
+    filled = df.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in df.columns})
+    return filled.selectExpr("flipped", "bigint(root)", "bigint(lane)", f"{start} AS id", "0D AS cost", "mark", "double(bound)")
+
+
+def _flood(
+    cells: Cells, seeds: DataFrame, search: CellSearch, wanted: DataFrame | None = None, goals: DataFrame | None = None
 ) -> DataFrame:
-    return df.select(
-        F.col("root").cast("long"),
-        (F.lit(0) if goal is None else goal).cast("long").alias("goal"),
-        F.col(start).alias("id"),
-        F.lit(0.0).alias("cost"),
-        (F.col(start) if mark is None else mark).alias("mark"),
-        F.lit(bound).cast("double").alias("bound"),
-    )
-
-
-def _flood(cells: Cells, seeds: DataFrame, style: _Style) -> DataFrame:
-    """The final labels of the vertices that the style asks for."""
+    """The final labels: all of them, or those at the ``wanted`` vertices and at each search's own ``goals``."""
     homes = cells.vertices.select("id", "cell", "cut")
-    seeds = seeds.withColumn("path", F.array("id") if style.traces else F.array().cast("array<long>"))
-    sent, found = [materialize(seeds.join(homes, "id"))], []
+    seeds = seeds.withColumn("path", F.array("id") if search.traces else F.array().cast("array<long>"))
+    given = seeds.withColumn("n_goals", F.lit(None).cast("long")) if goals is None else union_all([seeds, goals])
+    given = materialize(given.join(homes, "id"))
+    packed = _packed(cells, search, wanted)
+    if cells.any_cut:
+        with pinned(packed, "cell") as resident:
+            labels = _pass_until_settled(cells, resident, given, search)
+    else:
+        labels = materialize(_search_cells(packed, given, search, resident=False))
+
+    if wanted is not None:
+        labels = labels.join(wanted.withColumn("wanted", F.lit(True)), "id", "left").where("n_goals > 0 OR wanted")
+    elif goals is not None:
+        labels = labels.where("n_goals > 0")
+    return union_all([labels.where("NOT cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
+
+
+def _packed(cells: Cells, search: CellSearch, wanted: DataFrame | None) -> DataFrame:
+    """One row per cell. Rows without a source are no edges: they name the vertices whose labels must be reported."""
+    contents = [cells.edges.select("cell", "src", "dst", F.col("cost").cast("double"))]
+    watched = cells.vertices.select("cell", F.col("id").alias("dst"), "portal")
+    if cells.any_cut:
+        contents.append(watched.where("portal"))
+    if wanted is not None:
+        contents.append(watched.join(wanted.select(F.col("id").alias("dst")), "dst", "left_semi"))
+    by_cell = spread(union_all(contents), "cell").groupBy("cell")
+    return by_cell.applyInArrow(lambda rows: search.pack(rows), "cell long, packed binary")
+
+
+def _pass_until_settled(cells: Cells, packed: DataFrame, given: DataFrame, search: CellSearch) -> DataFrame:
+    goals, portals = given.where("cost IS NULL"), cells.vertices.where("portal").select("id", "cell", "cut")
+    sent, found = [given.dropna(subset="cost").drop("n_goals")], []
     while True:
-        active = cells.cut_networks() if found else cells
-        labels, n_at_portals = materialize_counted(_search_cells(active, sent[-1], style), F.col("portal"))
+        messages = union_all([sent[-1], goals.join(sent[-1], ["cell", *SEARCH], "left_semi")])
+        labels, n_at_portals = materialize_counted(_search_cells(packed, messages, search, True), F.col("portal"))
         found.append(labels)
         if not n_at_portals:
             break
-        news = _news(labels, union_all(sent), union_all(found), style).withColumnRenamed("cell", "from_cell")
-        onward = news.join(cells.vertices.where("portal").select(homes.columns), "id").where("cell != from_cell")
-        messages, n_messages = materialize_counted(onward.select(sent[0].columns))
-        if not n_messages:
+        news = _news(labels, union_all(sent), union_all(found)).withColumnRenamed("cell", "from_cell")
+        onward, n_onward = materialize_counted(news.join(portals, "id").where("cell != from_cell").select(sent[0].columns))
+        if not n_onward:
             break
         if len(sent) >= PASSES_PER_FOLD:
-            sent, found = [materialize(union_all(sent))], [materialize(union_all(found))]
-        sent.append(messages)
-
-    labels = union_all(found)
-    at_goal = F.expr("id = goal") & style.to_goal
-    if style.wanted is not None:
-        flagged = labels.join(style.wanted.withColumn("wanted", F.lit(True)), "id", "left")
-        labels = flagged.where(at_goal | F.col("wanted"))
-    elif style.to_goal:
-        labels = labels.where(at_goal)
-    return union_all([labels.where("NOT cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
+            folded, sent, found = sent + found, [materialize(union_all(sent))], [materialize(union_all(found))]
+            discard(*folded)
+        sent.append(onward)
+    discard(*sent)
+    return union_all(found)
+
+
+def _quality() -> Column:
+    """What orders the labels of one search at one vertex. A flipped search reads its paths from the root."""
+    return F.expr("struct(cost, mark, if(flipped, reverse(path), path) AS order)")
 
 
 def _least(labels: DataFrame) -> DataFrame:
-    best = F.min(F.struct("cost", "mark", "path", "bound", "cell"))
-    return labels.groupBy(*_LABEL).agg(best.alias("best")).select(*_LABEL, "best.*")
+    best = labels.groupBy(*_LABEL).agg(F.min(F.struct(_quality().alias("q"), "bound", "cell")).alias("best"))
+    path = "if(flipped, reverse(best.q.order), best.q.order) AS path"
+    return best.selectExpr(*_LABEL, "best.q.cost", "best.q.mark", path, "best.bound", "best.cell")
 
 
-def _news(labels: DataFrame, sent: DataFrame, found: DataFrame, style: _Style) -> DataFrame:
+def _news(labels: DataFrame, sent: DataFrame, found: DataFrame) -> DataFrame:
     """The labels at portals that beat all earlier ones and can still improve their search."""
-    quality = F.struct("cost", "mark", "path")
-    earlier = sent.select(*[F.col(name).alias(f"sent_{name}") for name in _LABEL], quality.alias("sent_quality"))
-    outdone = [F.col(name) == F.col(f"sent_{name}") for name in _LABEL] + [F.col("sent_quality") <= quality]
+    earlier = sent.select(*[F.col(name).alias(f"sent_{name}") for name in _LABEL], _quality().alias("sent_quality"))
+    outdone = [F.col(name) == F.col(f"sent_{name}") for name in _LABEL] + [F.col("sent_quality") <= _quality()]
     news = _least(labels.where("portal")).join(earlier, outdone, "left_anti")
-    if not style.to_goal:
-        return news
-    reached = found.where("cut AND id = goal").groupBy(*SEARCH).agg(F.min("cost").alias("goal_cost"))
-    bounded = news.join(reached, SEARCH, "left").withColumn("bound", F.least("bound", "goal_cost"))
-    return bounded.where("cost <= bound")
-
-
-def _search_cells(cells: Cells, messages: DataFrame, style: _Style) -> DataFrame:
-    """One pass: pair each cell's edges with the messages it was sent, and search there."""
-    shards = F.ceil(F.count_distinct(*SEARCH) / SEARCHES_PER_TASK).cast("int")
-    loads = messages.groupBy("cell").agg(shards.alias("shards"))
-    seeds = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
-
-    # Rows without a source are no edges: they name the vertices whose labels must be reported.
-    contents = [cells.edges.select("cell", "src", "dst", F.col("cost").cast("double"))]
-    watched = cells.vertices.select("cell", F.col("id").alias("dst"), "portal")
-    if cells.any_cut:
-        contents.append(watched.where("portal"))
-    if style.wanted is not None:
-        contents.append(watched.join(style.wanted.select(F.col("id").alias("dst")), "dst", "left_semi"))
-    copies = union_all(contents).join(loads, "cell")
-    copies = copies.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
-
-    tasks = spread(copies, *_TASK).groupBy(*_TASK).cogroup(spread(seeds, *_TASK).groupBy(*_TASK))
-    report_all = not style.to_goal and style.wanted is None
-    search = CellSearch(style.to_goal, style.traces, style.marks_source, report_all)
-    found = tasks.applyInArrow(lambda rows, sent: search.run(rows, sent), FOUND_SCHEMA)
+    at_goals = found.where("cut AND n_goals > 0").groupBy(*_LABEL, "n_goals").agg(F.min("cost").alias("cost"))
+    reached = at_goals.groupBy(*SEARCH).agg(F.expr("if(count(*) = max(n_goals), max(cost), NULL) AS farthest"))
+    return news.join(reached, SEARCH, "left").withColumn("bound", F.least("bound", "farthest")).where("cost <= bound")
+
+
+def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, resident: bool) -> DataFrame:
+    """One pass. Messages travel to the ``resident`` cells; only the further shards of a busy cell get a copy of it."""
+    weight = F.when(F.col("cut") & (F.col("bound") == inf), _UNBOUNDED_WEIGHT).otherwise(1)
+    searches = messages.groupBy("cell", *SEARCH).agg(F.max(weight).alias("weight"))
+    loads = searches.groupBy("cell").agg(F.ceil(F.sum("weight") / SEARCHES_PER_TASK).cast("int").alias("shards"))
+    dealt = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
+
+    def run(cell_rows: DataFrame, sent: DataFrame, *task: str) -> DataFrame:
+        tasks = cell_rows.groupBy(*task).cogroup(spread(sent, *task).groupBy(*task))
+        return tasks.applyInArrow(lambda cell, rows: search.run(cell, rows), FOUND_SCHEMA)
+
+    away = dealt.where(F.col("shard") >= int(resident))
+    copies = packed.join(away.select("cell", "shard").distinct(), "cell")
+    found = run(spread(copies, "cell", "shard"), away.toDF(*away.columns), "cell", "shard")
+    if resident:
+        at_home = dealt.where("shard = 0")
+        found = found.union(run(packed.join(at_home, "cell", "left_semi"), at_home.toDF(*at_home.columns), "cell"))
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
     return found.where("NOT arrays_overlap(leg, rest)").withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")

@@ -6,6 +6,7 @@ all the steps that stay inside a piece at once; Spark forms the pieces and carri
 
 import sys
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 from pyspark import cloudpickle
@@ -31,7 +32,16 @@ class Piece:
     def __init__(self, src: np.ndarray, dst: np.ndarray):
         self.ids, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
         self.size = len(self.ids)
-        self.tails, self.heads = np.split(ends, 2)
+        self._index(*np.split(ends, 2))
+
+    def flipped(self) -> "Piece":
+        """The same vertices and edge numbers, with every edge turned round."""
+        turned = copy(self)
+        turned._index(self.heads, self.tails)
+        return turned
+
+    def _index(self, tails: np.ndarray, heads: np.ndarray) -> None:
+        self.tails, self.heads = tails, heads
         self.degree = np.bincount(self.tails, minlength=self.size)
         self._by_tail = np.argsort(self.tails, kind="stable")
         self._first = np.cumsum(self.degree) - self.degree
@@ -64,12 +74,13 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
     and Sanders, 2003). Expanding all of them would redo much of the work whenever a cheaper way turned up.
 
     A mark is the id of the previous vertex, or with ``inherit`` the mark of the seed. Each search stops at
-    its bound, or at the cost of its goal vertex (-1 for none) once that is reached; ``bounds`` is updated
-    in place. Edges of infinite weight are never taken.
+    its bound, or at the cost of the farthest of its ``goals`` once all are reached; these are slots, and -1 is none.
+    ``bounds`` is updated in place. Edges of infinite weight are never taken.
     """
     best = np.full(len(bounds) * piece.size, np.inf)
     mark = np.empty(len(best), np.int64)
-    aiming = np.flatnonzero(goals >= 0)
+    goals = np.sort(goals[goals >= 0])
+    aiming, first_goal = np.unique(goals // piece.size, return_index=True)
     bounds.clip(max=np.finfo(float).max, out=bounds)
     stride = _STRIDE_EDGES * np.median(weights[:: 1 + len(weights) // 1000])
     (entered, cost, offered), waiting = seeds, np.empty(0, np.int64)
@@ -78,7 +89,7 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
         np.minimum.at(best, entered, cost)
         won = cost == best[entered]
         np.minimum.at(mark, entered[won], offered[won])
-        bounds[aiming] = np.minimum(bounds[aiming], best[aiming * piece.size + goals[aiming]])
+        bounds[aiming] = np.minimum(bounds[aiming], np.maximum.reduceat(best[goals], first_goal))
 
         waiting, cheapest = _distinct(np.concatenate([waiting, entered[won]])), np.full(len(bounds), np.inf)
         searches = waiting // piece.size
@@ -97,6 +108,32 @@ def relax(piece: Piece, weights, seeds, bounds, goals, inherit: bool) -> tuple[n
     return best, mark
 
 
+def remark_from_root(piece: Piece, best, mark, starts, lengths, ids) -> np.ndarray:
+    """Where every edge costs 1, make the marks follow the paths that are smallest read from the root.
+
+    ``ids`` holds the seeds' paths, of the given ``lengths``, each ending at the root. Level by level, a path ranks
+    by the rank of its part before and then by its new id. Returns the numbers of the seeds that win their slot.
+    """
+    root_at, seed_rank, winners = np.cumsum(lengths) - 1, starts // piece.size, []
+    ring, rank, level = starts[:0], starts[:0], 0
+    while len(ring) or level < lengths.max():
+        left, entered, _ = piece.follow(ring)
+        tight, live = best[entered] == level, np.flatnonzero(lengths > level)
+        arrived = (lengths[live] == level + 1) & (best[starts[live]] == level)
+        slots = np.concatenate([np.where(arrived, starts[live], -1), entered[tight]])
+        before = np.concatenate([seed_rank[live], np.repeat(rank, piece.degree[ring % piece.size])[tight]])
+        new = np.concatenate([ids[root_at[live] - level], piece.ids[entered[tight] % piece.size]])
+        order, ranks = np.lexsort((new, before)), np.zeros(len(slots), np.int64)
+        ranks[order[1:]] = np.cumsum((np.diff(before[order]) != 0) | (np.diff(new[order]) != 0))
+        order = order[slots[order] >= 0]
+        ring, first = np.unique(slots[order], return_index=True)
+        chosen, seed_rank[live], level = order[first], ranks[: len(live)], level + 1
+        rank, stepped = ranks[chosen], chosen >= len(live)
+        mark[ring[stepped]] = piece.ids[left[tight][chosen[stepped] - len(live)] % piece.size]
+        winners.append(live[chosen[~stepped]])
+    return np.concatenate(winners)
+
+
 def trace(piece: Piece, mark, slots, seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Follow marks from each slot to one of the seed slots: list offsets, the ids before it, and its index."""
     at, is_seed, by_slot = slots.copy(), np.zeros(len(mark), bool), np.argsort(seeds)
@@ -166,28 +203,31 @@ def peel(piece: Piece, pinned: np.ndarray) -> np.ndarray:
 
 
 def strong_roots(piece: Piece) -> np.ndarray:
-    """For each vertex, one vertex that stands for its strongly connected component (Kosaraju)."""
-    successors, predecessors = ([[] for _ in range(piece.size)] for _ in range(2))
-    for tail, head in zip(piece.tails.tolist(), piece.heads.tolist()):
-        successors[tail].append(head)
-        predecessors[head].append(tail)
-
-    finished, seen, stack = [], set(), [(vertex, False) for vertex in range(piece.size)]
-    while stack:
-        vertex, leaving = stack.pop()
-        if leaving:
-            finished.append(vertex)
-        elif vertex not in seen:
-            seen.add(vertex)
-            stack += [(vertex, True), *((head, False) for head in successors[vertex])]
-
-    roots, stack = {}, [(vertex, vertex) for vertex in finished]
-    while stack:
-        vertex, root = stack.pop()
-        if vertex not in roots:
-            roots[vertex] = root
-            stack += [(tail, root) for tail in predecessors[vertex]]
-    return np.array([roots[vertex] for vertex in range(piece.size)])
+    """For each vertex, one vertex that stands for its strongly connected component.
+
+    Two-way links are contracted first. Then, in a random order, each vertex finds the lowest that reaches it and the
+    lowest that it reaches. Where they agree that is its root, and an edge between unlike pairs lies on no cycle.
+    """
+    two_way = np.isin(piece.tails * piece.size + piece.heads, piece.heads * piece.size + piece.tails, kind="sort")
+    root = connect(piece.tails[two_way], piece.heads[two_way], piece.size)
+    ends, chance = root[np.stack([piece.tails, piece.heads])], np.random.default_rng(0)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        open_vertices = chance.permutation(_distinct(ends.ravel()))
+        number, settled = np.empty(piece.size, np.int64), np.arange(piece.size)
+        number[open_vertices] = np.arange(len(open_vertices))
+        tails, heads = number[ends]
+        above, below = (_lowest_reaching(*way, len(open_vertices)) for way in ((tails, heads), (heads, tails)))
+        settled[open_vertices[above == below]] = open_vertices[above[above == below]]
+        root, ends = settled[root], settled[ends[:, (above[tails] == above[heads]) & (below[tails] == below[heads])]]
+    return root
+
+
+def _lowest_reaching(tails: np.ndarray, heads: np.ndarray, size: int) -> np.ndarray:
+    low = np.arange(size)
+    while (lower := low[tails] < low[heads]).any():
+        np.minimum.at(low, heads[lower], low[tails[lower]])
+        low = low[low]
+    return low
 
 
 def share_out(tails: np.ndarray, heads: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.network import flood
-from waymark.network.cell_search import SEARCH
 from waymark.network.cells import Cells
 from waymark.operators.graph import HUB_DEGREE, find_hubs
-from waymark.plans.joins import having_key, lacking_key
+from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.workspace import materialize
 
 # How far, in edges of average cost, the first attempt at a path in a cut network looks.
 HORIZON_EDGES = 64
 
+# An end with more pairs than this is searched from several times, so that no task traces all of its paths.
+GOALS_PER_SEARCH = 4096
+
+_PAIR = ["root", "goal"]
+
 
 def paths_between(cells: Cells, pairs: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``(root, goal, cost, path)`` for each distinct ``(root, goal)`` pair that the edges connect.
 
-    The path is listed from the goal back to the root, and is the numerically smallest in that order if all
-    costs are positive. Pairs in different networks are ruled out without a search.
+    The path is listed from the goal back to the root, and is the numerically smallest in that order if every edge
+    costs 1. Pairs in different networks are ruled out without a search, and pairs with a common end share one.
     """
     hubs = find_hubs(cells.edges.selectExpr("src AS id"), hub_degree)
     homes = cells.vertices.select("id", "network", "cut")
@@ -35,29 +39,47 @@ def paths_between(cells: Cells, pairs: DataFrame, hub_degree: int = HUB_DEGREE)
     pending = materialize(_without_trapped_goals(cells.cut_networks(), pending))
     horizon = HORIZON_EDGES * cells.cut_networks().edges.agg(F.avg("cost")).first()[0]
     near = materialize(_search(cells, pending.withColumn("bound", F.when(F.col("cut"), horizon).otherwise(inf)), hubs))
-    far = pending.where("cut").join(near, SEARCH, "left_anti").withColumn("bound", F.lit(inf))
+    far = pending.where("cut").join(near, _PAIR, "left_anti").withColumn("bound", F.lit(inf))
     return near.union(_search(cells.cut_networks(), far, hubs))
 
 
+def _shared(pairs: DataFrame, may_flip: bool) -> DataFrame:
+    """Each pair as a goal ``id`` of a search from its busier end, which is flipped if that is its goal."""
+    counted = pairs
+    for end in _PAIR:
+        counted = lookup(counted, pairs.groupBy(end).agg(F.count("*").alias(f"n_{end}")), end)
+    return counted.withColumn("flipped", (F.col("n_goal") > F.col("n_root")) & may_flip).selectExpr(
+        "flipped",
+        "if(flipped, goal, root) AS root",
+        f"pmod(xxhash64(root, goal), ceil(if(flipped, n_goal, n_root) / {GOALS_PER_SEARCH})) AS lane",
+        "if(flipped, root, goal) AS id",
+        "bound",
+    )
+
+
 def _search(cells: Cells, pairs: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """The path of each ``(root, goal, bound)`` that has one within its bound.
 
     Beyond a hub every search would cover the same vast ground. So searches stop at hubs, each hub is searched
     from once, and the two parts are joined.
     """
+    pairs = materialize(pairs)
     if hubs is None:
-        return flood.paths_to_goals(cells, pairs).drop("id")
+        found = flood.paths_to_goals(cells, _shared(pairs, True), hop_costs=cells.edges.where("cost != 1").isEmpty())
+        turned = ["if(flipped, id, root) AS root", "if(flipped, root, id) AS goal"]
+        return found.selectExpr(*turned, "cost", "if(flipped, reverse(path), path) AS path")
     marked = cells.edges.join(hubs.selectExpr("id AS src", "true AS barred"), "src", "left")
     barred = replace(cells, edges=marked.withColumn("cost", F.when(F.col("barred"), inf).otherwise(F.col("cost"))))
-    first = flood.paths_to_goals(barred, pairs, also=hubs)
+    first = flood.paths_to_goals(barred, _shared(pairs, False), also=hubs).select("root", "id", "cost", "path")
     onward = flood.paths_from(cells, hubs.toDF("root"), pairs.selectExpr("goal AS id").distinct())
 
-    through = first.join(onward.toDF("id", "goal", "onward_cost", "onward_path"), ["goal", "id"]).selectExpr(
-        *SEARCH, "cost + onward_cost AS cost", "onward_path || slice(path, 2, size(path)) AS path"
+    at_hubs = pairs.join(first.join(hubs, "id"), "root")
+    through = at_hubs.join(onward.toDF("id", "goal", "onward_cost", "onward_path"), ["goal", "id"]).selectExpr(
+        *_PAIR, "cost + onward_cost AS cost", "onward_path || slice(path, 2, size(path)) AS path"
     )
     loopless = through.where("size(array_distinct(path)) = size(path)")
-    offers = first.where("id = goal").drop("id").union(loopless).join(pairs, SEARCH).where("cost <= bound")
-    return offers.groupBy(*SEARCH).agg(F.expr("min(struct(cost, path)) AS best")).select(*SEARCH, "best.*")
+    offers = loopless.union(first).join(pairs, _PAIR).where("cost <= bound")
+    return offers.groupBy(*_PAIR).agg(F.expr("min(struct(cost, path)) AS best")).select(*_PAIR, "best.*")
 
 
 def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
@@ -70,4 +92,4 @@ def _without_trapped_goals(cells: Cells, pairs: DataFrame) -> DataFrame:
     reached = flood.nearest_sources(replace(cells, edges=cells.edges.withColumn("cost", F.lit(0.0))), pivots)
     secluded = materialize(lacking_key(cells.vertices, reached, "id").select("id").distinct())
     trapped = lacking_key(having_key(pairs, secluded.toDF("goal"), "goal"), secluded.toDF("root"), "root")
-    return lacking_key(pairs, trapped, SEARCH)
+    return lacking_key(pairs, trapped, _PAIR)

@@ -19,8 +19,8 @@ def cheapest_routes(
 ) -> DataFrame:
     """The requests with ``status, cost, path``, for edges with a ``cost`` that is not negative.
 
-    Searches run from the target against the edges. Each vertex then knows its smallest next hop, and following
-    those gives the numerically smallest of the tied routes.
+    Requests with a common end, such as a depot's, share one search. If every edge costs 1, the route is the
+    numerically smallest of the tied ones.
     """
     return _answer(_reversed_cells(graph.edges, positions, capacity), graph.vertices, requests)
 

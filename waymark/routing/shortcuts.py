@@ -1,11 +1,12 @@
 """A stored hierarchy of shortcuts that lets long routes be found in few steps (Geisberger et al., 2008).
 
 Each level removes a set of vertices of low degree, no two of them neighbours, and bridges each one with
-shortcuts between its neighbours. What is left after the last level is the *core*. Fewest hops between the
+shortcuts between its neighbours. What is left when that stops paying is the *core*. Fewest hops between the
 vertices that remain never change.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 from waymark.functions.arrays import without_first
 from waymark.operators.graph import Graph, both_ways, edge_ends
 from waymark.plans.joins import having_key, lookup
-from waymark.plans.layout import union_all
-from waymark.plans.workspace import materialize
-from waymark.routing.fewest_hops import PAIR
+from waymark.plans.layout import spread
+from waymark.plans.workspace import discard, materialize, materialize_counted
+from waymark.routing import balls
+from waymark.routing.fewest_hops import PAIR, with_status
 from waymark.routing.long_range import cheapest_routes
 from waymark.routing.reports import STEP, route_steps
-from waymark.sources.store import Table
+from waymark.sources.store import published, publishing
 
-LEVELS = 6
+# Contraction ends when a level would retire no more than this share of the remaining edges.
+MIN_RETIRED_SHARE = 0.05
 
 # A vertex with more edges stays in the core, so removing one adds at most 8 * 8 shortcuts.
 MAX_REMOVED_DEGREE = 16
@@ -28,6 +31,9 @@ MAX_REMOVED_DEGREE = 16
 # A toll per step, too small to add up to a hop, makes a shortcut win against the road it stands for.
 _STEP_TOLL = 2.0**-24
 
+_MEASURES = ["hops", "steps", "path"]
+_SCHEMA = "src long, dst long, hops int, path array<long>, level int, removed long"
+
 
 @dataclass(frozen=True)
 class ShortcutIndex:
@@ -40,48 +46,88 @@ class ShortcutIndex:
     edges: DataFrame
 
     @staticmethod
-    def build(edges: DataFrame, path: str, levels: int = LEVELS) -> "ShortcutIndex":
-        """Contract the road graph's edges and store the result, replacing any index at ``path``."""
+    def build(edges: DataFrame, path: str) -> "ShortcutIndex":
+        """Contract the road graph until a level removes almost nothing, and store it in place of any at ``path``."""
         roads = edges.where("src != dst").select(*PAIR, F.lit(1).alias("hops"), F.array(*PAIR).alias("path"))
-        remaining, retired = materialize(roads), []
-        for level in range(levels):
-            marked = materialize(_mark_removed(remaining, level))
-            retired.append(marked.dropna(subset="removed").withColumn("level", F.lit(level)))
-            remaining = materialize(_bridge(marked))
-        return ShortcutIndex(Table(edges.sparkSession, path).replace(union_all([*retired, remaining])).read())
+        remaining, n_edges = materialize_counted(roads)
+        with publishing(edges.sparkSession, path) as folder:
+            for level in count():
+                marked, n_retired = materialize_counted(_mark_removed(remaining, level), F.col("removed").isNotNull())
+                if n_retired <= MIN_RETIRED_SHARE * n_edges:
+                    break
+                marked.dropna(subset="removed").withColumn("level", F.lit(level)).write.parquet(folder, mode="append")
+                outdated, (remaining, n_edges) = remaining, materialize_counted(_bridge(marked))
+                discard(outdated, marked)
+            remaining.write.parquet(folder, mode="append")
+        discard(remaining, marked)
+        return ShortcutIndex.load(edges.sparkSession, path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ShortcutIndex":
-        return ShortcutIndex(Table(spark, path).read())
+        return ShortcutIndex(spark.read.schema(_SCHEMA).parquet(published(spark, path)))
 
     def routes(self, vertices: DataFrame, requests: DataFrame, positions: DataFrame | None = None) -> DataFrame:
-        """The requests with ``status``, a fewest-hop ``path`` of any length, its ``hops``, and the ``steps`` taken."""
+        """The requests with ``status``, a fewest-hop ``path`` of any length, its ``hops``, and the ``steps`` taken.
+
+        Each distinct end climbs the hierarchy once, and a route is where two climbs meet. The core is searched only
+        for the pairs whose climbs enter it early enough to beat that.
+        """
         pairs = materialize(requests.select(*PAIR).distinct())
-        usable = self._edges_above(edge_ends(pairs))
-        graph = Graph(vertices, usable.withColumn("cost", F.col("hops") + _STEP_TOLL))
-        found = materialize(cheapest_routes(graph, pairs, positions))
-
-        pieces = route_steps(found).join(usable.select(*PAIR, without_first("path")).toDF(*STEP, "ids"), STEP)
-        in_order = F.sort_array(F.collect_list(F.struct("seq", "ids")))
-        onward = pieces.groupBy(*PAIR).agg(F.flatten(in_order.ids).alias("ids"))
-        path = F.when(F.col("path").isNotNull(), F.concat(F.array("src"), F.coalesce("ids", F.array())))
-        answers = found.join(onward, PAIR, "left").select(
-            *PAIR,
-            "status",
-            F.col("cost").cast("int").alias("hops"),
-            path.alias("path"),
-            (F.array_size("path") - 1).alias("steps"),
+        climbs = self._climb(balls.path_seeds(pairs, *PAIR).drop("n_paths").distinct())
+        up = climbs.where("forward").selectExpr("root AS src", "id AS dst", *_MEASURES)
+        down = climbs.where("NOT forward").selectExpr("id AS src", "root AS dst", *_MEASURES)
+        halves = pairs.join(down.toDF("top", "dst", "more_hops", "more_steps", "more"), "dst")
+        meetings = halves.join(up.withColumnRenamed("dst", "top"), ["src", "top"]).selectExpr(
+            *PAIR, "hops + more_hops AS hops", "steps + more_steps AS steps", "path || slice(more, 2, more_hops) AS path"
+        )
+        met = materialize(_best(meetings))
+        return with_status(requests, vertices, _best(met.union(self._through_core(pairs, up, down, met, positions))))
+
+    def _climb(self, seeds: DataFrame) -> DataFrame:
+        """Each seed's best label at every vertex above it. A vertex is left at its own level, when its label is final."""
+        top = self.edges.agg(F.coalesce(F.max("level"), F.lit(0))).first()[0]
+        stairs = self.edges.selectExpr(
+            "level", "removed", "src = removed AS along", "if(src = removed, dst, src) AS above", "hops AS rise", "path AS road"
         )
-        return lookup(requests, answers, PAIR)
-
-    def _edges_above(self, endpoints: DataFrame) -> DataFrame:
-        """The core, and the edges that lead from the endpoints up to it. No route between them needs more."""
-        top = self.edges.agg(F.coalesce(F.max("level"), F.lit(-1))).first()[0]
-        chosen = []
-        for level in range(top + 1):
-            reached = union_all([endpoints, *map(edge_ends, chosen)]).toDF("removed")
-            chosen.append(materialize(having_key(self.edges.where(f"level = {level}"), reached, "removed")))
-        return union_all([self.edges.where("level IS NULL"), *chosen])
+        onward = "if(forward, path || slice(road, 2, rise), slice(road, 1, rise) || path)"
+        moved = ["coalesce(above, id) AS id", "hops + coalesce(rise, 0) AS hops", "steps + int(moves) AS steps"]
+        labels, stored = seeds.withColumn("steps", F.lit(0)), None
+        for low in range(0, top + 1, balls.LEVELS_PER_PLAN):
+            labels = spread(labels, "root", "forward")
+            for level in range(low, min(low + balls.LEVELS_PER_PLAN, top + 1)):
+                usable = F.expr("id = removed AND forward = along AND moves")
+                copies = labels.withColumn("moves", F.explode(F.lit([False, True])))
+                arrivals = copies.join(stairs.where(f"level = {level}"), usable, "left").where("NOT moves OR rise > 0")
+                arrivals = arrivals.selectExpr("forward", "root", *moved, f"if(moves, {onward}, path) AS path")
+                labels = _best(arrivals, ["forward", "root", "id"])
+            outdated, stored = stored, (labels := materialize(labels))
+            discard(outdated)
+        return labels
+
+    def _through_core(
+        self, pairs: DataFrame, up: DataFrame, down: DataFrame, met: DataFrame, positions: DataFrame | None
+    ) -> DataFrame:
+        """Routes over the core's edges, with each climb that reaches the core as one more edge."""
+        core = self.edges.where("level IS NULL").selectExpr(*PAIR, "hops", "1 AS steps", "path")
+        entries, exits = (having_key(side, edge_ends(core).toDF(end), end) for side, end in ((up, "dst"), (down, "src")))
+        for side, end in ((entries, "src"), (exits, "dst")):
+            pairs = lookup(pairs, side.groupBy(end).agg(F.min("hops").alias(f"{end}_hops")), end)
+        hopeful = pairs.join(met, PAIR, "left").where("hops IS NULL OR src_hops + dst_hops + 1 < hops")
+        hopeful, n_hopeful = materialize_counted(hopeful.select(*PAIR))
+        if not n_hopeful:
+            return met
+        ramps = having_key(entries, hopeful, "src").union(having_key(exits, hopeful, "dst")).where("src != dst")
+        usable = core.union(materialize(ramps))
+        graph = Graph(edge_ends(hopeful).distinct(), usable.withColumn("cost", F.col("hops") + _STEP_TOLL * F.col("steps")))
+        found = cheapest_routes(graph, hopeful, positions).select(*PAIR, "path")
+        pieces = route_steps(found).join(usable.toDF(*STEP, "hops", "steps", "road"), STEP)
+        in_order = F.sort_array(F.collect_list(F.struct("seq", without_first("road").alias("ids"))))
+        totals = (F.sum(name).cast("int").alias(name) for name in ("hops", "steps"))
+        return pieces.groupBy(*PAIR).agg(*totals, F.concat(F.array("src"), F.flatten(in_order.ids)).alias("path"))
+
+
+def _best(offers: DataFrame, keys: list[str] = PAIR) -> DataFrame:
+    return offers.groupBy(*keys).agg(F.min(F.struct(*_MEASURES)).alias("best")).select(*keys, "best.*")
 
 
 def _mark_removed(edges: DataFrame, level: int) -> DataFrame:
