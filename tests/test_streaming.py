@@ -103,3 +103,23 @@ def test_one_late_request_joins_two_bursts(spark, tmp_path, out):
 
     assert_rows(send(-5, 0, 20, 30, 41), [(-5, 2, 2), (20, 2, 2), (41, 1, 1)])
     assert_rows(send(10), [(-5, 5, 3), (41, 1, 1)])
+
+
+def test_stale_requests_survive_a_crash_and_keep_their_salts(spark, data, expected, tmp_path, out):
+    def run(salts, crash=False):
+        lines, changes = (read_feed(spark, tmp_path / feed, feed) for feed in ("route_requests", "node_changes"))
+        changes = changes.where("assert_true(change_no > 20, 'made-up crash') IS NULL") if crash else changes
+        catch_up(spark, requests.flag_stale_requests(lines, flatten_nodes(changes), out, salts=salts))
+
+    def send(since):
+        for feed in ("route_requests", "node_changes"):
+            rows = data.table(feed)
+            rows.where(f"{rows.columns[0]} >= {since}").write.mode("append").parquet(str(tmp_path / feed))
+
+    send(since=70)
+    run(salts=3)
+    send(since=-1)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run(salts=2, crash=True)
+    run(salts=2)
+    assert_rows(requests.stale_matches(spark, out), expected(streams.STREAM_STALE_REQUESTS_SQL))

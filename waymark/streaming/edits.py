@@ -3,6 +3,8 @@
 Each job keeps two tables: what it knows of the elements, and its result. A batch is merged into the result
 first and into the elements second. If the job stops in between, the batch comes again, finds the elements as
 they were, and skips the table that has recorded it already.
+
+A batch reads only the key ranges that it touches. What one batch supersedes is removed when the next begins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +43,14 @@ def maintain_edges(way_changes: DataFrame, map_ways: DataFrame, path: str) -> Da
     def handle(changes: DataFrame, batch: int) -> None:
         if ways.last_batch() >= batch:
             return
-        before = materialize(having_key(ways.read(), changes, WAYS.key))
+        ways.expire()
+        edges.expire()
+        before = materialize(ways.matching(changes, WAYS.key))
         updates = materialize(WAYS.effective(before, changes))
         if edges.last_batch() < batch:
             votes = _votes(before.join(updates, WAYS.key, "left_semi"), -1).union(_votes(updates, 1))
             shifts = materialize(_summed(votes).where("n_ways != 0"))
-            counts = materialize(_summed(edges.read().join(shifts, edges.keys, "left_semi").union(shifts)))
+            counts = materialize(_summed(edges.matching(shifts, edges.keys).union(shifts)))
             edges.merge(counts.where("n_ways > 0"), counts.where("n_ways = 0"), batch)
         ways.merge(updates, batch=batch)
 
@@ -78,12 +82,14 @@ def watch_node_jumps(
     def handle(changes: DataFrame, batch: int) -> None:
         if versions.last_batch() >= batch:
             return
-        known = materialize(having_key(versions.read(), changes, "id"))
+        versions.expire()
+        alerts.expire()
+        known = materialize(versions.matching(changes, "id"))
         edits = known.where("change_no IS NOT NULL").unionByName(NODE_POSITIONS.edits(changes))
         current = materialize(NODE_POSITIONS.versions(known.where("change_no IS NULL"), edits))
         if alerts.last_batch() < batch:
             raised = materialize(jumps(current, limit_m))
-            withdrawn = having_key(alerts.read(), changes, "id").join(raised, alerts.keys, "left_anti")
+            withdrawn = alerts.matching(changes, "id").join(raised, alerts.keys, "left_anti")
             alerts.merge(raised, withdrawn, batch)
         versions.merge(having_key(current, changes, versions.keys), batch=batch)
 

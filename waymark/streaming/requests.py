@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.functions.times import micros, slot_number, slot_start
+from waymark.operators.graph import edge_ends
 from waymark.operators.requests import (
     invalid_route_requests,
     parse_route_requests,
@@ -14,15 +15,14 @@ from waymark.operators.requests import (
     validate_requests,
 )
 from waymark.plans.joins import lookup
+from waymark.plans.layout import task_count
 from waymark.plans.sequences import with_sessions
 from waymark.plans.workspace import materialize, materialize_with
 from waymark.routing.fewest_hops import Router
+from waymark.sources.files import SharedPath
 from waymark.sources.store import Table
 from waymark.streaming.feeds import each_batch
 
-# The requests for one node on one day are spread over this many join keys.
-STALE_SALTS = 4
-
 _HOURLY_COUNTS = ("n_lines", "n_invalid", "n_unknown")
 
 
@@ -57,13 +57,19 @@ def answer_requests(deliveries: DataFrame, router: Router, path: str) -> DataStr
 
 
 def count_hours(deliveries: DataFrame, vertices: DataFrame, path: str) -> DataStreamWriter:
-    """Keep :func:`hours_table`: per UTC hour, all lines, malformed ones, and those with an unknown end."""
-    hours = hours_table(deliveries.sparkSession, path)
+    """Keep :func:`hours_table`: per UTC hour, all lines, malformed ones, and those with an unknown end.
+
+    The first run stores the vertices by id range, so that a batch reads only the ranges that it names.
+    """
+    hours, known = hours_table(deliveries.sparkSession, path), Table(vertices.sparkSession, f"{path}/vertices", ["id"])
+    if not known.exists():
+        known.replace(vertices.select("id"))
 
     def handle(lines: DataFrame, batch: int) -> None:
         if hours.last_batch() >= batch:
             return
-        resolved = resolve_endpoints(validate_requests(lines), vertices)
+        validated = validate_requests(lines)
+        resolved = resolve_endpoints(validated, known.matching(edge_ends(validated), "id"))
         added = resolved.groupBy(slot_start("sent_at", timedelta(hours=1)).alias("hour_start")).agg(
             F.count("*").alias("n_lines"),
             F.count_if(~F.col("valid")).alias("n_invalid"),
@@ -89,7 +95,8 @@ def track_bursts(deliveries: DataFrame, path: str, gap: timedelta = timedelta(mi
             return
         log.append(requests.withColumn("sent_second", F.unix_seconds("sent_at")), batch)
         if bursts.exists():
-            bursts.merge(*_regroup(bursts.read(), log.read(), requests, gap), batch)
+            bursts.expire()
+            bursts.merge(*_regroup(bursts.matching(requests, "src"), log.read(), requests, gap), batch)
         else:
             bursts.replace(_bursts(requests, gap), batch)
 
@@ -126,13 +133,17 @@ def flag_stale_requests(
     node_changes: DataFrame,
     path: str,
     within: timedelta = timedelta(hours=24),
-    salts: int = STALE_SALTS,
+    salts: int | None = None,
 ) -> DataStreamWriter:
     """Join both streams: each request with each edit of one of its ends soon after; see :func:`stale_matches`.
 
-    The join key holds a time slot, so an edit meets only the requests of two slots, and a salt, so a depot's
-    requests lie in several state partitions. Edits are copied to each salt, which must not change on a restart.
+    The join key holds a time slot, so an edit meets only the requests of two slots. It also holds a square of
+    ``salts`` by ``salts``: a request takes one row of it and an edit one column, so a depot and a much-edited node are
+    both split. By default the square grows with the cluster. It is stored with the checkpoint and kept on restarts.
     """
+    spark = deliveries.sparkSession
+    salts = _stored_salts(spark, path, salts or max(2, round(task_count(spark) ** (1 / 3))))
+    every_salt = F.explode(F.lit(list(range(salts))))
     requests = _once(parse_route_requests(deliveries.dropna(subset="sent_at")))
     ends = requests.withColumn("node_id", F.explode(F.array_distinct(F.array("src", "dst")))).select(
         "request_no",
@@ -140,17 +151,19 @@ def flag_stale_requests(
         F.expr("CASE WHEN src = dst THEN 'both' WHEN node_id = src THEN 'src' ELSE 'dst' END AS endpoint"),
         F.unix_micros("sent_at").alias("sent"),
         slot_number("sent_at", within).alias("slot"),
-        F.pmod(F.hash("request_no"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("request_no"), F.lit(salts)).alias("row"),
+        every_salt.alias("column"),
     )
     slot = slot_number("edited_at", within)
     edits = (
         node_changes.select("change_no", F.col("id").alias("node_id"), "op", "edited_at")
         .dropDuplicates(["change_no"])
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("row", every_salt)
+        .withColumn("column", F.pmod(F.hash("change_no"), F.lit(salts)))
     )
     delay = F.unix_micros("edited_at") - F.col("sent")
-    matches = ends.join(edits, ["node_id", "slot", "salt"]).where(delay.between(1, micros(within)))
+    matches = ends.join(edits, ["node_id", "slot", "row", "column"]).where(delay.between(1, micros(within)))
     writer = matches.select("request_no", "change_no", "node_id", "op", "endpoint").writeStream.format("parquet")
     return writer.options(path=f"{path}/matches", checkpointLocation=f"{path}/checkpoint")
 
@@ -161,5 +174,12 @@ def stale_matches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/matches")
 
 
+def _stored_salts(spark: SparkSession, path: str, wanted: int) -> int:
+    record = SharedPath(spark, f"{path}/salts")
+    if not record.is_file():
+        record.publish_bytes(str(wanted).encode())
+    return int(record.read_bytes())
+
+
 def _once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["request_no"])
