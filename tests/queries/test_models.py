@@ -8,7 +8,8 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, frame, rows_of
+from waymark.models.roads import predict_classes, train_class_model
 from waymark.queries import models
 
 
@@ -82,7 +83,16 @@ def test_demand_zones_are_a_settled_clustering(result, plain):
     assert cost({zone: pull / np.linalg.norm(pull) for zone, pull in pulls.items()}) >= 0.99 * cost(centres)
 
 
-@pytest.mark.parametrize("query", [models.speed_limit_model, models.demand_zones])
+def test_every_class_is_learned_however_many_there_are(spark, tmp_path):
+    rows = [(n, f"class {n % 40}", None, [float(n % 40)] * 4) for n in range(1200)]
+    features = frame(spark, rows, "way_id long, highway string, limit_kmh double, traits array<double>")
+    assert train_class_model(features, str(tmp_path))
+    assert_rows(predict_classes(features, str(tmp_path)).select("way_id", "predicted"), [row[:2] for row in rows])
+
+
+@pytest.mark.parametrize(
+    "query", [models.road_class_model, models.speed_limit_model, models.hop_count_model, models.demand_zones]
+)
 def test_results_do_not_depend_on_partitioning(spark, sample_dir, query):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")

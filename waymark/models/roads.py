@@ -11,19 +11,18 @@ from waymark.functions.geo import haversine_m
 from waymark.functions.tags import first_tag, has_tag
 from waymark.models.training import SEED, fit_and_save, load_model
 from waymark.operators.ways import ROAD_KEY, way_refs
+from waymark.plans.layout import number_rows
 from waymark.plans.workspace import materialize
 from waymark.sources.store import Table
 from waymark.spatial.geometry import road_points
 
 KMH_PER_MPH = 1.609344
 
-# The model tells apart this many of the most common classes; rarer values are nearly always typing errors.
-MAX_CLASSES = 32
-
 # A text feature is spread over this many indicator columns by its hash, so no vocabulary is collected.
 _HASH_BUCKETS = 24
 
 _FOREST = {"numTrees": 12, "maxDepth": 9, "minInstancesPerNode": 5, "seed": SEED}
+_DEEPEST_TREE, _MOST_THRESHOLDS = 30, 256
 
 
 def speed_limit_kmh() -> Column:
@@ -64,13 +63,17 @@ def road_features(roads: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def train_class_model(features: DataFrame, path: str) -> bool:
-    """Learn ``highway`` from these roads and save the model; false if none of them has a class."""
-    counted = features.dropna(subset="highway").groupBy("highway").count()
-    common = counted.orderBy(F.desc("count"), "highway").limit(MAX_CLASSES)
-    numbered = common.agg(F.posexplode(F.sort_array(F.collect_list("highway"))).alias("label", "highway"))
-    classes = Table(features.sparkSession, f"{path}/classes").replace(numbered).read()
+    """Learn every ``highway`` value of these roads, however rare, and save the model; false if there is none."""
+    numbered = number_rows(features.select("highway").dropna().distinct(), ["highway"], "label")
+    classes = Table(features.sparkSession, f"{path}/classes").replace(numbered.select("label", "highway")).read()
+    n_classes = classes.count()
+    # A split may set apart just one class, so more classes need deeper trees and finer thresholds.
     forest = RandomForestClassifier(featureSubsetStrategy="0.5", **_FOREST)
-    examples = _for_class(features).join(classes, "highway").select("way_id", "features", "label")
+    forest.setMaxDepth(min(max(forest.getMaxDepth(), n_classes // 2), _DEEPEST_TREE))
+    forest.setMaxBins(min(max(forest.getMaxBins(), n_classes + 1), _MOST_THRESHOLDS))
+    # Unless it is told their number, the learner refuses more than a hundred classes.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    examples = _for_class(features).join(classes, "highway").select("way_id", "features", label)
     return fit_and_save(Pipeline(stages=[forest]), examples, ["way_id"], f"{path}/model")
 
 

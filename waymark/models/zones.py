@@ -31,7 +31,11 @@ def cluster_origins(requests: DataFrame, positions: DataFrame, path: str, zones:
     """
     demand = requests.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("weight"))
     origins = materialize(demand.join(positions, "id").withColumns(cartesian()))
-    centres = fit_centres(origins, zones)
+    points = origins.select(*_AXES, "weight").persist()
+    try:
+        centres = fit_centres(points, zones)
+    finally:
+        points.unpersist()
 
     listed = [[degrees(atan2(z, hypot(x, y))), degrees(atan2(y, x))] for x, y, z in centres]
     spark = requests.sparkSession
