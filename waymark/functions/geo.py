@@ -32,6 +32,14 @@ def distance_between(first: str = "src", second: str = "dst") -> Column:
     return haversine_m(*[F.col(f"{end}_{axis}") for end in (first, second) for axis in ("lat", "lon")])
 
 
+def midpoint(first: str = "src", second: str = "dst") -> dict[str, Column]:
+    """The mean ``lat`` and ``lon`` of two ends' coordinates, taking longitude the short way round."""
+    lat1, lon1, lat2, lon2 = (F.col(f"{end}_{axis}") for end in (first, second) for axis in ("lat", "lon"))
+    mean = (lon1 + lon2) / 2
+    opposite = mean + F.when(mean > 0, -180).otherwise(180)
+    return {"lat": (lat1 + lat2) / 2, "lon": F.when(F.abs(lon1 - lon2) > 180, opposite).otherwise(mean)}
+
+
 def grid_cell(name: str, per_degree: int = 100, lat: str = "lat", lon: str = "lon") -> list[Column]:
     """The columns ``<name>_row`` and ``<name>_col`` of the grid cell that holds a position."""
     return [

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.text import join_values
+from waymark.jobs.repair import edge_changes, repair_map
 from waymark.operators import quality
 from waymark.plans.workspace import materialize, scratch_path
 from waymark.queries.views import MAP_VIEWS_SQL, tag_sql
@@ -123,3 +124,9 @@ def coincident_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
 COINCIDENT_NODES_SQL = f"""{MAP_VIEWS_SQL}
 SELECT id, min(id) OVER spot AS keep_id, count(*) OVER spot AS n_nodes FROM positions JOIN road_refs USING (id)
 WINDOW spot AS (PARTITION BY lat, lon) QUALIFY n_nodes > 1"""
+
+
+def map_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a graph with the audits' findings repaired, and tell for each edge whether it was kept, added or removed."""
+    road_map = Dataset(spark, sf_dir).map
+    return edge_changes(road_map.graph.edges, repair_map(road_map, scratch_path(spark, "repaired")).edges)
