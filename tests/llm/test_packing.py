@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from tests.support.compare import assert_rows, frame, rows_of
 from waymark.llm import queries
 from waymark.llm.bin_completion import BinCompletion, Stock
+from waymark.llm.encoders import load_encoder, packed_ids
 from waymark.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from waymark.llm.tokenizer_files import tokenizer_path
 from waymark.llm.word_memo import WordMemo
@@ -62,6 +63,14 @@ def test_a_full_memo_gives_the_same_results():
     assert memo(b"a b\tc \n a c") == b"ABCAC" and len(memo) == 2
 
 
+def test_encoding_by_word_equals_the_tokenizer_on_any_mix_of_characters():
+    path, chance = tokenizer_path("word_bpe_49k.json"), random.Random(0)
+    encoder, tokenizer = load_encoder(path), Tokenizer.from_file(path)
+    pools = ["  ", "sStTelI", ".,'!<|", ["<|endoftext|>", "'ll", "\r\n"], [*map(chr, range(0x250))], "Σ\u0301\u2003한"]
+    text = "".join(chance.choice(pool) for pool in chance.choices(pools, [20, 40, 10, 1, 30, 2], k=200_000))
+    assert isinstance(encoder, WordMemo) and encoder(text.encode()) == packed_ids(tokenizer.encode(text).ids)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark, name):
     texts = [None, "", " \n", "It's  ΟΔΟΣ é ́x\x0b12\x1c3 <|endoftext|>漢字", "word " * 3000, "x" * 5000]

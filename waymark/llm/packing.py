@@ -1,8 +1,7 @@
 """Tokenize documents and pack them into training sequences, cutting only those that are too long for one."""
 
-import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -10,21 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from waymark.llm.bin_completion import BinCompletion
+from waymark.llm.encoders import ID_BYTES, load_encoder, packed_ids
 from waymark.llm.rows import boxed, unboxed
 from waymark.llm.sharing import broadcast_with_code
-from waymark.llm.word_memo import WordMemo
 from waymark.plans.layout import spread
 from waymark.plans.workspace import materialize_counted
 
 # Pieces are packed in random groups of about this many. A group's last sequence is the price of the split.
 GROUP_PIECES = 1 << 15
 
-_ID_BYTES = 4
 _DOCUMENTS_PER_BATCH = 1024
-_SPACING_PROBE = " Two  words,\tit's 12\n\nlines. "
 
 
 def cut_into_pieces(
@@ -43,12 +39,12 @@ def cut_into_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    encoder = broadcast_with_code(docs.sparkSession, _encoder(tokenizer_file))
-    ending = struct.pack("<I", end_id)
+    encoder = broadcast_with_code(docs.sparkSession, load_encoder(tokenizer_file))
+    ending = packed_ids([end_id])
 
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         streams = [encoder.value(text or b"") + ending for text in batch["text"].to_pylist()]
-        stride = max_tokens * _ID_BYTES
+        stride = max_tokens * ID_BYTES
         cuts = [(row, at) for row, stream in enumerate(streams) for at in range(0, len(stream), stride)]
         return pa.record_batch({
             "id": batch["id"].take([row for row, _ in cuts]),
@@ -66,7 +62,7 @@ def cut_into_pieces(
         F.col("id").alias(id_col),
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
-        F.floor(F.octet_length("ids") / _ID_BYTES).alias("length"),
+        F.floor(F.octet_length("ids") / ID_BYTES).alias("length"),
         "ids",
     )
 
@@ -120,19 +116,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("parts.length").alias("lengths"),
         F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
     )
-
-
-def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """UTF-8 text to packed ids. A tokenizer that splits at white space and drops it sees each distinct word once."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    by_word = WordMemo(encode)
-    if by_word(_SPACING_PROBE.encode()) == encode(_SPACING_PROBE):
-        return by_word
-    return lambda text: encode(text.decode(errors="replace"))
