@@ -28,7 +28,8 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     folder = str(tmp_path / "archive")
     archive_records(read_warc_files(spark, str(tmp_path / "in.warc.gz")), folder)
     assert sorted(pq.read_table(f"{folder}/payloads")["payload"].to_pylist()) == [b"", body]
-    write_warc_files(read_archive(spark, folder).repartition(1).sortWithinPartitions("record_no"), str(tmp_path / "out"))
+    restored = read_archive(spark, folder).repartition(1).sortWithinPartitions("record_no")
+    write_warc_files(restored, str(tmp_path / "out"))
     assert [part.read_bytes() for part in (tmp_path / "out").glob("part-*")] == [b"".join(records)]
 
 

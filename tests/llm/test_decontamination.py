@@ -32,7 +32,8 @@ def test_equals_sliding_every_window(spark, broadcast_bytes):
     chance = random.Random(3)
 
     def text(n_words):
-        words = chance.choices(["a", "A", "b", "é", "É", "7", "K", "\N{KELVIN SIGN}", "x\N{NO-BREAK SPACE}y"], k=n_words)
+        vocabulary = ["a", "A", "b", "é", "É", "7", "K", "\N{KELVIN SIGN}", "x\N{NO-BREAK SPACE}y"]
+        words = chance.choices(vocabulary, k=n_words)
         return "".join(word + chance.choice([" ", ", ", "_", "\n"]) for word in words)
 
     items = [(i, text(n)) for i, n in enumerate([2, 2, 3, 3, 4, 5, 9, 12], 5)]
@@ -46,7 +47,7 @@ def test_equals_sliding_every_window(spark, broadcast_bytes):
 def test_documents_or_spans_are_removed(spark):
     items = frame(spark, [(1, "The Answer")], ITEMS)
     at_limit, below_limit = "the answer " + "w " * 38, "w " * 300_000 + "the answer"
-    texts = ["- Well: THE answer, is it?", "- Well: THE answer, is it?", at_limit, below_limit, "the other answer", None]
+    texts = [*["- Well: THE answer, is it?"] * 2, at_limit, below_limit, "the other answer", None]
     rows = [(doc_id, text, "own") for doc_id, text in zip([1, 1, 2, 3, 1, None], texts)]
     docs = frame(spark, rows, f"{DOCS}, hit_words string")
     assert_rows(decontaminate(docs, items), rows[3:])

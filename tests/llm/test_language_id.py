@@ -9,7 +9,9 @@ from waymark.llm import queries
 from waymark.llm.language_id import NgramHasher, identify_languages, keep_identified, train_language_model
 
 LABELLED = "text string, lang string"
-TRAINING = [("the cat and the dog", "en"), ("this is the way", "en"), ("der Hund und die Katze", "de"), ("кот и пёс", "ru")]
+TRAINING = [
+    ("the cat and the dog", "en"), ("this is the way", "en"), ("der Hund und die Katze", "de"), ("кот и пёс", "ru"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +21,8 @@ def model(spark):
 
 def ngrams(text):
     padded = [f" {word} " for word in text.lower().split()]
-    return [w[at : at + n] for w in padded for n in (1, 2, 3, 4) for at in range(len(w) - n + 1) if w[at : at + n] != " "]
+    grams = (word[at : at + n] for word in padded for n in (1, 2, 3, 4) for at in range(len(word) - n + 1))
+    return [gram for gram in grams if gram != " "]
 
 
 def by_the_formula(text):

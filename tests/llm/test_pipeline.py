@@ -17,7 +17,8 @@ def prose(seed: int, n_words: int) -> str:
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    pq.write_table(frame(spark, [(1, prose(99, 30))], "item_id long, text string").toArrow(), tmp_path / "benchmark.parquet")
+    benchmark = frame(spark, [(1, prose(99, 30))], "item_id long, text string")
+    pq.write_table(benchmark.toArrow(), tmp_path / "benchmark.parquet")
     return tmp_path
 
 

@@ -80,7 +80,8 @@ def test_neighbouring_values_are_each_replaced():
 
 
 @pytest.mark.parametrize(
-    "text", ["4111111111111112", "2023-02-29", "666-12-3456", "1.2.3.4.5", "300.1.1.1", "0.4111111111111111", "v2.0 @ 5"]
+    "text",
+    ["4111111111111112", "2023-02-29", "666-12-3456", "1.2.3.4.5", "300.1.1.1", "0.4111111111111111", "v2.0 @ 5"],
 )
 def test_what_fails_validation_stays(text):
     assert Pseudonymizer(KEY).rewrite(text) == (text, [])
@@ -88,7 +89,7 @@ def test_what_fails_validation_stays(text):
 
 def test_odd_rows_and_clashing_columns(spark):
     padding = "1-" * 200_000 + " "
-    rows = [(None, 1), ("", None), ("plain", 3), ("jo@example.org", 4), ("jo@example.org", 4), (padding + "10.0.0.1", 5)]
+    rows = [(None, 1), ("", None), ("plain", 3), *[("jo@example.org", 4)] * 2, (padding + "10.0.0.1", 5)]
     docs = frame(spark, rows, "text string, result int")
     expected = [(*row, []) for row in rows[:3]] + [(pseudonym("jo@example.org"), 4, ["email"])] * 2
     expected.append((padding + pseudonym("10.0.0.1"), 5, ["ip"]))

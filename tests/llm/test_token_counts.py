@@ -40,7 +40,8 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
 def test_query_equals_a_word_piece_tokenizer(spark, sample_dir):
     vocabulary = read_vocabulary(tokenizer_path("piece_bpe_32k.model"))
     pieces = dict.fromkeys(["[UNK]", *vocabulary.initial, *(f"##{piece}" for piece in vocabulary.continuing)])
-    tokenizer = Tokenizer(models.WordPiece({piece: i for i, piece in enumerate(pieces)}, max_input_chars_per_word=10**4))
+    numbered = {piece: i for i, piece in enumerate(pieces)}
+    tokenizer = Tokenizer(models.WordPiece(numbered, max_input_chars_per_word=10**4))
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     docs = rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     encoded = [(doc_id, tokenizer.encode(text)) for doc_id, text in docs]

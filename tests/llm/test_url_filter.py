@@ -37,7 +37,8 @@ def test_equals_replaying_the_list_for_each_capture(spark):
         until = chance.choice([None, at(since), at(since + 10 * chance.randrange(20))])
         entries.append((pattern, chance.choice(ACTIONS), f"entry {number}", at(since), until))
     urls = [f"https://{host}{path}?from=/p" for host in hosts for path in paths]
-    captures = [(chance.choice(urls), at(10 * chance.randrange(-45, 80) - chance.choice([0, 1e-7]))) for _ in range(600)]
+    times = [at(10 * chance.randrange(-45, 80) - chance.choice([0, 1e-7])) for _ in range(600)]
+    captures = [(chance.choice(urls), time) for time in times]
     judged = judge_captures(frame(spark, captures, CAPTURES), frame(spark, entries, ENTRIES))
     expected = [(*capture, *by_replaying_the_list(*capture, entries)) for capture in captures]
     assert_rows(judged.select("url", "fetched_at", "blocked", "rule.category"), expected)
@@ -46,7 +47,7 @@ def test_equals_replaying_the_list_for_each_capture(spark):
 def test_entries_become_intervals(spark):
     entries = [("HTTP://A.example./", "block", None, at(0), None), ("a.example", "remove", None, at(500), None)]
     entries += [("a.example", "allow", "late", at(900), None)] * 2
-    entries += [(None, "block", None, at(0), None), ("b.example", None, None, at(0), None), ("c", "block", "", None, None)]
+    entries += [(None, "block", None, at(0), None), ("b", None, None, at(0), None), ("c", "block", "", None, None)]
     expected = [("a.example", "block", None, at(0), at(500)), ("a.example", "allow", "late", at(900), None)]
     assert_rows(validity_intervals(frame(spark, entries, ENTRIES)), expected)
 

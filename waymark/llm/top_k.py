@@ -71,7 +71,10 @@ def top_k_search(
         lists = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged)
         n_shards = ceil(n_shards / fan_in)
     return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), F.col("hit.id").alias(id_col), (-F.col("hit.cost")).alias("score")
+        "query_id",
+        (F.col("place") + 1).alias("rank"),
+        F.col("hit.id").alias(id_col),
+        (-F.col("hit.cost")).alias("score"),
     )
 
 
