@@ -69,7 +69,9 @@ EXPECTED = {
         (12, 3, 0, 22 * STEP, 0.0, 0.0, 0.0, 0.012), (13, 2, 1, 2 * STEP, 0.0, 0.0, 0.004, 0.006),
         (14, 2, 0, STEP, 0.0, 0.0, 0.001, 0.002),
     ],
-    "road_length_by_class": [("primary", 2, 24 * STEP, 0.0), ("service", 2, 4 * STEP, 2 * STEP), ("path", 1, STEP, STEP)],
+    "road_length_by_class": [
+        ("primary", 2, 24 * STEP, 0.0), ("service", 2, 4 * STEP, 2 * STEP), ("path", 1, STEP, STEP),
+    ],
     "cell_road_density": [(0, 0, 6, 1, 3, 17 * STEP), (0, 1, 1, 0, 0, 11 * STEP)],
     "dead_end_gaps": [(5, 6, 0.0), (6, 5, 0.0)],
     "lines_containing": [(1, 0, "ab"), (1, 3, "b b")],

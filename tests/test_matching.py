@@ -2,19 +2,22 @@ from tests.support.compare import assert_rows, frame
 from waymark.operators.roadmap import RoadMap
 from waymark.spatial.matching import match_traces
 
+NODES = "read_no long, id long, lat double, lon double"
+WAYS = "read_no long, way_id long, refs array<long>, tag_keys array<string>, tag_vals array<string>"
+
 
 def test_fixes_are_matched_to_connected_edges_across_the_date_line(spark):
     # A street 1 - 2 - 3 - 4 runs east over the date line. The lane 5 - 6 lies 22 m north of its middle, unconnected.
     places = [(0.0, 179.9985), (0.0, 179.9995), (0.0, -179.9995), (0.0, -179.9985), (2e-4, 179.9995), (2e-4, -179.9995)]
-    nodes = frame(spark, [(n, n, *at) for n, at in enumerate(places, 1)], "read_no long, id long, lat double, lon double")
+    nodes = frame(spark, [(n, n, *at) for n, at in enumerate(places, 1)], NODES)
     roads = [(n, n, refs, ["highway"], ["path"]) for n, refs in enumerate([[1, 2, 3, 4], [5, 6]])]
-    ways = frame(spark, roads, "read_no long, way_id long, refs array<long>, tag_keys array<string>, tag_vals array<string>")
+    road_map = RoadMap(nodes, frame(spark, roads, WAYS))
     trips = {
         "east": [(0.0, 179.999), (1.9e-4, 180.0001), (0.0, -179.999)],
         "west, once 100 m off": [(0.0, -179.999), (9e-4, 180.0), (0.0, 179.999)],
         "with a lost fix": [(0.0, 179.999), (0.0, 180.0), (None, None)],
     }
     rows = [(trip, 10 * seq, *at) for trip, fixes in trips.items() for seq, at in enumerate(fixes)]
-    matched = match_traces(RoadMap(nodes, ways), frame(spark, rows, "trip string, seq int, lat double, lon double"), (40, 160))
+    matched = match_traces(road_map, frame(spark, rows, "trip string, seq int, lat double, lon double"), (40, 160))
     edges = [(1, 2), (2, 3), (3, 4), (4, 3), (3, 2), (2, 1), (1, 2), (2, 3), (None, None)]
     assert_rows(matched, [(*row[:2], *edge) for row, edge in zip(rows, edges)])

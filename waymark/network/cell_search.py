@@ -83,7 +83,8 @@ class CellSearch:
         best, mark = kernels.relax(piece, cell.weights, (starts, costs, marks), bounds, stops, self.marks_source)
 
         slots = np.flatnonzero(best < np.inf)
-        slots = slots[(cell.watched[slots % piece.size] | np.isin(slots, goals)) & (best[slots] <= bounds[slots // piece.size])]
+        wanted = cell.watched[slots % piece.size] | np.isin(slots, goals)
+        slots = slots[wanted & (best[slots] <= bounds[slots // piece.size])]
         searches, vertices = np.divmod(slots, piece.size)
         offsets, passed, origins = np.zeros(len(slots) + 1, int), slots[:0], first[searches]
         if self.traces:

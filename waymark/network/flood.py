@@ -18,12 +18,12 @@ from waymark.network.cell_search import FOUND_SCHEMA, SEARCH, CellSearch
 from waymark.network.cells import Cells
 from waymark.plans.joins import lookup
 from waymark.plans.layout import pinned, spread, union_all
-from waymark.plans.workspace import discard, materialize, materialize_counted
+from waymark.plans.workspace import discard, materialize, materialize_counted, materialize_with
 
 # A cell with more searches than this is copied to several tasks, so a busy area is no bottleneck.
 SEARCHES_PER_TASK = 1024
 
-# A search without a bound in a cut network covers whole cells, and so counts as this many.
+# A search without a bound in a cut network covers whole cells, and so counts as this many more.
 _UNBOUNDED_WEIGHT = 64
 
 # The tables of this many passes are rewritten as one, so that neither plans nor scratch space grow with the passes.
@@ -76,7 +76,8 @@ def _seeds(df: DataFrame, start: str) -> DataFrame:
     """A label of no cost at each ``start``, with defaults for what the rows do not say."""
     defaults = {"flipped": False, "root": 0, "lane": 0, "mark": F.col(start), "bound": inf}
     filled = df.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in df.columns})
-    return filled.selectExpr("flipped", "bigint(root)", "bigint(lane)", f"{start} AS id", "0D AS cost", "mark", "double(bound)")
+    label = [f"{start} AS id", "0D AS cost", "mark", "double(bound)"]
+    return filled.selectExpr("flipped", "bigint(root)", "bigint(lane)", *label)
 
 
 def _flood(
@@ -86,13 +87,13 @@ def _flood(
     homes = cells.vertices.select("id", "cell", "cut")
     seeds = seeds.withColumn("path", F.array("id") if search.traces else F.array().cast("array<long>"))
     given = seeds.withColumn("n_goals", F.lit(None).cast("long")) if goals is None else union_all([seeds, goals])
-    given = materialize(given.join(homes, "id"))
+    given, load = materialize_with(given.join(homes, "id"), _load())
     packed = _packed(cells, search, wanted)
     if cells.any_cut:
         with pinned(packed, "cell") as resident:
-            labels = _pass_until_settled(cells, resident, given, search)
+            labels = _pass_until_settled(cells, resident, given, search, load)
     else:
-        labels = materialize(_search_cells(packed, given, search, resident=False))
+        labels = materialize(_search_cells(packed, given, search, False, load))
 
     if wanted is not None:
         labels = labels.join(wanted.withColumn("wanted", F.lit(True)), "id", "left").where("n_goals > 0 OR wanted")
@@ -113,18 +114,19 @@ def _packed(cells: Cells, search: CellSearch, wanted: DataFrame | None) -> DataF
     return by_cell.applyInArrow(lambda rows: search.pack(rows), "cell long, packed binary")
 
 
-def _pass_until_settled(cells: Cells, packed: DataFrame, given: DataFrame, search: CellSearch) -> DataFrame:
+def _pass_until_settled(cells: Cells, packed: DataFrame, given: DataFrame, search: CellSearch, load: int) -> DataFrame:
     goals, portals = given.where("cost IS NULL"), cells.vertices.where("portal").select("id", "cell", "cut")
     sent, found = [given.dropna(subset="cost").drop("n_goals")], []
     while True:
         messages = union_all([sent[-1], goals.join(sent[-1], ["cell", *SEARCH], "left_semi")])
-        labels, n_at_portals = materialize_counted(_search_cells(packed, messages, search, True), F.col("portal"))
+        labels, n_at_portals = materialize_counted(_search_cells(packed, messages, search, True, load), F.col("portal"))
         found.append(labels)
         if not n_at_portals:
             break
         news = _news(labels, union_all(sent), union_all(found)).withColumnRenamed("cell", "from_cell")
-        onward, n_onward = materialize_counted(news.join(portals, "id").where("cell != from_cell").select(sent[0].columns))
-        if not n_onward:
+        crossing = news.join(portals, "id").where("cell != from_cell")
+        onward, load = materialize_with(crossing.select(sent[0].columns), _load())
+        if not load:
             break
         if len(sent) >= PASSES_PER_FOLD:
             folded, sent, found = sent + found, [materialize(union_all(sent))], [materialize(union_all(found))]
@@ -155,22 +157,29 @@ def _news(labels: DataFrame, sent: DataFrame, found: DataFrame) -> DataFrame:
     return news.join(reached, SEARCH, "left").withColumn("bound", F.least("bound", "farthest")).where("cost <= bound")
 
 
-def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, resident: bool) -> DataFrame:
+def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, resident: bool, load: int) -> DataFrame:
     """One pass. Messages travel to the ``resident`` cells; only the further shards of a busy cell get a copy of it."""
-    weight = F.when(F.col("cut") & (F.col("bound") == inf), _UNBOUNDED_WEIGHT).otherwise(1)
-    searches = messages.groupBy("cell", *SEARCH).agg(F.max(weight).alias("weight"))
-    loads = searches.groupBy("cell").agg(F.ceil(F.sum("weight") / SEARCHES_PER_TASK).cast("int").alias("shards"))
-    dealt = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
-
     def run(cell_rows: DataFrame, sent: DataFrame, *task: str) -> DataFrame:
-        tasks = cell_rows.groupBy(*task).cogroup(spread(sent, *task).groupBy(*task))
+        tasks = cell_rows.groupBy(*task).cogroup(spread(sent.toDF(*sent.columns), *task).groupBy(*task))
         return tasks.applyInArrow(lambda cell, rows: search.run(cell, rows), FOUND_SCHEMA)
 
-    away = dealt.where(F.col("shard") >= int(resident))
-    copies = packed.join(away.select("cell", "shard").distinct(), "cell")
-    found = run(spread(copies, "cell", "shard"), away.toDF(*away.columns), "cell", "shard")
-    if resident:
-        at_home = dealt.where("shard = 0")
-        found = found.union(run(packed.join(at_home, "cell", "left_semi"), at_home.toDF(*at_home.columns), "cell"))
+    def at_home(sent: DataFrame) -> DataFrame:
+        return run(packed.join(sent.select("cell").distinct(), "cell", "left_semi"), sent, "cell")
+
+    if resident and load <= SEARCHES_PER_TASK:
+        found = at_home(messages)
+    else:
+        loads = messages.groupBy("cell").agg(F.ceil(_load() / SEARCHES_PER_TASK).cast("int").alias("shards"))
+        dealt = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
+        away = F.col("shard") >= int(resident)
+        copies = packed.join(loads, "cell").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        found = run(spread(copies.where(away), "cell", "shard"), dealt.where(away), "cell", "shard")
+        found = found.union(at_home(dealt.where(~away))) if resident else found
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
     return found.where("NOT arrays_overlap(leg, rest)").withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")
+
+
+def _load() -> Column:
+    """About how many searches the messages belong to, the unbounded ones weighted."""
+    search, unbounded = F.xxhash64(*SEARCH), F.col("cut") & (F.col("bound") == inf)
+    return F.approx_count_distinct(search) + _UNBOUNDED_WEIGHT * F.approx_count_distinct(F.when(unbounded, search))

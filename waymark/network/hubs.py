@@ -51,10 +51,10 @@ class HubSplit:
         sources, targets, local = _kinds(self._inbound), _kinds(self._outbound), self._local(self.near)
         by_kind = materialize(self._crossings(_members(sources, "src").join(_members(targets, "dst"), "hub")))
 
-        # The kinds count every pair as if it had to cross a hub. That is taken back where a path without one is as good.
+        # The kinds count every pair as crossing a hub. That is taken back where a path without one is as good.
         close = local.selectExpr("root AS src", "id AS dst", "hops AS local_hops", "n_paths AS local_paths")
         paired = close.join(_end(self._inbound, "src"), "src").join(_end(self._outbound, "dst"), ["dst", "hub"])
-        kept = F.expr("CASE WHEN local_hops < far THEN 1D WHEN local_hops = far THEN local_paths / (local_paths + ways) END")
+        kept = F.expr("CASE sign(far - local_hops) WHEN 1 THEN 1D WHEN 0 THEN local_paths / (local_paths + ways) END")
         by_pair = materialize(self._crossings(paired).withColumn("kept", F.coalesce(kept, F.lit(0.0))))
         returned = by_pair.withColumn("share", -F.col("share") * F.col("kept"))
 
@@ -63,7 +63,8 @@ class HubSplit:
             flow = [F.lit(end == "dst").alias("forward"), F.expr(f"sum(share * {other}_size) AS weight")]
             shared = by_kind.groupBy(F.col(end).alias("kind"), "hub").agg(*flow)
             flows += [lookup(kinds, shared, "kind"), returned.groupBy(F.col(end).alias("id"), "hub").agg(*flow)]
-        weights = union_all(flows).groupBy("forward", F.col("hub").alias("root"), "id").agg(F.sum("weight").alias("weight"))
+        by_label = union_all(flows).groupBy("forward", F.col("hub").alias("root"), "id")
+        weights = by_label.agg(F.sum("weight").alias("weight"))
         local_weights = by_pair.groupBy("src", "dst").agg(F.max("kept")).toDF("root", "id", "weight")
         labels = union_all([
             self._labels.join(weights, ["forward", "root", "id"], "left").fillna(0.0, "weight"),
@@ -98,7 +99,8 @@ def accumulate(labels: DataFrame, arcs: DataFrame, radius: int) -> list[DataFram
     for hops in range(radius - 1, 0, -1):
         per_path = ring.selectExpr("forward", "root", "id AS next", "(weight + betweenness) / n_paths AS credit")
         handed = per_path.join(arcs, "next").where("if(forward, along, against)")
-        inner = labels.where(f"hops = {hops}").join(handed.groupBy(*key).agg(F.sum("credit").alias("credit")), key, "left")
+        owed = handed.groupBy(*key).agg(F.sum("credit").alias("credit"))
+        inner = labels.where(f"hops = {hops}").join(owed, key, "left")
         ring = materialize(inner.withColumn("betweenness", F.expr("n_paths * coalesce(credit, 0)")))
         shares.append(ring.select("id", "betweenness"))
     return shares
@@ -116,4 +118,5 @@ def _members(kinds: DataFrame, end: str) -> DataFrame:
 
 
 def _end(labels: DataFrame, end: str, size: str = "1L") -> DataFrame:
-    return labels.selectExpr("hub", f"id AS {end}", f"hops AS {end}_hops", f"n_paths AS {end}_paths", f"{size} AS {end}_size")
+    measures = [f"hops AS {end}_hops", f"n_paths AS {end}_paths", f"{size} AS {end}_size"]
+    return labels.selectExpr("hub", f"id AS {end}", *measures)

@@ -95,7 +95,8 @@ def _prepared(
     if (hubs := find_hubs(edge_ends(edges), hub_degree)) is None:
         return edges, None, _areas(edges, positions, radius, capacity)
     split, plain = HubSplit(edges, hubs, radius), materialize(avoiding(edges, hubs))
-    near, areas = materialize(split.near.selectExpr("id AS src", "true AS near")), _areas(plain, positions, radius, capacity)
+    near = materialize(split.near.selectExpr("id AS src", "true AS near"))
+    areas = _areas(plain, positions, radius, capacity)
 
     def far_from_hubs(rows: DataFrame | None) -> DataFrame | None:
         return rows and rows.join(near, "src", "left").selectExpr("cell", "src", "dst", "own AND near IS NULL AS own")

@@ -59,18 +59,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for the block. Only the thread that found it off turns it off again."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def write_table(df: DataFrame, path: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return a scan of it, in their own session or in ``spark``.
 
     The shuffle files of the write are freed at once, instead of whenever the driver next collects its garbage.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(df.sparkSession):
         df.write.options(**options).parquet(path)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 

@@ -127,6 +127,6 @@ WINDOW spot AS (PARTITION BY lat, lon) QUALIFY n_nodes > 1"""
 
 
 def map_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a graph with the audits' findings repaired, and tell for each edge whether it was kept, added or removed."""
+    """Store a graph with the audits' findings repaired, and tell which edges that kept, added or removed."""
     road_map = Dataset(spark, sf_dir).map
     return edge_changes(road_map.graph.edges, repair_map(road_map, scratch_path(spark, "repaired")).edges)

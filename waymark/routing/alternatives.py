@@ -71,7 +71,8 @@ def _walks_around_hubs(arcs: DataFrame, hubs: DataFrame, pairs: DataFrame, choic
         return joined_parts(halves.where("first_hops - second_hops IN (0, 1)"), max_hops).drop("n_paths")
 
     def stretches(src_join: str, dst_join: str) -> DataFrame:
-        halves = first.join(hubs.toDF("src"), "src", src_join).join(second.join(hubs.toDF("dst"), "dst", dst_join), "via")
+        starts, ends = first.join(hubs.toDF("src"), "src", src_join), second.join(hubs.toDF("dst"), "dst", dst_join)
+        halves = starts.join(ends, "via")
         return materialize(_sufficient(joined(halves).where("hops > 0"), choices, max_hops))
 
     between = longer = stretches("left_semi", "left_semi")
@@ -102,6 +103,7 @@ def _sufficient(paths: DataFrame, choices: int, max_hops: int) -> DataFrame:
     """
     paths = materialize(paths.where(_LOOPLESS))
     leading = _leading(paths, _LEADING_STRETCHES).drop("choice")
-    uses = leading.select(*PAIR, F.explode("path").alias("id")).where("id NOT IN (src, dst)").groupBy(*PAIR, "id").count()
+    inner = leading.select(*PAIR, F.explode("path").alias("id")).where("id NOT IN (src, dst)")
+    uses = inner.groupBy(*PAIR, "id").count()
     blockable = uses.where(_LEADING_STRETCHES - F.col("count") * (max_hops - 1) < choices).select(*PAIR).distinct()
     return leading.join(blockable, PAIR, "left_anti").union(paths.join(blockable, PAIR, "left_semi"))

@@ -78,16 +78,24 @@ class ShortcutIndex:
         down = climbs.where("NOT forward").selectExpr("id AS src", "root AS dst", *_MEASURES)
         halves = pairs.join(down.toDF("top", "dst", "more_hops", "more_steps", "more"), "dst")
         meetings = halves.join(up.withColumnRenamed("dst", "top"), ["src", "top"]).selectExpr(
-            *PAIR, "hops + more_hops AS hops", "steps + more_steps AS steps", "path || slice(more, 2, more_hops) AS path"
+            *PAIR,
+            "hops + more_hops AS hops",
+            "steps + more_steps AS steps",
+            "path || slice(more, 2, more_hops) AS path",
         )
         met = materialize(_best(meetings))
         return with_status(requests, vertices, _best(met.union(self._through_core(pairs, up, down, met, positions))))
 
     def _climb(self, seeds: DataFrame) -> DataFrame:
-        """Each seed's best label at every vertex above it. A vertex is left at its own level, when its label is final."""
+        """Each seed's best label at every vertex above it. A vertex is left at its level, when its label is final."""
         top = self.edges.agg(F.coalesce(F.max("level"), F.lit(0))).first()[0]
         stairs = self.edges.selectExpr(
-            "level", "removed", "src = removed AS along", "if(src = removed, dst, src) AS above", "hops AS rise", "path AS road"
+            "level",
+            "removed",
+            "src = removed AS along",
+            "if(src = removed, dst, src) AS above",
+            "hops AS rise",
+            "path AS road",
         )
         onward = "if(forward, path || slice(road, 2, rise), slice(road, 1, rise) || path)"
         moved = ["coalesce(above, id) AS id", "hops + coalesce(rise, 0) AS hops", "steps + int(moves) AS steps"]
@@ -109,7 +117,8 @@ class ShortcutIndex:
     ) -> DataFrame:
         """Routes over the core's edges, with each climb that reaches the core as one more edge."""
         core = self.edges.where("level IS NULL").selectExpr(*PAIR, "hops", "1 AS steps", "path")
-        entries, exits = (having_key(side, edge_ends(core).toDF(end), end) for side, end in ((up, "dst"), (down, "src")))
+        entries = having_key(up, edge_ends(core).toDF("dst"), "dst")
+        exits = having_key(down, edge_ends(core).toDF("src"), "src")
         for side, end in ((entries, "src"), (exits, "dst")):
             pairs = lookup(pairs, side.groupBy(end).agg(F.min("hops").alias(f"{end}_hops")), end)
         hopeful = pairs.join(met, PAIR, "left").where("hops IS NULL OR src_hops + dst_hops + 1 < hops")
@@ -118,7 +127,8 @@ class ShortcutIndex:
             return met
         ramps = having_key(entries, hopeful, "src").union(having_key(exits, hopeful, "dst")).where("src != dst")
         usable = core.union(materialize(ramps))
-        graph = Graph(edge_ends(hopeful).distinct(), usable.withColumn("cost", F.col("hops") + _STEP_TOLL * F.col("steps")))
+        cost = F.col("hops") + _STEP_TOLL * F.col("steps")
+        graph = Graph(edge_ends(hopeful).distinct(), usable.withColumn("cost", cost))
         found = cheapest_routes(graph, hopeful, positions).select(*PAIR, "path")
         pieces = route_steps(found).join(usable.toDF(*STEP, "hops", "steps", "road"), STEP)
         in_order = F.sort_array(F.collect_list(F.struct("seq", without_first("road").alias("ids"))))

@@ -144,7 +144,7 @@ class Table:
         return self._scan(state["merges"], schema)
 
     def _touched(self, state: dict, keyed: DataFrame) -> dict[str, str]:
-        """The parts that can hold these rows' keys. Only range numbers, of which there is a fixed count, are collected."""
+        """The parts that can hold these rows' keys. Only the numbers of the table's ranges are collected."""
         if not state.get("ranges"):
             return state["parts"]
         names = {f"_range={number}" for number, in keyed.select(self._range(state["ranges"])).distinct().collect()}
