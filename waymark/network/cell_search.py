@@ -85,15 +85,17 @@ class CellSearch:
         slots = np.flatnonzero(best < np.inf)
         wanted = cell.watched[slots % piece.size] | np.isin(slots, goals)
         slots = slots[wanted & (best[slots] <= bounds[slots // piece.size])]
-        searches, vertices = np.divmod(slots, piece.size)
-        offsets, passed, origins = np.zeros(len(slots) + 1, int), slots[:0], first[searches]
+        offsets, passed, origins = np.zeros(len(slots) + 1, int), slots[:0], first[slots // piece.size]
         if self.traces:
+            lengths, ids = pc.list_value_length(seeds["path"]).to_numpy(), pc.list_flatten(seeds["path"]).to_numpy()
             unbeaten = np.flatnonzero((best[starts] == costs) & (mark[starts] == marks))
             if from_root:
-                lengths, ids = pc.list_value_length(seeds["path"]).to_numpy(), pc.list_flatten(seeds["path"]).to_numpy()
                 unbeaten = kernels.remark_from_root(piece, best, mark, starts, lengths, ids)
+            # A label that stands as it arrived has been reported by the cell that sent it.
+            slots = slots[~np.isin(slots, starts[unbeaten[lengths[unbeaten] > 1]])]
             offsets, passed, ends = kernels.trace(piece, mark, slots, starts[unbeaten])
             origins = unbeaten[ends]
+        searches, vertices = np.divmod(slots, piece.size)
 
         return pa.table({
             **{name: seeds[name].take(origins) for name in (*SEARCH, "cell", "cut")},

@@ -172,7 +172,7 @@ def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, re
         loads = messages.groupBy("cell").agg(F.ceil(_load() / SEARCHES_PER_TASK).cast("int").alias("shards"))
         dealt = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
         away = F.col("shard") >= int(resident)
-        copies = packed.join(loads, "cell").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        copies = packed.join(dealt.where(away).select("cell", "shard").distinct(), "cell")
         found = run(spread(copies.where(away), "cell", "shard"), dealt.where(away), "cell", "shard")
         found = found.union(at_home(dealt.where(~away))) if resident else found
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
