@@ -29,6 +29,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def tiny_jobs(spark):
+    """For modules that run thousands of jobs on a few rows, where compiling code and starting tasks is all the cost."""
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.codegen.wholeStage": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

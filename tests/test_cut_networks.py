@@ -24,6 +24,8 @@ from waymark.routing.long_range import cheapest_routes
 from waymark.routing.shortcuts import ShortcutIndex
 from waymark.sources.files import SharedPath
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 CAPACITY = 45
 EDGES, POSITIONS = town(seed=3)
 # Whole costs tie often and add up exactly, and a third of the edges are free.

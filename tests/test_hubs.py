@@ -12,6 +12,8 @@ from waymark.operators.graph import find_hubs
 from waymark.routing import alternatives, balls
 from waymark.routing.alternatives import best_loopless_routes
 
+pytestmark = pytest.mark.usefixtures("tiny_jobs")
+
 STREETS, POSITIONS = town(seed=5, side=8)
 HUB_DEGREE = 10
 

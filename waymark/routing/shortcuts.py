@@ -142,7 +142,9 @@ def _best(offers: DataFrame, keys: list[str] = PAIR) -> DataFrame:
 
 def _mark_removed(edges: DataFrame, level: int) -> DataFrame:
     """Add the end that is ``removed``, if any: a vertex that ranks below all neighbours by degree, then hash."""
-    rank = F.shiftleft(F.least("count", F.lit(MAX_REMOVED_DEGREE + 1)), 33) + F.hash("id", F.lit(level))
+    # A dead end ranks just above the four edges of a through vertex, so that its whole street becomes one shortcut.
+    degree = F.when(F.col("count") <= 2, 5).otherwise(F.least("count", F.lit(MAX_REMOVED_DEGREE + 1)))
+    rank = F.shiftleft(degree, 33) + F.hash("id", F.lit(level))
     ranks = edge_ends(edges).groupBy("id").count().withColumn("rank", rank)
     offers = both_ways(edges.select(*PAIR)).join(ranks.select(F.col("id").alias("src"), "rank"), "src")
     rivals = offers.groupBy(F.col("dst").alias("id")).agg(F.min("rank").alias("rival"))
