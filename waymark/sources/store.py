@@ -20,7 +20,6 @@ from pyspark.sql.types import IntegralType, StructType
 from waymark.plans.joins import having_key
 from waymark.plans.layout import union_all
 from waymark.plans.sequences import last_per_key
-from waymark.plans.workspace import discard, materialize_counted
 from waymark.sources.files import SharedPath
 
 MANIFEST = "_current.json"
@@ -159,20 +158,17 @@ class Table:
         return state | {"parts": untouched | self._write_ranges(rows, state["ranges"]), "merges": []}
 
     def _laid_out(self, rows: DataFrame) -> dict:
-        state = self._empty_state(rows)
-        if not self.keys or not isinstance(rows.schema[self.keys[0]].dataType, IntegralType):
-            return state | {"parts": {"base": self._write(rows)}}
-        stored, n_rows = materialize_counted(rows)
-        if n_rows <= ROWS_PER_RANGE:
-            state["parts"] = {"base": self._write(stored)}
-        else:
-            n_ranges = ceil(n_rows / ROWS_PER_RANGE)
-            # Stray keys at either end get a range of their own, instead of stretching all the others.
-            low, high = stored.approxQuantile(self.keys[0], [0.5 / n_ranges, 1 - 0.5 / n_ranges], 1e-4)
-            state["ranges"] = [low, max(high, low + abs(low) * 1e-9 + 1), n_ranges]
-            state["parts"] = self._write_ranges(stored, state["ranges"])
-        discard(stored)
-        return state
+        state, name = self._empty_state(rows), self._write(rows)
+        stored, key_type = self._scan([name], rows.schema), self.keys and rows.schema[self.keys[0]].dataType
+        n_ranges = ceil(stored.count() / ROWS_PER_RANGE) if isinstance(key_type, IntegralType) else 1
+        if n_ranges <= 1:
+            return state | {"parts": {"base": name}}
+        # Stray keys at either end get a range of their own, instead of stretching all the others.
+        low, high = stored.approxQuantile(self.keys[0], [0.5 / n_ranges, 1 - 0.5 / n_ranges], 0.1 / n_ranges)
+        ranges = [low, max(high, low + abs(low) * 1e-9 + 1), n_ranges]
+        parts = self._write_ranges(stored, ranges)
+        SharedPath(self.spark, f"{self.path}/{name}").remove_own()
+        return state | {"parts": parts, "ranges": ranges}
 
     def _range(self, ranges: list) -> Column:
         return F.width_bucket(F.col(self.keys[0]).cast("double"), *map(F.lit, ranges)).alias("_range")

@@ -4,7 +4,7 @@ Each job keeps two tables: what it knows of the elements, and its result. A batc
 first and into the elements second. If the job stops in between, the batch comes again, finds the elements as
 they were, and skips the table that has recorded it already.
 
-A batch reads only the key ranges that it touches. What one batch supersedes is removed when the next begins.
+A batch reads only the key ranges that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +43,6 @@ def maintain_edges(way_changes: DataFrame, map_ways: DataFrame, path: str) -> Da
     def handle(changes: DataFrame, batch: int) -> None:
         if ways.last_batch() >= batch:
             return
-        ways.expire()
-        edges.expire()
         before = materialize(ways.matching(changes, WAYS.key))
         updates = materialize(WAYS.effective(before, changes))
         if edges.last_batch() < batch:
@@ -54,7 +52,7 @@ def maintain_edges(way_changes: DataFrame, map_ways: DataFrame, path: str) -> Da
             edges.merge(counts.where("n_ways > 0"), counts.where("n_ways = 0"), batch)
         ways.merge(updates, batch=batch)
 
-    return each_batch(way_changes, path, handle)
+    return each_batch(way_changes, path, handle, ways, edges)
 
 
 def _votes(ways: DataFrame, weight: int) -> DataFrame:
@@ -82,8 +80,6 @@ def watch_node_jumps(
     def handle(changes: DataFrame, batch: int) -> None:
         if versions.last_batch() >= batch:
             return
-        versions.expire()
-        alerts.expire()
         known = materialize(versions.matching(changes, "id"))
         edits = known.where("change_no IS NOT NULL").unionByName(NODE_POSITIONS.edits(changes))
         current = materialize(NODE_POSITIONS.versions(known.where("change_no IS NULL"), edits))
@@ -93,7 +89,7 @@ def watch_node_jumps(
             alerts.merge(raised, withdrawn, batch)
         versions.merge(having_key(current, changes, versions.keys), batch=batch)
 
-    return each_batch(node_changes, path, handle)
+    return each_batch(node_changes, path, handle, versions, alerts)
 
 
 def jumps(versions: DataFrame, limit_m: float) -> DataFrame:

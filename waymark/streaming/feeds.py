@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waymark.plans.layout import SHUFFLE_PARTITIONS, task_count
 from waymark.plans.workspace import materialize, scratch_path, scratch_scope
 from waymark.sources.dataset import SCHEMAS, Dataset
+from waymark.sources.store import Table
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,15 +32,20 @@ def read_feed(spark: SparkSession, path: str, feed: str, files_per_batch: int |
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(path))
 
 
-def each_batch(stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], *tables: Table
+) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``handle``, which must cope with a batch coming twice.
 
     The batch is stored first, so stateful steps run once however often it is read, and adaptive execution,
-    which a stateful stream turns off, applies to the joins that follow.
+    which a stateful stream turns off, applies to the joins that follow. What a batch supersedes in the ``tables`` is
+    removed when the next one begins.
     """
     spark = stream.sparkSession
 
     def run(rows: DataFrame, batch: int) -> None:
+        for table in filter(Table.exists, tables):
+            table.expire()
         with scratch_scope(spark):
             handle(materialize(rows, spark), batch)
 

@@ -48,12 +48,13 @@ def answer_requests(deliveries: DataFrame, router: Router, path: str) -> DataStr
     Pass a :meth:`Router.pinned` router, so that no batch shuffles the graph.
     """
     spark = deliveries.sparkSession
+    answers, invalid = answers_table(spark, path), invalid_table(spark, path)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        answers_table(spark, path).append(router.answer(materialize(parse_route_requests(lines))), batch)
-        invalid_table(spark, path).append(invalid_route_requests(lines), batch)
+        answers.append(router.answer(materialize(parse_route_requests(lines))), batch)
+        invalid.append(invalid_route_requests(lines), batch)
 
-    return each_batch(_once(deliveries), path, handle)
+    return each_batch(_once(deliveries), path, handle, answers, invalid)
 
 
 def count_hours(deliveries: DataFrame, vertices: DataFrame, path: str) -> DataStreamWriter:
@@ -79,7 +80,7 @@ def count_hours(deliveries: DataFrame, vertices: DataFrame, path: str) -> DataSt
         counts = hours.read().unionByName(added) if hours.exists() else added
         hours.replace(counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _HOURLY_COUNTS]), batch)
 
-    return each_batch(_once(deliveries.dropna(subset="sent_at")), path, handle)
+    return each_batch(_once(deliveries.dropna(subset="sent_at")), path, handle, hours)
 
 
 def track_bursts(deliveries: DataFrame, path: str, gap: timedelta = timedelta(minutes=10)) -> DataStreamWriter:
@@ -95,13 +96,12 @@ def track_bursts(deliveries: DataFrame, path: str, gap: timedelta = timedelta(mi
             return
         log.append(requests.withColumn("sent_second", F.unix_seconds("sent_at")), batch)
         if bursts.exists():
-            bursts.expire()
             bursts.merge(*_regroup(bursts.matching(requests, "src"), log.read(), requests, gap), batch)
         else:
             bursts.replace(_bursts(requests, gap), batch)
 
     requests = parse_route_requests(deliveries.dropna(subset="sent_at"))
-    return each_batch(_once(requests).drop("request_no"), path, handle)
+    return each_batch(_once(requests).drop("request_no"), path, handle, log, bursts)
 
 
 def _regroup(bursts: DataFrame, log: DataFrame, arrivals: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
