@@ -1,4 +1,4 @@
-"""Reading published tokenizers. The driver reads a file once and broadcasts what the tasks need of it."""
+"""Reading published tokenizers. A file is read once, and what the tasks need of it is broadcast."""
 
 import os
 from pathlib import Path
