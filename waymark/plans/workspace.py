@@ -75,7 +75,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def write_table(df: DataFrame, path: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return a scan of it, in their own session or in ``spark``.
 
-    The shuffle files of the write are freed at once, instead of whenever the driver next collects its garbage.
+    The shuffle files of the write are freed at once, instead of at the next garbage collection.
     """
     with _freeing_shuffles(df.sparkSession):
         df.write.options(**options).parquet(path)
