@@ -1,8 +1,9 @@
 """Routes that obey turn restrictions.
 
-A vertex gets one extra copy for each restricted edge that enters it, and that copy has only the allowed
-exits. The ordinary search then runs on this graph of *states*, which is hardly larger than the road graph
-because unrestricted junctions stay as they are.
+The ordinary search runs on a graph of *states*: a vertex, and the *block* of its exits that the route may take next.
+The exits of a restricted junction are ranked by id, and a block is an aligned run of 1, 2, 4, ... of them. A restricted
+entry leads to the few blocks that make up its allowed exits, and all entries share these blocks. A junction of degree d
+with a ban for each entry so takes about d log d edges, where listing its turns would take d squared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,18 @@ from pyspark.sql import functions as F
 
 from waymark.functions.arrays import length
 from waymark.functions.tags import first_tag, has_tag
-from waymark.operators.graph import Graph, both_ways
+from waymark.operators.graph import Graph, both_ways, edge_ends
 from waymark.operators.ways import way_refs, way_segments
-from waymark.plans.joins import having_key
+from waymark.plans.joins import having_key, lookup
+from waymark.plans.layout import number_rows, union_all
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, with_status
 
+# The block of all exits, which unrestricted entries lead to, and that of none, where restricted ones can end a route.
+_ALL, _NONE = 0, -1
+
+_ENTRY = ["entry", "via"]
+
 
 def check_restrictions(relations: DataFrame, ways: DataFrame) -> DataFrame:
     """Each distinct ``(relation_id, from_way, via, to_way, only, problem)`` with a ``restriction`` tag.
@@ -54,29 +61,14 @@ def turn_restrictions(relations: DataFrame, ways: DataFrame) -> DataFrame:
     return check_restrictions(relations, ways).where("problem IS NULL").drop("relation_id", "problem").distinct()
 
 
-def banned_turns(edges: DataFrame, restrictions: DataFrame, ways: DataFrame) -> DataFrame:
-    """Each ``(entry, via, exit)`` of three vertices that a route must not pass in this order."""
-    drawn = both_ways(way_segments(ways).select("way_id", "src", "dst")).select("way_id", "src", "dst")
-    entered = restrictions.join(drawn.toDF("from_way", "entry", "via"), ["from_way", "via"])
-    on_target = restrictions.join(drawn.toDF("to_way", "via", "exit"), ["to_way", "via"])
-    targets = on_target.select("to_way", "via", "exit", F.lit(True).alias("on_target")).distinct()
-    turns = entered.join(edges.select(*PAIR).toDF("via", "exit"), "via")
-    judged = turns.join(targets, ["to_way", "via", "exit"], "left")
-    return judged.where(F.col("only") == F.col("on_target").isNull()).select("entry", "via", "exit").distinct()
-
-
 def restricted_routes(
     graph: Graph, requests: DataFrame, relations: DataFrame, ways: DataFrame, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """The requests with ``status, hops, path``. A route may revisit a vertex or turn back to avoid a ban."""
-    edges = materialize(graph.edges.select(*PAIR))
-    bans = materialize(banned_turns(edges, materialize(turn_restrictions(relations, ways)), ways))
-    entries = bans.select("entry", "via").distinct()
-
-    arrivals = _with_entries(requests.select(*PAIR).distinct(), "dst", entries)
-    state_pairs = arrivals.select(_state("src").alias("src"), _state("dst", "entry").alias("dst"))
-    states = _with_entries(graph.vertices.select("id"), "id", entries).select(_state("id", "entry").alias("id"))
-    paths = Router(Graph(states, _state_edges(edges, entries, bans)), max_hops).search(state_pairs)
+    steps = state_edges(materialize(graph.edges.select(*PAIR)), materialize(turn_restrictions(relations, ways)), ways)
+    arrivals = requests.select(*PAIR, F.explode(F.lit([_ALL, _NONE])).alias("block"))
+    state_pairs = arrivals.select(_state("src", F.lit(_ALL)), _state("dst", F.col("block")))
+    paths = Router(Graph(edge_ends(steps).distinct(), steps), max_hops).search(state_pairs)
 
     best = paths.groupBy(F.col("src.id").alias("src"), F.col("dst.id").alias("dst")).agg(
         F.min(F.struct("hops", F.col("path.id").alias("path"))).alias("best")
@@ -84,19 +76,59 @@ def restricted_routes(
     return with_status(requests, graph.vertices, best.select(*PAIR, "best.*"))
 
 
-def _state(vertex: str, entry: str | None = None) -> Column:
-    """A vertex together with the restricted entry that led to it; ``entry`` is null for any other."""
-    came_from = F.col(entry) if entry else F.lit(None).cast("long")
-    return F.struct(F.col(vertex).alias("id"), came_from.alias("entry"))
+def state_edges(edges: DataFrame, restrictions: DataFrame, ways: DataFrame) -> DataFrame:
+    """``(src, dst)`` between ``(id, block)`` states, whose paths are just those that obey the restrictions."""
+    exits = _ranked_exits(edges, restrictions)
+    opened = materialize(_open_blocks(exits, restrictions, ways))
+    blocks = _at_each_level(exits).select("via", "exit", _block("place"))
+    leaving = edges.select(*PAIR, F.lit(_ALL).alias("block")).union(having_key(blocks, opened, ["via", "block"]))
+    steps = leaving.join(opened.toDF(*PAIR, "next_block"), PAIR, "left")
+    return steps.select(_state("src", F.col("block")), _state("dst", F.coalesce("next_block", F.lit(_ALL))))
+
+
+def _ranked_exits(edges: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """``(via, exit, rank, n_exits)`` at the restricted junctions. Ranks count from 0 in the order of the ids."""
+    exits = materialize(having_key(edges.selectExpr("src AS via", "dst AS exit"), restrictions, "via"))
+    numbered = number_rows(exits, ["via", "exit"], "number")
+    junctions = numbered.groupBy("via").agg(F.min("number").alias("first"), F.count("*").alias("n_exits"))
+    ranked = lookup(numbered, junctions, "via").selectExpr("via", "exit", "number - first AS rank", "n_exits")
+    return materialize(ranked)
+
+
+def _open_blocks(exits: DataFrame, restrictions: DataFrame, ways: DataFrame) -> DataFrame:
+    """``(entry, via, block)``: for each entry that loses an exit, disjoint blocks of all the exits that it keeps."""
+    drawn = both_ways(way_segments(ways).select("way_id", *PAIR)).selectExpr("way_id", "src AS via", "dst")
+    drawn = materialize(having_key(drawn, restrictions, "via").distinct())
+    entered = restrictions.join(drawn.toDF("from_way", "via", "entry"), ["from_way", "via"])
+    rules = entered.select(*_ENTRY, "to_way", "only").distinct()
+    entries = materialize(rules.groupBy(*_ENTRY).agg(F.count_if("only").alias("n_prescribed")))
+    named = materialize(
+        rules.join(drawn.toDF("to_way", "via", "exit"), ["to_way", "via"])
+        .groupBy(*_ENTRY, "exit")
+        .agg(F.count_if("only").alias("n_met"), F.bool_or(~F.col("only")).alias("banned"))
+        .join(exits, ["via", "exit"])
+        .join(entries, _ENTRY)
+    )
+    prescribed = named.where("n_met = n_prescribed AND NOT banned").select(*_ENTRY, _block("rank", level="0"))
+
+    # What bans leave over is the other half beside each block that holds a ban, unless that half holds one too.
+    bans = _at_each_level(named.where("n_prescribed = 0"))
+    beside = bans.where("shiftleft(place ^ 1, level) < n_exits").select(*_ENTRY, _block("place ^ 1"))
+    spared = beside.subtract(bans.select(*_ENTRY, _block("place")))
+    restricted = entries.where("n_prescribed > 0").select(*_ENTRY).union(named.select(*_ENTRY)).distinct()
+    return union_all([prescribed, spared, restricted.withColumn("block", F.lit(_NONE))])
+
+
+def _at_each_level(exits: DataFrame) -> DataFrame:
+    """Each exit once per ``level``, with the ``place`` of its block among those of 2^level exits."""
+    levels = exits.withColumn("level", F.expr("explode(sequence(0, length(bin(n_exits - 1)) - 1))"))
+    return levels.withColumn("place", F.expr("shiftright(rank, level)"))
 
 
-def _with_entries(df: DataFrame, vertex: str, entries: DataFrame) -> DataFrame:
-    """Each row once with a null ``entry``, and once for each restricted entry of its ``vertex``."""
-    return df.unionByName(df.join(entries.toDF("entry", vertex), vertex), allowMissingColumns=True)
+def _block(place: str, level: str = "level") -> Column:
+    """A block's number is twice its midpoint. Disjoint blocks then sort as their exits do, so ties keep their order."""
+    return F.expr(f"shiftleft(2 * ({place}) + 1, {level}) AS block")
 
 
-def _state_edges(edges: DataFrame, entries: DataFrame, bans: DataFrame) -> DataFrame:
-    allowed = _with_entries(edges, "src", entries).join(bans.toDF("entry", *PAIR), ["entry", *PAIR], "left_anti")
-    restricted = entries.toDF(*PAIR).withColumn("next_entry", F.col("src"))
-    steps = allowed.join(restricted, PAIR, "left")
-    return steps.select(_state("src", "entry").alias("src"), _state("dst", "next_entry").alias("dst"))
+def _state(vertex: str, block: Column) -> Column:
+    return F.struct(F.col(vertex).alias("id"), block.cast("long").alias("block")).alias(vertex)
