@@ -9,7 +9,6 @@ from waymark.functions.text import route_text
 from waymark.operators.nodes import flatten_nodes
 from waymark.operators.ways import flatten_ways
 from waymark.queries import streams
-from waymark.routing.fewest_hops import Router
 from waymark.sources.dataset import SCHEMAS, Dataset
 from waymark.sources.store import Table
 from waymark.streaming import edits, requests
@@ -63,8 +62,7 @@ def deliver(spark, data, tmp_path, monkeypatch):
 
 
 def test_each_request_is_answered_once(spark, data, deliver, expected, out):
-    router = Router(data.map.graph)
-    deliver("route_requests", lambda stream: requests.answer_requests(stream, router, out))
+    deliver("route_requests", lambda stream: requests.answer_requests(stream, data.map.graph, out))
 
     answers = requests.answers_table(spark, out).read()
     rendered = answers.select("request_no", "status", "hops", route_text())

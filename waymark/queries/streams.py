@@ -11,7 +11,6 @@ from waymark.operators.nodes import flatten_nodes
 from waymark.operators.ways import flatten_ways
 from waymark.plans.workspace import scratch_path
 from waymark.queries.views import MAP_VIEWS_SQL, distance_sql
-from waymark.routing.fewest_hops import Router
 from waymark.sources.dataset import Dataset
 from waymark.streaming import edits, requests
 from waymark.streaming.feeds import catch_up, replay
@@ -20,9 +19,8 @@ from waymark.streaming.feeds import catch_up, replay
 def stream_route_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer each request once, as it arrives, against the fixed map."""
     data, path = Dataset(spark, sf_dir), scratch_path(spark, "answers")
-    with Router(data.map.graph).pinned() as router:
-        for stream in replay(data, "route_requests"):
-            catch_up(spark, requests.answer_requests(stream, router, path))
+    for stream in replay(data, "route_requests"):
+        catch_up(spark, requests.answer_requests(stream, data.map.graph, path))
     answers = requests.answers_table(spark, path).read()
     return answers.select("request_no", "status", "hops", route_text().alias("route"))
 

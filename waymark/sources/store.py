@@ -84,6 +84,10 @@ class Table:
         """The last recorded batch number, or -1."""
         return self._state()["batch"] if self.exists() else -1
 
+    def has_ranges(self) -> bool:
+        """Whether the table is large enough to be laid out in key ranges."""
+        return bool(self._state().get("ranges"))
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         state = self._state()

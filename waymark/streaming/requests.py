@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.functions.times import micros, slot_number, slot_start
-from waymark.operators.graph import edge_ends
+from waymark.operators.graph import Graph, edge_ends
 from waymark.operators.requests import (
     invalid_route_requests,
     parse_route_requests,
@@ -18,7 +18,8 @@ from waymark.plans.joins import lookup
 from waymark.plans.layout import task_count
 from waymark.plans.sequences import with_sessions
 from waymark.plans.workspace import materialize, materialize_with
-from waymark.routing.fewest_hops import Router
+from waymark.routing.fewest_hops import MAX_HOPS, Router
+from waymark.routing.surroundings import RangedGraph
 from waymark.sources.files import SharedPath
 from waymark.sources.store import Table
 from waymark.streaming.feeds import each_batch
@@ -42,16 +43,18 @@ def bursts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, f"{path}/bursts", ["src", "first_at"])
 
 
-def answer_requests(deliveries: DataFrame, router: Router, path: str) -> DataStreamWriter:
+def answer_requests(deliveries: DataFrame, graph: Graph, path: str, max_hops: int = MAX_HOPS) -> DataStreamWriter:
     """Answer each request once into :func:`answers_table`; malformed lines go to :func:`invalid_table`.
 
-    Pass a :meth:`Router.pinned` router, so that no batch shuffles the graph.
+    The first run stores the graph by id range, so that a batch reads and searches only the roads around its requests.
+    A restart goes on with that stored graph.
     """
-    spark = deliveries.sparkSession
+    spark, roads = deliveries.sparkSession, RangedGraph(graph, f"{path}/graph")
     answers, invalid = answers_table(spark, path), invalid_table(spark, path)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        answers.append(router.answer(materialize(parse_route_requests(lines))), batch)
+        requests = materialize(parse_route_requests(lines))
+        answers.append(Router(roads.around(requests, max_hops), max_hops).answer(requests), batch)
         invalid.append(invalid_route_requests(lines), batch)
 
     return each_batch(_once(deliveries), path, handle, answers, invalid)
