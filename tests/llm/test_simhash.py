@@ -76,6 +76,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(drop_near_duplicates(docs), [(*rows[i], "own") for i in (1, 4, 6, 7)])
 
 
+def test_one_of_repeated_rows_stays_if_they_lead_their_group(spark):
+    rows = [(1, "a"), (1, "a"), (2, "A"), (3, "b"), (4, "B"), (4, "B"), (None, "c"), (None, "c"), (5, "d")]
+    assert_rows(drop_near_duplicates(frame(spark, rows, DOCS)), [(1, "a"), (3, "b"), (None, "c"), (5, "d")])
+
+
 def test_empty_table(spark):
     assert simhash_groups(frame(spark, [], DOCS)).isEmpty()
 
