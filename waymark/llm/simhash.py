@@ -75,11 +75,20 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row, with all its columns, of each of the :func:`simhash_groups`: the first by id, a null id coming first."""
-    key = document_key(id_col, text_col)
+    """One row, with all its columns, of each of the :func:`simhash_groups`: the first by id, a null id coming first.
+
+    Texts meet only the keys of the documents that lose a row, and are grouped only where a group's first is repeated.
+    """
+    key, leads = document_key(id_col, text_col), F.col("leads")
     members = _members(docs.select(key.alias("doc"), F.col(text_col).alias("text")), shingle_words, max_bits)
-    keepers = materialize(members.groupBy("root").agg(F.min("doc").alias("doc")).select("doc"))
-    return unboxed(boxed(docs, doc=key).join(keepers, "doc", "left_semi").dropDuplicates(["doc"]))
+    groups = members.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("size")).where("size > 1")
+    grouped = members.join(materialize(groups), "root").groupBy("doc", (F.col("doc") == F.col("first")).alias("leads"))
+    losing, n_leading = materialize_counted(grouped.count().where("NOT leads OR count > 1").drop("count"), leads)
+    rows = boxed(docs, doc=key)
+    kept = rows.join(losing, "doc", "left_anti")
+    if n_leading:
+        kept = kept.unionByName(rows.join(losing.where(leads), "doc", "left_semi").dropDuplicates(["doc"]))
+    return unboxed(kept)
 
 
 def spanning_links(fingerprints: DataFrame, max_bits: int, shard_nodes: int = SHARD_NODES) -> DataFrame:
