@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.rows import boxed, unboxed
-from waymark.llm.sharing import broadcast_with_code
+from waymark.llm.sharing import broadcast_with_code, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -115,6 +115,7 @@ def train_language_model(
 
     Raises ``ValueError`` rather than leave out a language if the model would pass :data:`MAX_MODEL_CELLS`.
     """
+    use_small_batches(docs.sparkSession)
     hasher = hasher or NgramHasher()
     label, text = F.col(label_col).cast("string"), F.col(text_col).cast("binary")
     labelled = docs.select(label.alias("label"), text.alias("text")).dropna()
@@ -151,6 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text that is null or has no letter is ``und`` with score 0, and so is any text if the model knows no language.
     Ties go to the language that sorts first. Each row is judged on its own, and other columns pass through.
     """
+    use_small_batches(docs.sparkSession)
     shared = broadcast_with_code(docs.sparkSession, model)
 
     @F.arrow_udf("language string, score double")

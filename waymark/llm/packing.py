@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from waymark.llm.bin_completion import BinCompletion
 from waymark.llm.encoders import ID_BYTES, load_encoder, packed_ids
 from waymark.llm.rows import boxed, unboxed
-from waymark.llm.sharing import broadcast_with_code
+from waymark.llm.sharing import broadcast_with_code, use_small_batches
 from waymark.plans.layout import spread
 from waymark.plans.workspace import materialize_counted
 
@@ -39,6 +39,7 @@ def cut_into_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
+    use_small_batches(docs.sparkSession)
     encoder = broadcast_with_code(docs.sparkSession, load_encoder(tokenizer_file))
     ending = packed_ids([end_id])
 

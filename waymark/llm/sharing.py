@@ -1,4 +1,4 @@
-"""Broadcasting models and vocabularies together with their code."""
+"""What Python workers are sent: models and vocabularies together with their code, and texts in small batches."""
 
 import pickle
 from typing import Any
@@ -6,6 +6,9 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 2 << 20
+
 
 class _Packed:
     """Unpickles as the value that it was made from."""
@@ -20,3 +23,13 @@ class _Packed:
 def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of bounded size. Unlike with a plain broadcast, executors need not import its class."""
     return spark.sparkContext.broadcast(_Packed(value))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python about :data:`TEXT_BATCH_BYTES` at a time, unless it names a size itself.
+
+    By default a batch of documents takes tens of megabytes. The executor and its worker each hold it several times
+    outside the heap, and their allocators keep that memory for later stages. A longer text still travels whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)

@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from waymark.llm.bk_forest import Forest
 from waymark.llm.rows import boxed, document_key, unboxed
+from waymark.llm.sharing import use_small_batches
 from waymark.network.components import component_roots
 from waymark.network.kernels import connect
 from waymark.plans.layout import spread, task_count
@@ -133,6 +134,7 @@ def block_masks(n_fingerprints: int, max_bits: int) -> list[int]:
 
 def _members(texts: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``(doc, fingerprint, root)``, where linked documents share a root."""
+    use_small_batches(texts.sparkSession)
     marked = materialize(texts.select("doc", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     roots = component_roots(materialize(spanning_links(marked, max_bits)))
     rooted = marked.join(materialize(roots.toDF("fingerprint", "root")), "fingerprint", "left")

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-# About 150 MB of a Python worker's memory when full.
-MEMO_WORDS = 1 << 20
+# About 75 MB of a Python worker's memory when full.
+MEMO_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 48
 
 
