@@ -39,3 +39,16 @@ def test_crossings_among_a_fan_copies_and_a_segment_across_the_globe(spark):
 
     found = crossing_segments(roads, position_table(spark, positions), square_shapes=4)
     assert_rows(found, bf.crossing_rows(segments, positions))
+
+
+def test_crossings_between_fans_of_equal_and_of_different_sizes(spark):
+    rng = random.Random(1)
+    positions = {0: (1.0000010, 1.0000010), 1: (1.0000020, 1.0000040), 2: (1.0000045, 1.0000025)}
+    positions |= {n: (1 + rng.uniform(-2e-5, 2e-5), 1 + rng.uniform(-2e-5, 2e-5)) for n in range(10, 80)}
+    segments = [(0 if n < 40 else 1 if n < 70 else 2, n) for n in range(10, 80)] + [(0, 1), (1, 2)]
+    schema = "refs array<long>, tag_keys array<string>, tag_vals array<string>"
+    roads = frame(spark, [(list(pair), [], []) for pair in segments], schema)
+
+    expected = bf.crossing_rows(segments, positions)
+    assert len(expected) > len(segments)
+    assert_rows(crossing_segments(roads, position_table(spark, positions), square_shapes=4), expected)

@@ -12,6 +12,7 @@ from waymark.functions.tags import first_tag
 from waymark.operators.graph import distinct_edges, low_to_high
 from waymark.operators.nodes import attach_coordinates
 from waymark.operators.ways import way_segments
+from waymark.plans.joins import lookup
 from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import materialize, materialize_counted
 
@@ -47,7 +48,7 @@ def crossing_segments(roads: DataFrame, positions: DataFrame, square_shapes: int
             break
         shapes, outer = placed.join(squares.where(crowded), _SQUARE, "left_semi"), side
     else:
-        found.append(_crossing_between_fans(shapes))
+        found.append(_crossing_between_fans(shapes, square_shapes))
 
     pairs = union_all(found).distinct().join(segments.toDF("first", *_SHAPE), _SHAPE)
     pairs = pairs.join(segments.toDF("second", *_OTHER), _OTHER)
@@ -112,13 +113,18 @@ def _crossing(shapes: DataFrame, others: DataFrame, keys: list[str], once: Colum
     return pairs.where(once & separates(_SHAPE, _OTHER) & separates(_OTHER, _SHAPE)).select(*_SHAPE, *_OTHER)
 
 
-def _crossing_between_fans(shapes: DataFrame) -> DataFrame:
+def _crossing_between_fans(shapes: DataFrame, block_shapes: int) -> DataFrame:
     """Crossings in the smallest squares, which stay crowded only where many shapes fan out from one point.
 
-    Shapes that share an end cannot cross. Each joins the fan of its busier end and meets only other fans.
+    Shapes that share an end cannot cross. Each joins the fan of its busier end and visits only busier fans, so the
+    busiest is never copied. A fan is hashed into blocks of about ``block_shapes``, which spread over the tasks.
     """
     ends = shapes.select(*_SQUARE, *_SHAPE, F.explode(F.array(F.array("x1", "y1"), F.array("x2", "y2"))).alias("end"))
-    busy = ends.join(ends.groupBy(*_SQUARE, "end").count(), [*_SQUARE, "end"])
-    fanned = materialize(busy.groupBy(*_SQUARE, *_SHAPE).agg(F.max(F.struct("count", "end")).end.alias("fan")))
-    visits = fanned.withColumnRenamed("fan", "own_fan").join(fanned.select(*_SQUARE, "fan").distinct(), _SQUARE)
-    return _crossing(visits, fanned, [*_SQUARE, "fan"], F.col("own_fan") < F.col("fan"))
+    busy = lookup(ends, ends.groupBy(*_SQUARE, "end").count(), [*_SQUARE, "end"])
+    fanned = busy.groupBy(*_SQUARE, *_SHAPE).agg(F.max(F.struct("count", "end")).alias("fan"))
+    n_blocks, block = F.ceil(F.col("fan.count") / block_shapes), [*_SQUARE, "fan", "block"]
+    fanned = materialize(fanned.withColumn("block", F.pmod(F.xxhash64(*_SHAPE), n_blocks)))
+    blocks = materialize(fanned.select(block).distinct())
+    lesser = lookup(fanned, blocks.groupBy(*_SQUARE).agg(F.max("fan").alias("busiest")), _SQUARE).where("fan < busiest")
+    visits = lesser.select(*_SQUARE, *_SHAPE, F.col("fan").alias("own_fan")).join(blocks, _SQUARE)
+    return _crossing(spread(visits, *block), fanned, block, F.col("own_fan") < F.col("fan"))
