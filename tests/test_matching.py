@@ -1,9 +1,21 @@
-from tests.support.compare import assert_rows, frame
+import random
+
+import pytest
+
+from tests.support.compare import assert_rows, frame, rows_of
 from waymark.operators.roadmap import RoadMap
+from waymark.spatial import matching
 from waymark.spatial.matching import match_traces
 
 NODES = "read_no long, id long, lat double, lon double"
 WAYS = "read_no long, way_id long, refs array<long>, tag_keys array<string>, tag_vals array<string>"
+FIXES = "trip long, seq int, lat double, lon double"
+
+
+def one_way_map(spark, places: dict, edges) -> RoadMap:
+    nodes = frame(spark, [(n, n, *at) for n, at in places.items()], NODES)
+    roads = [(n, n, list(edge), ["highway", "oneway"], ["path", "yes"]) for n, edge in enumerate(edges)]
+    return RoadMap(nodes, frame(spark, roads, WAYS))
 
 
 def test_fixes_are_matched_to_connected_edges_across_the_date_line(spark):
@@ -21,3 +33,25 @@ def test_fixes_are_matched_to_connected_edges_across_the_date_line(spark):
     matched = match_traces(road_map, frame(spark, rows, "trip string, seq int, lat double, lon double"), (40, 160))
     edges = [(1, 2), (2, 3), (3, 4), (4, 3), (3, 2), (2, 1), (1, 2), (2, 3), (None, None)]
     assert_rows(matched, [(*row[:2], *edge) for row, edge in zip(rows, edges)])
+
+
+@pytest.mark.parametrize("crowd, bypass", [(700, []), (50, [(9001, 9010), (9010, 9011), (9011, 9004)])])
+def test_the_driven_edge_is_found_in_a_crowd_of_edges_with_smaller_ids(spark, crowd, bypass):
+    # The street's middle edge shares (0, 0) with the crowd. The bypass is connected too, but lies 22 m north.
+    places = {n: (0.0, 0.0) for n in (*range(2 * crowd), 9002, 9003)}
+    places |= {9001: (0.0, -0.02), 9004: (0.0, 0.02), 9010: (2e-4, 0.0), 9011: (2e-4, 0.0)}
+    street = [(9001, 9002), (9002, 9003), (9003, 9004)]
+    road_map = one_way_map(spark, places, [*street, *bypass, *((2 * n, 2 * n + 1) for n in range(crowd))])
+    fixes = frame(spark, [(1, seq, 0.0, lon) for seq, lon in enumerate([-0.01, 0.0, 0.01])], FIXES)
+    assert_rows(match_traces(road_map, fixes), [(1, seq, *edge) for seq, edge in enumerate(street)])
+
+
+def test_joined_steps_give_the_same_chains_as_steps_inside_a_row(spark, monkeypatch):
+    chance = random.Random(3)
+    places = {n: (chance.randrange(6) * 4e-4, chance.randrange(6) * 4e-4) for n in range(30)}
+    road_map = one_way_map(spark, places, [chance.sample(range(30), 2) for _ in range(45)])
+    trips = [(trip, seq) for trip in range(80) for seq in range(1 + trip % 4)]
+    fixes = frame(spark, [(*fix, chance.uniform(0, 2e-3), chance.uniform(0, 2e-3)) for fix in trips], FIXES)
+    in_rows = rows_of(match_traces(road_map, fixes, (40,)))
+    monkeypatch.setattr(matching, "_ROW_EDGES", 5)
+    assert_rows(match_traces(road_map, fixes, (40,)), in_rows)

@@ -1,23 +1,27 @@
 """Match noisy position traces to the road graph with the Viterbi algorithm (after Newson and Krumm, 2009).
 
-A trace has one fix for each edge driven, taken somewhere about its middle. A spatial join gives each fix the edges
+A trace has one fix for each edge driven, taken somewhere about its middle. A spatial join gives each fix all edges
 around it, and one pass over a trip's fixes picks the connected chain with the least sum of squared distances.
+
+Fixes with few edges are passed inside one row. The steps into and out of a crowded fix are joins on the shared vertex,
+so their work is linear in its edges and no row has to hold them. Both ways give the same chain.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import midpoint
 from waymark.operators.nodes import attach_coordinates
 from waymark.operators.roadmap import RoadMap
-from waymark.plans.layout import union_all
-from waymark.plans.workspace import materialize, materialize_counted
-from waymark.spatial.nearest import nearby_sites
+from waymark.plans.joins import lookup
+from waymark.plans.layout import spread, union_all
+from waymark.plans.workspace import discard, materialize, materialize_counted, materialize_with
+from waymark.spatial.nearest import sites_within
 
-# The edges that a fix weighs at least, per metre of search radius, where more than that lie within it.
-_EDGES_PER_METRE = 1
+# A fix with more edges than this is crowded. That changes the plan only, never the result.
+_ROW_EDGES = 128
 
-_CHAIN = "array<struct<breaks int, cost double, steps array<struct<seq long, from_id long, to_id long>>>>"
+_CHAIN = "struct<breaks int, cost double, steps array<struct<seq long, from_id long, to_id long>>>"
 
 
 def match_traces(road_map: RoadMap, fixes: DataFrame, radii_m: tuple[float, ...] = (40.0, 160.0, 640.0)) -> DataFrame:
@@ -44,25 +48,76 @@ def match_traces(road_map: RoadMap, fixes: DataFrame, radii_m: tuple[float, ...]
 
 def _best_chains(fixes: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
     """``(trip, breaks, cost, steps)`` over the fixes that have an edge within the radius."""
-    def advance(chains: Column, fix: Column) -> Column:
+    fix = F.struct("trip", F.col("seq").cast("long").alias("seq")).alias("fix")
+    edge = F.struct("site_id.src", "site_id.dst", F.pow("distance_m", 2).alias("cost")).alias("edge")
+    candidates = materialize(fixes.join(sites_within(fixes, sites, radius_m), ["lat", "lon"]).select(fix, edge))
+    legs, last_leg = materialize_with(_legs(candidates), F.max("leg"))
+
+    start = F.struct(F.lit(0), F.lit(0.0), F.array()).cast(_CHAIN)
+    chains, ended = legs.select("trip", "last_leg").distinct().withColumn("chain", start), []
+    for leg in range((last_leg or 0) + 1):
+        before, due = chains, candidates.join(legs.where(F.col("leg") == leg), "fix")
+        if leg:
+            chains = _joined_step(chains, due.where("joined"))
+        stepped, chains = chains, _row_steps(chains, due.where("NOT joined"))
+        best = chains.where(F.col("last_leg") == leg).groupBy("trip").agg(F.min("chain").alias("chain"))
+        ended.append(materialize(best.select("trip", "chain.*")))
+        discard(before, stepped)
+    discard(candidates, legs, chains)
+    return union_all(ended)
+
+
+def _legs(candidates: DataFrame) -> DataFrame:
+    """Each fix's ``leg`` of its trip. A new one starts at each ``joined`` fix, which is or follows a crowded one."""
+    trip = Window.partitionBy("trip")
+    crowded, in_order = F.col("count") > _ROW_EDGES, trip.orderBy("seq")
+    return (
+        candidates.groupBy("fix").count().select("fix", "fix.*", "count")
+        .withColumn("joined", crowded | F.lag(crowded, 1, False).over(in_order))
+        .withColumn("leg", F.count_if("joined").over(in_order))
+        .withColumn("last_leg", F.max("leg").over(trip))
+    )
+
+
+def _joined_step(chains: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The best chain to each end vertex of the candidates, which are those of one fix per trip."""
+    chain, best = F.col("chain"), F.min("chain")
+    arriving = chains.groupBy("trip", _end(chain).alias("src")).agg(best.alias("connected"))
+    jumping = chains.groupBy("trip").agg(best.withField("breaks", best.breaks + 1).alias("broken"))
+    leaving = candidates.select("trip", "last_leg", "seq", "edge", "edge.src")
+    options = lookup(lookup(leaving, arriving, ["trip", "src"], "left"), jumping, "trip")
+    extended = _extended(F.least("connected", "broken"), F.col("seq"), F.col("edge"))
+    return materialize(options.groupBy("trip", "last_leg", "edge.dst").agg(F.min(extended).alias("chain")).drop("dst"))
+
+
+def _row_steps(chains: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Carry each trip's chains on over the candidates' fixes. A trip that has none keeps its chains."""
+    def advance(held: Column, fix: Column) -> Column:
         def best_ending_in(edge: Column) -> Column:
             def continued(chain: Column) -> Column:
-                broken = F.coalesce(F.try_element_at(chain.steps, F.lit(-1)).to_id != edge.src, F.lit(False))
+                broken = F.coalesce(_end(chain) != edge.src, F.lit(False))
                 return chain.withField("breaks", chain.breaks + broken.cast("int"))
 
-            def extended(chain: Column) -> Column:
-                steps = F.concat(chain.steps, F.array(F.struct(fix.seq.alias("seq"), *step)))
-                return F.struct(chain.breaks, chain.cost + edge.cost, steps)
-
-            step = edge.src.alias("from_id"), edge.dst.alias("to_id")
-            return F.transform(F.array(F.array_min(F.transform(chains, continued))), extended)
+            best = F.array(F.array_min(F.transform(held, continued)))
+            return F.transform(best, lambda chain: _extended(chain, fix.seq, edge))
 
-        return F.flatten(F.transform(fix.edges, best_ending_in)).cast(_CHAIN)
+        return F.flatten(F.transform(fix.edges, best_ending_in)).cast(f"array<{_CHAIN}>")
 
-    nearby = nearby_sites(fixes, sites, radius_m, k=round(radius_m * _EDGES_PER_METRE))
-    candidate = F.struct("site_id.src", "site_id.dst", F.pow("distance_m", 2).alias("cost"))
-    per_fix = fixes.join(nearby, ["lat", "lon"]).groupBy("trip", F.col("seq").cast("long").alias("seq"))
+    per_fix = candidates.groupBy("trip", "seq").agg(F.collect_list("edge").alias("edges"))
     in_order = F.sort_array(F.collect_list(F.struct("seq", "edges"))).alias("fixes")
-    trips = per_fix.agg(F.collect_list(candidate).alias("edges")).groupBy("trip").agg(in_order)
-    start = F.array(F.struct(F.lit(0), F.lit(0.0), F.array())).cast(_CHAIN)
-    return trips.select("trip", F.inline(F.array(F.array_min(F.aggregate("fixes", start, advance)))))
+    trips = materialize(per_fix.groupBy("trip").agg(in_order))
+    moving = spread(chains, "trip").join(trips, "trip", "left_semi").groupBy("trip", "last_leg")
+    rows = moving.agg(F.collect_list("chain").cast(f"array<{_CHAIN}>").alias("chains")).join(trips, "trip")
+    moved = rows.select("trip", "last_leg", F.explode(F.aggregate("fixes", "chains", advance)).alias("chain"))
+    carried = materialize(moved.unionByName(chains.join(trips, "trip", "left_anti")))
+    discard(trips)
+    return carried
+
+
+def _end(chain: Column) -> Column:
+    return F.try_element_at(chain.steps, F.lit(-1)).to_id
+
+
+def _extended(chain: Column, seq: Column, edge: Column) -> Column:
+    step = F.struct(seq.alias("seq"), edge.src.alias("from_id"), edge.dst.alias("to_id"))
+    return F.struct(chain.breaks, chain.cost + edge.cost, F.concat(chain.steps, F.array(step))).cast(_CHAIN)

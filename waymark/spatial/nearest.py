@@ -39,8 +39,7 @@ def nearby_sites(
     """
     by_id = F.row_number().over(Window.partitionBy(*_SPOT).orderBy("id"))
     eligible = sites.select("id", *_SPOT, by_id.alias("place")).where(F.col("place") <= k).drop("place")
-    points = eligible.withColumns(cartesian(EARTH_RADIUS_M))
-    points = materialize(points.toDF(*[f"site_{name}" for name in points.columns]))
+    points = materialize(_points(eligible))
 
     side = 2 * (radius_m + _SLACK_M)
     probes, met = _first_probes(queries, radius_m + _SLACK_M, side), []
@@ -55,8 +54,31 @@ def nearby_sites(
         if not n_crowded:
             break
         probes, parent, side = probes.where(crowded), _site_box(side), side / _SHRINK
+    return _in_radius(union_all(met), radius_m)
 
-    close = union_all(met).where(_length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES]) <= F.col("reach"))
+
+def sites_within(queries: DataFrame, sites: DataFrame, radius_m: float, box_sites: int = BOX_SITES) -> DataFrame:
+    """``(lat, lon, site_id, distance_m)`` of each query position and every site within the radius, inclusive.
+
+    A crowded box is dealt into shares of about ``box_sites``, so that many tasks scan it.
+    """
+    side = 2 * (radius_m + _SLACK_M)
+    points = _points(sites).withColumn("box", _site_box(side))
+    boxes = materialize(points.groupBy("box").agg(F.ceil(F.count("*") / box_sites).alias("shares")).where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = points.join(boxes, "box", "left").withColumn("share", F.pmod(F.xxhash64("site_id"), shares))
+    probes = _first_probes(queries, radius_m + _SLACK_M, side).join(boxes, "box", "left")
+    probes = probes.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _in_radius(spread(probes, "box", "share").join(dealt, ["box", "share"]), radius_m)
+
+
+def _points(sites: DataFrame) -> DataFrame:
+    points = sites.select("id", *_SPOT).withColumns(cartesian(EARTH_RADIUS_M))
+    return points.toDF(*[f"site_{name}" for name in points.columns])
+
+
+def _in_radius(met: DataFrame, radius_m: float) -> DataFrame:
+    close = met.where(_length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES]) <= F.col("reach"))
     distance = haversine_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     return close.select(*_SPOT, "site_id", distance.alias("distance_m")).where(F.col("distance_m") <= radius_m)
 
