@@ -107,6 +107,17 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_lines(spark, tmp_path,
     assert path.read_text() == "1 -> 2 -> 3\n2 -> 3\n1 -> 2 -> 3\n"
 
 
+def test_a_resumed_job_can_publish_sorted_parts(spark, tmp_path):
+    path = str(tmp_path / "routes")
+    requests = frame(spark, [(40, 2, 3), (7, 1, 3), (9, 3, 1)], "request_no long, src long, dst long")
+    job = (graph_of(spark, {(1, 2), (2, 3)}), requests, path, str(tmp_path / "progress"), 2)
+
+    assert not resumable_route_job(*job, stop_after=1, max_hops=2, parts=True)
+    assert_rows(read_text_lines(spark, published(spark, path)), [(0, "1 -> 2 -> 3")])
+    assert resumable_route_job(*job, max_hops=2, parts=True)
+    assert_rows(read_text_lines(spark, published(spark, path)), [(0, "1 -> 2 -> 3"), (1, "2 -> 3")])
+
+
 def test_the_inferred_job_publishes_neither_file_unless_both_are_complete(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(routes, "write_routes", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):

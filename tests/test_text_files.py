@@ -4,9 +4,11 @@ import pytest
 
 from tests.support.compare import frame, rows_of
 from waymark.cli import main
+from waymark.sources import text
 from waymark.sources.files import SharedPath
+from waymark.sources.osm import write_osm_file
 from waymark.sources.store import published
-from waymark.sources.text import read_text_lines, write_single_text, write_text_parts
+from waymark.sources.text import join_text_parts, read_text_lines, write_single_text, write_text_parts
 
 LINES = [(number, f"line {number * 7919 % 1000} é" if number % 9 else "") for number in range(3000)]
 
@@ -48,6 +50,46 @@ def test_parts_are_joined_by_a_file_system_that_can_do_so_itself(spark, tmp_path
     assert (tmp_path / "joined.txt").read_text() == "first\nsecond\n"
 
 
+def test_folders_are_copied_in_parallel_for_a_file_system_that_joins_files(many_parts, tmp_path, monkeypatch):
+    handed = []
+
+    class JoiningPath(SharedPath):
+        def __init__(self, spark, path):
+            super().__init__(spark, path)
+            self._fs = self._raw_fs
+
+        def publish_parts(self, folder, names):
+            handed.extend(names)
+            super().publish_parts(folder, names)
+
+    folders = [
+        write_text_parts(frame(many_parts, lines, "n long, value string"), str(tmp_path / name), ["n"])
+        for name, lines in (("b", LINES[:1000]), ("empty", []), ("a", LINES[1000:]))
+    ]
+    before = [sorted(os.listdir(folder)) for folder in folders]
+    monkeypatch.setattr(text, "SharedPath", JoiningPath)
+    join_text_parts(many_parts, folders, str(tmp_path / "all.txt"))
+
+    assert len(handed) > 1
+    assert (tmp_path / "all.txt").read_text(encoding="utf-8") == "".join(f"{line}\n" for _, line in LINES)
+    assert [sorted(os.listdir(folder)) for folder in folders] == before
+
+    join_text_parts(many_parts, folders[1:2], str(tmp_path / "all.txt"))
+    assert (tmp_path / "all.txt").read_text() == ""
+
+
+def test_the_parts_of_a_map_make_up_its_single_file(many_parts, tmp_path):
+    tags = "tag_keys array<string>, tag_vals array<string>"
+    nodes = frame(many_parts, [(n, 0.5, 1.5, [], []) for n in range(50)], f"id long, lat double, lon double, {tags}")
+    ways = frame(many_parts, [(1, [1, 2], ["highway"], ["path"])], f"way_id long, refs array<long>, {tags}")
+    write_osm_file(nodes, ways, str(tmp_path / "map.osm"))
+    write_osm_file(nodes, ways, str(tmp_path / "map"), parts=True)
+
+    parts = sorted(tmp_path.glob("map/*/part-*"))
+    assert len(parts) > 1
+    assert b"".join(part.read_bytes() for part in parts) == (tmp_path / "map.osm").read_bytes()
+
+
 def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_staging(spark, tmp_path):
     path = tmp_path / "out.txt"
     path.write_text("earlier\n")

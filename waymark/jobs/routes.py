@@ -125,12 +125,14 @@ def resumable_route_job(
     batches: int = 3,
     stop_after: int | None = None,
     max_hops: int | None = MAX_HOPS,
+    parts: bool = False,
 ) -> bool:
     """Answer ``(request_no, src, dst)`` in equal batches, publishing all answers so far after each.
 
     The first run stores the graph and the batched requests under ``progress_path``. Later runs use those and
     skip the batches that are answered. A batch sorts and renders only its own lines, which are then joined with the
-    earlier ones. ``stop_after`` limits one run; the result tells whether all are done.
+    earlier ones. ``stop_after`` limits one run; the result tells whether all are done. With ``parts`` each batch
+    publishes all answers so far as a new folder of sorted part files, which no task has to join.
     """
     spark = requests.sparkSession
     work, answers = Table(spark, f"{progress_path}/requests"), Table(spark, f"{progress_path}/answers")
@@ -139,6 +141,9 @@ def resumable_route_job(
         work.replace(_in_batches(requests, batches), batch=batches - 1)
 
     def publish() -> None:
+        if parts:
+            write_text_parts(format_routes(answers.read()), routes_path, ["request_no"])
+            return
         folders = [published(spark, f"{progress_path}/lines/{batch}") for batch in range(answers.last_batch() + 1)]
         join_text_parts(spark, folders, routes_path)
 
