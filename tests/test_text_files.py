@@ -112,3 +112,14 @@ def test_lines_are_counted_once_per_literal_needle(spark, tmp_path, capsys):
     (tmp_path / "text.txt").write_text("aa b\nA\na.c\n\naa b\n")
     main(["count-lines", str(tmp_path), "a", ".", "z"], spark)
     assert capsys.readouterr().out == "a\t3\n.\t1\nz\t0\n"
+
+
+def test_no_task_copies_a_whole_map_file(many_parts, tmp_path, monkeypatch):
+    tags = "tag_keys array<string>, tag_vals array<string>"
+    nodes = frame(many_parts, [(n, 0.5, 1.5, [], []) for n in range(500)], f"id long, lat double, lon double, {tags}")
+    ways = frame(many_parts, [], f"way_id long, refs array<long>, {tags}")
+    monkeypatch.setattr(type(nodes), "coalesce", lambda *_: pytest.fail("all parts went to one task"))
+    write_osm_file(nodes, ways, str(tmp_path / "map.osm"))
+
+    lines = (tmp_path / "map.osm").read_text().splitlines()
+    assert lines[2:] == [*(f'<node id="{n}" lat="0.5" lon="1.5"/>' for n in range(500)), "</osm>"]
