@@ -1,26 +1,109 @@
 """PageRank: how often a random drive passes each vertex."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.network.cells import CELL_EDGES, Cells, divide
 from waymark.operators.graph import degrees
-from waymark.plans.layout import union_all
-from waymark.plans.workspace import materialize, materialize_with
+from waymark.plans.joins import lacking_key, lookup
+from waymark.plans.layout import pinned, spread, union_all
+from waymark.plans.workspace import discard, materialize, materialize_counted, materialize_with
 
 _STEPS_PER_PLAN = 5
 
+# A task takes a rim of up to this many times the cell capacity.
+_RIM_ALLOWANCE = 4
+
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    positions: DataFrame | None = None,
+    capacity: int = CELL_EDGES,
+) -> DataFrame:
     """``(id, score)`` after exactly this many iterations; score that is stuck in sinks is shared by all.
 
     Every iteration moves the scores one step and adds the same amount to each vertex. So the result is a
     weighted sum of the walks of 0, 1, 2, ... steps from a uniform start, and only the weights depend on the
-    sinks. The walks need no global sum between steps, and several of them run in one plan.
+    sinks. The walks need no global sum between steps, so each cell takes all of them in place, given the rim of edges
+    from which they can enter it. Where rims are too large for that, as around a hub, every step is a join.
     """
-    edges = materialize(edges.select("src", "dst"))
+    cells = divide(edges.select("src", "dst"), positions, capacity)
+    areas = cells.edges.where("NOT cut").selectExpr("cell", "src", "dst", "bigint(NULL) AS out_degree")
+    if cells.any_cut:
+        if (rimmed := _with_rims(cells.cut_networks(), iterations, capacity)) is None:
+            return _by_joins(cells.edges.select("src", "dst"), iterations, damping)
+        areas = union_all([areas, rimmed])
+    by_cell, walk = spread(areas, "cell").groupBy("cell"), _cell_walk(damping)
+    in_sinks = by_cell.applyInArrow(lambda rows: walk(rows, [0.0] * (iterations + 1))[1], "n long, stuck array<double>")
+    total, *stuck = in_sinks.agg(F.sum("n"), *[F.sum(F.col("stuck")[step]) for step in range(iterations)]).first()
+    weights = _weights(total, stuck, iterations, damping) if total else []
+    return by_cell.applyInArrow(lambda rows: walk(rows, weights)[0], "id long, score double")
+
+
+def _cell_walk(damping: float) -> Callable[[pa.Table, list[float]], tuple[pa.Table, pa.Table]]:
+    """The walks in one cell: their weighted sum at its own vertices, and how much of each stands in its sinks."""
+    def walk(rows: pa.Table, weights: list[float]) -> tuple[pa.Table, pa.Table]:
+        moves, named = rows.filter(rows["src"].is_valid()), rows.filter(rows["src"].is_null())
+        ids, ends = np.unique(np.concatenate([moves["src"].to_numpy(), moves["dst"].to_numpy()]), return_inverse=True)
+        (src, dst), whole = np.split(ends, 2), moves["out_degree"].null_count > 0
+        fanout = np.bincount(src, minlength=len(ids))
+        shares = damping / (fanout[src] if whole else moves["out_degree"].to_numpy())
+        own = np.arange(len(ids)) if whole else np.searchsorted(ids, named["dst"].to_numpy())
+        sinks = own[(fanout if whole else named["out_degree"].to_numpy()) == 0]
+        amounts, scores, stuck = np.ones(len(ids)), np.zeros(len(own)), []
+        for weight in weights:
+            scores += weight * amounts[own]
+            stuck.append(amounts[sinks].sum())
+            amounts = np.bincount(dst, amounts[src] * shares, len(ids))
+        return pa.table({"id": ids[own], "score": scores}), pa.table({"n": [len(own)], "stuck": [stuck]})
+
+    return walk
+
+
+def _with_rims(cells: Cells, depth: int, capacity: int) -> DataFrame | None:
+    """``(cell, src, dst, out_degree)`` of each cell's edges and those up to ``depth`` before it; ``None`` if too many.
+
+    Rows without a ``src`` name the vertices that a cell scores, with their own degree.
+    """
+    leaving = materialize(cells.edges.groupBy("src").agg(F.count("*").alias("out_degree")))
+    moves, n_moves = materialize_counted(lookup(cells.edges, leaving, "src").drop("cut"))
+    ring, rims, n_rim = cells.vertices.where("portal").selectExpr("cell", "id AS dst"), [], 0
+    with pinned(moves.withColumnRenamed("cell", "home"), "dst") as resident:
+        for _ in range(depth):
+            entering, n_entering = materialize_counted(ring.join(resident, "dst").where("home != cell").drop("home"))
+            rims.append(entering)
+            n_rim += n_entering
+            if not n_entering or n_rim > _RIM_ALLOWANCE * n_moves:
+                break
+            ring = lacking_key(entering.selectExpr("cell", "src AS dst").distinct(), union_all(rims), ["cell", "dst"])
+    crowded = F.col("count") > _RIM_ALLOWANCE * capacity
+    if n_rim > _RIM_ALLOWANCE * n_moves or rims and union_all(rims).groupBy("cell").count().where(crowded).first():
+        discard(leaving, moves, *rims)
+        return None
+    shared = cells.vertices.where("portal").groupBy("id").agg(F.min("cell").alias("cell"))
+    owners = cells.vertices.where("NOT portal").select("id", "cell").union(shared).toDF("src", "cell")
+    named = owners.join(leaving, "src", "left").fillna(0, "out_degree").withColumnRenamed("src", "dst")
+    return union_all([moves, *rims, materialize(named)])
+
+
+def _weights(total: int, stuck: list[float], iterations: int, damping: float) -> list[float]:
+    """The weight of the walk of each length, given how much of each walk is ``stuck`` in sinks."""
+    weights = [1 / total]
+    for _ in range(iterations):
+        in_sinks = sum(weight * amount for weight, amount in zip(weights, stuck))
+        weights.insert(0, (1 - damping + damping * in_sinks) / total)
+    return weights
+
+
+def _by_joins(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The scores of stored edges, with several steps of the walks in each plan."""
     vertices, (total, n_sinks) = materialize_with(degrees(edges), F.expr("array(count(*), count_if(out_degree = 0))"))
-    if not total:
-        return vertices.select("id", F.lit(0.0).alias("score"))
     moves = edges.join(vertices.withColumnRenamed("id", "src"), "src").select(
         "src", "dst", (damping / F.col("out_degree")).alias("share")
     )
@@ -36,10 +119,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         tables.append(table)
         stuck += sums
 
-    weights = [1 / total]
-    for _ in range(iterations):
-        in_sinks = sum(weight * amount for weight, amount in zip(weights, stuck))
-        weights.insert(0, (1 - damping + damping * in_sinks) / total)
+    weights = _weights(total, stuck, iterations, damping)
     terms = {f"walk_{step}": weight * F.col(f"walk_{step}") for step, weight in enumerate(weights)}
     parts = [t.select("id", sum(terms[name] for name in t.columns if name in terms).alias("score")) for t in tables]
     return union_all(parts).groupBy("id").agg(F.sum("score").alias("score"))

@@ -52,7 +52,8 @@ def balanced_graph_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def road_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each road node's PageRank after twenty iterations."""
-    return pagerank(Dataset(spark, sf_dir).map.graph.edges)
+    road_map = Dataset(spark, sf_dir).map
+    return pagerank(road_map.graph.edges, positions=road_map.positions)
 
 
 def local_betweenness(spark: SparkSession, sf_dir: str) -> DataFrame:
