@@ -14,12 +14,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.layout import spread
+from waymark.plans.layout import spread, union_all
 from waymark.plans.workspace import discard, materialize, materialize_counted
 
 # Levels in one plan share a single shuffle of the arcs; longer plans take too long to optimise.
 LEVELS_PER_PLAN = 5
 
+# Labels that never meet earlier ones take ever more detours. Beyond this radius it pays to carry those along.
+RIPPLE_LEVELS = 10
+
 _KEY = ["id", "root", "forward"]
 
 # Decides what is left of the labels that meet at one vertex: a settled one, and those that just ``moved`` there.
@@ -98,6 +101,26 @@ def grow(
         stored = labels
 
 
+def ripple(rim: DataFrame, arcs: DataFrame, levels: int, every_path: bool = False) -> DataFrame:
+    """One level's labels with paths, and those of the next ``levels``, stored. Pass arcs that are pinned by ``id``.
+
+    Unlike in :func:`grow`, a label is shuffled once and never meets those of other levels. So beside every fewest-hop
+    label there are some longer ones, and several may share a vertex; callers take the least. Labels of a level merge
+    before they move on, unless ``every_path`` is wanted.
+    """
+    merged = [F.min("path").alias("path"), F.sum("n_paths").alias("n_paths")]
+    updates = {"id": "next", "hops": "hops + 1", "path": "if(forward, path || array(next), array(next) || path)"}
+    moved = [f"{updates.get(name, name)} AS {name}" for name in rim.columns]
+    allowed = F.expr("id = tail AND if(forward, along, against) AND NOT array_contains(path, next)")
+    # The join implies this filter. Stating it here lets all levels share the shuffles that lead to the rim.
+    rings, steps = [rim.where("id IS NOT NULL")], arcs.withColumnRenamed("id", "tail").hint("merge")
+    for _ in range(levels):
+        ring = spread(rings[-1], "id")
+        ring = ring if every_path else ring.groupBy(*_KEY, "hops").agg(*merged)
+        rings.append(ring.join(steps, allowed).selectExpr(*moved))
+    return materialize(union_all(rings))
+
+
 def _advance(labels: DataFrame, steps: DataFrame, level: int) -> DataFrame:
     """The labels as they are, plus those of this level ``moved`` one step on.
 

@@ -6,7 +6,7 @@ a million times is still searched once.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import copy
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from waymark.functions.text import route_text
 from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.operators.requests import resolve_endpoints
-from waymark.plans.joins import lookup
+from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.layout import pinned
-from waymark.plans.workspace import materialize
+from waymark.plans.workspace import discard, materialize
 from waymark.routing import balls
 
 # The longest route that is looked for unless the caller says otherwise, in edges, inclusive.
@@ -25,6 +25,9 @@ MAX_HOPS = 10
 
 PAIR = ["src", "dst"]
 
+# Balls are compared at this radius first. Only those of the pairs that have not met by then grow further.
+_NEAR_RADIUS = 3
+
 
 def with_status(requests: DataFrame, vertices: DataFrame, found: DataFrame) -> DataFrame:
     """Give each request its ``status`` and the columns that were ``found`` for its pair, ``path`` among them.
@@ -45,9 +48,29 @@ def on_graph(paths: DataFrame, requests: DataFrame, vertices: DataFrame) -> Data
 
 
 def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merge: balls.MergeRule) -> DataFrame:
-    """``(src, dst, hops, path, n_paths)`` candidates, each cut at its middle vertex so that it is found once."""
+    """``(src, dst, hops, path, n_paths)`` candidates, each cut at its middle vertex so that it is found once.
+
+    They include every fewest-hop path, and with :func:`balls.keep_all` every loopless one.
+    """
     radius = None if max_hops is None else (max_hops + 1) // 2
-    labels = balls.grow(balls.path_seeds(pairs, "src", "dst"), arcs, radius, merge, last_merge=balls.keep_all)
+    if radius is None or radius > balls.RIPPLE_LEVELS or merge not in (balls.keep_best, balls.keep_ties):
+        labels = balls.grow(balls.path_seeds(pairs, *PAIR), arcs, radius, merge, last_merge=balls.keep_all)
+        return _meetings(pairs, labels, max_hops)
+
+    pairs, every_path = materialize(pairs), merge is balls.keep_ties
+    with nullcontext(arcs) if arcs.is_cached else pinned(arcs, "id") as resident:
+        inner = balls.ripple(balls.path_seeds(pairs, *PAIR).distinct(), resident, min(radius, _NEAR_RADIUS), every_path)
+        if radius <= _NEAR_RADIUS:
+            return _meetings(pairs, inner, max_hops)
+        near = materialize(_meetings(pairs, inner, max_hops))
+        apart = materialize(lacking_key(pairs, near, PAIR))
+        rim = having_key(inner.where(f"hops = {_NEAR_RADIUS}"), balls.path_seeds(apart, *PAIR), ["root", "forward"])
+        outer = balls.ripple(rim, resident, radius - _NEAR_RADIUS, every_path)
+    discard(pairs, inner)
+    return near.union(_meetings(apart, outer.where(f"hops > {_NEAR_RADIUS} OR NOT forward"), max_hops))
+
+
+def _meetings(pairs: DataFrame, labels: DataFrame, max_hops: int | None) -> DataFrame:
     first = route_part(labels.where("forward"), "first", root="src", vertex="via")
     second = route_part(labels.where("NOT forward"), "second", root="dst", vertex="via")
     halves = pairs.join(second, "dst").join(first, ["via", "src"])
@@ -75,15 +98,18 @@ class Router:
     """A graph that is stored once and then searched for any number of request tables.
 
     Vertex ids may be of any orderable type. ``max_hops=None`` searches to exhaustion, which suits small
-    graphs; :mod:`waymark.routing.long_range` does so efficiently on large ones.
+    graphs; :mod:`waymark.routing.long_range` does so efficiently on large ones. A graph whose ``arcs`` are given is
+    not stored again.
     """
 
-    def __init__(self, graph: Graph, max_hops: int | None = MAX_HOPS, hub_degree: int = HUB_DEGREE):
+    def __init__(
+        self, graph: Graph, max_hops: int | None = MAX_HOPS, hub_degree: int = HUB_DEGREE, arcs: DataFrame | None = None
+    ):
         if max_hops is not None and max_hops < 0:
             raise ValueError(f"max_hops must not be negative, but is {max_hops}")
         self.max_hops = max_hops
         self.vertices = graph.vertices
-        self.arcs = balls.store_arcs(graph.edges)
+        self.arcs = balls.store_arcs(graph.edges) if arcs is None else arcs
         self.hubs = find_hubs(self.arcs, hub_degree)
 
     @property
