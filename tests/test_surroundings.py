@@ -45,3 +45,14 @@ def test_only_nearby_ranges_are_read(spark, roads, monkeypatch):
 
 def test_an_empty_batch_reads_nothing(spark, roads):
     assert roads.around(edge_table(spark, []), 10).edges.isEmpty()
+
+
+@pytest.mark.parametrize("busy", [False, True])
+def test_only_a_small_batch_has_its_surroundings_cut_out(spark, roads, monkeypatch, busy):
+    monkeypatch.setattr("waymark.routing.surroundings.BUSY_RANGE_REQUESTS", 1)
+    pairs = [(src, src + 2) for src in range(1000, 1900 if busy else 1030, 10)]
+    requests = edge_table(spark, pairs)
+    router = roads.router(requests, 2)
+
+    assert (set(router.arcs.inputFiles()) == set(roads.arcs.read().inputFiles())) == busy
+    assert_rows(router.answer(requests), [(src, dst, "found", 2, [src, src + 1, dst], 1) for src, dst in pairs])

@@ -7,8 +7,12 @@ from waymark.plans.joins import lacking_key
 from waymark.plans.layout import union_all
 from waymark.plans.workspace import materialize, materialize_counted
 from waymark.routing.balls import store_arcs
+from waymark.routing.fewest_hops import Router
 from waymark.sources.store import Table
 
+# With this many requests per range, cutting out their surroundings costs more than searching the whole graph.
+BUSY_RANGE_REQUESTS = 1024
+
 
 class RangedGraph:
     """A graph laid out by id range under ``path``. It is written on first use; later runs find it there."""
@@ -22,6 +26,12 @@ class RangedGraph:
             self.vertices.replace(graph.vertices.select("id"))
             self.arcs.replace(store_arcs(graph.edges))
 
+    def router(self, requests: DataFrame, max_hops: int) -> Router:
+        """A router for these requests: over their surroundings, or over the stored arcs if they are many."""
+        if self.arcs.has_ranges() and requests.count() < BUSY_RANGE_REQUESTS * self.arcs.n_parts():
+            return Router(self.around(requests, max_hops), max_hops)
+        return Router(Graph(self.vertices.read(), self._edges()), max_hops, arcs=self.arcs.read())
+
     def around(self, requests: DataFrame, max_hops: int) -> Graph:
         """A part of the graph that holds every route of up to ``max_hops`` edges for the ``(src, dst)`` requests.
 
@@ -30,7 +40,7 @@ class RangedGraph:
         """
         known = self.vertices.matching(edge_ends(requests), "id")
         if not self.arcs.has_ranges():
-            return Graph(known, self.arcs.read().where("along").selectExpr("id AS src", "next AS dst"))
+            return Graph(known, self._edges())
 
         reached, rings, steps = requests.selectExpr("stack(2, true, src, false, dst) AS (forward, id)"), [], []
         for _ in range(max(1, (max_hops + 1) // 2)):
@@ -44,3 +54,6 @@ class RangedGraph:
             reached = steps[-1].selectExpr("forward", "next AS id")
         edges = union_all(steps).selectExpr("if(forward, id, next) AS src", "if(forward, next, id) AS dst")
         return Graph(known, edges.distinct())
+
+    def _edges(self) -> DataFrame:
+        return self.arcs.read().where("along").selectExpr("id AS src", "next AS dst")

@@ -88,6 +88,10 @@ class Table:
         """Whether the table is large enough to be laid out in key ranges."""
         return bool(self._state().get("ranges"))
 
+    def n_parts(self) -> int:
+        """The number of key ranges or appended batches that the table is stored in."""
+        return len(self._state()["parts"])
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         state = self._state()

@@ -18,7 +18,7 @@ from waymark.plans.joins import lookup
 from waymark.plans.layout import task_count
 from waymark.plans.sequences import with_sessions
 from waymark.plans.workspace import materialize, materialize_with
-from waymark.routing.fewest_hops import MAX_HOPS, Router
+from waymark.routing.fewest_hops import MAX_HOPS
 from waymark.routing.surroundings import RangedGraph
 from waymark.sources.files import SharedPath
 from waymark.sources.store import Table
@@ -46,15 +46,15 @@ def bursts_table(spark: SparkSession, path: str) -> Table:
 def answer_requests(deliveries: DataFrame, graph: Graph, path: str, max_hops: int = MAX_HOPS) -> DataStreamWriter:
     """Answer each request once into :func:`answers_table`; malformed lines go to :func:`invalid_table`.
 
-    The first run stores the graph by id range, so that a batch reads and searches only the roads around its requests.
-    A restart goes on with that stored graph.
+    The first run stores the graph by id range, so that a small batch reads and searches only the roads around its
+    requests. A restart goes on with that stored graph.
     """
     spark, roads = deliveries.sparkSession, RangedGraph(graph, f"{path}/graph")
     answers, invalid = answers_table(spark, path), invalid_table(spark, path)
 
     def handle(lines: DataFrame, batch: int) -> None:
         requests = materialize(parse_route_requests(lines))
-        answers.append(Router(roads.around(requests, max_hops), max_hops).answer(requests), batch)
+        answers.append(roads.router(requests, max_hops).answer(requests), batch)
         invalid.append(invalid_route_requests(lines), batch)
 
     return each_batch(_once(deliveries), path, handle, answers, invalid)
