@@ -88,12 +88,13 @@ def _flood(
     seeds = seeds.withColumn("path", F.array("id") if search.traces else F.array().cast("array<long>"))
     given = seeds.withColumn("n_goals", F.lit(None).cast("long")) if goals is None else union_all([seeds, goals])
     given, load = materialize_with(given.join(homes, "id"), _load())
-    packed = _packed(cells, search, wanted)
+    contents = _contents(cells, wanted)
+    labels = materialize(_search_once(contents.where("NOT cut").drop("cut"), given.where("NOT cut"), search))
     if cells.any_cut:
+        by_cell = spread(contents.where("cut").drop("cut"), "cell").groupBy("cell")
+        packed = by_cell.applyInArrow(lambda rows: search.pack(rows), "cell long, packed binary")
         with pinned(packed, "cell") as resident:
-            labels = _pass_until_settled(cells, resident, given, search, load)
-    else:
-        labels = materialize(_search_cells(packed, given, search, False, load))
+            labels = union_all([labels, _pass_until_settled(cells, resident, given.where("cut"), search, load)])
 
     if wanted is not None:
         labels = labels.join(wanted.withColumn("wanted", F.lit(True)), "id", "left").where("n_goals > 0 OR wanted")
@@ -102,16 +103,23 @@ def _flood(
     return union_all([labels.where("NOT cut"), _least(labels.where("cut"))]) if cells.any_cut else labels
 
 
-def _packed(cells: Cells, search: CellSearch, wanted: DataFrame | None) -> DataFrame:
-    """One row per cell. Rows without a source are no edges: they name the vertices whose labels must be reported."""
-    contents = [cells.edges.select("cell", "src", "dst", F.col("cost").cast("double"))]
-    watched = cells.vertices.select("cell", F.col("id").alias("dst"), "portal")
+def _contents(cells: Cells, wanted: DataFrame | None) -> DataFrame:
+    """The cells' rows. Those without a source are no edges: they name the vertices whose labels must be reported."""
+    contents = [cells.edges.select("cell", "cut", "src", "dst", F.col("cost").cast("double"))]
+    watched = cells.vertices.select("cell", "cut", F.col("id").alias("dst"), "portal")
     if cells.any_cut:
         contents.append(watched.where("portal"))
     if wanted is not None:
         contents.append(watched.join(wanted.select(F.col("id").alias("dst")), "dst", "left_semi"))
-    by_cell = spread(union_all(contents), "cell").groupBy("cell")
-    return by_cell.applyInArrow(lambda rows: search.pack(rows), "cell long, packed binary")
+    return union_all(contents)
+
+
+def _search_once(contents: DataFrame, messages: DataFrame, search: CellSearch) -> DataFrame:
+    """The only pass that uncut networks need. A cell is indexed where it is searched, so its index never travels."""
+    task, dealt = ["cell", "shard"], materialize(_dealt(messages))
+    copies = spread(contents.join(materialize(dealt.select(task).distinct()), "cell"), *task)
+    tasks = copies.groupBy(*task).cogroup(spread(dealt, *task).groupBy(*task))
+    return _with_paths(tasks.applyInArrow(lambda cell, rows: search.run(search.pack(cell), rows), FOUND_SCHEMA))
 
 
 def _pass_until_settled(cells: Cells, packed: DataFrame, given: DataFrame, search: CellSearch, load: int) -> DataFrame:
@@ -119,7 +127,7 @@ def _pass_until_settled(cells: Cells, packed: DataFrame, given: DataFrame, searc
     sent, found = [given.dropna(subset="cost").drop("n_goals")], []
     while True:
         messages = union_all([sent[-1], goals.join(sent[-1], ["cell", *SEARCH], "left_semi")])
-        labels, n_at_portals = materialize_counted(_search_cells(packed, messages, search, True, load), F.col("portal"))
+        labels, n_at_portals = materialize_counted(_search_cells(packed, messages, search, load), F.col("portal"))
         found.append(labels)
         if not n_at_portals:
             break
@@ -157,8 +165,8 @@ def _news(labels: DataFrame, sent: DataFrame, found: DataFrame) -> DataFrame:
     return news.join(reached, SEARCH, "left").withColumn("bound", F.least("bound", "farthest")).where("cost <= bound")
 
 
-def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, resident: bool, load: int) -> DataFrame:
-    """One pass. Messages travel to the ``resident`` cells; only the further shards of a busy cell get a copy of it."""
+def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, load: int) -> DataFrame:
+    """One pass. Messages travel to the resident cells; only the further shards of a busy cell get a copy of it."""
     def run(cell_rows: DataFrame, sent: DataFrame, *task: str) -> DataFrame:
         tasks = cell_rows.groupBy(*task).cogroup(spread(sent.toDF(*sent.columns), *task).groupBy(*task))
         return tasks.applyInArrow(lambda cell, rows: search.run(cell, rows), FOUND_SCHEMA)
@@ -166,15 +174,21 @@ def _search_cells(packed: DataFrame, messages: DataFrame, search: CellSearch, re
     def at_home(sent: DataFrame) -> DataFrame:
         return run(packed.join(sent.select("cell").distinct(), "cell", "left_semi"), sent, "cell")
 
-    if resident and load <= SEARCHES_PER_TASK:
-        found = at_home(messages)
-    else:
-        loads = messages.groupBy("cell").agg(F.ceil(_load() / SEARCHES_PER_TASK).cast("int").alias("shards"))
-        dealt = messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
-        away = F.col("shard") >= int(resident)
-        copies = packed.join(dealt.where(away).select("cell", "shard").distinct(), "cell")
-        found = run(spread(copies.where(away), "cell", "shard"), dealt.where(away), "cell", "shard")
-        found = found.union(at_home(dealt.where(~away))) if resident else found
+    if load <= SEARCHES_PER_TASK:
+        return _with_paths(at_home(messages))
+    dealt, away = _dealt(messages), F.col("shard") > 0
+    copies = packed.join(dealt.where(away).select("cell", "shard").distinct(), "cell")
+    found = run(spread(copies.where(away), "cell", "shard"), dealt.where(away), "cell", "shard")
+    return _with_paths(found.union(at_home(dealt.where(~away))))
+
+
+def _dealt(messages: DataFrame) -> DataFrame:
+    """Add the ``shard`` of its cell that takes each message's search."""
+    loads = messages.groupBy("cell").agg(F.ceil(_load() / SEARCHES_PER_TASK).cast("int").alias("shards"))
+    return messages.join(loads, "cell").withColumn("shard", F.pmod(F.hash(*SEARCH), F.col("shards")))
+
+
+def _with_paths(found: DataFrame) -> DataFrame:
     # Over free edges a path can come back to a vertex at no cost; an equal label without the loop exists.
     return found.where("NOT arrays_overlap(leg, rest)").withColumn("path", F.concat("leg", "rest")).drop("leg", "rest")
 
