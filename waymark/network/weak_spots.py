@@ -4,7 +4,8 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.network import kernels
@@ -64,11 +65,13 @@ def bridges(links: DataFrame, positions: DataFrame | None = None, capacity: int
     spare = cells.edges.where("src < dst").join(low_to_high(forest.toDF("src", "dst")), ["src", "dst"], "left_anti")
     hashed = spare.withColumns({token: F.xxhash64(F.lit(token), "src", "dst") for token in _TOKENS})
     own = forest.select("id", F.col("parent").alias("above"), F.lit(1).alias("size"))
-    subtrees = _subtree_totals(union_all([own, edge_ends(hashed, *_TOKENS)]).fillna(0, list(_TOKENS)))
+    shares = union_all([own, edge_ends(hashed, *_TOKENS), cells.vertices.drop("portal")]).fillna(0, list(_TOKENS))
+    subtrees = _totals_by_cell(shares, cells.any_cut)
 
-    cut_off = subtrees.where(" AND ".join(f"{token} = 0" for token in _TOKENS)).select("id", "size")
-    hanging = cut_off.join(forest.dropna(), "id").join(cells.vertices.select("id", "network").distinct(), "id")
-    sides = hanging.join(cut_off.toDF("network", "total"), "network")
+    cut_off = subtrees.where(" AND ".join(f"{token} = 0" for token in _TOKENS))
+    cut_off = materialize(cut_off.selectExpr("id", "size", "above AS parent", "network"))
+    totals = cut_off.where("parent IS NULL").selectExpr("network", "size AS total")
+    sides = cut_off.dropna(subset="parent").join(totals, "network")
     below, above, is_low = F.col("size"), F.col("total") - F.col("size"), F.col("id") < F.col("parent")
     return sides.select(
         F.least("id", "parent").alias("low_id"),
@@ -78,13 +81,54 @@ def bridges(links: DataFrame, positions: DataFrame | None = None, capacity: int
     )
 
 
+def _totals_by_cell(shares: DataFrame, any_cut: bool) -> DataFrame:
+    """:func:`_subtree_totals` for shares that also name each vertex's cells.
+
+    A tree falls into pieces at cell borders. Only the tops of the pieces are summed by joins; their totals are then
+    handed to the vertices that they hang from, and each cell sums its own pieces.
+    """
+    homes = [F.min(name).alias(name) for name in ("cell", "cut", "network")]
+    vertices = shares.groupBy("id").agg(*_totals(), *homes)
+    if not any_cut:
+        return _piece_totals(vertices)
+    vertices = materialize(vertices)
+    pieces = materialize(_piece_totals(vertices.where("cut")))
+    tops = pieces.where("id = top")
+    linked = tops.drop("top").join(pieces.selectExpr("id AS above", "top"), "above", "left")
+    summed = _subtree_totals(linked.selectExpr("id", "top AS above", "size", *_TOKENS)).drop("above")
+    handed = summed.join(tops.select("id", "above").dropna(), "id").drop("id").withColumnRenamed("above", "id")
+    completed = union_all([vertices.where("cut"), handed]).groupBy("id").agg(*_totals(), *homes)
+    return _piece_totals(vertices.where("NOT cut").union(completed))
+
+
+def _piece_totals(vertices: DataFrame) -> DataFrame:
+    """The totals over each vertex's descendants that it reaches inside its cell, and the ``top`` of its piece."""
+    operations = {"size": np.add} | dict.fromkeys(_TOKENS, np.bitwise_xor)
+
+    def total(rows: pa.Table) -> pa.Table:
+        above = pc.index_in(rows["above"], rows["id"].combine_chunks()).fill_null(-1).to_numpy().copy()
+        top = np.where(above < 0, np.arange(len(rows)), above)
+        sums = {name: rows[name].to_numpy().copy() for name in operations}
+        while len(climbing := np.flatnonzero(above >= 0)):
+            for name, operation in operations.items():
+                operation.at(sums[name], above[climbing], sums[name][climbing])
+            above[climbing], top = above[above[climbing]], top[top]
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | sums | {"top": rows["id"].take(top)})
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*vertices.dtypes, ("top", "long")])
+    return spread(vertices, "cell").groupBy("cell").applyInArrow(total, schema)
+
+
+def _totals() -> list[Column]:
+    return [F.max("above").alias("above"), F.sum("size").alias("size"), *[F.bit_xor(t).alias(t) for t in _TOKENS]]
+
+
 def _subtree_totals(shares: DataFrame) -> DataFrame:
     """Sum ``size`` and xor the tokens over each subtree, in a number of steps logarithmic in the depth.
 
     After step k a vertex covers its descendants less than 2^k deep, and ``above`` is its ancestor 2^k up.
     """
-    totals = [F.max("above").alias("above"), F.sum("size").alias("size"), *[F.bit_xor(t).alias(t) for t in _TOKENS]]
-    state = None
+    totals, state = _totals(), None
     while True:
         outdated = state
         state, n_open = materialize_counted(shares.groupBy("id").agg(*totals), F.col("above").isNotNull())
