@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waymark.operators.graph import (
     Graph,
@@ -52,9 +53,16 @@ class RoadMap:
 
     @cached_property
     def measured_edges(self) -> DataFrame:
-        """``(src, dst, length_m)`` of the graph's edges that have a position at both ends."""
-        measured = edge_lengths(distinct_edges(road_edges(self.road_rows)), self.positions)
-        return measured.select("src", "dst", "length_m")
+        """``(src, dst, length_m)`` of the graph's edges that have a position at both ends.
+
+        The two directions of a street have one length, so they meet the positions as one row.
+        """
+        ends = road_edges(self.road_rows).selectExpr(
+            "least(src, dst) AS src", "greatest(src, dst) AS dst", "src <= dst AS up", "src > dst AS down"
+        )
+        streets = ends.groupBy("src", "dst").agg(F.max("up").alias("up"), F.max("down").alias("down"))
+        directions = "stack(2, src, dst, up, dst, src, down) AS (src, dst, open)"
+        return edge_lengths(streets, self.positions).selectExpr(directions, "length_m").where("open").drop("open")
 
     @cached_property
     def links(self) -> DataFrame:
