@@ -8,6 +8,7 @@ import pytest
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, frame
 from tests.support.graphs import edge_table, graph_of, some_pairs
+from waymark.routing.fewest_hops import Router
 from waymark.routing.turns import restricted_routes, state_edges
 
 pytestmark = pytest.mark.usefixtures("tiny_jobs")
@@ -62,3 +63,18 @@ def test_a_ban_for_each_entry_does_not_list_all_turns(spark):
     no_u_turns = ways.selectExpr("way_id AS from_way", "0L AS via", "way_id AS to_way", "false AS only")
     steps = state_edges(edge_table(spark, bf.undirected((0, leaf) for leaf in leaves)), no_u_turns, ways)
     assert steps.count() == 2 * degree * (log2(degree) + 1)
+
+
+def test_only_a_restricted_target_is_searched_twice(spark, monkeypatch):
+    n_searched, search = [], Router.search
+
+    def counted(router, pairs):
+        n_searched.append(pairs.count())
+        return search(router, pairs)
+
+    monkeypatch.setattr(Router, "search", counted)
+    ban = (0, [("way", 0, "from"), ("node", 2, "via"), ("way", 1, "to")], ["restriction"], ["no_straight_on"])
+    graph, ways = graph_of(spark, {(1, 2), (2, 3)}), frame(spark, [(0, [1, 2]), (1, [2, 3])], WAYS)
+    found = restricted_routes(graph, edge_table(spark, [(1, 2), (1, 3), (2, 3)]), frame(spark, [ban], RELATIONS), ways)
+    assert_rows(found, [(1, 2, "found", 1, [1, 2]), (1, 3, "no_path", None, None), (2, 3, "found", 1, [2, 3])])
+    assert n_searched == [4]

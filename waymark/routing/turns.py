@@ -65,8 +65,10 @@ def restricted_routes(
     graph: Graph, requests: DataFrame, relations: DataFrame, ways: DataFrame, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """The requests with ``status, hops, path``. A route may revisit a vertex or turn back to avoid a ban."""
-    steps = state_edges(materialize(graph.edges.select(*PAIR)), materialize(turn_restrictions(relations, ways)), ways)
-    arrivals = requests.select(*PAIR, F.explode(F.lit([_ALL, _NONE])).alias("block"))
+    restrictions, pairs = materialize(turn_restrictions(relations, ways)), requests.select(*PAIR)
+    steps = state_edges(materialize(graph.edges.select(*PAIR)), restrictions, ways)
+    to_restricted = having_key(pairs, restrictions.selectExpr("via AS dst"), "dst")
+    arrivals = pairs.withColumn("block", F.lit(_ALL)).union(to_restricted.withColumn("block", F.lit(_NONE)))
     state_pairs = arrivals.select(_state("src", F.lit(_ALL)), _state("dst", F.col("block")))
     paths = Router(Graph(edge_ends(steps).distinct(), steps), max_hops).search(state_pairs)
 
