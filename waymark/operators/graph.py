@@ -42,12 +42,14 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
 
 
-def missing_refs(roads: DataFrame, nodes: DataFrame) -> DataFrame:
+def missing_refs(roads: DataFrame, nodes: DataFrame, tasks: int | None = None) -> DataFrame:
     """The ``id`` of each ref that has no node, as a stored table.
 
     There are few, and storing them lets Spark see that: joins with them then leave the large side in place.
+    With ``tasks``, the ids are dealt to that many before they are grouped.
     """
     mentions = way_refs(roads).selectExpr("id", "false AS is_node").union(nodes.selectExpr("id", "true"))
+    mentions = mentions.repartition(tasks, "id") if tasks else mentions
     return materialize(mentions.groupBy("id").agg(F.expr("max(is_node) AS is_node")).where("NOT is_node").select("id"))
 
 

@@ -11,7 +11,7 @@ from waymark.functions.tags import any_tag_is, first_tag, first_tag_is, has_tag,
 from waymark.operators.graph import low_to_high, missing_refs
 from waymark.operators.ways import ONEWAY_KEY, ONEWAY_VALUE, way_refs, way_segments
 from waymark.plans.joins import lookup
-from waymark.plans.layout import union_all
+from waymark.plans.layout import tasks_for, union_all
 from waymark.plans.sequences import last_per_key, with_sessions
 
 RULES = (
@@ -51,7 +51,11 @@ def edit_sessions(nodes: DataFrame, road_refs: DataFrame, gap: timedelta = timed
 
 
 def rule_findings(nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """``(rule, id)`` for each element that breaks one of :data:`RULES` in any of its rows."""
+    """``(rule, id)`` for each element that breaks one of :data:`RULES` in any of its rows.
+
+    Ids seldom repeat, so grouping them before the shuffle would hold a whole input split in memory and save nothing.
+    They are dealt first, to a number of tasks that grows with the map.
+    """
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
@@ -61,17 +65,18 @@ def rule_findings(nodes: DataFrame, ways: DataFrame) -> DataFrame:
         "node_conflict": varies("lat") | varies("lon"),
         "node_no_position": F.some(~in_range()),
     }
-    way_rules = {
-        "way_repeated": F.count("*") > 1,
-        "way_too_short": F.some(length("refs") < 2),
-        "way_null_ref": F.some(F.exists("refs", F.isnull)),
-        "way_self_loop": F.some(F.exists(consecutive_ids("refs"), lambda pair: pair.src == pair.dst)),
-        "way_repeated_key": F.some(F.size(F.array_distinct(keys)) < F.size(keys)),
+    way_faults = {
+        "way_too_short": length("refs") < 2,
+        "way_null_ref": F.exists("refs", F.isnull),
+        "way_self_loop": F.exists(consecutive_ids("refs"), lambda pair: pair.src == pair.dst),
+        "way_repeated_key": F.size(F.array_distinct(keys)) < F.size(keys),
     }
-    unresolved = way_refs(ways).join(missing_refs(ways, nodes), "id")
+    way_rules = {"way_repeated": F.count("*") > 1} | {name: F.some(name) for name in way_faults}
+    node_tasks, way_tasks = tasks_for(nodes), tasks_for(ways)
+    unresolved = way_refs(ways).join(missing_refs(ways, nodes, max(node_tasks, way_tasks)), "id")
     return union_all([
-        _broken(nodes, node_rules),
-        _broken(ways.withColumnRenamed("way_id", "id"), way_rules),
+        _broken(nodes.repartition(node_tasks, "id"), node_rules),
+        _broken(ways.withColumns(way_faults).withColumnRenamed("way_id", "id").repartition(way_tasks, "id"), way_rules),
         unresolved.select(F.lit("way_missing_node").alias("rule"), F.col("way_id").alias("id")).distinct(),
     ])
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from waymark.plans.workspace import materialize, on_one_machine
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# An aggregation holds about a hundred bytes per key, so a task with this many keys stays under 100 MB.
+KEYS_PER_TASK = 1 << 19
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage gets: the session's shuffle partitions, or on one machine by default its cores."""
@@ -19,6 +23,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Enough tasks to group these rows by a nearly unique key in bounded memory. The rows are counted."""
+    return max(task_count(df.sparkSession), ceil(df.count() / KEYS_PER_TASK))
+
+
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all tasks ahead of a step that multiplies them.
 
