@@ -35,13 +35,18 @@ class _Areas:
 
 
 def reach_by_hops(
-    edges: DataFrame, origins: DataFrame, max_hops: int = MAX_HOPS, hub_degree: int = HUB_DEGREE
+    edges: DataFrame,
+    origins: DataFrame,
+    max_hops: int = MAX_HOPS,
+    hub_degree: int = HUB_DEGREE,
+    positions: DataFrame | None = None,
+    capacity: int = SMALL_CELL_EDGES,
 ) -> DataFrame:
     """Per distinct origin ``id`` and number of hops: the vertices first reached there, and all so far."""
     arcs = balls.store_arcs(edges)
     if (hubs := find_hubs(arcs, hub_degree)) is None:
-        labels = balls.grow(balls.forward_seeds(origins), arcs, max_hops, balls.keep_distance)
-        rings = labels.groupBy(F.col("root").alias("origin"), "hops").agg(F.count("*").alias("n_new"))
+        areas = _areas(arcs.where("along").selectExpr("id AS src", "next AS dst"), positions, max_hops, capacity)
+        rings = _rings(areas, arcs, materialize(origins.select("id").distinct()), max_hops)
     else:
         rings = HubSplit(edges, hubs, max_hops).rings(materialize(origins))
     return rings.withColumn("n_reached", F.sum("n_new").over(Window.partitionBy("origin").orderBy("hops")))
@@ -128,6 +133,36 @@ def _own_vertices(areas: DataFrame) -> DataFrame:
     return areas.where("own").select(F.col("src").alias("id")).distinct()
 
 
+def _rings(areas: _Areas, arcs: DataFrame, origins: DataFrame, radius: int) -> DataFrame:
+    """``(origin, hops, n_new)`` of the distinct origins, each searched in the area that owns it."""
+    def search(area: pa.Table) -> pa.Table:
+        piece = kernels.Piece(area["src"].to_numpy(), area["dst"].to_numpy())
+        sources = np.unique(piece.tails[area["own"].to_numpy()])
+        counts, seen = np.zeros((len(sources), radius + 1), np.int64), np.zeros(max(kernels.SLOTS, piece.size), bool)
+        for low, high in piece.batches(len(sources)):
+            rings = [np.arange(high - low) * piece.size + sources[low:high]]
+            for level in range(1, radius + 1):
+                seen[rings[-1]] = True
+                entered = piece.follow(rings[-1])[1]
+                rings.append(np.unique(entered[~seen[entered]]))
+                counts[low:high, level] = np.bincount(rings[-1] // piece.size, minlength=high - low)
+            seen[np.concatenate(rings)] = False
+        found, hops = counts.nonzero()
+        return pa.table({"origin": piece.ids[sources[found]], "hops": np.int32(hops), "n_new": counts[found, hops]})
+
+    marked = areas.fitting.join(origins.selectExpr("id AS src", "true AS asked"), "src", "left")
+    by_cell = spread(marked.selectExpr("cell", "src", "dst", "own AND asked IS NOT NULL AS own"), "cell")
+    parts = [
+        origins.selectExpr("id AS origin", "0 AS hops", "1L AS n_new"),
+        by_cell.groupBy("cell").applyInArrow(search, "origin long, hops int, n_new long"),
+    ]
+    if areas.oversized is not None:
+        seeds = balls.forward_seeds(_own_vertices(areas.oversized).join(origins, "id", "left_semi"))
+        labels = balls.grow(seeds, arcs, radius, balls.keep_distance).where("hops > 0")
+        parts.append(labels.groupBy(F.col("root").alias("origin"), "hops").agg(F.count("*").alias("n_new")))
+    return union_all(parts)
+
+
 def _sweep(areas: DataFrame, radius: int, measure: str) -> DataFrame:
     """Search from every own vertex of each area, for its ``reach`` or its share of others' ``betweenness``."""
     scores = measure == "betweenness"

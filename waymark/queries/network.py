@@ -72,7 +72,7 @@ def origin_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many nodes each requested origin reaches at each hop, up to ten."""
     data = Dataset(spark, sf_dir)
     origins = data.requests.select("src").toDF("id").distinct().join(data.map.vertices, "id", "left_semi")
-    return neighbourhoods.reach_by_hops(data.map.graph.edges, origins)
+    return neighbourhoods.reach_by_hops(data.map.graph.edges, origins, positions=data.map.positions)
 
 
 ORIGIN_REACH_SQL = f"""{MAP_VIEWS_SQL}
