@@ -52,3 +52,12 @@ def test_crossings_between_fans_of_equal_and_of_different_sizes(spark):
     expected = bf.crossing_rows(segments, positions)
     assert len(expected) > len(segments)
     assert_rows(crossing_segments(roads, position_table(spark, positions), square_shapes=4), expected)
+
+
+def test_boxes_are_not_measured_where_none_is_crowded(spark, monkeypatch):
+    measured = []
+    monkeypatch.setattr("waymark.spatial.nearest._boxes", lambda *arguments: measured.append(arguments))
+    sites = position_table(spark, {n: (0.001 * n, 7.0) for n in range(300)})
+    found = nearby_sites(frame(spark, [(0.10001, 7.0)], "lat double, lon double"), sites, radius_m=5)
+    assert_rows(found.select("site_id"), [(100,)])
+    assert not measured

@@ -39,11 +39,13 @@ def nearby_sites(
     """
     by_id = F.row_number().over(Window.partitionBy(*_SPOT).orderBy("id"))
     eligible = sites.select("id", *_SPOT, by_id.alias("place")).where(F.col("place") <= k).drop("place")
-    points = materialize(_points(eligible))
+    points = _points(materialize(eligible))
 
     side = 2 * (radius_m + _SLACK_M)
     probes, met = _first_probes(queries, radius_m + _SLACK_M, side), []
     parent = _site_box(side)
+    if points.groupBy(parent).count().where(F.col("count") > box_sites).isEmpty():
+        return _in_radius(probes.join(points.withColumn("box", parent), "box"), radius_m)
     while True:
         crowded = (F.col("sites") > box_sites) & (side > _SLACK_M)
         boxes, n_crowded = materialize_counted(_boxes(points, parent, _site_box(side)), crowded)
