@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from waymark.sources.files import SharedPath
 
+# Parquet options for tables of ids, which repeat too rarely for a dictionary but share most of their bytes.
+COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}

@@ -197,14 +197,15 @@ def fastest_car_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def routing_shortcut_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the shortcut index; return each shortcut, its level (null in the core) and its road."""
-    index = ShortcutIndex.build(Dataset(spark, sf_dir).map.graph.edges, scratch_path(spark, "shortcuts"))
+    road_map = Dataset(spark, sf_dir).map
+    index = ShortcutIndex.build(road_map.graph.edges, scratch_path(spark, "shortcuts"), road_map.positions)
     return _with_route(index.edges.where("hops > 1")).select("src", "dst", "hops", "level", "route")
 
 
 def indexed_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A fewest-hop route of any length for each request, found through the shortcut index in so many steps."""
     data = Dataset(spark, sf_dir)
-    index = ShortcutIndex.build(data.map.graph.edges, scratch_path(spark, "shortcuts"))
+    index = ShortcutIndex.build(data.map.graph.edges, scratch_path(spark, "shortcuts"), data.map.positions)
     routes = index.routes(data.map.vertices, data.requests, data.map.positions)
     return _with_route(routes).select("request_no", "status", "hops", "steps", "route")
 

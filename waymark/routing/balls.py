@@ -55,13 +55,22 @@ def keep_all(arrivals: DataFrame) -> DataFrame:
     return arrivals.drop("moved")
 
 
-def store_arcs(edges: DataFrame) -> DataFrame:
-    """The arcs of ``(src, dst)`` edges, stored once per pair of vertices. Repeats and self-loops drop out."""
+def links_of(edges: DataFrame) -> DataFrame:
+    """``(low, high, up, down)`` per pair of vertices: which ways its edges lead. Repeats and self-loops drop out."""
     pairs = edges.where("src != dst").groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high"))
-    links = materialize(pairs.agg(F.expr("max(src < dst) AS up"), F.expr("max(src > dst) AS down")))
+    return pairs.agg(F.expr("max(src < dst) AS up"), F.expr("max(src > dst) AS down"))
+
+
+def arcs_of(links: DataFrame) -> DataFrame:
+    """The two arcs of each link."""
     return links.selectExpr("stack(2, low, high, up, down, high, low, down, up) AS (id, next, along, against)")
 
 
+def store_arcs(edges: DataFrame) -> DataFrame:
+    """The arcs of ``(src, dst)`` edges, stored once per pair of vertices. Repeats and self-loops drop out."""
+    return arcs_of(materialize(links_of(edges)))
+
+
 def forward_seeds(df: DataFrame, root: str = "id") -> DataFrame:
     """Zero-hop labels without paths, at each row's ``id``, for the ball that the column ``root`` names."""
     return df.selectExpr("true AS forward", f"{root} AS root", "id", "0 AS hops")

@@ -3,6 +3,9 @@
 Each level removes a set of vertices of low degree, no two of them neighbours, and bridges each one with
 shortcuts between its neighbours. What is left when that stops paying is the *core*. Fewest hops between the
 vertices that remain never change.
+
+A graph with positions is divided into cells, and a task takes all the levels of its cell; portals stay in the core.
+Without positions a cut could make a portal of nearly every vertex, so each level is a pass over the whole graph.
 """
 
 from dataclasses import dataclass
@@ -12,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.arrays import without_first
+from waymark.network.cells import CELL_EDGES, divide
 from waymark.operators.graph import Graph, both_ways, edge_ends
 from waymark.plans.joins import having_key, lookup
-from waymark.plans.layout import spread
-from waymark.plans.workspace import discard, materialize, materialize_counted
+from waymark.plans.layout import pinned, spread, union_all
+from waymark.plans.workspace import COMPACT, discard, materialize, materialize_counted, scratch_scope, write_table
 from waymark.routing import balls
+from waymark.routing.cell_levels import CONTRACTED_SCHEMA, TALLY_SCHEMA, Contraction
 from waymark.routing.fewest_hops import PAIR, with_status
 from waymark.routing.long_range import cheapest_routes
 from waymark.routing.reports import STEP, route_steps
@@ -32,34 +37,33 @@ MAX_REMOVED_DEGREE = 16
 _STEP_TOLL = 2.0**-24
 
 _MEASURES = ["hops", "steps", "path"]
-_SCHEMA = "src long, dst long, hops int, path array<long>, level int, removed long"
+_SCHEMA = "src long, dst long, hops int, path array<long>, level int, removed long, cell long"
 
 
 @dataclass(frozen=True)
 class ShortcutIndex:
-    """``edges`` as ``(src, dst, hops, path, level, removed)``.
+    """``edges`` as ``(src, dst, hops, path, level, removed, cell)``.
 
     ``path`` is the road that an edge stands for. The edge left the graph at ``level`` together with its end
-    ``removed``; both are null in the core.
+    ``removed``, inside ``cell`` if the graph was divided; all three are null in the core.
     """
 
     edges: DataFrame
 
     @staticmethod
-    def build(edges: DataFrame, path: str) -> "ShortcutIndex":
-        """Contract the road graph until a level removes almost nothing, and store it in place of any at ``path``."""
-        roads = edges.where("src != dst").select(*PAIR, F.lit(1).alias("hops"), F.array(*PAIR).alias("path"))
-        remaining, n_edges = materialize_counted(roads)
+    def build(
+        edges: DataFrame, path: str, positions: DataFrame | None = None, capacity: int = CELL_EDGES
+    ) -> "ShortcutIndex":
+        """Contract the road graph until a level removes almost nothing, and store it in place of any at ``path``.
+
+        Give ``positions`` for a large graph. The index is the same, unless a network exceeds a cell's ``capacity``.
+        """
         with publishing(edges.sparkSession, path) as folder:
-            for level in count():
-                marked, n_retired = materialize_counted(_mark_removed(remaining, level), F.col("removed").isNotNull())
-                if n_retired <= MIN_RETIRED_SHARE * n_edges:
-                    break
-                marked.dropna(subset="removed").withColumn("level", F.lit(level)).write.parquet(folder, mode="append")
-                outdated, (remaining, n_edges) = remaining, materialize_counted(_bridge(marked))
-                discard(outdated, marked)
-            remaining.write.parquet(folder, mode="append")
-        discard(remaining, marked)
+            if positions is None:
+                _contract_whole(edges, folder)
+            else:
+                with scratch_scope(edges.sparkSession):
+                    _contract_cells(edges, folder, positions, capacity)
         return ShortcutIndex.load(edges.sparkSession, path)
 
     @staticmethod
@@ -140,6 +144,49 @@ def _best(offers: DataFrame, keys: list[str] = PAIR) -> DataFrame:
     return offers.groupBy(*keys).agg(F.min(F.struct(*_MEASURES)).alias("best")).select(*keys, "best.*")
 
 
+def _contract_cells(edges: DataFrame, folder: str, positions: DataFrame, capacity: int) -> None:
+    """Write the index of a graph that is shuffled into its cells once, however many levels it takes."""
+    cells = divide(balls.links_of(edges).toDF(*PAIR, "up", "down"), positions, max(1, capacity // 2))
+    portals, max_degree = cells.vertices.where("portal").selectExpr("cell", "cut", "id AS dst"), MAX_REMOVED_DEGREE
+    with pinned(union_all([cells.edges, portals]), "cell") as resident:
+        tally = resident.groupBy("cell").applyInArrow(lambda rows: Contraction(rows, max_degree).tally(), TALLY_SCHEMA)
+        n_levels = _paying_levels(tally)
+
+        def contracted(some: DataFrame) -> DataFrame:
+            by_cell = some.groupBy("cell")
+            return by_cell.applyInArrow(lambda rows: Contraction(rows, max_degree).run(n_levels), CONTRACTED_SCHEMA)
+
+        parts = [contracted(resident.where("NOT cut"))]
+        if cells.any_cut:
+            pieces = materialize(contracted(resident.where("cut")))
+            parts += [pieces.where("NOT shared"), _shortest(pieces.where("shared"))]
+        write_table(union_all(parts).drop("shared"), folder, **COMPACT)
+
+
+def _paying_levels(tally: DataFrame) -> int:
+    """How many levels each retire enough of the edges that remain in all cells together."""
+    n_edges = 0
+    for level, n_retired, growth in sorted(tally.groupBy("level").sum("retired", "growth").collect()):
+        n_edges += growth
+        if n_retired <= MIN_RETIRED_SHARE * n_edges:
+            return level
+    return 0
+
+
+def _contract_whole(edges: DataFrame, folder: str) -> None:
+    roads = edges.where("src != dst").select(*PAIR, F.lit(1).alias("hops"), F.array(*PAIR).alias("path"))
+    remaining, n_edges = materialize_counted(roads)
+    for level in count():
+        marked, n_retired = materialize_counted(_mark_removed(remaining, level), F.col("removed").isNotNull())
+        if n_retired <= MIN_RETIRED_SHARE * n_edges:
+            break
+        marked.dropna(subset="removed").withColumn("level", F.lit(level)).write.parquet(folder, mode="append")
+        outdated, (remaining, n_edges) = remaining, materialize_counted(_bridge(marked))
+        discard(outdated, marked)
+    remaining.write.parquet(folder, mode="append")
+    discard(remaining, marked)
+
+
 def _mark_removed(edges: DataFrame, level: int) -> DataFrame:
     """Add the end that is ``removed``, if any: a vertex that ranks below all neighbours by degree, then hash."""
     # A dead end ranks just above the four edges of a through vertex, so that its whole street becomes one shortcut.
@@ -160,6 +207,9 @@ def _bridge(marked: DataFrame) -> DataFrame:
     entering = marked.where("dst = removed").select("removed", "src", F.col("path").alias("before"))
     leaving = marked.where("src = removed").select("removed", "dst", without_first("path").alias("after"))
     shortcuts = entering.join(leaving, "removed").where("src != dst").select(*PAIR, F.concat("before", "after"))
-    offered = marked.where("removed IS NULL").select(*PAIR, "path").union(shortcuts)
+    return _shortest(marked.where("removed IS NULL").select(*PAIR, "path").union(shortcuts))
+
+
+def _shortest(offered: DataFrame) -> DataFrame:
     best = F.min(F.struct((F.size("path") - 1).alias("hops"), "path"))
     return offered.groupBy(*PAIR).agg(best.alias("best")).select(*PAIR, "best.*")
