@@ -35,3 +35,20 @@ def test_routes_have_the_fewest_hops_across_cuts(spark, tmp_path):
     for route in (route for route in found if route.path):
         assert (route.path[0], route.path[-1], len(route.path) - 1) == (route.src, route.dst, route.hops)
         assert set(pairwise(route.path)) <= EDGES
+
+
+def test_climbs_that_meet_in_a_cell_never_leave_it(spark, tmp_path, monkeypatch):
+    n_shuffled, climb = [], ShortcutIndex._climb
+
+    def counted(index, seeds):
+        n_shuffled.append(seeds.count())
+        return climb(index, seeds)
+
+    monkeypatch.setattr(ShortcutIndex, "_climb", counted)
+    monkeypatch.setattr(shortcuts, "PAIRS_PER_TASK", 2)
+    graph, pairs = graph_of(spark, bf.undirected(pairwise(range(1024)))), [(0, 1023), (5, 5), (12, 777), (12, 13)]
+    index = ShortcutIndex.build(graph.edges, str(tmp_path), position_table(spark, {}))
+    found = rows_of(index.routes(graph.vertices, edge_table(spark, pairs)).select("path", "steps"))
+
+    assert sorted(path for path, _ in found) == [list(range(src, dst + 1)) for src, dst in sorted(pairs)]
+    assert max(steps for _, steps in found) <= 20 and n_shuffled == [0]

@@ -5,6 +5,7 @@ roads join by concatenation and compare as their ids do.
 """
 
 import sys
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -21,6 +22,13 @@ TALLY_SCHEMA = "level long, retired long, growth long"
 # A ``shared`` edge joins two portals, so other cells may offer it too.
 CONTRACTED_SCHEMA = "src long, dst long, hops int, path array<long>, level int, removed long, cell long, shared boolean"
 
+# A row is a climb to the core, from ``src`` if ``forward`` and else from ``dst``. With neither it is the best meeting
+# of a pair's climbs, which is ``settled`` if no route through the core can be shorter.
+CLIMBED_SCHEMA = "src long, dst long, hops int, path array<long>, steps int, forward boolean, settled boolean"
+
+# The climbs of this many pairs are held at a time.
+_BATCH_PAIRS = 2048
+
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -84,6 +92,70 @@ class Contraction:
         })
 
 
+class Ascent:
+    """The ``(src, dst)`` pairs with an end in a cell, and the edges that its levels retired.
+
+    An edge is ``(level, src, onward, along)``: its path after ``src``, and whether ``src`` is the removed end.
+    """
+
+    def __init__(self, edges: pa.Table, pairs: pa.Table):
+        hops, passed = pc.list_value_length(edges["onward"]).to_numpy(), pc.list_flatten(edges["onward"]).to_numpy()
+        ends = [edges["src"].to_numpy(), passed[np.cumsum(hops) - 1], *_arrays(pairs, "src", "dst")]
+        self.ids, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+        src, dst, *asked = np.split(numbers, np.cumsum([len(some) for some in ends[:-1]]))
+        self.pairs, along = _best(pa.table(asked, ["src", "dst"])), edges["along"].to_numpy()
+        self.level = np.full(len(self.ids), _NEVER)
+        self.level[np.where(along, src, dst)] = edges["level"].to_numpy()
+        stairs = pa.table({"src": src, "dst": dst, "hops": hops, "steps": np.ones_like(hops)})
+        stairs = stairs.append_column("road", _roads(np.searchsorted(self.ids, passed), hops))
+        self.stairs = {True: stairs.filter(along).sort_by("src"), False: stairs.filter(~along).sort_by("dst")}
+
+    def run(self) -> pa.Table:
+        """The pairs' meetings, and the climbs to the core of those that stay open, as :data:`CLIMBED_SCHEMA`."""
+        batches = (self.pairs.slice(low, _BATCH_PAIRS) for low in range(0, len(self.pairs), _BATCH_PAIRS))
+        return pa.concat_tables([rows for pairs in batches for rows in self._meet(pairs)])
+
+    def _meet(self, pairs: pa.Table) -> Iterator[pa.Table]:
+        src, dst = _arrays(pairs, "src", "dst")
+        up, down = _best(self._climb(np.unique(src), True)), self._climb(np.unique(dst), False).sort_by("dst")
+        owners, seconds = _matches(dst, down["dst"].to_numpy())
+        places, firsts = _matches(src[owners] << 32 | down["src"].to_numpy()[seconds], _pair_keys(up))
+        met = _best(_chained(up.take(firsts), down.take(seconds[places])))
+        met_at, hops = np.searchsorted(_pair_keys(pairs), _pair_keys(met)), np.full(len(pairs), np.inf)
+        hops[met_at] = met["hops"].to_numpy()
+
+        (entries, to_core), (exits, from_core) = self._at_core(up, "src", "dst"), self._at_core(down, "dst", "src")
+        settled = hops <= to_core[src] + 1 + from_core[dst]
+        yield self._described(met, None, settled[met_at])
+        for forward, ramps, root, roots in ((True, entries, "src", src), (False, exits, "dst", dst)):
+            ramps = ramps.filter(np.isin(ramps[root].to_numpy(), roots[~settled]) & (ramps["hops"].to_numpy() > 0))
+            yield self._described(ramps, forward, np.zeros(len(ramps), bool))
+
+    def _climb(self, roots: np.ndarray, forward: bool) -> pa.Table:
+        """The best way between each root and every vertex above it. A vertex is left when its level is the lowest."""
+        stairs, (foot, tip) = self.stairs[forward], ("src", "dst") if forward else ("dst", "src")
+        zeros, feet, final = np.zeros(len(roots), np.int32), stairs[foot].to_numpy(), []
+        ways = pa.table({"src": roots, "dst": roots, "hops": zeros, "steps": zeros, "road": _roads(roots[:0], zeros)})
+        while len(ways):
+            levels = self.level[ways[tip].to_numpy()]
+            due = levels == levels.min()
+            final.append(_best(ways.filter(due)))
+            places, edges = _matches(final[-1][tip].to_numpy(), feet)
+            below, rise = final[-1].take(places), stairs.take(edges)
+            ways = pa.concat_tables([ways.filter(~due), _chained(below, rise) if forward else _chained(rise, below)])
+        return pa.concat_tables(final).combine_chunks()
+
+    def _at_core(self, climbs: pa.Table, root: str, tip: str) -> tuple[pa.Table, np.ndarray]:
+        """The climbs that end in the core, and the fewest hops that each root needs for that."""
+        ramps, fewest = climbs.filter(self.level[climbs[tip].to_numpy()] == _NEVER), np.full(len(self.ids), np.inf)
+        np.minimum.at(fewest, *_arrays(ramps, root, "hops"))
+        return ramps, fewest
+
+    def _described(self, ways: pa.Table, forward: bool | None, settled: np.ndarray) -> pa.Table:
+        direction = pa.repeat(pa.scalar(forward, pa.bool_()), len(ways))
+        return pa.table({**_with_ids(ways, self.ids), "steps": ways["steps"], "forward": direction, "settled": settled})
+
+
 def _arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 

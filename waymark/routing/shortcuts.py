@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from waymark.functions.arrays import without_first
 from waymark.network.cells import CELL_EDGES, divide
 from waymark.operators.graph import Graph, both_ways, edge_ends
-from waymark.plans.joins import having_key, lookup
+from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.layout import pinned, spread, union_all
 from waymark.plans.workspace import COMPACT, discard, materialize, materialize_counted, scratch_scope, write_table
 from waymark.routing import balls
-from waymark.routing.cell_levels import CONTRACTED_SCHEMA, TALLY_SCHEMA, Contraction
+from waymark.routing.cell_levels import CLIMBED_SCHEMA, CONTRACTED_SCHEMA, TALLY_SCHEMA, Ascent, Contraction
 from waymark.routing.fewest_hops import PAIR, with_status
 from waymark.routing.long_range import cheapest_routes
 from waymark.routing.reports import STEP, route_steps
@@ -33,9 +33,13 @@ MIN_RETIRED_SHARE = 0.05
 # A vertex with more edges stays in the core, so removing one adds at most 8 * 8 shortcuts.
 MAX_REMOVED_DEGREE = 16
 
+# A cell with more pairs than this is copied to several tasks, so a busy area is no bottleneck.
+PAIRS_PER_TASK = 1 << 15
+
 # A toll per step, too small to add up to a hop, makes a shortcut win against the road it stands for.
 _STEP_TOLL = 2.0**-24
 
+_LABEL = ["forward", "root", "id"]
 _MEASURES = ["hops", "steps", "path"]
 _SCHEMA = "src long, dst long, hops int, path array<long>, level int, removed long, cell long"
 
@@ -73,11 +77,17 @@ class ShortcutIndex:
     def routes(self, vertices: DataFrame, requests: DataFrame, positions: DataFrame | None = None) -> DataFrame:
         """The requests with ``status``, a fewest-hop ``path`` of any length, its ``hops``, and the ``steps`` taken.
 
-        Each distinct end climbs the hierarchy once, and a route is where two climbs meet. The core is searched only
-        for the pairs whose climbs enter it early enough to beat that.
+        Both ends climb the hierarchy, and a route is where two climbs meet. The core is searched only for the pairs
+        whose climbs enter it early enough to beat that, and no other climb leaves its cell.
         """
         pairs = materialize(requests.select(*PAIR).distinct())
-        climbs = self._climb(balls.path_seeds(pairs, *PAIR).drop("n_paths").distinct())
+        climbed = self._climb_cells(pairs)
+        settled = climbed.where("settled").select(*PAIR, *_MEASURES)
+        pairs = materialize(lacking_key(pairs, settled, PAIR))
+        seeds = balls.path_seeds(pairs, *PAIR).drop("n_paths").withColumn("steps", F.lit(0))
+        ends = ["if(forward, src, dst) AS root", "if(forward, dst, src) AS id"]
+        arrivals = climbed.dropna(subset="forward").selectExpr("forward", *ends, *_MEASURES)
+        climbs = self._climb(_best(spread(seeds.unionByName(arrivals), "root", "forward"), _LABEL))
         up = climbs.where("forward").selectExpr("root AS src", "id AS dst", *_MEASURES)
         down = climbs.where("NOT forward").selectExpr("id AS src", "root AS dst", *_MEASURES)
         halves = pairs.join(down.toDF("top", "dst", "more_hops", "more_steps", "more"), "dst")
@@ -87,13 +97,33 @@ class ShortcutIndex:
             "steps + more_steps AS steps",
             "path || slice(more, 2, more_hops) AS path",
         )
-        met = materialize(_best(meetings))
-        return with_status(requests, vertices, _best(met.union(self._through_core(pairs, up, down, met, positions))))
+        offered = climbed.where("forward IS NULL AND NOT settled").select(*PAIR, *_MEASURES)
+        met = materialize(_best(meetings.union(offered)))
+        searched = _best(met.union(self._through_core(pairs, up, down, met, positions)))
+        return with_status(requests, vertices, settled.union(searched))
+
+    def _climb_cells(self, pairs: DataFrame) -> DataFrame:
+        """Send each pair to the cells in which its ends were removed, and climb all their levels there."""
+        retired, ends, task = self.edges.dropna(subset="cell"), edge_ends(pairs.dropna(), *PAIR), ["cell", "shard"]
+        homes = retired.groupBy(F.col("removed").alias("id")).agg(F.min("cell").alias("cell"))
+        asked = materialize(lookup(ends, having_key(homes, ends, "id"), "id").select("cell", *PAIR).distinct())
+        loads = materialize(asked.groupBy("cell").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("shards")))
+        dealt = asked.join(loads, "cell").selectExpr("cell", "pmod(xxhash64(src, dst), shards) AS shard", *PAIR)
+        stairs = retired.selectExpr("cell", "level", "src", "slice(path, 2, hops) AS onward", "src = removed AS along")
+        copies = stairs.join(loads.selectExpr("cell", "explode(sequence(0L, shards - 1)) AS shard"), "cell")
+        tasks = spread(copies, *task).groupBy(*task).cogroup(spread(dealt, *task).groupBy(*task))
+        return materialize(tasks.applyInArrow(lambda edges, some: Ascent(edges, some).run(), CLIMBED_SCHEMA))
 
     def _climb(self, seeds: DataFrame) -> DataFrame:
-        """Each seed's best label at every vertex above it. A vertex is left at its level, when its label is final."""
-        top = self.edges.agg(F.coalesce(F.max("level"), F.lit(0))).first()[0]
-        stairs = self.edges.selectExpr(
+        """Each seed's best label at every vertex above it, over the levels that lie in no cell.
+
+        A vertex is left at its level, when its label is final.
+        """
+        undivided = self.edges.where("cell IS NULL")
+        top = undivided.agg(F.max("level")).first()[0]
+        if top is None:
+            return materialize(seeds)
+        stairs = undivided.selectExpr(
             "level",
             "removed",
             "src = removed AS along",
@@ -103,7 +133,7 @@ class ShortcutIndex:
         )
         onward = "if(forward, path || slice(road, 2, rise), slice(road, 1, rise) || path)"
         moved = ["coalesce(above, id) AS id", "hops + coalesce(rise, 0) AS hops", "steps + int(moves) AS steps"]
-        labels, stored = seeds.withColumn("steps", F.lit(0)), None
+        labels, stored = seeds, None
         for low in range(0, top + 1, balls.LEVELS_PER_PLAN):
             labels = spread(labels, "root", "forward")
             for level in range(low, min(low + balls.LEVELS_PER_PLAN, top + 1)):
@@ -111,7 +141,7 @@ class ShortcutIndex:
                 copies = labels.withColumn("moves", F.explode(F.lit([False, True])))
                 arrivals = copies.join(stairs.where(f"level = {level}"), usable, "left").where("NOT moves OR rise > 0")
                 arrivals = arrivals.selectExpr("forward", "root", *moved, f"if(moves, {onward}, path) AS path")
-                labels = _best(arrivals, ["forward", "root", "id"])
+                labels = _best(arrivals, _LABEL)
             outdated, stored = stored, (labels := materialize(labels))
             discard(outdated)
         return labels
