@@ -8,7 +8,7 @@ import pytest
 from tests.support import brute_force as bf
 from tests.support.compare import assert_rows
 from tests.support.graphs import edge_table, graph_of
-from waymark.routing import balls
+from waymark.routing import balls, reports
 from waymark.routing.fewest_hops import Router
 
 pytestmark = pytest.mark.usefixtures("tiny_jobs")
@@ -35,3 +35,18 @@ def test_only_the_ends_of_far_pairs_are_searched_to_the_limit(spark, monkeypatch
     found = Router(graph_of(spark, set(pairwise(range(40))))).search(edge_table(spark, [(10, 16), (20, 27)]))
     assert_rows(found.select("src", "hops"), [(10, 6), (20, 7)])
     assert_rows(grown[-1].select("root").distinct(), [(20,), (27,)])
+
+
+def test_two_maps_share_one_search(spark, monkeypatch):
+    grown, ripple = [], balls.ripple
+    monkeypatch.setattr(balls, "ripple", lambda *arguments: grown.append(arguments) or ripple(*arguments))
+    road = set(pairwise(range(30)))
+    old, new = graph_of(spark, road | {(0, 9), (29, 30)}), graph_of(spark, road | {(12, 25)})
+    changed = reports.changed_answers(old, new, edge_table(spark, [(0, 9), (1, 9), (10, 26), (29, 30), (9, 0)]))
+
+    assert_rows(changed.select("src", "old_path", "new_status", "new_path"), [
+        (0, [0, 9], "found", list(range(10))),
+        (10, None, "found", [10, 11, 12, 25, 26]),
+        (29, [29, 30], "unknown_node", None),
+    ])
+    assert len(grown) == 2

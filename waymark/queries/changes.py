@@ -1,14 +1,17 @@
 """Applying the change feeds to the parsed map."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.tags import has_tag
 from waymark.functions.text import join_values, route_text
 from waymark.jobs.upkeep import merge_changes, refresh_adjacency, store_adjacency, store_elements
-from waymark.operators.changes import NODES, NODE_POSITIONS, WAYS, history, live, state_at
+from waymark.operators.changes import NODES, NODE_IDS, NODE_POSITIONS, WAYS, history, live, state_at
 from waymark.operators.graph import build_road_graph
 from waymark.operators.ways import ROAD_KEY
+from waymark.plans.layout import pinned
 from waymark.plans.workspace import materialize, scratch_path
 from waymark.queries.views import MAP_VIEWS_SQL, adjacency_sql
 from waymark.routing.reports import changed_answers
@@ -65,10 +68,11 @@ def routes_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests whose answer the change feeds make wrong, with the old answer and the new."""
     data = Dataset(spark, sf_dir)
     old, new = [], []
-    for kind, rows, changes in ((NODE_POSITIONS, data.nodes, data.node_changes), (WAYS, data.ways, data.way_changes)):
-        old.append(materialize(kind.initial_state(rows)))
-        new.append(live(kind.apply(old[-1], materialize(kind.effective(old[-1], changes)))))
-    changed = changed_answers(build_road_graph(*old), build_road_graph(*new), data.requests)
+    with ExitStack() as resident:
+        for kind, rows, changes in ((NODE_IDS, data.nodes, data.node_changes), (WAYS, data.ways, data.way_changes)):
+            old.append(resident.enter_context(pinned(kind.initial_state(rows), kind.key)))
+            new.append(live(kind.apply(old[-1], materialize(kind.effective(old[-1], changes)))))
+        changed = changed_answers(build_road_graph(*old), build_road_graph(*new), data.requests)
     routes = [route_text(f"{age}_path").alias(f"{age}_route") for age in ("old", "new")]
     return changed.select("request_no", "old_status", "new_status", *routes)
 

@@ -6,6 +6,9 @@ A *label* ``(forward, root, id, hops)`` says that ``id`` lies ``hops`` edges fro
 
 Searches step over *arcs* ``(id, next, along, against)``: ``along`` if an edge leads from ``id`` to ``next``, and
 ``against`` if one leads back. A two-way street thus serves both directions of search with the same rows.
+
+Two similar graphs can be *overlaid*: ``along`` and ``against`` then have a bit for each, and so has a label's
+``graphs``, which tells where its paths exist.
 """
 
 from collections.abc import Callable
@@ -23,6 +26,9 @@ LEVELS_PER_PLAN = 5
 # Labels that never meet earlier ones take ever more detours. Beyond this radius it pays to carry those along.
 RIPPLE_LEVELS = 10
 
+# The bits of two overlaid graphs.
+FIRST, SECOND = 1, 2
+
 _KEY = ["id", "root", "forward"]
 
 # Decides what is left of the labels that meet at one vertex: a settled one, and those that just ``moved`` there.
@@ -71,6 +77,13 @@ def store_arcs(edges: DataFrame) -> DataFrame:
     return arcs_of(materialize(links_of(edges)))
 
 
+def store_overlaid_arcs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """:func:`store_arcs` for the edges of two graphs. What they have in common is stored once."""
+    both = links_of(first).join(links_of(second).toDF("low", "high", "also_up", "also_down"), ["low", "high"], "full")
+    bits = [f"if({way}, {FIRST}, 0) + if(also_{way}, {SECOND}, 0) AS {way}" for way in ("up", "down")]
+    return arcs_of(materialize(both.selectExpr("low", "high", *bits)))
+
+
 def forward_seeds(df: DataFrame, root: str = "id") -> DataFrame:
     """Zero-hop labels without paths, at each row's ``id``, for the ball that the column ``root`` names."""
     return df.selectExpr("true AS forward", f"{root} AS root", "id", "0 AS hops")
@@ -119,13 +132,17 @@ def ripple(rim: DataFrame, arcs: DataFrame, levels: int, every_path: bool = Fals
     """
     merged = [F.min("path").alias("path"), F.sum("n_paths").alias("n_paths")]
     updates = {"id": "next", "hops": "hops + 1", "path": "if(forward, path || array(next), array(next) || path)"}
+    is_open, key = "if(forward, along, against)", [*_KEY, "hops"]
+    if "graphs" in rim.columns:
+        updates["graphs"] = f"graphs & {is_open}"
+        is_open, key = f"({updates['graphs']}) > 0", [*key, "graphs"]
     moved = [f"{updates.get(name, name)} AS {name}" for name in rim.columns]
-    allowed = F.expr("id = tail AND if(forward, along, against) AND NOT array_contains(path, next)")
+    allowed = F.expr(f"id = tail AND {is_open} AND NOT array_contains(path, next)")
     # The join implies this filter. Stating it here lets all levels share the shuffles that lead to the rim.
     rings, steps = [rim.where("id IS NOT NULL")], arcs.withColumnRenamed("id", "tail").hint("merge")
     for _ in range(levels):
         ring = spread(rings[-1], "id")
-        ring = ring if every_path else ring.groupBy(*_KEY, "hops").agg(*merged)
+        ring = ring if every_path else ring.groupBy(*key).agg(*merged)
         rings.append(ring.join(steps, allowed).selectExpr(*moved))
     return materialize(union_all(rings))
 

@@ -6,7 +6,7 @@ a million times is still searched once.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from copy import copy
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +28,14 @@ PAIR = ["src", "dst"]
 # Balls are compared at this radius first. Only those of the pairs that have not met by then grow further.
 _NEAR_RADIUS = 3
 
+# What labels may carry, and how a route gets it from its two parts.
+_MEASURES = {
+    "hops": "first_hops + second_hops",
+    "path": "first_path || slice(second_path, 2, second_hops)",
+    "n_paths": "first_n_paths * second_n_paths",
+    "graphs": "first_graphs & second_graphs",
+}
+
 
 def with_status(requests: DataFrame, vertices: DataFrame, found: DataFrame) -> DataFrame:
     """Give each request its ``status`` and the columns that were ``found`` for its pair, ``path`` among them.
@@ -52,18 +60,36 @@ def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merg
 
     They include every fewest-hop path, and with :func:`balls.keep_all` every loopless one.
     """
+    if _is_short(max_hops) and merge in (balls.keep_best, balls.keep_ties):
+        return _meet_by_ripples(arcs, pairs, max_hops, merge)
     radius = None if max_hops is None else (max_hops + 1) // 2
-    if radius is None or radius > balls.RIPPLE_LEVELS or merge not in (balls.keep_best, balls.keep_ties):
-        labels = balls.grow(balls.path_seeds(pairs, *PAIR), arcs, radius, merge, last_merge=balls.keep_all)
-        return _meetings(pairs, labels, max_hops)
+    labels = balls.grow(balls.path_seeds(pairs, *PAIR), arcs, radius, merge, last_merge=balls.keep_all)
+    return _meetings(pairs, labels, max_hops)
+
+
+def _is_short(max_hops: int | None) -> bool:
+    return max_hops is not None and 0 <= max_hops <= 2 * balls.RIPPLE_LEVELS
+
+
+def _resident(arcs: DataFrame) -> AbstractContextManager[DataFrame]:
+    return nullcontext(arcs) if arcs.is_cached else pinned(arcs, "id")
+
 
-    pairs, every_path = materialize(pairs), merge is balls.keep_ties
-    with nullcontext(arcs) if arcs.is_cached else pinned(arcs, "id") as resident:
-        inner = balls.ripple(balls.path_seeds(pairs, *PAIR).distinct(), resident, min(radius, _NEAR_RADIUS), every_path)
+def _meet_by_ripples(
+    arcs: DataFrame, pairs: DataFrame, max_hops: int, merge: balls.MergeRule, graphs: int | None = None
+) -> DataFrame:
+    """With the bits of overlaid ``graphs``, a pair is searched until it has met in each of them."""
+    pairs, radius, every_path = materialize(pairs), (max_hops + 1) // 2, merge is balls.keep_ties
+    seeds = balls.path_seeds(pairs, *PAIR).distinct()
+    seeds = seeds.withColumn("graphs", F.lit(graphs)) if graphs else seeds
+    with _resident(arcs) as resident:
+        inner = balls.ripple(seeds, resident, min(radius, _NEAR_RADIUS), every_path)
         if radius <= _NEAR_RADIUS:
             return _meetings(pairs, inner, max_hops)
-        near = materialize(_meetings(pairs, inner, max_hops))
-        apart = materialize(lacking_key(pairs, near, PAIR))
+        met = near = materialize(_meetings(pairs, inner, max_hops))
+        if graphs:
+            met = near.groupBy(*PAIR).agg(F.bit_or("graphs").alias("graphs")).where(F.col("graphs") == graphs)
+        apart = materialize(lacking_key(pairs, met, PAIR))
         rim = having_key(inner.where(f"hops = {_NEAR_RADIUS}"), balls.path_seeds(apart, *PAIR), ["root", "forward"])
         outer = balls.ripple(rim, resident, radius - _NEAR_RADIUS, every_path)
     discard(pairs, inner)
@@ -79,21 +105,22 @@ def _meetings(pairs: DataFrame, labels: DataFrame, max_hops: int | None) -> Data
 
 def route_part(labels: DataFrame, name: str, root: str, vertex: str) -> DataFrame:
     """Labels as the ``first`` or ``second`` part of a route, with these names for their root and their vertex."""
-    measures = [f"{measure} AS {name}_{measure}" for measure in ("hops", "path", "n_paths")]
+    measures = [f"{measure} AS {name}_{measure}" for measure in _MEASURES if measure in labels.columns]
     return labels.selectExpr(f"root AS {root}", f"id AS {vertex}", *measures)
 
 
 def joined_parts(parts: DataFrame, max_hops: int | None) -> DataFrame:
     """The routes within the limit that rows with a first and a second :func:`route_part` make."""
-    paths = parts.selectExpr(
-        *PAIR,
-        "first_hops + second_hops AS hops",
-        "first_path || slice(second_path, 2, second_hops) AS path",
-        "first_n_paths * second_n_paths AS n_paths",
-    )
+    measures = [f"{joined} AS {name}" for name, joined in _MEASURES.items() if f"first_{name}" in parts.columns]
+    paths = parts.selectExpr(*PAIR, *measures)
     return paths if max_hops is None else paths.where(f"hops <= {max_hops}")
 
 
+def _best_of(candidates: DataFrame) -> DataFrame:
+    by_length = candidates.groupBy(*PAIR, "hops").agg(F.expr("min(path) AS path"), F.expr("sum(n_paths) AS n_paths"))
+    return by_length.groupBy(*PAIR).agg(F.expr("min(struct(hops, path, n_paths)) AS best")).select(*PAIR, "best.*")
+
+
 class Router:
     """A graph that is stored once and then searched for any number of request tables.
 
@@ -143,11 +170,7 @@ class Router:
 
     def search(self, requests: DataFrame) -> DataFrame:
         """:meth:`best_paths`, taking on trust that the requests' ends are vertices."""
-        by_length = self._candidates(requests, balls.keep_best).groupBy(*PAIR, "hops").agg(
-            F.expr("min(path) AS path"), F.expr("sum(n_paths) AS n_paths")
-        )
-        best = by_length.groupBy(*PAIR).agg(F.expr("min(struct(hops, path, n_paths)) AS best"))
-        return best.select(*PAIR, "best.*")
+        return _best_of(self._candidates(requests, balls.keep_best))
 
     def tied_paths(self, requests: DataFrame) -> DataFrame:
         """``(src, dst, hops, path)`` for every fewest-hop path of each pair."""
@@ -182,6 +205,20 @@ class Router:
         return joined_parts(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)
 
 
+def search_both(first: Graph, second: Graph, pairs: DataFrame, max_hops: int | None = MAX_HOPS) -> list[DataFrame]:
+    """:meth:`Router.search` of distinct pairs in each of two graphs. A path that both have is followed once.
+
+    Graphs with hubs, and long searches, take a router each.
+    """
+    if _is_short(max_hops):
+        with pinned(balls.store_overlaid_arcs(first.edges, second.edges), "id") as arcs:
+            if find_hubs(arcs) is None:
+                bits = (balls.FIRST, balls.SECOND)
+                candidates = materialize(_meet_by_ripples(arcs, pairs, max_hops, balls.keep_best, sum(bits)))
+                return [_best_of(candidates.where(f"(graphs & {bit}) > 0")) for bit in bits]
+    return [Router(graph, max_hops).search(pairs) for graph in (first, second)]
+
+
 def batch_routes(graph: Graph, requests: DataFrame, max_hops: int | None = MAX_HOPS) -> DataFrame:
     """One answer per request; see :meth:`Router.answer`. Ties go to the numerically smallest ids."""
     return Router(graph, max_hops).answer(materialize(requests))

@@ -14,7 +14,7 @@ from waymark.operators.graph import Graph, distinct_edges
 from waymark.operators.ways import road_edges
 from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.workspace import materialize
-from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router
+from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, search_both, with_status
 
 STEP = ["from_id", "to_id"]
 
@@ -97,8 +97,9 @@ def reroutes(router: Router, roads: DataFrame, closure: Column, requests: DataFr
 def changed_answers(old: Graph, new: Graph, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """The requests whose status or path differs between two graphs, with both answers."""
     pairs = materialize(requests.select(*PAIR).distinct())
-    before = _prefixed(Router(old, max_hops).answer(pairs), "old")
-    after = _prefixed(Router(new, max_hops).answer(pairs), "new")
+    in_old, in_new = search_both(old, new, pairs, max_hops)
+    before = _prefixed(with_status(pairs, old.vertices, in_old), "old")
+    after = _prefixed(with_status(pairs, new.vertices, in_new), "new")
     same = (F.col("old_status") == F.col("new_status")) & F.col("old_path").eqNullSafe(F.col("new_path"))
     return lookup(requests, before.join(after, PAIR).where(~same), PAIR)
 
