@@ -20,3 +20,22 @@ def test_a_two_way_street_is_measured_once(spark, monkeypatch):
     expected = [(a, b, bf.metres(at[a], at[b])) for a, b in ((1, 2), (2, 1), (2, 2), (3, 2))]
     assert_rows(roadmap.RoadMap(nodes, ways).measured_edges, expected)
     assert n_measured == [3]
+
+
+def test_the_views_of_a_pinned_map_read_its_nodes_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    tags = "tag_keys array<string>, tag_vals array<string>"
+    rows = [(n, n % 3, 0.001 * n, 0.0, [], []) for n in range(4)]
+    nodes = frame(spark, rows, f"read_no long, id long, lat double, lon double, {tags}")
+    ways = frame(spark, [([2, 0], ["highway"], ["path"])], f"refs array<long>, {tags}")
+    with roadmap.RoadMap(nodes.mapInArrow(counted, nodes.schema), ways).pinned() as road_map:
+        metres = bf.metres((0.002, 0.0), (0.003, 0.0))
+        assert_rows(road_map.measured_edges, [(0, 2, metres), (2, 0, metres)])
+        assert_rows(road_map.road_positions, [(0, 0.003, 0.0), (2, 0.002, 0.0)])
+    assert n_read.value == len(rows)

@@ -48,9 +48,9 @@ def grid_cell(name: str, per_degree: int = 100, lat: str = "lat", lon: str = "lo
     ]
 
 
-def cartesian(radius: float = 1.0) -> dict[str, Column]:
-    """``lat`` and ``lon`` as ``x, y, z`` on a sphere, where poles and the date line are nothing special."""
-    lat, lon = F.radians("lat"), F.radians("lon")
+def cartesian(radius: float = 1.0, prefix: str = "") -> dict[str, Column]:
+    """``<prefix>lat`` and ``<prefix>lon`` as ``x, y, z`` on a sphere, where poles and date line are nothing special."""
+    lat, lon = F.radians(f"{prefix}lat"), F.radians(f"{prefix}lon")
     return {
         "x": radius * F.cos(lat) * F.cos(lon),
         "y": radius * F.cos(lat) * F.sin(lon),

@@ -51,14 +51,15 @@ def divide(edges: DataFrame, positions: DataFrame | None = None, capacity: int =
     homes, n_cut = materialize_counted(_pack(sizes, capacity), F.col("cut"))
 
     whole = homes.where("NOT cut")
-    cell_edges = labelled.join(whole, "root").select(*edges.columns, "cell", "cut")
-    vertices = roots.join(whole, "root").drop("root").withColumn("portal", F.lit(False))
+    vertices = materialize(roots.join(whole, "root").drop("root").withColumn("portal", F.lit(False)))
+    # Joined by their lower end, the two directions of a street stay side by side and compress together.
+    cell_edges = edges.join(vertices, F.least("src", "dst") == F.col("id")).select(*edges.columns, "cell", "cut")
     if n_cut:
         large = homes.where("cut").drop("cell")
         pieces = _cut(labelled.join(large, "root"), roots.join(large, "root"), positions, capacity)
         cell_edges = cell_edges.unionByName(pieces.select(cell_edges.columns))
-        vertices = vertices.unionByName(with_portals(pieces, "network", "cut"))
-    return Cells(materialize(cell_edges), materialize(vertices), any_cut=n_cut > 0)
+        vertices = vertices.unionByName(materialize(with_portals(pieces, "network", "cut")))
+    return Cells(materialize(cell_edges), vertices, any_cut=n_cut > 0)
 
 
 def divide_links(links: DataFrame, positions: DataFrame | None, capacity: int) -> Cells:

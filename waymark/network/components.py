@@ -10,7 +10,7 @@ from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.tags import first_tag
@@ -39,11 +39,12 @@ def component_roots(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFra
         if n_blocks == 1:
             levels.append(stars)
             break
-        chosen = stars.groupBy("id").agg(F.min("root").alias("root"), F.count("*").alias("blocks"))
-        levels.append(chosen.drop("blocks"))
-        shared = chosen.where("blocks > 1").select("id", F.col("root").alias("dst"))
-        joined = stars.toDF("id", "src").join(shared, "id").where("src != dst")
-        links, n_links = materialize_counted(joined.select("src", "dst").distinct())
+        by_root = Window.partitionBy("id").orderBy("root")
+        choice = {"least": F.first("root").over(by_root), "chosen": F.row_number().over(by_root) == 1}
+        stars = materialize(stars.withColumns(choice))
+        levels.append(stars.where("chosen").select("id", "root"))
+        joined = stars.where("root != least").selectExpr("root AS src", "least AS dst")
+        links, n_links = materialize_counted(joined.distinct())
         n_blocks = ceil(n_links / block_links)
 
     roots = levels.pop()
@@ -65,7 +66,8 @@ def _contract_blocks(links: DataFrame, tasks: int, block_links: int, level: int)
         ends = np.concatenate([block["low"].to_numpy(), block["high"].to_numpy()])
         _, first, numbers = np.unique(ends.view(np.uint64) * multiplier, return_index=True, return_inverse=True)
         ids = ends[first]
-        return pa.record_batch({"id": ids, "root": ids[kernels.connect(*np.split(numbers, 2), len(ids))]})
+        roots = ids[kernels.connect(*np.split(numbers, 2), len(ids))]
+        return pa.record_batch({"id": ids, "root": roots}).sort_by("id")
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

@@ -1,5 +1,7 @@
 """One map, and the views of it that most jobs start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +18,8 @@ from waymark.operators.graph import (
     missing_refs,
 )
 from waymark.operators.nodes import node_positions, node_vertices
-from waymark.operators.ways import road_edges, select_roads, unique_ways, way_refs, way_segments
+from waymark.operators.ways import select_roads, unique_ways, way_refs, way_segments
+from waymark.plans.layout import pinned, spread
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,12 @@ class RoadMap:
     nodes: DataFrame
     ways: DataFrame
 
+    @contextmanager
+    def pinned(self) -> Iterator["RoadMap"]:
+        """This map with its nodes' places and tags cached by id, so that all its views share one shuffle of them."""
+        with pinned(self.nodes.select("id", "read_no", "lat", "lon", "tag_keys", "tag_vals"), "id") as nodes:
+            yield RoadMap(nodes, self.ways)
+
     @cached_property
     def vertices(self) -> DataFrame:
         """Each node ``id`` once."""
@@ -57,10 +66,13 @@ class RoadMap:
 
         The two directions of a street have one length, so they meet the positions as one row.
         """
-        ends = road_edges(self.road_rows).selectExpr(
-            "least(src, dst) AS src", "greatest(src, dst) AS dst", "src <= dst AS up", "src > dst AS down"
+        ends = way_segments(self.road_rows).selectExpr(
+            "least(src, dst) AS src",
+            "greatest(src, dst) AS dst",
+            "src <= dst OR NOT oneway AS up",
+            "src > dst OR (src < dst AND NOT oneway) AS down",
         )
-        streets = ends.groupBy("src", "dst").agg(F.max("up").alias("up"), F.max("down").alias("down"))
+        streets = spread(ends, "src").groupBy("src", "dst").agg(F.max("up").alias("up"), F.max("down").alias("down"))
         directions = "stack(2, src, dst, up, dst, src, down) AS (src, dst, open)"
         return edge_lengths(streets, self.positions).selectExpr(directions, "length_m").where("open").drop("open")
 

@@ -99,5 +99,5 @@ def facility_distance_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _roads_and_places(spark: SparkSession, sf_dir: str) -> tuple[Cells, DataFrame]:
-    road_map = Dataset(spark, sf_dir).map
-    return facilities.measured_cells(road_map), materialize(snap_places(road_map))
+    with Dataset(spark, sf_dir).map.pinned() as road_map:
+        return facilities.measured_cells(road_map), materialize(snap_places(road_map))

@@ -80,7 +80,9 @@ def _points(sites: DataFrame) -> DataFrame:
 
 
 def _in_radius(met: DataFrame, radius_m: float) -> DataFrame:
-    close = met.where(_length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES]) <= F.col("reach"))
+    """A site's point in space is worked out again here, so that it is not shuffled with the site."""
+    site = cartesian(EARTH_RADIUS_M, "site_")
+    close = met.where(_length([F.col(axis) - site[axis] for axis in _AXES]) <= F.col("reach"))
     distance = haversine_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     return close.select(*_SPOT, "site_id", distance.alias("distance_m")).where(F.col("distance_m") <= radius_m)
 
