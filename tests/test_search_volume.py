@@ -50,3 +50,16 @@ def test_two_maps_share_one_search(spark, monkeypatch):
         (29, [29, 30], "unknown_node", None),
     ])
     assert len(grown) == 2
+
+
+@pytest.mark.parametrize("hub_degree", [3, 9], ids=["with hubs", "without"])
+def test_distances_are_found_without_paths(spark, monkeypatch, hub_degree):
+    stored, store = set(), balls.materialize
+    monkeypatch.setattr(balls, "materialize", lambda rows: stored.update(rows.columns) or store(rows))
+    edges = bf.undirected(pairwise(range(16))) | {(2, 5)}
+    pairs = [(src, dst) for src in (0, 5, 15, 99) for dst in (*range(16), 99)]
+    found = Router(graph_of(spark, edges), hub_degree=hub_degree).distances(edge_table(spark, pairs))
+
+    reached = [(src, *end) for src in (0, 5, 15) for end in bf.best_paths(bf.successors(edges), src, 10).items()]
+    assert_rows(found, [(src, dst, len(path) - 1) for src, dst, path in reached])
+    assert "hops" in stored and "path" not in stored

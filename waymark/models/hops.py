@@ -17,7 +17,8 @@ from waymark.routing.fewest_hops import PAIR
 
 def pair_features(pairs: DataFrame, edges: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``features``: how far apart the ends lie, and the number and length of the edges at each."""
-    incident = having_key(both_ways(edges.select(*PAIR)), edge_ends(pairs).toDF("src"), "src")
+    incident = materialize(having_key(both_ways(edges.select(*PAIR)), edge_ends(pairs).toDF("src"), "src"))
+    positions = materialize(having_key(positions, edge_ends(pairs).union(incident.select("dst")), "id"))
     around = attach_coordinates(incident, positions, how="left").groupBy("src").agg(
         F.count("*").alias("degree"), F.avg(F.round(distance_between()).cast("long")).alias("stride_m")
     )

@@ -36,8 +36,8 @@ def hop_count_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The true and the predicted number of hops of each held-out pair that has a route."""
     data, path = Dataset(spark, sf_dir), scratch_path(spark, "hop-model")
     router = Router(data.map.graph)
-    labelled = materialize(router.best_paths(data.requests).select("src", "dst", "hops"))
-    features = hops.pair_features(labelled, router.edges, materialize(data.map.positions))
+    labelled = materialize(router.distances(data.requests))
+    features = hops.pair_features(labelled, router.edges, data.map.positions)
     if hops.train_hop_model(features.where(~_held_out("dst")), path):
         predicted = hops.predict_hops(features.where(_held_out("dst")), path)
     else:

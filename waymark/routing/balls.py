@@ -124,20 +124,27 @@ def grow(
 
 
 def ripple(rim: DataFrame, arcs: DataFrame, levels: int, every_path: bool = False) -> DataFrame:
-    """One level's labels with paths, and those of the next ``levels``, stored. Pass arcs that are pinned by ``id``.
+    """One level's labels, and those of the next ``levels``, stored. Pass arcs that are pinned by ``id``.
 
     Unlike in :func:`grow`, a label is shuffled once and never meets those of other levels. So beside every fewest-hop
     label there are some longer ones, and several may share a vertex; callers take the least. Labels of a level merge
-    before they move on, unless ``every_path`` is wanted.
+    before they move on, unless ``every_path`` is wanted. Labels without a path name the ``previous`` vertex instead.
     """
-    merged = [F.min("path").alias("path"), F.sum("n_paths").alias("n_paths")]
-    updates = {"id": "next", "hops": "hops + 1", "path": "if(forward, path || array(next), array(next) || path)"}
+    rules = {"path": F.min, "n_paths": F.sum, "previous": F.min}
+    merged = [rule(name).alias(name) for name, rule in rules.items() if name in rim.columns]
+    updates = {
+        "id": "next",
+        "hops": "hops + 1",
+        "path": "if(forward, path || array(next), array(next) || path)",
+        "previous": "tail",
+    }
+    is_new = "NOT array_contains(path, next)" if "path" in rim.columns else "NOT next <=> previous"
     is_open, key = "if(forward, along, against)", [*_KEY, "hops"]
     if "graphs" in rim.columns:
         updates["graphs"] = f"graphs & {is_open}"
         is_open, key = f"({updates['graphs']}) > 0", [*key, "graphs"]
     moved = [f"{updates.get(name, name)} AS {name}" for name in rim.columns]
-    allowed = F.expr(f"id = tail AND {is_open} AND NOT array_contains(path, next)")
+    allowed = F.expr(f"id = tail AND {is_open} AND {is_new}")
     # The join implies this filter. Stating it here lets all levels share the shuffles that lead to the rim.
     rings, steps = [rim.where("id IS NOT NULL")], arcs.withColumnRenamed("id", "tail").hint("merge")
     for _ in range(levels):

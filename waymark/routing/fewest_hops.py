@@ -59,14 +59,20 @@ def meet_in_middle(arcs: DataFrame, pairs: DataFrame, max_hops: int | None, merg
     """``(src, dst, hops, path, n_paths)`` candidates, each cut at its middle vertex so that it is found once.
 
     They include every fewest-hop path, and with :func:`balls.keep_all` every loopless one.
+    With :func:`balls.keep_distance` they have only their hops.
     """
-    if _is_short(max_hops) and merge in (balls.keep_best, balls.keep_ties):
+    if _is_short(max_hops) and merge in (balls.keep_distance, balls.keep_best, balls.keep_ties):
         return _meet_by_ripples(arcs, pairs, max_hops, merge)
     radius = None if max_hops is None else (max_hops + 1) // 2
-    labels = balls.grow(balls.path_seeds(pairs, *PAIR), arcs, radius, merge, last_merge=balls.keep_all)
+    labels = balls.grow(_seeds(pairs, *PAIR, merge), arcs, radius, merge, last_merge=balls.keep_all)
     return _meetings(pairs, labels, max_hops)
 
 
+def _seeds(df: DataFrame, forward: str, backward: str, merge: balls.MergeRule) -> DataFrame:
+    seeds = balls.path_seeds(df, forward, backward)
+    return seeds.drop("path", "n_paths") if merge is balls.keep_distance else seeds
+
+
 def _is_short(max_hops: int | None) -> bool:
     return max_hops is not None and 0 <= max_hops <= 2 * balls.RIPPLE_LEVELS
 
@@ -80,7 +86,8 @@ def _meet_by_ripples(
 ) -> DataFrame:
     """With the bits of overlaid ``graphs``, a pair is searched until it has met in each of them."""
     pairs, radius, every_path = materialize(pairs), (max_hops + 1) // 2, merge is balls.keep_ties
-    seeds = balls.path_seeds(pairs, *PAIR).distinct()
+    seeds = _seeds(pairs, *PAIR, merge).distinct()
+    seeds = seeds if "path" in seeds.columns else seeds.withColumn("previous", F.col("id"))
     seeds = seeds.withColumn("graphs", F.lit(graphs)) if graphs else seeds
     with _resident(arcs) as resident:
         inner = balls.ripple(seeds, resident, min(radius, _NEAR_RADIUS), every_path)
@@ -172,6 +179,11 @@ class Router:
         """:meth:`best_paths`, taking on trust that the requests' ends are vertices."""
         return _best_of(self._candidates(requests, balls.keep_best))
 
+    def distances(self, requests: DataFrame) -> DataFrame:
+        """``(src, dst, hops)`` per pair with a route. The search carries no paths, and so moves far fewer bytes."""
+        fewest = self._candidates(requests, balls.keep_distance).groupBy(*PAIR).agg(F.min("hops").alias("hops"))
+        return on_graph(fewest, requests, self.vertices)
+
     def tied_paths(self, requests: DataFrame) -> DataFrame:
         """``(src, dst, hops, path)`` for every fewest-hop path of each pair."""
         rank = F.rank().over(Window.partitionBy(*PAIR).orderBy("hops"))
@@ -199,7 +211,7 @@ class Router:
     def _through_hubs(self, arcs: DataFrame, pairs: DataFrame, merge: balls.MergeRule) -> DataFrame:
         """Candidate paths that touch a hub, each cut at its first hub so that it is found once."""
         arcs = arcs.withColumn("against", F.expr("against AND to_hub IS NULL"))
-        labels = balls.grow(balls.path_seeds(self.hubs, "id", "id"), arcs, self.max_hops, merge, wide=True)
+        labels = balls.grow(_seeds(self.hubs, "id", "id", merge), arcs, self.max_hops, merge, wide=True)
         first = route_part(labels.where("NOT forward"), "first", root="via", vertex="src")
         second = route_part(labels.where("forward"), "second", root="via", vertex="dst")
         return joined_parts(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)
