@@ -6,8 +6,9 @@ from math import comb
 import pytest
 
 from tests.support import brute_force as bf
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, frame
 from tests.support.graphs import edge_table, graph_of
+from waymark.jobs.routes import resumable_route_job
 from waymark.routing import balls, reports
 from waymark.routing.fewest_hops import Router
 
@@ -63,3 +64,16 @@ def test_distances_are_found_without_paths(spark, monkeypatch, hub_degree):
     reached = [(src, *end) for src in (0, 5, 15) for end in bf.best_paths(bf.successors(edges), src, 10).items()]
     assert_rows(found, [(src, dst, len(path) - 1) for src, dst, path in reached])
     assert "hops" in stored and "path" not in stored
+
+
+def test_a_resumed_job_searches_its_graph_as_it_was_stored(spark, tmp_path, monkeypatch):
+    requests, path = frame(spark, [(0, 1, 3), (1, 3, 1)], "request_no long, src long, dst long"), tmp_path / "routes"
+    job = (graph_of(spark, {(1, 2), (2, 3)}), requests, str(path), str(tmp_path / "progress"), 1)
+    assert not resumable_route_job(*job, stop_after=0)
+    monkeypatch.setattr(balls, "store_arcs", lambda *_: pytest.fail("the graph was stored again"))
+    assert resumable_route_job(*job, max_hops=2) and path.read_text() == "1 -> 2 -> 3\n"
+
+
+def test_a_router_also_loads_a_graph_that_was_saved_as_edges(spark, tmp_path):
+    graph_of(spark, {(1, 2), (3, 2)}).save(str(tmp_path))
+    assert_rows(Router.load(spark, str(tmp_path)).edges, [(1, 2), (3, 2)])

@@ -137,7 +137,7 @@ def resumable_route_job(
     spark = requests.sparkSession
     work, answers = Table(spark, f"{progress_path}/requests"), Table(spark, f"{progress_path}/answers")
     if not work.exists():
-        graph.save(f"{progress_path}/graph")
+        Router.prepare(graph, f"{progress_path}/graph")
         work.replace(_in_batches(requests, batches), batch=batches - 1)
 
     def publish() -> None:
@@ -153,7 +153,7 @@ def resumable_route_job(
         publish()
     due = pending[:stop_after]
     if due:
-        with Router(Graph.load(spark, f"{progress_path}/graph"), max_hops).pinned() as router:
+        with Router.load(spark, f"{progress_path}/graph", max_hops).pinned() as router:
             for batch in due:
                 with scratch_scope(spark):
                     found = materialize(router.answer(work.read().where(f"batch = {batch}")))

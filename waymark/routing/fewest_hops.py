@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from copy import copy
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.text import route_text
@@ -17,8 +17,10 @@ from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.operators.requests import resolve_endpoints
 from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.layout import pinned
-from waymark.plans.workspace import discard, materialize
+from waymark.plans.workspace import COMPACT, discard, materialize, write_table
 from waymark.routing import balls
+from waymark.sources.files import SharedPath
+from waymark.sources.store import published, publishing
 
 # The longest route that is looked for unless the caller says otherwise, in edges, inclusive.
 MAX_HOPS = 10
@@ -146,10 +148,26 @@ class Router:
         self.arcs = balls.store_arcs(graph.edges) if arcs is None else arcs
         self.hubs = find_hubs(self.arcs, hub_degree)
 
+    @staticmethod
+    def prepare(graph: Graph, path: str) -> None:
+        """Store the graph at ``path`` in the form that is searched, so that no later run has to derive it again."""
+        with publishing(graph.edges.sparkSession, path) as folder:
+            write_table(graph.vertices.sortWithinPartitions("id"), f"{folder}/vertices", **COMPACT)
+            write_table(balls.links_of(graph.edges).sortWithinPartitions("low"), f"{folder}/links", **COMPACT)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, max_hops: int | None = MAX_HOPS) -> "Router":
+        """A router for what :meth:`prepare` or :meth:`Graph.save` stored at ``path``."""
+        folder = published(spark, path)
+        if "links" not in SharedPath(spark, folder).names():
+            return Router(Graph.load(spark, path), max_hops)
+        arcs = balls.arcs_of(spark.read.parquet(f"{folder}/links"))
+        return Router(Graph(spark.read.parquet(f"{folder}/vertices"), balls.edges_of(arcs)), max_hops, arcs=arcs)
+
     @property
     def edges(self) -> DataFrame:
         """The stored ``(src, dst)`` edges, without self-loops."""
-        return self.arcs.where("along").selectExpr("id AS src", "next AS dst")
+        return balls.edges_of(self.arcs)
 
     @contextmanager
     def pinned(self) -> Iterator["Router"]:
