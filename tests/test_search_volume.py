@@ -77,3 +77,13 @@ def test_a_resumed_job_searches_its_graph_as_it_was_stored(spark, tmp_path, monk
 def test_a_router_also_loads_a_graph_that_was_saved_as_edges(spark, tmp_path):
     graph_of(spark, {(1, 2), (3, 2)}).save(str(tmp_path))
     assert_rows(Router.load(spark, str(tmp_path)).edges, [(1, 2), (3, 2)])
+
+
+def test_edges_are_closed_without_joining_the_graph(spark, capsys):
+    edges, closed = bf.undirected(pairwise(range(5))) | {(4, 5)}, {(0, 1), (1, 0), (3, 2), (5, 4), (7, 8)}
+    router = Router(graph_of(spark, edges)).without(edge_table(spark, closed))
+
+    assert_rows(router.edges, edges - closed)
+    assert_rows(router.arcs.where("against").select("next", "id"), edges - closed)
+    router.arcs.explain()
+    assert "Join" not in capsys.readouterr().out

@@ -69,6 +69,13 @@ def road_edges(roads: DataFrame) -> DataFrame:
     return directed_edges(way_segments(roads))
 
 
+def edges_between(roads: DataFrame, ends: DataFrame) -> DataFrame:
+    """The :func:`road_edges` that join any ``(src, dst)`` ends either way. A two-way segment is shuffled once."""
+    wanted = ends.selectExpr("least(src, dst) AS _low", "greatest(src, dst) AS _high").distinct()
+    same_ends = F.expr("least(src, dst) = _low AND greatest(src, dst) = _high")
+    return directed_edges(way_segments(roads).join(wanted, same_ends, "left_semi"))
+
+
 def terminal_nodes(roads: DataFrame) -> DataFrame:
     """Each road's last ref as ``(way_id, id)``, unless that is null."""
     return roads.select("way_id", F.try_element_at("refs", F.lit(-1)).alias("id")).dropna(subset="id")

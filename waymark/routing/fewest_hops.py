@@ -16,7 +16,7 @@ from waymark.functions.text import route_text
 from waymark.operators.graph import HUB_DEGREE, Graph, avoiding, find_hubs
 from waymark.operators.requests import resolve_endpoints
 from waymark.plans.joins import having_key, lacking_key, lookup
-from waymark.plans.layout import pinned
+from waymark.plans.layout import pinned, spread, union_all
 from waymark.plans.workspace import COMPACT, discard, materialize, write_table
 from waymark.routing import balls
 from waymark.sources.files import SharedPath
@@ -179,11 +179,13 @@ class Router:
 
     def without(self, edges: DataFrame) -> "Router":
         """This router with the distinct ``(src, dst)`` edges closed. The graph is not stored again."""
-        arcs = self.arcs
-        for direction, ends in (("along", ["id", "next"]), ("against", ["next", "id"])):
-            marked = arcs.join(edges.selectExpr(*PAIR, "true").toDF(*ends, "closed"), ["id", "next"], "left")
-            arcs = marked.withColumn(direction, F.expr(f"{direction} AND closed IS NULL")).drop("closed")
-        return self._with_arcs(arcs)
+        bars = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, next, bars_along)")
+        rows = spread(union_all([self.arcs, spread(bars, "id")]), "id")
+        arcs = rows.groupBy("id", "next").agg(
+            F.expr("max(along) AND max(bars_along) IS NOT TRUE AS along"),
+            F.expr("max(against) AND min(bars_along) IS NOT FALSE AS against"),
+        )
+        return self._with_arcs(arcs.where("along OR against"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The requests with ``status, hops, path, n_paths``; the last three are null unless found."""

@@ -11,7 +11,7 @@ from waymark.functions.arrays import consecutive_ids
 from waymark.functions.geo import distance_between, haversine_m
 from waymark.functions.tags import first_tag, first_tag_is
 from waymark.operators.graph import Graph, distinct_edges
-from waymark.operators.ways import road_edges
+from waymark.operators.ways import edges_between, road_edges
 from waymark.plans.joins import having_key, lacking_key, lookup
 from waymark.plans.workspace import materialize
 from waymark.routing.fewest_hops import MAX_HOPS, PAIR, Router, search_both, with_status
@@ -86,11 +86,12 @@ def reroutes(router: Router, roads: DataFrame, closure: Column, requests: DataFr
     that lose one are searched again.
     """
     shut = materialize(distinct_edges(road_edges(roads.where(closure))))
-    closed = materialize(lacking_key(shut, road_edges(roads.where(~closure)).join(shut, PAIR, "left_semi"), PAIR))
-    old = materialize(router.search(requests).drop("n_paths"))
-    blocked = route_steps(old).join(closed.toDF(*STEP), STEP, "left_semi")
-    affected = materialize(old.join(blocked, PAIR, "left_semi"))
-    new = router.without(closed).search(affected).drop("n_paths")
+    closed = materialize(lacking_key(shut, edges_between(roads.where(~closure), shut), PAIR))
+    with router.pinned() as resident:
+        old = materialize(resident.search(requests).drop("n_paths"))
+        blocked = route_steps(old).join(closed.toDF(*STEP), STEP, "left_semi")
+        affected = materialize(old.join(blocked, PAIR, "left_semi"))
+        new = resident.without(closed).search(affected).drop("n_paths")
     return lookup(requests, _prefixed(affected, "old").join(_prefixed(new, "new"), PAIR, "left"), PAIR)
 
 
