@@ -9,6 +9,7 @@ from tests.support import brute_force as bf
 from tests.support.compare import assert_rows, frame
 from tests.support.graphs import edge_table, graph_of
 from waymark.jobs.routes import resumable_route_job
+from waymark.operators import ways
 from waymark.routing import balls, reports
 from waymark.routing.fewest_hops import Router
 
@@ -87,3 +88,16 @@ def test_edges_are_closed_without_joining_the_graph(spark, capsys):
     assert_rows(router.arcs.where("against").select("next", "id"), edges - closed)
     router.arcs.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_only_travelled_segments_are_named_in_both_directions(spark, monkeypatch):
+    n_turned, turn = [], ways.directed_edges
+    monkeypatch.setattr(ways, "directed_edges", lambda segments: n_turned.append(segments.count()) or turn(segments))
+    streets = [([2, 3], True, "Chute"), ([2, 1], True, "Lane"), (list(range(50)), False, "High Street")]
+    rows = [(n, refs, oneway, ["name"], [name]) for n, (refs, oneway, name) in enumerate(streets)]
+    tags = "tag_keys array<string>, tag_vals array<string>"
+    roads = frame(spark, rows, f"read_no long, refs array<long>, oneway boolean, {tags}")
+    legs = reports.route_legs(frame(spark, [(4, 1, [4, 3, 2, 1])], "src long, dst long, path array<long>"), roads)
+
+    assert_rows(legs.drop("src", "dst"), [(0, "High Street", 4, 2, 2), (1, "Lane", 2, 1, 1)])
+    assert n_turned == [5]

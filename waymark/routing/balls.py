@@ -79,7 +79,7 @@ def edges_of(arcs: DataFrame) -> DataFrame:
 
 def store_arcs(edges: DataFrame) -> DataFrame:
     """The arcs of ``(src, dst)`` edges, stored once per pair of vertices. Repeats and self-loops drop out."""
-    return arcs_of(materialize(links_of(edges)))
+    return arcs_of(materialize(links_of(edges).sortWithinPartitions("low")))
 
 
 def store_overlaid_arcs(first: DataFrame, second: DataFrame) -> DataFrame:

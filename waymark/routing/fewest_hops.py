@@ -146,7 +146,7 @@ class Router:
         self.max_hops = max_hops
         self.vertices = graph.vertices
         self.arcs = balls.store_arcs(graph.edges) if arcs is None else arcs
-        self.hubs = find_hubs(self.arcs, hub_degree)
+        self.hub_degree = hub_degree
 
     @staticmethod
     def prepare(graph: Graph, path: str) -> None:
@@ -169,6 +169,11 @@ class Router:
         """The stored ``(src, dst)`` edges, without self-loops."""
         return balls.edges_of(self.arcs)
 
+    @property
+    def hubs(self) -> DataFrame | None:
+        """The hubs' ids, or ``None`` without any. Each use counts anew, which for pinned arcs takes no shuffle."""
+        return find_hubs(self.arcs, self.hub_degree)
+
     @contextmanager
     def pinned(self) -> Iterator["Router"]:
         """This router with its graph cached in join order, so that repeated searches shuffle only their own rows."""
@@ -222,16 +227,18 @@ class Router:
         left out of the graph that the roots search, and get one pair of balls of their own instead.
         """
         pairs = requests.select(*PAIR).distinct()
-        if self.hubs is None:
-            return meet_in_middle(self.arcs, pairs, self.max_hops, merge)
-        arcs = self.arcs.join(self.hubs.selectExpr("id AS next", "true AS to_hub"), "next", "left")
-        hub_free = meet_in_middle(arcs.where("to_hub IS NULL"), avoiding(pairs, self.hubs), self.max_hops, merge)
-        return hub_free.unionByName(self._through_hubs(arcs, pairs, merge))
-
-    def _through_hubs(self, arcs: DataFrame, pairs: DataFrame, merge: balls.MergeRule) -> DataFrame:
+        with _resident(self.arcs) as resident:
+            hubs = self._with_arcs(resident).hubs
+            if hubs is None:
+                return meet_in_middle(resident, pairs, self.max_hops, merge)
+            arcs = resident.join(hubs.selectExpr("id AS next", "true AS to_hub"), "next", "left")
+            hub_free = meet_in_middle(arcs.where("to_hub IS NULL"), avoiding(pairs, hubs), self.max_hops, merge)
+            return hub_free.unionByName(self._through_hubs(arcs, hubs, pairs, merge))
+
+    def _through_hubs(self, arcs: DataFrame, hubs: DataFrame, pairs: DataFrame, merge: balls.MergeRule) -> DataFrame:
         """Candidate paths that touch a hub, each cut at its first hub so that it is found once."""
         arcs = arcs.withColumn("against", F.expr("against AND to_hub IS NULL"))
-        labels = balls.grow(_seeds(self.hubs, "id", "id", merge), arcs, self.max_hops, merge, wide=True)
+        labels = balls.grow(_seeds(hubs, "id", "id", merge), arcs, self.max_hops, merge, wide=True)
         first = route_part(labels.where("NOT forward"), "first", root="via", vertex="src")
         second = route_part(labels.where("forward"), "second", root="via", vertex="dst")
         return joined_parts(pairs.join(first, "src").join(second, ["dst", "via"]), self.max_hops)

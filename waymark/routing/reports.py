@@ -51,9 +51,9 @@ def route_legs(paths: DataFrame, roads: DataFrame) -> DataFrame:
 
     Where roads overlap, an edge takes its name from the one that was read first.
     """
-    names = road_edges(roads.withColumn("street", first_tag("name"))).select(*PAIR, "street", "read_no")
     steps = materialize(route_steps(paths.select(*PAIR, "path")))
-    used = having_key(names.toDF(*STEP, "street", "read_no"), steps, STEP)
+    names = edges_between(roads.withColumn("street", first_tag("name")), steps.select(*STEP).toDF(*PAIR))
+    used = names.select(*PAIR, "street", "read_no").toDF(*STEP, "street", "read_no")
     streets = used.groupBy(*STEP).agg(F.min_by("street", "read_no").alias("street"))
 
     along = Window.partitionBy(*PAIR).orderBy("seq")
