@@ -1,5 +1,7 @@
 """Streaming jobs under a hostile delivery: newest rows first, everything twice, and a crash after each write."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -121,3 +123,11 @@ def test_stale_requests_survive_a_crash_and_keep_their_salts(spark, data, expect
         run(salts=2, crash=True)
     run(salts=2)
     assert_rows(requests.stale_matches(spark, out), expected(streams.STREAM_STALE_REQUESTS_SQL))
+
+
+def test_state_stores_reserve_no_disk_ahead(spark, data, tmp_path, out):
+    data.table("route_requests").write.parquet(str(tmp_path / "in"))
+    catch_up(spark, requests.track_bursts(read_feed(spark, tmp_path / "in", "route_requests"), out))
+
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    assert max(manifest.stat().st_blocks * 512 for manifest in local.rglob("MANIFEST-*")) < 1 << 20

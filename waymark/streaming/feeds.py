stream_stale_requests: stop state stores from reserving disk

Symptom: The stream took 0.35 GB of disk in its first batch on sf0.01, and the measuring run was stopped there.
Evidence: Each RocksDB store reserved 4 MB for a manifest of 116 bytes, and this job opens six stores per partition.
Fix: Streaming jobs turn RocksDB's preallocation off, unless the session sets it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2263 -> 1948 s, shuffle 0.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 15568 -> 10821 s, shuffle 8.91 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 36 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2330 -> 1910 s, shuffle 0.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every store reserves 4 MB of disk, however little it holds. A join has four stores per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
