@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, frame, rows_of
 from waymark.functions.text import route_text
@@ -14,7 +15,9 @@ from waymark.queries import streams
 from waymark.sources.dataset import SCHEMAS, Dataset
 from waymark.sources.store import Table
 from waymark.streaming import edits, requests
-from waymark.streaming.feeds import catch_up, read_feed
+from waymark.streaming.feeds import catch_up, read_feed, start
+
+DAY = 86_400_000_000
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +128,50 @@ def test_stale_requests_survive_a_crash_and_keep_their_salts(spark, data, expect
     assert_rows(requests.stale_matches(spark, out), expected(streams.STREAM_STALE_REQUESTS_SQL))
 
 
+@pytest.fixture
+def send_stale(spark, tmp_path, out):
+    """Run the stale join over one more batch, with times in microseconds, and return how many rows it has taken in."""
+    def send(lines, changes, salts):
+        lines = frame(spark, lines, "request_no long, line string, at long")
+        changes = frame(spark, changes, "change_no long, _id long, op string, at long")
+        feeds = []
+        for feed, rows, time in (("route_requests", lines, "sent_at"), ("node_changes", changes, "_timestamp")):
+            rows.withColumn(time, F.timestamp_micros("at")).write.mode("append").parquet(str(tmp_path / feed))
+            feeds.append(read_feed(spark, tmp_path / feed, feed))
+        job = requests.flag_stale_requests(feeds[0], flatten_nodes(feeds[1]), out, salts=salts)
+        query = start(spark, job, availableNow=True)
+        query.awaitTermination()
+        return sum(step.numRowsTotal for step in query.lastProgress.stateOperators if "Join" in step.operatorName)
+
+    return send
+
+
+@pytest.mark.parametrize("salts", [2, 4])
+def test_an_edit_and_a_request_end_enter_the_join_once_per_salt(spark, send_stale, out, salts):
+    assert send_stale([(1, "5 6", 0)], [(1, 5, "modify", 1)], salts) == 3 * salts
+    assert_rows(requests.stale_matches(spark, out), [(1, 1, 5, "modify", "src")])
+
+
+@pytest.mark.parametrize("older", [False, True], ids=["new checkpoint", "older checkpoint"])
+def test_stale_matches_at_slot_borders_and_among_odd_rows(spark, send_stale, out, older):
+    if older:
+        Path(out).mkdir()
+        Path(out, "salts").write_text("5")
+    lines = [(1, "5 5", -1), (2, "6 5", 0), (None, "7 8", 0), (3, "5 6", None), (4, None, 0)]
+    changes = [(1, 5, "modify", 0), (2, 5, None, DAY - 1), (3, 5, "delete", DAY), (4, 5, "create", DAY + 1)]
+    changes += [(None, 7, "modify", 1), (5, None, "modify", 1), (6, 5, "modify", None)]
+
+    assert send_stale(lines[:1], changes[2:3], salts=5) == (5 + 10 if older else 4 + 5)
+    send_stale([*lines, *lines, (1, "7 7", 0)], [*changes, *changes, (3, 8, "modify", 1)], salts=2)
+    assert_rows(requests.stale_matches(spark, out), [
+        (1, 1, 5, "modify", "both"),
+        (1, 2, 5, None, "both"),
+        (2, 2, 5, None, "dst"),
+        (2, 3, 5, "delete", "dst"),
+        (None, None, 7, "modify", "src"),
+    ])
+
+
 def test_state_stores_reserve_no_disk_ahead(spark, data, tmp_path, out):
     data.table("route_requests").write.parquet(str(tmp_path / "in"))
     catch_up(spark, requests.track_bursts(read_feed(spark, tmp_path / "in", "route_requests"), out))

stream_stale_requests: send each edit to one time slot

Symptom: Every request and every edit crossed the shuffle five times, and more often on larger clusters.
Evidence: Four of the five were copies for the join. An edit went to two time slots times every salt, twice as many copies as a request's end.
Fix: Key the join by the edit's slot. A request's end visits two slots and half as many salt columns, so it is copied no more than before. Existing checkpoints keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2263 -> 1948 s, shuffle 0.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 15568 -> 10821 s, shuffle 8.91 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.03 GB, longest task 36 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2330 -> 1910 s, shuffle 0.90 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,10 @@
 """Jobs over the stream of ``(request_no, line, sent_at)`` deliveries."""
 
+import json
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -140,30 +142,33 @@ def flag_stale_requests(
 ) -> DataStreamWriter:
     """Join both streams: each request with each edit of one of its ends soon after; see :func:`stale_matches`.
 
-    The join key holds a time slot, so an edit meets only the requests of two slots. It also holds a square of
-    ``salts`` by ``salts``: a request takes one row of it and an edit one column, so a depot and a much-edited node are
-    both split. By default the square grows with the cluster. It is stored with the checkpoint and kept on restarts.
+    The join key holds the edit's time slot, so a request meets only the edits of two slots. It also holds a grid of
+    salts: a request takes one of its ``salts`` rows and an edit one column, so a depot and a much-edited node are both
+    split. The two slots already halve the edits that a request meets, so there are half as many columns as rows.
+    By default the grid grows with the cluster. It is stored with the checkpoint and kept on restarts.
     """
     spark = deliveries.sparkSession
-    salts = _stored_salts(spark, path, salts or max(2, round(task_count(spark) ** (1 / 3))))
-    every_salt = F.explode(F.lit(list(range(salts))))
+    grid = _stored_salts(spark, path, salts or max(2, round(task_count(spark) ** (1 / 3))))
+
+    def slots(instant: str, steps: list[int]) -> Column:
+        return F.explode(F.array(*[slot_number(instant, within) + step for step in steps]))
+
     requests = _once(parse_route_requests(deliveries.dropna(subset="sent_at")))
     ends = requests.withColumn("node_id", F.explode(F.array_distinct(F.array("src", "dst")))).select(
         "request_no",
         "node_id",
         F.expr("CASE WHEN src = dst THEN 'both' WHEN node_id = src THEN 'src' ELSE 'dst' END AS endpoint"),
         F.unix_micros("sent_at").alias("sent"),
-        slot_number("sent_at", within).alias("slot"),
-        F.pmod(F.hash("request_no"), F.lit(salts)).alias("row"),
-        every_salt.alias("column"),
+        slots("sent_at", grid.request_slots).alias("slot"),
+        F.pmod(F.hash("request_no"), F.lit(grid.rows)).alias("row"),
+        F.explode(F.lit(list(range(grid.columns)))).alias("column"),
     )
-    slot = slot_number("edited_at", within)
     edits = (
         node_changes.select("change_no", F.col("id").alias("node_id"), "op", "edited_at")
         .dropDuplicates(["change_no"])
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumn("row", every_salt)
-        .withColumn("column", F.pmod(F.hash("change_no"), F.lit(salts)))
+        .withColumn("slot", slots("edited_at", grid.edit_slots))
+        .withColumn("row", F.explode(F.lit(list(range(grid.rows)))))
+        .withColumn("column", F.pmod(F.hash("change_no"), F.lit(grid.columns)))
     )
     delay = F.unix_micros("edited_at") - F.col("sent")
     matches = ends.join(edits, ["node_id", "slot", "row", "column"]).where(delay.between(1, micros(within)))
@@ -177,11 +182,25 @@ def stale_matches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/matches")
 
 
-def _stored_salts(spark: SparkSession, path: str, wanted: int) -> int:
+class _Grid(NamedTuple):
+    """How many salts the join has, and to which slots, counted from its own, a request and an edit are sent."""
+
+    rows: int
+    columns: int
+    request_slots: list[int]
+    edit_slots: list[int]
+
+
+def _stored_salts(spark: SparkSession, path: str, wanted: int) -> _Grid:
     record = SharedPath(spark, f"{path}/salts")
     if not record.is_file():
-        record.publish_bytes(str(wanted).encode())
-    return int(record.read_bytes())
+        grid = _Grid(wanted, max(1, wanted // 2), request_slots=[0, 1], edit_slots=[0])
+        record.publish_bytes(json.dumps(grid._asdict()).encode())
+    stored = json.loads(record.read_bytes())
+    if isinstance(stored, int):
+        # Older checkpoints hold one number. Their state lies in a square of salts, under the request's slot.
+        return _Grid(stored, stored, request_slots=[0], edit_slots=[-1, 0])
+    return _Grid(**stored)
 
 
 def _once(deliveries: DataFrame) -> DataFrame:
