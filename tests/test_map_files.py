@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_rows, frame, rows_of
 from tests.support.graphs import position_table
 from waymark.cli import main
-from waymark.jobs import ingest
+from waymark.jobs import ingest, tiles
 from waymark.jobs.ingest import DamagedMapError, IngestedMap, ingest_map
 from waymark.jobs.tiles import describe_tiles, export_tiles
 from waymark.operators.ways import flatten_ways
@@ -82,6 +82,29 @@ def test_a_tile_reads_back_as_the_roads_that_went_in(spark, tmp_path):
     assert_rows(describe_tiles(spark, str(tmp_path)), [(0, -1, 1, 4, 2, 1), (1, -1, 1, 4, 2, 1)])
 
 
+def test_tiles_of_repeated_null_and_empty_rows(spark, tmp_path):
+    refs = [(1, [1, 1]), (1, [2]), (2, [1]), (2, [1]), (None, [3]), (3, None), (4, []), (5, [None, 99]), (6, [4])]
+    roads = frame(spark, [(*road, ["highway"], [None]) for road in refs], ROADS)
+    places = [(1, 0.0, 0.0), (1, 0.0, 0.0), (2, 0.1, 0.0), (3, 3.0, 3.0), (None, 4.0, 4.0)]
+    places += [(4, 5.0, 5.0), (4, 6.0, 6.0)]
+    export_tiles(roads, frame(spark, places, "id long, lat double, lon double"), str(tmp_path))
+    expected = [(0, 0, 4, 5, 2, 1), (1, 0, 2, 3, 2, 1), (50, 50, 1, 1, 2, 1), (60, 60, 1, 1, 2, 1)]
+    assert_rows(describe_tiles(spark, str(tmp_path)), expected)
+
+
+def test_the_tiles_of_a_road_are_found_once(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def record(elements, folder, element, partition_by):
+        plans[element] = elements._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(tiles, "write_osm", record)
+    roads = frame(spark, [(7, [1], ["highway"], ["path"])], ROADS)
+    export_tiles(roads, position_table(spark, {1: (0.0, 0.0)}), str(tmp_path))
+    assert "Aggregate" not in plans["way"]
+    assert plans["node"].count("Relation") == 1
+
+
 def test_a_character_that_xml_cannot_hold_is_replaced_and_reported(spark, tmp_path, caplog):
     roads = frame(spark, [(7, [1], ["highway", "note\x00"], ["path", "a\x0bb\uffff"])], ROADS)
     folder = export_tiles(roads, position_table(spark, {1: (0.0, 0.0)}), str(tmp_path))

map_tile_export: find each road's tiles once

Symptom: The export read 16.96 million rows for 3.93 million rows of input on the large input.
Evidence: The table of road stops, 3.07 million rows, was scanned three times. The tiles of each road were worked out once for ways and again for nodes.
Fix: Group the stops by road once and store each road's nodes and tiles. Both writes start from that table, and the nodes need no join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2087 -> 1925 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10939 -> 9383 s, shuffle 45.80 -> 40.09 GB, spill 0.00 -> 0.00 GB, read 96.76 -> 52.44 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 2124 -> 1880 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -21,15 +21,15 @@ def export_tiles(roads: DataFrame, positions: DataFrame, path: str) -> str:
     cannot hold becomes U+FFFD.
     """
     roads = with_writable_tags(roads.select("way_id", "refs", "tag_keys", "tag_vals"))
-    stops = materialize(way_refs(roads.select("way_id", "refs")).join(positions, "id").drop("seq"))
-    homes = stops.select("way_id", *grid_cell("tile", TILES_PER_DEGREE)).distinct()
+    stops = way_refs(roads.select("way_id", "refs")).join(positions, "id")
+    homes = materialize(_by_road(stops)).select("way_id", "nodes", F.inline("tiles"))
     ways = roads.join(homes, "way_id").select(
         *TILE,
         F.col("way_id").alias("_id"),
         F.arrays_zip("refs").cast("array<struct<_ref:long>>").alias("nd"),
         tag_entries().cast("array<struct<_k:string,_v:string>>").alias("tag"),
     )
-    nodes = stops.join(homes, "way_id").select(*TILE, "id", "lat", "lon").distinct()
+    nodes = homes.select(*TILE, F.inline("nodes")).distinct()
     with publishing(roads.sparkSession, path) as folder:
         write_osm(ways, folder, "way", TILE)
         write_osm(nodes.toDF(*TILE, "_id", "_lat", "_lon"), folder, "node", TILE)
@@ -48,6 +48,15 @@ def describe_tiles(spark: SparkSession, path: str) -> DataFrame:
     return ways.join(nodes, TILE)
 
 
+def _by_road(stops: DataFrame) -> DataFrame:
+    """Each road's positioned ``nodes`` and the ``tiles`` that they lie in. Neither list is longer than its refs."""
+    # The stops come spread by node, so grouping them ahead of the shuffle would merge next to nothing.
+    return stops.repartition("way_id").groupBy("way_id").agg(
+        F.collect_list(F.struct("id", "lat", "lon")).alias("nodes"),
+        F.collect_set(F.struct(*grid_cell("tile", TILES_PER_DEGREE))).alias("tiles"),
+    )
+
+
 def _tile_of_file() -> list[Column]:
     pattern = r"/tile_row=(-?\d+)/tile_col=(-?\d+)/[^/]+$"
     return [F.regexp_extract("source_file", pattern, n).cast("int").alias(name) for n, name in enumerate(TILE, 1)]
