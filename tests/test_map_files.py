@@ -159,6 +159,19 @@ def test_a_cut_off_file_fails_at_any_size(reading, tmp_path, ending):
         read_osm_ways(reading, str(tmp_path)).collect()
 
 
+def test_each_file_of_a_tile_is_read_for_its_own_element_only(reading, tmp_path):
+    roads = frame(reading, [(7, list(range(99)), ["highway"], ["path"])], ROADS)
+    folder = export_tiles(roads, position_table(reading, {1: (0.0, 0.0)}), str(tmp_path))
+    tile = Path(folder, "tile_row=0", "tile_col=0")
+    assert sorted(file.name.split("-")[1] for file in tile.glob("part-*")) == ["node", "way"]
+
+    # The first two would be counted if a file were parsed for both elements. The third is named as in older exports.
+    write_map(tile, "part-way-1.xml", "<node id='2' lat='0' lon='0'/>")
+    write_map(tile, "part-node-1.xml", "<way id='8'/>")
+    write_map(tile, "part-00000.xml", "<node id='3' lat='1' lon='1'/><way id='9'><nd ref='3'/></way>")
+    assert_rows(describe_tiles(reading, str(tmp_path)), [(0, 0, 2, 100, 2, 1)])
+
+
 def test_a_malformed_way_fails_at_any_size(reading, tmp_path):
     (tmp_path / "bad.osm").write_bytes(large_map().replace(b"<nd ref='300' REF='400'/>", b"<nd ref='300'>"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

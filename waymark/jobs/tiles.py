map_tile_export: read each tile file for its own element only

Symptom: Counting the tiles read 1,352 MB to go through 338 MB of XML on the large input.
Evidence: A file holds either nodes or ways, yet both readers checked and parsed all files. Two more scans of 648 tasks each only looked for large files.
Fix: Name the files after their element and give each reader its own; older exports still read. Large files are picked from the file index.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2087 -> 1925 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10939 -> 9383 s, shuffle 45.80 -> 40.09 GB, spill 0.00 -> 0.00 GB, read 96.76 -> 52.44 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 2124 -> 1880 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,7 +7,7 @@ from waymark.functions.geo import grid_cell
 from waymark.functions.tags import tag_entries
 from waymark.operators.ways import way_refs
 from waymark.plans.workspace import materialize
-from waymark.sources.osm import read_osm_nodes, read_osm_ways, with_writable_tags, write_osm
+from waymark.sources.osm import read_osm_nodes, read_osm_ways, with_writable_tags, write_osm, written_files
 from waymark.sources.store import published, publishing
 
 TILES_PER_DEGREE = 10
@@ -39,10 +39,12 @@ def export_tiles(roads: DataFrame, positions: DataFrame, path: str) -> str:
 def describe_tiles(spark: SparkSession, path: str) -> DataFrame:
     """Count, from an export's files, each tile's ways, refs and nodes, and the nodes that lie outside it."""
     folder = published(spark, path)
-    ways = read_osm_ways(spark, folder).groupBy(*_tile_of_file()).agg(
+    ways = read_osm_ways(spark, written_files(spark, folder, "way")).groupBy(*_tile_of_file()).agg(
         F.count("*").alias("n_ways"), F.sum(F.size(F.array_compact("nd._ref"))).alias("n_refs")
     )
-    placed = read_osm_nodes(spark, folder).select(*_tile_of_file(), *grid_cell("own", TILES_PER_DEGREE, "_lat", "_lon"))
+    placed = read_osm_nodes(spark, written_files(spark, folder, "node")).select(
+        *_tile_of_file(), *grid_cell("own", TILES_PER_DEGREE, "_lat", "_lon")
+    )
     outside = (F.col("own_row") != F.col("tile_row")) | (F.col("own_col") != F.col("tile_col"))
     nodes = placed.groupBy(*TILE).agg(F.count("*").alias("n_nodes"), F.count_if(outside).alias("n_outside"))
     return ways.join(nodes, TILE)
