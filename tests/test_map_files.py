@@ -105,6 +105,14 @@ def test_the_tiles_of_a_road_are_found_once(spark, tmp_path, monkeypatch):
     assert plans["node"].count("Relation") == 1
 
 
+def test_an_export_leaves_no_shuffle_files(spark, tmp_path):
+    roads, positions = frame(spark, [(7, [1], ["highway"], ["path"])], ROADS), position_table(spark, {1: (0.0, 0.0)})
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    first = spark._jsc.sc().newShuffleId()
+    export_tiles(roads, positions, str(tmp_path))
+    assert not any(map(tracker.containsShuffle, range(first, spark._jsc.sc().newShuffleId())))
+
+
 def test_a_character_that_xml_cannot_hold_is_replaced_and_reported(spark, tmp_path, caplog):
     roads = frame(spark, [(7, [1], ["highway", "note\x00"], ["path", "a\x0bb\uffff"])], ROADS)
     folder = export_tiles(roads, position_table(spark, {1: (0.0, 0.0)}), str(tmp_path))

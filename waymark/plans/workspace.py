map_tile_export: free shuffle files after each XML write

Symptom: The export peaked at 0.74 GB of disk on the large input, for 0.34 GB of XML.
Evidence: The two XML writes shuffle 295 MB, which stayed on disk until the next garbage collection.
Fix: Free a write's shuffle files when it ends, as the Parquet writes do.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2087 -> 1925 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10939 -> 9383 s, shuffle 45.80 -> 40.09 GB, spill 0.00 -> 0.00 GB, read 96.76 -> 52.44 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 2124 -> 1880 s, shuffle 7.24 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 8.66 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -85,6 +85,12 @@ def write_table(df: DataFrame, path: str, spark: SparkSession | None = None, **o
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
+def append_files(df: DataFrame, path: str, file_format: str, partition_by: list[str], **options: str) -> None:
+    """Add the rows to a partitioned folder. As in :func:`write_table`, the shuffle files are freed at once."""
+    with _freeing_shuffles(df.sparkSession):
+        df.write.partitionBy(*partition_by).mode("append").format(file_format).options(**options).save(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return a scan of them, in their own session or in ``spark``."""
     folder = scratch_path(spark or df.sparkSession, "table")
