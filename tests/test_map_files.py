@@ -41,6 +41,24 @@ def test_loading_again_or_after_a_stop_doubles_nothing(spark, tmp_path, monkeypa
     assert_rows(tables.files.read().drop("source_file"), [(1, 1, 2, 1), (1, 0, 0, 0), (1, 0, 0, 0)])
 
 
+@pytest.mark.parametrize("few", [0, 100], ids=["much damage", "little damage"])
+def test_a_load_lists_its_files_once_and_keeps_repeated_and_empty_elements(spark, tmp_path, monkeypatch, few):
+    listed, list_files, stored, store = [], xml.list_files, [], ingest.materialize
+    monkeypatch.setattr(xml, "list_files", lambda *arguments: listed.append(arguments) or list_files(*arguments))
+    monkeypatch.setattr(ingest, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(ingest, "FEW_DAMAGED", few)
+    body = '<node id="1"/><node/><way id="5"><nd ref="1"/><nd/></way><way id="6"/><way><nd ref="1"/></way>' * 2
+    write_map(tmp_path / "map", "empty.osm", "")
+    tables = ingest_map(spark, write_map(tmp_path / "map", "a.osm", body), str(tmp_path / "tables"))
+
+    assert_rows(tables.files.read().drop("source_file"), [(2, 4, 4, 4), (0, 0, 0, 0)])
+    way = '{"nd":[{"_ref":"1"}]}'
+    set_aside = tables.quarantine.read().selectExpr("kind", "damage", "element_no % 1024")
+    assert_rows(set_aside, [("node", "{}", 1), ("node", "{}", 3), ("way", way, 2), ("way", way, 5)])
+    assert len(listed) == 1
+    assert [summary.count() for summary in stored] == ([5] if few else [])
+
+
 def test_a_strict_load_fails_on_damage_and_writes_nothing(spark, tmp_path):
     folder = write_map(tmp_path / "map", "bad.osm", '<node id="1"/><way id="5"><nd ref="n2"/></way>')
     with pytest.raises(DamagedMapError, match=r"n2.*bad\.osm"):
@@ -180,6 +198,12 @@ def test_each_file_of_a_tile_is_read_for_its_own_element_only(reading, tmp_path)
     assert_rows(describe_tiles(reading, str(tmp_path)), [(0, 0, 2, 100, 2, 1)])
 
 
+def test_a_load_finds_nodes_and_ways_at_any_size(reading, tmp_path):
+    (tmp_path / "map.osm").write_bytes(large_map())
+    files = ingest_map(reading, str(tmp_path / "map.osm"), str(tmp_path / "tables")).files.read()
+    assert_rows(files.drop("source_file"), [(99, 5, 654, 0)])
+
+
 def test_a_malformed_way_fails_at_any_size(reading, tmp_path):
     (tmp_path / "bad.osm").write_bytes(large_map().replace(b"<nd ref='300' REF='400'/>", b"<nd ref='300'>"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.arrays import length
-from waymark.plans.layout import union_all
-from waymark.plans.workspace import materialize_counted
+from waymark.plans.layout import task_count, union_all
+from waymark.plans.workspace import materialize, materialize_counted
 from waymark.sources.osm import scan_nodes, scan_ways, sound
 from waymark.sources.store import Table
-from waymark.sources.xml import ORIGIN, list_files
+from waymark.sources.xml import ORIGIN, XmlFiles
 
 _COUNTS = ("n_nodes", "n_ways", "n_refs", "n_damaged")
 
+# So many damaged elements per task take only a few megabytes in an aggregation. This chooses the plan, not the result.
+FEW_DAMAGED = 1 << 14
+
 
 class DamagedMapError(ValueError):
     """A strict load met a damaged element."""
@@ -45,13 +48,14 @@ def ingest_map(spark: SparkSession, map_path: str, tables_path: str, strict: boo
     def new(df: DataFrame) -> DataFrame:
         return df if loaded is None else df.join(loaded, "source_file", "left_anti").select(df.columns)
 
-    damaged = F.col("damage").isNotNull()
-    nodes, n_bad_nodes = materialize_counted(new(scan_nodes(spark, map_path)), damaged)
-    ways, n_bad_ways = materialize_counted(new(scan_ways(spark, map_path)), damaged)
-    quarantine = union_all(
-        elements.where(damaged).select(F.lit(kind).alias("kind"), "damage", *ORIGIN)
-        for kind, elements in (("node", nodes), ("way", ways))
-    )
+    source, damaged = XmlFiles(spark, map_path), F.col("damage").isNotNull()
+    nodes, n_bad_nodes = materialize_counted(new(scan_nodes(spark, source)), damaged)
+    ways, n_bad_ways = materialize_counted(new(scan_ways(spark, source)), damaged)
+    entries = _entries(nodes, "node", F.lit(0)).union(_entries(ways, "way", length("nd")))
+    if 0 < n_bad_nodes + n_bad_ways <= FEW_DAMAGED * task_count(spark):
+        # One pass serves the quarantine and the counts: sound elements add up by file, damaged ones keep their rows.
+        entries = materialize(_summed(entries, "kind", "damage", *ORIGIN))
+    quarantine = entries.where(damaged).select("kind", "damage", *ORIGIN)
     if strict and n_bad_nodes + n_bad_ways:
         example = quarantine.first()
         raise DamagedMapError(
@@ -63,17 +67,29 @@ def ingest_map(spark: SparkSession, map_path: str, tables_path: str, strict: boo
     tables.nodes.append(sound(nodes), batch)
     tables.ways.append(sound(ways), batch)
     tables.quarantine.append(quarantine, batch)
-    files = new(list_files(spark, map_path).select("source_file"))
-    tables.files.append(_counts(files, sound(nodes), sound(ways), quarantine), batch)
+    files = new(source.listing.select("source_file"))
+    tables.files.append(_counts(files, entries), batch)
     return tables
 
 
-def _counts(files: DataFrame, nodes: DataFrame, ways: DataFrame, quarantine: DataFrame) -> DataFrame:
-    one = F.lit(1)
-    entries = union_all([
-        files,
-        nodes.select("source_file", one.alias("n_nodes")),
-        ways.select("source_file", one.alias("n_ways"), length("nd").alias("n_refs")),
-        quarantine.select("source_file", one.alias("n_damaged")),
-    ])
-    return entries.fillna(0).groupBy("source_file").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+def _entries(elements: DataFrame, kind: str, n_refs: Column) -> DataFrame:
+    """What each scanned element adds to its file's counts. Only a damaged one keeps its ``kind`` and ``element_no``."""
+    is_sound = F.col("damage").isNull()
+    return elements.select(
+        F.when(~is_sound, kind).alias("kind"),
+        "damage",
+        "source_file",
+        F.when(~is_sound, F.col("element_no")).alias("element_no"),
+        (is_sound & F.lit(kind == "node")).cast("int").alias("n_nodes"),
+        (is_sound & F.lit(kind == "way")).cast("int").alias("n_ways"),
+        F.when(is_sound, n_refs).alias("n_refs"),
+        (~is_sound).cast("int").alias("n_damaged"),
+    )
+
+
+def _counts(files: DataFrame, entries: DataFrame) -> DataFrame:
+    return _summed(union_all([files, entries]).fillna(0), "source_file")
+
+
+def _summed(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
